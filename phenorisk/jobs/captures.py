@@ -8,14 +8,14 @@ Since the journal remembers what the table may forget, a redelivered form cannot
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenorisk.plans.edits import ACCEPTED, ADD, DELETE, new_captures, of_kind, validated_entries
+from phenorisk.plans.edits import ACCEPTED, ADD, ADDS, DELETE, DELETES, delete_preview, new_captures, validated_entries
 from phenorisk.sources.scratch import checkpoint
 from phenorisk.sources.store import Store
 from phenorisk.sources.table import StoredTable
 
 
 def edit_journal(store: Store) -> StoredTable:
-    """Every edit that has been accepted, with the capture that it added or deleted; nulls if it deleted nothing."""
+    """Every edit that has been accepted, with its ``outcome`` and the capture that it added or deleted."""
     return store.table("capture_journal")
 
 
@@ -36,9 +36,8 @@ def apply_edits(store: Store, edits: DataFrame, deletable_up_to: int | None = No
 
     entries = checkpoint(validated_entries(edits, store.read("plots")))
     store.table("refused_entries", key=("edit_id",)).merge(entries.where(F.col("status") != ACCEPTED), remove=entries)
-    added = new_captures(entries, last_id).withColumn("edit_kind", F.lit(ADD))
-    deleted = of_kind(edits, DELETE).select("edit_id", "edit_kind", F.col("capture_id").alias("named"))
-    deleted = deleted.join(captures, F.col("named") == F.col("capture_id"), "left").drop("named")
+    added = new_captures(entries, last_id).withColumn("outcome", F.lit(ADDS))
+    deleted = delete_preview(edits, captures)
 
     step = journal.notes.get("step", 0) + 1
     accepted = added.unionByName(deleted).withColumn("step", F.lit(step))
@@ -51,9 +50,8 @@ def _catch_up(store: Store) -> None:
     journal, table = edit_journal(store), store.maintained("captures")
     step = journal.notes.get("step", 0)
     if step > table.notes.get("journal_step", 0):
-        pending = journal.read().where((F.col("step") == step) & F.col("capture_id").isNotNull())
-        kind = F.col("edit_kind")
-        table.merge(pending.where(kind == ADD), remove=pending.where(kind == DELETE), journal_step=step)
+        pending, outcome = journal.read().where(F.col("step") == step), F.col("outcome")
+        table.merge(pending.where(outcome == ADDS), remove=pending.where(outcome == DELETES), journal_step=step)
 
 
 def append_captures(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

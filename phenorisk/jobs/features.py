@@ -20,13 +20,31 @@ def _feature_table(store: Store) -> StoredTable:
 
 def _basis(store: Store, run_date: date) -> dict:
     """Notes that say which state of the inputs a feature table reflects."""
-    return {"run_date": run_date.isoformat(), "journal_step": store.table("captures").notes.get("journal_step", 0)}
+    return {
+        "run_date": run_date.isoformat(),
+        # The first version is the unchanged copy of the input.
+        "weather_version": max(store.table("weather_daily").version, 1),
+        "journal_step": store.table("captures").notes.get("journal_step", 0),
+    }
 
 
 def _rebuild(store: Store, run_date: date) -> None:
     _feature_table(store).replace(features.training_features(store.history(), run_date), **_basis(store, run_date))
 
 
+def _refresh(store: Store, run_date: date) -> None:
+    """Recompute the municipalities whose weather or captures have changed since the table was last written."""
+    table, history = _feature_table(store), store.history()
+    repaired = store.maintained("weather_daily").keys_changed_since(table.notes["weather_version"])
+    if repaired is None:
+        _rebuild(store, run_date)
+        return
+    edited = edit_journal(store).read().where(F.col("step") > table.notes["journal_step"])
+    touched = checkpoint(features.affected_municipalities(history, stations=repaired, plots=edited))
+    rows = features.training_features(history.of_municipalities(touched), run_date)
+    table.merge(rows, remove=touched, **_basis(store, run_date))
+
+
 def training_features(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -48,13 +66,7 @@ def feature_table_refresh(
     table = _feature_table(store)
     if table.notes.get("run_date") != run_date.isoformat():
         _rebuild(store, run_date)
-
     apply_repairs(store)
     apply_edits(store, store.read("capture_edits"))
-
-    history = store.history()
-    edited = edit_journal(store).read().where(F.col("step") > table.notes["journal_step"])
-    touched = checkpoint(features.affected_municipalities(history, stations=store.read("weather_repairs"), plots=edited))
-    rows = features.training_features(history.of_municipalities(touched), run_date)
-    table.merge(rows, remove=touched, **_basis(store, run_date))
+    _refresh(store, run_date)
     return table.read()

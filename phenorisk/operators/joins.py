@@ -40,7 +40,8 @@ def asof_join(
         .withColumn(day, F.date_add(event_day, "_age"))
         .drop("_days", "_age")
     )
-    return days.join(in_force, [on, day], how)
+    # Size estimates ignore the repetition, so left to itself Spark could pick a broadcast on a false premise.
+    return days.join(in_force.hint("merge"), [on, day], how)
 
 
 def salted_join(

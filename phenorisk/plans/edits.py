@@ -8,11 +8,13 @@ from phenorisk.functions.numbers import parse_integer
 from phenorisk.operators.ordering import number_rows
 from phenorisk.sources.schemas import COLUMNS
 
+# The kinds of edit, the status of a valid addition, and the outcomes of edits that change the captures.
 ADD, DELETE = "add", "delete"
 ACCEPTED = "ok"
+ADDS, DELETES = "adds", "deletes"
 
 
-def of_kind(edits: DataFrame, kind: str) -> DataFrame:
+def _of_kind(edits: DataFrame, kind: str) -> DataFrame:
     """The edits of one kind, without redeliveries."""
     return edits.where(F.col("edit_kind") == kind).distinct()
 
@@ -26,7 +28,7 @@ def validated_entries(edits: DataFrame, plots: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        of_kind(edits, ADD)
+        _of_kind(edits, ADD)
         .withColumn("capture_date", parse_entry_date(F.col("date_text"), F.col("date_origin")))
         .withColumn("moths", parse_integer(F.col("moths_text")))
         .join(plots.select("plot_id", F.lit(True).alias("_listed")), "plot_id", "left")
@@ -44,11 +46,11 @@ def new_captures(entries: DataFrame, last_id: int) -> DataFrame:
 
 def delete_preview(edits: DataFrame, captures: DataFrame) -> DataFrame:
     """Each pending delete with the stored capture that it names, and its ``outcome``."""
-    deletes = of_kind(edits, DELETE).select("edit_id", "capture_id")
+    deletes = _of_kind(edits, DELETE).select("edit_id", "capture_id")
     targets = deletes.groupBy("capture_id").agg(F.min("edit_id").alias("first_edit")).join(captures, "capture_id")
     outcome = (
         F.when(F.col("first_edit").isNull(), "not_found")
-        .when(F.col("first_edit") == F.col("edit_id"), "deletes")
+        .when(F.col("first_edit") == F.col("edit_id"), DELETES)
         .otherwise("repeated")
     )
     return deletes.join(targets, "capture_id", "left").select("edit_id", *COLUMNS["captures"], outcome.alias("outcome"))

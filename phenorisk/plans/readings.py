@@ -69,14 +69,16 @@ def mean_readings(readings: DataFrame) -> DataFrame:
 
 
 def _is(parameter: str, *statistics: str) -> Column:
-    matches = F.col("parameter") == parameter
-    return matches & F.col("statistic").isin(*statistics) if statistics else matches
+    any_of = " OR ".join(f"statistic = '{statistic}'" for statistic in statistics) or "true"
+    return F.expr(f"parameter = '{parameter}' AND ({any_of})")
 
 
 def _measurement(name: str) -> Column:
+    """Aggregate: one measurement from a fetch's means of a day. Rain without a total takes its other statistics."""
     value = F.max(F.when(_is(*CODES[name]), F.col("mean_value")))
     if name == "rain":
-        any_statistic = F.avg(F.when(_is(CODES[name][0]), F.col("mean_value")))
+        parameter, _ = CODES[name]
+        any_statistic = F.avg(F.when(_is(parameter), F.col("mean_value")))
         return F.when(F.bool_or(_is(*CODES[name])), value).otherwise(any_statistic)
     return F.when(F.bool_or(_is(*COMPANIONS[name])), value) if name in COMPANIONS else value
 

@@ -69,16 +69,10 @@ def with_week_means(days: DataFrame, measures: Sequence[str], series: Sequence[s
     week where the series ends within it.
     """
     in_order = _by_date(*series)
-    past, coming = in_order.rowsBetween(1 - WEEK_ROWS, 0), in_order.rowsBetween(0, WEEK_ROWS - 1)
-    whole_week, zero = F.col("_whole_week"), F.lit(0.0)
-    return (
-        days.withColumn("_whole_week", F.lead("obs_date", WEEK_ROWS - 1).over(in_order).isNotNull())
-        .withColumns(
-            {f"past_{name}": F.coalesce(F.avg(name).over(past), zero) for name in measures}
-            | {f"next_{name}": F.coalesce(F.when(whole_week, F.avg(name).over(coming)), zero) for name in measures}
-        )
-        .drop("_whole_week")
-    )
+    week = in_order.rowsBetween(1 - WEEK_ROWS, 0)
+    past = {f"past_{name}": F.coalesce(F.avg(name).over(week), F.lit(0.0)) for name in measures}
+    coming = {f"next_{name}": F.lead(f"past_{name}", WEEK_ROWS - 1, 0.0).over(in_order) for name in measures}
+    return days.withColumns(past).withColumns(coming)
 
 
 def with_band_means(days: DataFrame, bands: Sequence[Band], series: Sequence[str] = ("station_id",)) -> DataFrame:
@@ -88,19 +82,29 @@ def with_band_means(days: DataFrame, bands: Sequence[Band], series: Sequence[str
     band with its end day, each day first sums the heat of its own generation over the band that would end on it.
     A band then looks that sum up on its end day, and takes the plain sum if that day is missing.
     """
-    by_date = _by_date(*series)
-    same_generation = _by_date(*series, "generation")
+    by_date, same_generation = _by_date(*series), _by_date(*series, "generation")
+    heat, stored_days = F.sum("cum_tenths"), F.count("cum_tenths")
     own_heat, means = {}, {}
-    for band in bands:
-        own = f"_{band.name}_own_tenths"
-        own_heat[own] = F.sum("cum_tenths").over(same_generation.rangeBetween(band.end - band.start, 0))
-        span, end_day = by_date.rangeBetween(-band.start, -band.end), by_date.rangeBetween(-band.end, -band.end)
-        tenths = F.coalesce(F.max(own).over(end_day), F.sum("cum_tenths").over(span))
-        means[f"{band.name}_dd_cum"] = F.try_divide(tenths, 10 * F.count("cum_tenths").over(span))
-        means |= {f"{band.name}_{name}": F.avg(name).over(span) for name in BAND_MEASURES}
+    for name, start, end in bands:
+        own_heat[f"_{name}_own"] = _whole_total(heat, same_generation, start - end, 0)
+        on_end_day = F.max(f"_{name}_own").over(by_date.rangeBetween(-end, -end))
+        tenths = F.coalesce(on_end_day, _whole_total(heat, by_date, start, end))
+        means[f"{name}_dd_cum"] = F.try_divide(tenths, 10 * _whole_total(stored_days, by_date, start, end))
+        band = by_date.rangeBetween(-start, -end)
+        means |= {f"{name}_{measure}": F.avg(measure).over(band) for measure in BAND_MEASURES}
     return days.withColumns(own_heat).withColumns(means).drop(*own_heat)
 
 
+def _whole_total(total: Column, by_date: WindowSpec, start: int, end: int) -> Column:
+    """A total from ``start`` through ``end`` days ago, as the difference of two running totals.
+
+    Spark adds up a sliding frame anew for every row, but a running total only once. The difference is exact for
+    whole numbers only, so measurements keep their sliding frames.
+    """
+    through, before = (by_date.rangeBetween(Window.unboundedPreceding, -days) for days in (end, start + 1))
+    return F.zeroifnull(total.over(through)) - F.zeroifnull(total.over(before))
+
+
 def trailing_summary(days: DataFrame, span_days: int) -> DataFrame:
     """Per station, the heat, rain and mean weather of the ``span_days`` calendar days up to its last, to 2 decimals."""
 

@@ -22,18 +22,18 @@ class CommitLog:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._folder = self._path(f"{folder}/_commits")
         self._files = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._version = self._latest_version()
-        self.current: dict | None = self._read(self._version) if self._version else None
+        self.version = self._latest_version()
+        self.current: dict | None = self._read(self.version) if self.version else None
 
     def publish(self, record: dict) -> None:
         """Make ``record`` the current one by a single rename."""
         draft = self._path(self._folder, f"draft-{uuid.uuid4().hex}")
         with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(record).encode())
-        target = self._record_path(self._version + 1)
+        target = self._record_path(self.version + 1)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise ConcurrentWriteError(f"{target.toString()} was published by another writer")
-        self._version += 1
+        self.version += 1
         self.current = record
 
     def _record_path(self, version: int):

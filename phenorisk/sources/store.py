@@ -8,6 +8,7 @@ it into the store; from then on the stored table is the one that counts. Both ma
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from phenorisk.sources.history import HISTORY_TABLES, History
 from phenorisk.sources.schemas import COLUMNS, STATION_DAY, schema_of
@@ -18,17 +19,21 @@ from phenorisk.sources.table import StoredTable
 @dataclass(frozen=True)
 class _Layout:
     key: tuple[str, ...]
+    # The order within each copied file, which lets scans for recent dates skip most of it.
+    order: tuple[str, ...]
     # Added columns that say where a row came from, with the value that copied rows get.
     provenance: tuple[str, ...] = ()
 
 
 _MAINTAINED_INPUTS = {
-    "weather_daily": _Layout(STATION_DAY, ("false AS loaded",)),
+    "weather_daily": _Layout(key=STATION_DAY, order=("year(obs_date)", *STATION_DAY), provenance=("false AS loaded",)),
     "forecasts": _Layout(
-        ("municipality_id",), ("CAST(NULL AS BIGINT) AS payload_id", "CAST(NULL AS TIMESTAMP_NTZ) AS fetched_at")
+        key=("municipality_id",),
+        order=("municipality_id",),
+        provenance=("NULL::bigint AS payload_id", "NULL::timestamp_ntz AS fetched_at"),
     ),
-    "captures": _Layout(("capture_id",), ("CAST(NULL AS BIGINT) AS edit_id",)),
-    "predictions": _Layout(("risk_date",)),
+    "captures": _Layout(key=("capture_id",), order=("capture_date",), provenance=("NULL::bigint AS edit_id",)),
+    "predictions": _Layout(key=("risk_date",), order=("risk_date",)),
 }
 
 
@@ -82,7 +87,8 @@ class Store:
         """The changeable copy of an input table, made on first use."""
         layout, table = _MAINTAINED_INPUTS[name], self.table(name)
         if not table.exists:
-            table.replace(read_table(self.spark, self.data_dir, name).selectExpr("*", *layout.provenance))
+            copy = read_table(self.spark, self.data_dir, name).selectExpr("*", *layout.provenance)
+            table.replace(copy.sortWithinPartitions(*map(F.expr, layout.order)))
         return table
 
     def read(self, name: str) -> DataFrame:

@@ -19,6 +19,10 @@ from phenorisk.sources.commits import CommitLog
 MAX_CHANGES = 12
 
 
+def _folders(changes: list[dict]) -> list[str]:
+    return [change[part] for change in changes for part in ("rows", "removed") if part in change]
+
+
 class StoredTable:
     """A table in the folder ``path``, for one writer at a time.
 
@@ -35,6 +39,11 @@ class StoredTable:
     def exists(self) -> bool:
         return self._log.current is not None
 
+    @property
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._log.version
+
     @property
     def notes(self) -> dict:
         return self._state["notes"]
@@ -45,6 +54,15 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return self._live_rows(self._state["changes"])
 
+    def keys_changed_since(self, version: int) -> DataFrame | None:
+        """At least the keys that were written or removed after ``version``; None if the whole table was replaced."""
+        bulk, *recent = self._state["changes"]
+        if bulk["version"] > version:
+            return None
+        folders = _folders([change for change in recent if change["version"] > version])
+        scans = [self._scan(bulk["rows"]).limit(0), *map(self._scan, folders)]
+        return reduce(DataFrame.unionByName, scans).select(self._key)
+
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table."""
         self._publish([{"rows": self._write(rows, self._state["partition_by"])}], rows.schema, notes)
@@ -77,7 +95,7 @@ class StoredTable:
 
     def folders_in_use(self) -> list[str]:
         """The data folders that the current version reads. A retention job may expire all others."""
-        return [f"{self.path}/{folder}" for change in self._state["changes"] for folder in change.values()]
+        return [f"{self.path}/{folder}" for folder in _folders(self._state["changes"])]
 
     @property
     def _state(self) -> dict:
@@ -134,5 +152,6 @@ class StoredTable:
         self._publish([bulk, *recent], self._schema, notes)
 
     def _publish(self, changes: list[dict], schema: StructType, notes: dict) -> None:
+        changes = [{"version": self.version + 1, **change} for change in changes]
         update = {"changes": changes, "schema": schema.toNullable().jsonValue(), "notes": {**self.notes, **notes}}
         self._log.publish({**self._state, **update})

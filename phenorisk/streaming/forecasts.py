@@ -15,7 +15,7 @@ from phenorisk.settings import RUN_DATE, SEED
 from phenorisk.sources.replies import forecast_replies
 from phenorisk.sources.scratch import checkpoint
 from phenorisk.sources.store import Store
-from phenorisk.streaming.runner import landed, run
+from phenorisk.streaming.runner import landed, maintain
 
 _COMING_WEEK = prefixed("next", WEEK_MEASURES)
 
@@ -31,8 +31,8 @@ def stream_forecasts(
     """Keep each municipality's newest issue in the stored forecasts as replies land, and return the whole table."""
     store = Store(spark, data_dir, store_dir)
     payloads = landed(store, "forecast_payloads", files_per_batch)
-    run(store, "forecasts", payloads, lambda batch, _: load_forecasts(store, batch), every)
-    return store.maintained("forecasts").read().select(*forecasts.LOADED_COLUMNS)
+    rows = maintain(store.maintained("forecasts"), payloads, lambda batch, _: load_forecasts(store, batch), every)
+    return rows.select(*forecasts.LOADED_COLUMNS)
 
 
 def stream_risk_updates(
@@ -70,5 +70,4 @@ def stream_risk_updates(
         )
         table.merge(scores)
 
-    run(store, "risk_updates", landed(store, "forecast_payloads", files_per_batch), update, every)
-    return table.read().drop("fetched_at")
+    return maintain(table, landed(store, "forecast_payloads", files_per_batch), update, every).drop("fetched_at")

@@ -1,4 +1,4 @@
-"""Reading landed files as a stream, and feeding its batches to a table update."""
+"""Reading landed files as a stream, and feeding its batches to a table."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from phenorisk.sources.schemas import schema_of
 from phenorisk.sources.store import Store
+from phenorisk.sources.table import StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,16 +23,19 @@ def landed(store: Store, name: str, files_per_batch: int | None) -> DataFrame:
     return reader.parquet(f"{store.data_dir}/{{{name}.parquet}}")
 
 
-def run(
-    store: Store, name: str, stream: DataFrame, update: Callable[[DataFrame, int], object], every: str | None
-) -> None:
-    """Call ``update`` with each batch and its number. After a stop the last batch may come again, unchanged."""
+def maintain(
+    table: StoredTable, stream: DataFrame, update: Callable[[DataFrame, int], object], every: str | None = None
+) -> DataFrame:
+    """Let ``update`` bring each batch, with its number, into ``table``, and return the table when the stream ends.
+
+    Progress is saved beside the table. After a stop the last batch may come again, with the same rows and number.
+    """
     writer = stream.writeStream.outputMode("update").foreachBatch(update)
-    writer = writer.option("checkpointLocation", store.path(f"stream_progress/{name}"))
+    writer = writer.option("checkpointLocation", f"{table.path}/stream_progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
     # State is never evicted, so it must not live on the heap. A query keeps the setting that it was started with.
-    settings = store.spark.conf
+    settings = table.spark.conf
     provider = settings.get(_STATE_STORE)
     settings.set(_STATE_STORE, _ON_DISK)
     try:
@@ -42,3 +46,8 @@ def run(
         query.awaitTermination()
     finally:
         query.stop()
+
+    if not table.exists:
+        # Nothing has landed yet. An empty batch before the first gives the table its columns.
+        update(table.spark.createDataFrame([], stream.schema), -1)
+    return table.read()

@@ -13,7 +13,7 @@ from phenorisk.sources.commits import CommitLog
 from phenorisk.sources.schemas import COLUMNS
 from phenorisk.sources.scratch import checkpoint
 from phenorisk.sources.store import Store
-from phenorisk.streaming.runner import landed, run
+from phenorisk.streaming.runner import landed, maintain
 
 
 def stream_capture_edits(
@@ -36,8 +36,7 @@ def stream_capture_edits(
     def update(edits: DataFrame, _: int) -> None:
         apply_edits(store, edits, deletable_up_to=start.current["last_capture_id"])
 
-    run(store, "capture_edits", landed(store, "capture_edits", files_per_batch), update, every)
-    return store.maintained("captures").read().select(
+    return maintain(store.maintained("captures"), landed(store, "capture_edits", files_per_batch), update, every).select(
         F.when(F.col("edit_id").isNull(), "stored").otherwise("edit").alias("origin"),
         F.coalesce("edit_id", "capture_id").alias("origin_id"),
         *COLUMNS["captures"],
@@ -71,8 +70,7 @@ def stream_weekly_trap_alerts(
         alerts = store.read("plots").join(changed.where(F.col("total_moths") >= flags.ALERT_MOTHS), "plot_id")
         table.merge(alerts.select("plot_id", "week_start", "municipality_id", "entries", "total_moths"), remove=changed)
 
-    run(store, "weekly_trap_alerts", weeks, update, every)
-    return table.read()
+    return maintain(table, weeks, update, every)
 
 
 def stream_detection(
@@ -97,8 +95,7 @@ def stream_detection(
             days = held.unionByName(days).groupBy(*VISIT_DAY).agg(F.max("most_moths").alias("most_moths"))
         table.merge(_detection(days))
 
-    run(store, "detection", landed(store, "captures", files_per_batch), update, every)
-    return table.read().drop("visits")
+    return maintain(table, landed(store, "captures", files_per_batch), update, every).drop("visits")
 
 
 def _detection(days: DataFrame) -> DataFrame:

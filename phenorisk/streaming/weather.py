@@ -14,14 +14,14 @@ from phenorisk.sources.schemas import STATION_DAY
 from phenorisk.sources.scratch import checkpoint
 from phenorisk.sources.store import Store
 from phenorisk.sources.table import StoredTable
-from phenorisk.streaming.runner import landed, run
+from phenorisk.streaming.runner import landed, maintain
 
 
 def _with_earlier_rows(seen: StoredTable, rows: DataFrame, batch_no: int, period: str) -> DataFrame:
     """Record a batch's ``rows`` once, and return all rows so far of the stations and periods that it touches."""
     first_batch = not seen.exists
     rows = rows if first_batch else checkpoint(rows)
-    if batch_no > seen.notes.get("batch_no", -1):
+    if first_batch or batch_no > seen.notes["batch_no"]:
         seen.append(rows, batch_no=batch_no)
     if first_batch:
         return seen.read()
@@ -41,7 +41,8 @@ def stream_weather(
     """Merge station days up to yesterday into the stored weather as replies land, and return the whole table.
 
     A day is rebuilt from all its readings so far whenever another arrives. So the replies of one fetch may land
-    apart, and a newer fetch replaces an older one whichever lands first.
+    apart, and a newer fetch replaces an older one whichever lands first. What counts as yesterday is fixed for a
+    call, so this stream is started anew each time rather than left running.
     """
     store = Store(spark, data_dir, store_dir)
     table, marks = store.maintained("weather_daily"), store.table("stream_weather_marks")
@@ -54,8 +55,7 @@ def stream_weather(
         known = _with_earlier_rows(store.table("stream_weather_readings"), due, batch_no, "obs_date")
         table.merge(weather.as_loaded(readings.fetched_days(known)))
 
-    run(store, "weather", landed(store, "weather_payloads", files_per_batch), update, every=None)
-    return table.read()
+    return maintain(table, landed(store, "weather_payloads", files_per_batch), update)
 
 
 def stream_season_heat(
@@ -70,16 +70,13 @@ def stream_season_heat(
     store = Store(spark, data_dir, store_dir)
     table = store.table("season_heat", key=SEASON)
 
-    def seasons(days: DataFrame) -> DataFrame:
-        return season_state(weather.station_days(days)).drop("cum_tenths")
-
     def update(rows: DataFrame, batch_no: int) -> None:
         days = weather.station_days(rows).select(*STATION_DAY, "temp_max", "temp_min", F.year("obs_date").alias("year"))
-        table.merge(seasons(_with_earlier_rows(store.table("season_heat_days"), days, batch_no, "year")))
+        known = _with_earlier_rows(store.table("season_heat_days"), days, batch_no, "year")
+        table.merge(season_state(weather.station_days(known)).drop("cum_tenths"))
 
     temperatures = landed(store, "weather_daily", files_per_batch).select(*STATION_DAY, "temp_max", "temp_min")
-    run(store, "season_heat", temperatures, update, every)
-    return table.read()
+    return maintain(table, temperatures, update, every)
 
 
 def stream_feed_health(
@@ -98,5 +95,4 @@ def stream_feed_health(
         arrived = feed_health.deliveries(station_replies(payloads)).withColumn("day", F.col("fetched_at").cast("date"))
         table.merge(feed_health.by_hour(_with_earlier_rows(store.table("feed_deliveries"), arrived, batch_no, "day")))
 
-    run(store, "feed_health", landed(store, "weather_payloads", files_per_batch), update, every)
-    return table.read()
+    return maintain(table, landed(store, "weather_payloads", files_per_batch), update, every)
