@@ -8,13 +8,13 @@ from functools import cache
 from importlib import resources
 from string import Template
 
-_PACKAGES = ("phenorisk.queries", "phenorisk.jobs", "phenorisk.streaming")
+from phenorisk.catalog import PACKAGES
 
 
 @cache
 def definitions() -> dict[str, Template]:
     """The text of every statement, by name."""
-    files = (file for package in _PACKAGES for file in (resources.files(package) / "sql").iterdir())
+    files = (file for package in PACKAGES for file in (resources.files(package) / "sql").iterdir())
     return {file.name.removesuffix(".sql"): Template(file.read_text(encoding="utf-8")) for file in files}
 
 
