@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 
 from phenorisk.plans.readings import CODES
 from phenorisk.sources.schemas import FORECAST_MEASURES, WEATHER_MEASURES
-from tests.tables import forecast_body, forecast_day, station_body
+from tests.tables import forecast_body, forecast_day, land, station_body, write_tables
 
 FIRST_DAY, LAST_CAPTURE = date(2024, 10, 1), date(2025, 2, 14)
 HUGE_ID = 2**62 + 1
@@ -51,6 +51,15 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     return tables
 
 
+def partly_landed(folder, name):
+    """The awkward tables with two thirds of one of them landed as two files; also returns the remaining third."""
+    tables = awkward_tables()
+    rows = tables[name]
+    data_dir = write_tables(folder, **(tables | {name: rows[0::3]}))
+    land(data_dir, name, rows[1::3])
+    return data_dir, rows[2::3]
+
+
 def _maybe(rng, value, null_share=0.05):
     return None if rng.random() < null_share else value
 

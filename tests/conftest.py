@@ -1,7 +1,9 @@
 import os
+from types import SimpleNamespace
 
 import pytest
 
+from phenorisk.jobs.training import train_model
 from phenorisk.session import build_session
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
@@ -48,6 +50,13 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def trained(spark, small_dir, tmp_path_factory):
+    """One saved model for all tests, with its scored training rows."""
+    model_dir = str(tmp_path_factory.mktemp("model"))
+    return SimpleNamespace(model_dir=model_dir, rows=train_model(spark, small_dir, model_dir=model_dir))
+
+
 @pytest.fixture
 def store_dir(tmp_path):
     return str(tmp_path / "store")

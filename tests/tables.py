@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from phenorisk.sources.schemas import COLUMNS
+from phenorisk.sources.schemas import COLUMNS, schema_of
 
 _TYPES = {
     "bigint": pa.int64(),
@@ -27,7 +27,7 @@ def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), schema_of(name))
 
 
 def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
