@@ -24,7 +24,7 @@ def with_clusters(rows: DataFrame, k: int, seed: int) -> DataFrame:
     points = checkpoint(rows.groupBy("vector").agg(F.count("*").cast("double").alias("weight")))
     distinct = points.count()
     if distinct <= k:
-        return rows.join(number_rows(points.select("vector"), ["vector"], "cluster"), "vector")
+        return rows.join(F.broadcast(number_rows(points.select("vector"), ["vector"], "cluster")), "vector")
 
     features = array_to_vector("vector")
     points = fixed_layout(points, ["vector"], distinct).withColumn("features", features)

@@ -1,15 +1,10 @@
-"""An as-of join, a join for hot keys, and an optional key filter."""
+"""An as-of join and an optional key filter."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 100_000
-
-# Bounds the broadcast. A key that misses the list holds less than one part in this many of the rows.
-MAX_HOT_KEYS = 10_000
-
 
 def only(rows: DataFrame, column: str, values: Sequence | None) -> DataFrame:
     """The rows whose ``column`` is one of ``values``; all rows if ``values`` is None."""
@@ -34,28 +29,6 @@ def asof_join(
     """
     following = F.lead(event_day).over(Window.partitionBy(series).orderBy(event_day))
     until = F.least(F.date_add(event_day, tolerance_days), F.date_sub(following, 1))
-    in_force = (
-        events.withColumn("_days", F.datediff(until, event_day))
-        .withColumn("_age", F.explode(F.sequence(F.lit(0), "_days")))
-        .withColumn(day, F.date_add(event_day, "_age"))
-        .drop("_days", "_age")
-    )
+    in_force = events.withColumn(day, until).withColumn(day, F.explode(F.sequence(event_day, day)))
     # Size estimates ignore the repetition, so left to itself Spark could pick a broadcast on a false premise.
     return days.join(in_force.hint("merge"), [on, day], how)
-
-
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """Inner join to a lookup table too large to broadcast, when a few keys hold much of ``facts``.
-
-    The facts of a hot key are dealt out by the hash of ``spread_by``, and only that key's lookup row is repeated.
-    """
-    sizes = facts.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot_keys = F.broadcast(sizes.where("_salts > 1").orderBy(F.desc("_salts"), key).limit(MAX_HOT_KEYS))
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = facts.join(hot_keys, key, "left").select(*facts.columns, F.pmod(F.xxhash64(spread_by), salts).alias("_salt"))
-    repeated = lookup.join(hot_keys, key, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
-    return dealt.join(repeated, [key, "_salt"]).drop("_salt")

@@ -57,24 +57,29 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[sl
         yield block, left[block] @ right, errors[block]
 
 
-def nearest_pivot(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The cell of each vector: the index of its nearest pivot."""
-    return np.concatenate([squared.argmin(axis=1) for _, squared, _ in _squared_distances(vectors, pivots)])
+def cells_in_reach(vectors: np.ndarray, reach: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vector and pivot indices: each vector's own cell, and those whose border with it is within its ``reach``."""
+    apart = np.vstack([np.sqrt(squared + error[:, None]) for _, squared, error in _squared_distances(pivots, pivots)])
+    found = []
+    for block, squared, error in _squared_distances(vectors, pivots):
+        homes, radius = squared.argmin(axis=1), reach[block, None]
+        own = np.arange(len(homes)), homes
+        lead = squared - (squared[own] + 4 * error)[:, None]
+        reached = (radius >= 0) & (lead <= 2 * radius * apart[homes])
+        reached[own] = True
+        vector, pivot = np.nonzero(reached)
+        found.append((vector + block.start, pivot))
+    return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def cells_in_reach(vectors: np.ndarray, homes: np.ndarray, reach: np.ndarray, pivots: np.ndarray) -> pa.ListArray:
-    """For each vector, the other cells whose border with its home cell is at most ``reach`` away."""
-    counts, cells = [], []
-    blocks = zip(_squared_distances(vectors, pivots), _squared_distances(pivots[homes], pivots))
-    for (block, squared, error), (_, apart, apart_error) in blocks:
-        own = np.arange(len(squared)), homes[block]
-        lead = squared - (squared[own] + 4 * error)[:, None]
-        reached = lead <= 2 * reach[block, None] * np.sqrt(apart + apart_error[:, None])
-        reached[own] = False
-        counts.append(reached.sum(axis=1))
-        cells.append(np.nonzero(reached)[1])
-    offsets = np.concatenate([[0], *counts]).cumsum()
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(cells), pa.int32()))
+def _above_kth(matrix: np.ndarray, k: int) -> np.ndarray:
+    """Per row, a close upper bound on the k-th smallest entry: the k-th smallest minimum of interleaved stripes."""
+    rows, columns = matrix.shape
+    if columns < k:
+        return np.full(rows, np.inf)
+    stripes = min(columns, 16 * k)
+    minima = matrix[:, : columns - columns % stripes].reshape(rows, -1, stripes).min(axis=1)
+    return np.partition(minima, k - 1, axis=1)[:, k - 1]
 
 
 def closest_points(
@@ -86,11 +91,8 @@ def closest_points(
     """
     found = []
     for block, squared, error in _squared_distances(queries, points):
-        shortlist = squared <= ((reach[block] + metric.tie_margin) ** 2 + error)[:, None]
-        long = np.flatnonzero(np.count_nonzero(shortlist, axis=1) > 4 * k)
-        if len(long):
-            kth = np.partition(squared[long], k - 1, axis=1)[:, k - 1] + error[long]
-            shortlist[long] &= squared[long] <= ((np.sqrt(kth) + metric.tie_margin) ** 2 + error[long])[:, None]
+        limit = np.minimum(reach[block], np.sqrt(_above_kth(squared, k) + error)) + metric.tie_margin
+        shortlist = squared <= (limit * limit + error)[:, None]
         query, point = np.divmod(np.flatnonzero(shortlist), len(points))
         query += block.start
         distance = metric.of_chord(np.linalg.norm(queries[query] - points[point], axis=1))

@@ -1,7 +1,7 @@
 """Row numbers and sliding windows for groups of any size.
 
 An ordinary window puts each group into one task. That is fine for one row per day, but not for raw trap counts,
-where one plot can hold a third of the table. These operators split by position in the sort order instead.
+where one plot can hold a third of the table. These operators split hot groups by position in the sort order.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,10 +10,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from phenorisk.operators.skew import HOT_ROWS
 from phenorisk.sources.scratch import checkpoint
 
-CHUNK_ROWS = 16_384
-
 # monotonically_increasing_id() holds the partition above this many bits and the row within the partition below.
 _ROW_BITS = 33
 
@@ -33,34 +32,46 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return placed.withColumn(name, first_of_part + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
 
 
-def number_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number each group's rows from 1, however large the group. The group columns must not be null."""
-    numbered = number_rows(rows, [*group, *order], name)
-    starts = numbered.groupBy(*group).agg(F.min(name).alias("_start"))
-    return numbered.join(starts, list(group)).select(*rows.columns, (F.col(name) - F.col("_start") + 1).alias(name))
+def number_within(rows: DataFrame, key: str, hot: Sequence, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows of each non-null ``key`` from 1. ``hot`` comes from :func:`~phenorisk.operators.skew.hot_keys`."""
+    is_hot = F.col(key).isin(list(hot))
+    position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    ordinary = rows.where(~is_hot).withColumn(name, position.cast("long"))
+    if not hot:
+        return ordinary
+    numbered = number_rows(rows.where(is_hot), [key, *order], name)
+    # One row per hot key.
+    offsets = F.broadcast(numbered.groupBy(key).agg((F.min(name) - 1).alias("_offset")))
+    restarted = numbered.join(offsets, key).withColumn(name, F.col(name) - F.col("_offset"))
+    return ordinary.unionByName(restarted.drop("_offset"))
 
 
 def sliding_window(
     rows: DataFrame,
-    group: Sequence[str],
+    key: str,
+    hot: Sequence,
     order: Sequence[Column | str],
     reach: int,
     compute: Callable[[DataFrame, WindowSpec], DataFrame],
-    chunk_rows: int = CHUNK_ROWS,
+    chunk_rows: int = HOT_ROWS,
 ) -> DataFrame:
-    """Give ``compute`` a window over each ordered group, for results that look at most ``reach`` rows either way.
+    """Give ``compute`` an ordered window per non-null ``key``, for results that look at most ``reach`` rows each way.
 
-    The ordered table is cut into equal chunks. Each borrows ``reach`` rows from both neighbours as context and
-    returns results only for its own rows, so the outcome is that of an unsplit window.
+    The rows of ``hot`` keys are cut into equal chunks. Each borrows ``reach`` rows from both neighbours as context
+    and returns results only for its own rows, so the outcome is that of an unsplit window.
     """
 
     def chunk_at(offset: int) -> Column:
         return F.expr(f"(_position + {offset}) div {chunk_rows}")
 
-    numbered = number_rows(rows, [*group, *order], "_position")
+    is_hot = F.col(key).isin(list(hot))
+    ordinary = compute(rows.where(~is_hot), Window.partitionBy(key).orderBy(*order))
+    if not hot:
+        return ordinary
+    numbered = number_rows(rows.where(is_hot), [key, *order], "_position")
     overlapping = numbered.withColumn("_chunk", F.explode(F.sequence(chunk_at(-reach), chunk_at(reach))))
-    computed = compute(overlapping, Window.partitionBy("_chunk", *group).orderBy("_position"))
-    return computed.where(F.col("_chunk") == chunk_at(0)).drop("_chunk", "_position")
+    computed = compute(overlapping, Window.partitionBy("_chunk", key).orderBy("_position"))
+    return ordinary.unionByName(computed.where(F.col("_chunk") == chunk_at(0)).drop("_chunk", "_position"))
 
 
 def top_rows(

@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +24,14 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaling":
-        count, centres, deviations = rows.agg(F.count("*"), *_moments(features)).first()
-        spreads = [deviation if (deviation or 0.0) >= LEAST_SPREAD else 1.0 for deviation in deviations]
-        return cls(count, list(features), [centre or 0.0 for centre in centres], spreads)
+        """Fit on ``rows``, none of whose features may be null. Without rows, the scaling changes nothing."""
+        if rows.isEmpty():
+            return cls(0, list(features), [0.0] * len(features), [1.0] * len(features))
+        summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(F.array(*features)))
+        count, means, sample_variances = rows.agg(summary).first()[0]
+        deviations = np.sqrt(sample_variances.toArray() * (count - 1) / count)
+        spreads = np.where(deviations >= LEAST_SPREAD, deviations, 1.0)
+        return cls(count, list(features), means.toArray().tolist(), spreads.tolist())
 
     def vector(self) -> Column:
         """The z-scores of a row's features, as an array."""
@@ -35,10 +43,6 @@ class Scaling:
         )
 
 
-def _moments(features: Sequence[str]) -> list[Column]:
-    return [F.array(*map(F.avg, features)).alias("_centres"), F.array(*map(F.stddev_pop, features)).alias("_spreads")]
-
-
 def standardise_per_date(rows: DataFrame, day: str, features: Sequence[str]) -> DataFrame:
     """Add ``vector``: the z-scores of ``features`` among the rows of the same ``day``."""
     scores = F.transform(
@@ -48,9 +52,11 @@ def standardise_per_date(rows: DataFrame, day: str, features: Sequence[str]) ->
             (value - F.col("_centres")[i]) / F.col("_spreads")[i],
         ).otherwise(0.0),
     )
+    moments = rows.groupBy(day).agg(
+        F.array(*map(F.avg, features)).alias("_centres"), F.array(*map(F.stddev_pop, features)).alias("_spreads")
+    )
     # One row per date, so the calendar bounds this broadcast.
-    moments = F.broadcast(rows.groupBy(day).agg(*_moments(features)))
-    return rows.join(moments, day).withColumn("vector", scores).drop("_centres", "_spreads")
+    return rows.join(F.broadcast(moments), day).withColumn("vector", scores).drop("_centres", "_spreads")
 
 
 def z_columns(features: Sequence[str]) -> list[Column]:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from phenorisk.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from phenorisk.operators.kernels import Metric, component_roots
 from phenorisk.operators.neighbours import nearest_neighbours
+from phenorisk.operators.skew import broadcast_if_small
 from phenorisk.sources.scratch import checkpoint
 
 # A cube is named by its three grid indices packed into one long.
@@ -88,15 +89,19 @@ def connected_areas(places: DataFrame, by: Sequence[str], radius_km: float) -> D
     grid = _Grid(_chord_km(radius_km) / math.sqrt(3) * (1 - 1e-9))
     members = checkpoint(places.select(*by, "id", "position", grid.cube_of(F.col("position")).alias("cube")))
     links = _cube_links(members, by, grid, radius_km)
+    cubes = members.groupBy(*by, "cube").agg(F.min("id").alias("id"), F.count("*").alias("size"))
+    cubes = cubes.withColumn("area", F.col("cube"))
     for bits in range(TILE_BITS, grid.last_index.bit_length() + TILE_BITS, TILE_BITS):
         links = checkpoint(links.distinct())
         tile_mask = sum((2**_AXIS_BITS - 1) >> bits << bits << axis * _AXIS_BITS for axis in range(3))
         tile, other_tile = F.col("cube").bitwiseAND(tile_mask), F.col("other").bitwiseAND(tile_mask)
         roots = checkpoint(_connect_tiles(links.where(tile == other_tile).withColumn("tile", tile), by))
-        members = _relabel(members, "cube", roots, by)
+        cubes = _relabel(cubes, "area", roots, by)
         links = _relabel(_relabel(links.where(tile != other_tile), "cube", roots, by), "other", roots, by)
-    areas = members.groupBy(*by, "cube").agg(F.min("id").alias("area_id"), F.count("*").alias("area_size"))
-    return members.join(areas, [*by, "cube"]).select(*by, "id", "area_id", "area_size")
+    cubes = checkpoint(cubes)
+    areas = cubes.groupBy(*by, "area").agg(F.min("id").alias("area_id"), F.sum("size").alias("area_size"))
+    labelled = cubes.drop("id").join(areas, [*by, "area"])
+    return members.join(labelled, [*by, "cube"]).select(*by, "id", "area_id", "area_size")
 
 
 def _cube_links(members: DataFrame, by: Sequence[str], grid: _Grid, radius_km: float) -> DataFrame:
@@ -105,7 +110,7 @@ def _cube_links(members: DataFrame, by: Sequence[str], grid: _Grid, radius_km: f
     spots = checkpoint(members.groupBy(*by, "cube", "position").agg(F.min("id").alias("id")))
     probes = grid.spread(spots, F.col("position"), radius_km, "other").where("other > cube")
     offers = spots.select(*by, F.col("cube").alias("other"), "id", F.col("position").alias("vector"))
-    crowded = checkpoint(offers.groupBy(target).count().where(F.col("count") > CROWDED_CUBE).select(target))
+    crowded = broadcast_if_small(offers.groupBy(target).count().where(F.col("count") > CROWDED_CUBE).select(target))
 
     def scanned(asking: DataFrame) -> DataFrame:
         same_cube = [F.col(f"probe.{name}") == F.col(f"offer.{name}") for name in target]
@@ -135,7 +140,7 @@ def _connect_tiles(links: DataFrame, by: Sequence[str]) -> DataFrame:
         return pa.table({**{name: pa.repeat(tile[name][0], len(nodes)) for name in by}, "node": nodes, "root": roots})
 
     schema = StructType([links.schema[name] for name in by]).add("node", "long").add("root", "long")
-    return links.groupBy(*by, "tile").applyInArrow(connect, schema.toNullable())
+    return links.groupBy(*by, "tile").applyInArrow(connect, schema)
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame, by: Sequence[str]) -> DataFrame:

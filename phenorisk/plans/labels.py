@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from phenorisk.functions.flags import ALERT_COUNTS, ALERT_MOTHS
-from phenorisk.operators.ordering import CHUNK_ROWS, sliding_window
+from phenorisk.operators.ordering import sliding_window
+from phenorisk.operators.skew import HOT_ROWS, hot_keys
 from phenorisk.plans.traps import VISIT_DAY, placed, with_municipality
 
 # A count is labelled at risk if the alert level is reached on it or on one of this many following counts.
@@ -29,19 +30,21 @@ def _label_counts(counts: DataFrame, in_order: WindowSpec) -> DataFrame:
     return counts.withColumn("capped_sum", capped_sum).withColumn("label", (future_known & alert_ahead).cast("int"))
 
 
-def capture_labels(captures: DataFrame, plots: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def capture_labels(captures: DataFrame, plots: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Every capture of a plot with a municipality, with ``capped_sum`` and ``label``.
 
     A municipality's counts form one sequence, all plots interleaved. ``capped_sum`` adds up the last three, stops at
     the alert level, and is 0 for the first three of a year. The last counts, whose future is unknown, have label 0.
     """
+    plots, sizes = placed(plots), captures.groupBy("plot_id").count()
     return sliding_window(
-        with_municipality(captures, placed(plots)),
-        group=["municipality_id"],
+        with_municipality(captures, plots, hot_keys(sizes, "plot_id", hot_rows)),
+        key="municipality_id",
+        hot=hot_keys(sizes.join(plots, "plot_id"), "municipality_id", hot_rows),
         order=["capture_date", "plot_id", "capture_id"],
         reach=max(ALERT_COUNTS, LOOKAHEAD_COUNTS),
         compute=_label_counts,
-        chunk_rows=chunk_rows,
+        chunk_rows=hot_rows,
     )
 
 

@@ -15,13 +15,9 @@ DELETE, RELOAD = "delete", "reload"
 def _requested_days(repairs: DataFrame, days: DataFrame) -> DataFrame:
     """One row per request and date, cut to the span of its station's ``days`` so open-ended ranges cost nothing."""
     spans = days.groupBy("station_id").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
-    start = F.greatest("date_from", "first")
-    length = F.datediff(F.least("date_to", "last"), start)
-    return (
-        repairs.join(spans, "station_id")
-        .where(length >= 0)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), length)))
-        .select("station_id", F.date_add(start, "offset").alias("obs_date"), "repair_id", "repair_kind", "requested_at")
+    start, end = F.greatest("date_from", "first"), F.least("date_to", "last")
+    return repairs.join(spans, "station_id").where(start <= end).select(
+        "station_id", F.explode(F.sequence(start, end)).alias("obs_date"), "repair_id", "repair_kind", "requested_at"
     )
 
 

@@ -60,7 +60,7 @@ def _around(column: str, dates: Sequence[date], before: int = 0, after: int = 0)
 
 
 def _dates_between(dates: Sequence[date], first: Column, last: Column) -> Column:
-    return F.filter(date_array(dates), lambda day: day.between(first, last))
+    return F.filter(F.sequence(first, last), lambda day: day.isin(list(dates)))
 
 
 def _features_so_far(history: History, dates: Sequence[date]) -> DataFrame:

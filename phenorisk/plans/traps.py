@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phenorisk.operators.joins import salted_join
 from phenorisk.operators.ordering import number_within, top_rows
+from phenorisk.operators.skew import hot_keys, salted_join
 
 VISIT_DAY = ("municipality_id", "capture_date")
 
@@ -23,9 +23,9 @@ def last_capture_date(captures: DataFrame) -> date | None:
     return captures.agg(F.max("capture_date")).first()[0]
 
 
-def with_municipality(captures: DataFrame, plots: DataFrame) -> DataFrame:
+def with_municipality(captures: DataFrame, plots: DataFrame, hot_plots: list[int]) -> DataFrame:
     """The captures of these plots, each with its plot's ``municipality_id``."""
-    joined = salted_join(captures, plots.select("plot_id", "municipality_id"), "plot_id", spread_by="capture_id")
+    joined = salted_join(captures, plots.select("plot_id", "municipality_id"), "plot_id", hot_plots, "capture_id")
     return joined.select(*captures.columns, "municipality_id")
 
 
@@ -36,7 +36,9 @@ def placed(plots: DataFrame) -> DataFrame:
 
 def capture_listing(captures: DataFrame, plots: DataFrame) -> DataFrame:
     """Captures of listed plots with their municipality, and ``recency`` counting back from each plot's newest."""
-    return number_within(with_municipality(captures, plots), ["plot_id"], _newest_first(), "recency")
+    hot_plots = hot_keys(captures.groupBy("plot_id").count(), "plot_id")
+    rows = with_municipality(captures, plots, hot_plots)
+    return number_within(rows, "plot_id", hot_plots, _newest_first(), "recency")
 
 
 def recent_captures(captures: DataFrame, count: int) -> DataFrame:

@@ -74,11 +74,8 @@ def gap_estimates(weather: DataFrame, stations: DataFrame, sources: int, radius_
     days = checkpoint(
         station_days(kept).join(sites, "station_id").drop("stored_rows").withColumn("id", F.col("station_id"))
     )
-    missing = checkpoint(
-        _gaps(days)
-        .select("id", "vector", "date_from", F.explode(F.sequence(F.lit(0), F.datediff("date_to", "date_from"))))
-        .select("id", "vector", F.date_add("date_from", "col").alias("obs_date"))
-    )
+    each_day = F.explode(F.sequence("date_from", "date_to"))
+    missing = checkpoint(_gaps(days).select("id", "vector", each_day.alias("obs_date")))
     complete = days.dropna(subset=TEMPERATURES)
     nearest = nearest_neighbours(missing, complete, sources, by=["obs_date"], metric=GREAT_CIRCLE_KM, within=radius_km)
     measured = complete.select(F.col("id").alias("neighbour_id"), "obs_date", *TEMPERATURES)

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Reply bodies and weather series compress well, so a small shuffle block can still be a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job generates several hundred classes. If they are evicted, every stream batch compiles them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -51,9 +51,9 @@ def stream_weather(
 
     def update(payloads: DataFrame, batch_no: int) -> None:
         arrived = readings.station_readings(usable_replies(store, "weather", payloads))
-        due = weather.due_for_load(arrived, marks.read(), run_date).drop("payload_id", "reading_no")
-        known = _with_earlier_rows(store.table("stream_weather_readings"), due, batch_no, "obs_date")
-        table.merge(weather.as_loaded(readings.fetched_days(known)))
+        finished = arrived.where(F.col("obs_date") < run_date).drop("payload_id", "reading_no")
+        known = _with_earlier_rows(store.table("stream_weather_readings"), finished, batch_no, "obs_date")
+        table.merge(weather.as_loaded(weather.due_for_load(readings.fetched_days(known), marks.read(), run_date)))
 
     return maintain(table, landed(store, "weather_payloads", files_per_batch), update)
 

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from phenorisk.functions.geo import position_km
 from phenorisk.operators import kernels, spatial
 from phenorisk.operators.clustering import with_clusters
-from phenorisk.operators.joins import asof_join, salted_join
+from phenorisk.operators.joins import asof_join
 from phenorisk.operators.neighbours import EUCLIDEAN, GREAT_CIRCLE_KM, Search, nearest_neighbours
 from phenorisk.operators.ordering import number_rows, number_within, sliding_window
 from phenorisk.operators.sampling import exact_sample
 from phenorisk.operators.scaling import Scaling
+from phenorisk.operators.skew import hot_keys, salted_join
 from tests.comparison import assert_same_rows
 from tests.tables import column, day, tuples
 
-SMALL_CELLS = Search(cell_rows=12, tile_rows=20)
+SMALL_CELLS = Search(max_cell_rows=30, cell_rows=15, tile_rows=20)
 
 
 @pytest.fixture(scope="module")
@@ -37,9 +38,14 @@ def test_number_rows(lopsided):
     assert tuples(numbered, "n", "id") == list(enumerate(sorted(range(600), key=lambda i: -(i * 7919 % 101)), 1))
 
 
-def test_number_within(lopsided):
+def test_hot_keys(lopsided):
+    assert hot_keys(lopsided.groupBy("key", "value").count(), "key", hot_rows=100) == [0]
+
+
+@pytest.mark.parametrize("hot", [[], [0, 5]])
+def test_number_within(lopsided, hot):
     expected = F.row_number().over(Window.partitionBy("key").orderBy("value", "id")).cast("long")
-    assert_same_rows(number_within(lopsided, ["key"], ["value", "id"], "n"), lopsided.withColumn("n", expected))
+    assert_same_rows(number_within(lopsided, "key", hot, ["value", "id"], "n"), lopsided.withColumn("n", expected))
 
 
 def test_sliding_window_equals_an_unsplit_window_and_bounds_its_groups(lopsided):
@@ -47,14 +53,14 @@ def test_sliding_window_equals_an_unsplit_window_and_bounds_its_groups(lopsided)
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumns({"sum": F.sum("value").over(window.rowsBetween(-2, 2)), "held": F.count("*").over(whole)})
 
-    split = sliding_window(lopsided, ["key"], ["id"], 2, around, chunk_rows=25)
+    split = sliding_window(lopsided, "key", [0, 5, 6], ["id"], 2, around, chunk_rows=25)
     assert_same_rows(split.drop("held"), around(lopsided, Window.partitionBy("key").orderBy("id")).drop("held"))
     assert split.agg(F.max("held")).first()[0] == 25 + 2 * 2
 
 
 def test_salted_join_equals_a_plain_join(spark, lopsided):
     lookup = spark.range(30).selectExpr("id AS key", "id * 2 AS extra")
-    assert_same_rows(salted_join(lopsided, lookup, "key", "id", rows_per_salt=8), lopsided.join(lookup, "key"))
+    assert_same_rows(salted_join(lopsided, lookup, "key", [0, 35], spread_by="id"), lopsided.join(lookup, "key"))
 
 
 def test_asof_join_looks_back_within_its_tolerance(spark):
@@ -100,14 +106,16 @@ def test_nearest_neighbours_are_exact(spark, search):
 
 def test_nearest_neighbours_by_group_within_a_distance_without_self(spark):
     vectors = clumped_vectors(200, 3)
-    rows, distances = vector_frame(spark, vectors), euclidean(vectors, vectors)
+    # Scaled vectors declare their elements non-null, which makes them another Arrow type.
+    rows = vector_frame(spark, vectors).withColumn("vector", F.expr("transform(vector, value -> coalesce(value, 0))"))
+    distances = euclidean(vectors, vectors)
     result = nearest_neighbours(rows, rows, 5, by=["group"], within=1.0, others_only=True, search=SMALL_CELLS)
     assert found(result) == list(brute_force(distances, 5, lambda q, p: q != p and q % 2 == p % 2 and distances[q, p] <= 1))
 
 
 def test_slack_bounds_the_error_and_leaves_no_query_short(spark):
     queries, points = np.random.default_rng(4).normal(size=(2, 600, 6))
-    search = Search(slack=3.0, cell_rows=40, tile_rows=100)
+    search = Search(slack=3.0, max_cell_rows=200, cell_rows=40, tile_rows=100)
     result = found(nearest_neighbours(vector_frame(spark, queries), vector_frame(spark, points), 3, search=search))
     distances = euclidean(queries, points)
     true = np.sort(distances)[:, :3]
@@ -183,7 +191,7 @@ def test_exact_sample(lopsided, size):
 
 def test_scaling_uses_the_population_deviation(spark):
     rows = spark.createDataFrame([(1.0, 0.1), (2.0, 0.1), (3.0, 0.1), (None, None)], "a double, constant double")
-    vectors = [row[0] for row in rows.select(Scaling.fit(rows, rows.columns).vector()).collect()]
+    vectors = [row[0] for row in rows.select(Scaling.fit(rows.dropna(), rows.columns).vector()).collect()]
     assert np.allclose(vectors, [[-math.sqrt(1.5), 0], [0, 0], [math.sqrt(1.5), 0], [0, 0]])
 
 

@@ -90,12 +90,12 @@ def test_band_heat_of_other_generations_counts_as_zero(spark, missing_day, band_
     assert (means[0], means[-1]) == (None, band_heat)
 
 
-@pytest.mark.parametrize("chunk_rows", [1, 2, 5, 1000])
-def test_labels_do_not_depend_on_where_the_sequence_is_cut(spark, chunk_rows):
+@pytest.mark.parametrize("hot_rows", [1, 2, 5, 1000])
+def test_labels_do_not_depend_on_where_the_sequence_is_cut(spark, hot_rows):
     counts = [2, 2, 0, 0, 1, 2, 0, 0, 0, 0, 0, 5]
     rows = [(100 * plot + number, plot, day(number), moths) for plot in (1, 2) for number, moths in enumerate(counts)]
     plots = frame(spark, "plots", [(1, "north", 1), (2, "south", 2)])
-    labelled = labels.capture_labels(frame(spark, "captures", rows), plots, chunk_rows)
+    labelled = labels.capture_labels(frame(spark, "captures", rows), plots, hot_rows)
     assert column(labelled, "capped_sum", order="capture_id") == 2 * [0, 0, 0, 2, 1, 3, 3, 2, 0, 0, 0, 3]
     assert column(labelled, "label", order="capture_id") == 2 * [0, 0, 1, 1, 1, 1, 1, 0, 1, 0, 0, 0]
 
