@@ -44,7 +44,9 @@ def load_weather(store: Store, run_date: date) -> int:
     if appended:
         # The report goes first: after a stop between the two writes, the rerun finds the same days and repeats both.
         report = due.groupBy(F.lit(run_date).alias("run_date"), "station_id").agg(
-            F.min("obs_date").alias("date_from"), F.max("obs_date").alias("date_to"), F.count("*").alias("days_appended")
+            F.min("obs_date").alias("date_from"),
+            F.max("obs_date").alias("date_to"),
+            F.count("*").alias("days_appended"),
         )
         store.table("weather_load_report", key=("station_id", "date_from")).merge(report)
         table.append(weather.as_loaded(due))

@@ -44,5 +44,5 @@ def delete_weather_range(spark: SparkSession, data_dir: str, *, store_dir: str |
     """Remove requested ranges of bad readings, and return the whole weather table."""
     store = Store(spark, data_dir, store_dir)
     table = store.maintained("weather_daily")
-    table.delete(repairs.deleted_days(store.read("weather_repairs"), table.read()))
+    table.delete(repairs.covered_days(store.read("weather_repairs"), DELETE, table.read()))
     return store.read("weather_daily")

@@ -16,7 +16,8 @@ WITH recent AS (
     FROM recent
     GROUP BY station_id
 ), rounded AS (
-    SELECT *, [(sign(p[1]) * ((abs(p[1]) + p[2] * 50000000) // (greatest(p[2], 1) * 100000000)))::DOUBLE FOR p IN parts] AS n
+    SELECT *,
+        [(sign(p[1]) * ((abs(p[1]) + p[2] * 50000000) // (greatest(p[2], 1) * 100000000)))::DOUBLE FOR p IN parts] AS n
     FROM fractions
 )
 SELECT municipality_id, obs_date, days,

@@ -1,4 +1,4 @@
-"""Testing forests on a season that they have not seen."""
+"""Testing forests on a season that they have not seen, and checking that today's input resembles the past."""
 
 from collections.abc import Sequence
 from itertools import product
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phenorisk.model.forest import Trainer
+from phenorisk.operators.scaling import LEAST_SPREAD
 from phenorisk.sources.scratch import checkpoint
 
 
@@ -44,3 +45,20 @@ def try_forests(trainer: Trainer, held_out: DataFrame, sizes: Sequence[int], dep
 
     trials = (run(trees, depth) for trees, depth in product(sizes, depths))
     return sorted(trials, key=lambda trial: (trial.brier, trial.trees, trial.max_depth))
+
+
+def feature_drift(scoring: DataFrame, training: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature, the mean of the ``scoring`` rows against that of the ``training`` rows, in training deviations."""
+
+    def long(rows: DataFrame, current: bool) -> DataFrame:
+        values = [F.col(name).cast("double").alias(name) for name in features]
+        return rows.unpivot([], values, "feature", "value").withColumn("current", F.lit(current))
+
+    now, then = F.when(F.col("current"), F.col("value")), F.when(~F.col("current"), F.col("value"))
+    return long(scoring, True).unionByName(long(training, False)).groupBy("feature").agg(
+        F.count_if("current").alias("scoring_rows"),
+        (F.count_if("current") - F.count(now)).alias("null_rows"),
+        F.avg(now).alias("scoring_mean"),
+        F.avg(then).alias("training_mean"),
+        F.when(F.stddev_pop(then) >= LEAST_SPREAD, (F.avg(now) - F.avg(then)) / F.stddev_pop(then)).alias("shift"),
+    )

@@ -33,7 +33,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 
 def number_within(rows: DataFrame, key: str, hot: Sequence, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows of each non-null ``key`` from 1. ``hot`` comes from :func:`~phenorisk.operators.skew.hot_keys`."""
+    """Number the rows of each non-null ``key`` from 1. Those of the ``hot`` keys are numbered in parallel ranges."""
     is_hot = F.col(key).isin(list(hot))
     position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     ordinary = rows.where(~is_hot).withColumn(name, position.cast("long"))

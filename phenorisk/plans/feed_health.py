@@ -14,7 +14,8 @@ _PAYLOAD = (*_FETCH, "payload_id", "request_group", "usable")
 
 def deliveries(replies: DataFrame) -> DataFrame:
     """One row per station payload: whether it is ``usable`` and how often it was delivered."""
-    return replies.withColumn("usable", F.col("reason").isNull()).groupBy(*_PAYLOAD).agg(F.count("*").alias("deliveries"))
+    judged = replies.withColumn("usable", F.col("reason").isNull())
+    return judged.groupBy(*_PAYLOAD).agg(F.count("*").alias("deliveries"))
 
 
 def by_hour(delivered: DataFrame) -> DataFrame:

@@ -62,6 +62,27 @@ def season_state(days: DataFrame) -> DataFrame:
     )
 
 
+def restored_seasons(days: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Per station and year with gaps: heat and generation as measured, and with the ``estimates`` of missing days."""
+    # Estimates get a thermometer's precision, so that noise in their last digits cannot move a day's rounded heat.
+    estimates = estimates.withColumns({name: F.round(F.round(name, 8), 1) for name in ("temp_max", "temp_min")})
+    measured = days.groupBy("station_id", F.year("obs_date").alias("year")).agg(F.sum(_tenths()).alias("measured"))
+    lost = estimates.groupBy("station_id", F.year("obs_date").alias("year")).agg(
+        F.count("*").alias("missing_days"), F.count("temp_max").alias("estimated_days"), F.sum(_tenths()).alias("lost")
+    )
+    before = F.zeroifnull("measured")
+    after = before + F.col("lost")
+    return lost.join(measured, list(SEASON), "left").select(
+        *SEASON,
+        "missing_days",
+        "estimated_days",
+        (before / 10).alias("dd_cum"),
+        heat.generation(before).alias("generation"),
+        (after / 10).alias("restored_dd_cum"),
+        heat.generation(after).alias("restored_generation"),
+    )
+
+
 def _municipal_state(weather: DataFrame, municipalities: DataFrame, as_of: date | None) -> DataFrame:
     today = F.lit(as_of).cast("date")
     this_season = station_days(weather.where(F.col("obs_date").between(F.trunc(today, "year"), today)))
@@ -90,7 +111,8 @@ def generation_outlook(
     forecast_days = forecasts.groupBy("municipality_id", "forecast_date").agg(
         F.max("temp_max").alias("temp_max"), F.max("temp_min").alias("temp_min")
     )
-    ahead = forecast_days.join(starts, "municipality_id").where("forecast_date > last_date AND year(forecast_date) = year")
+    later_this_season = "forecast_date > last_date AND year(forecast_date) = year"
+    ahead = forecast_days.join(starts, "municipality_id").where(later_this_season)
     gained = F.sum("day_tenths").over(_so_far("municipality_id", order="forecast_date"))
     day, total = F.col("day_tenths"), F.col("total")
     return ahead.withColumn("day_tenths", _tenths()).withColumn("total", F.col("cum_tenths") + gained).select(

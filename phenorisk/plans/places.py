@@ -37,6 +37,15 @@ def plot_directory(plots: DataFrame, municipalities: DataFrame) -> DataFrame:
     return number_rows(labelled, ["plot_label", "plot_id"], "list_no")
 
 
+def station_directory(stations: DataFrame, municipalities: DataFrame, activity: DataFrame) -> DataFrame:
+    """Listed stations with the number of municipalities that use them, and how many of those have trap ``activity``."""
+    users = municipalities.join(activity, "municipality_id", "left").groupBy("station_id").agg(
+        F.count("*").alias("municipalities"), F.count("active_plots").alias("monitored_municipalities")
+    )
+    listed = stations.select("station_id", "place", "altitude_m").join(users, "station_id", "left")
+    return listed.fillna(0, ["municipalities", "monitored_municipalities"])
+
+
 def assigned_stations(
     municipalities: DataFrame, stations: DataFrame, distances: DataFrame, province: str = PROVINCE_CODE
 ) -> DataFrame:
@@ -56,7 +65,7 @@ def assigned_stations(
 
 def station_distances(municipalities: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
     """Each municipality paired with the stations within ``radius_km``, and with its own station however far."""
-    towns = located(municipalities).select("municipality_id", "altitude_m", "position", F.col("station_id").alias("own"))
+    towns = located(municipalities).selectExpr("municipality_id", "altitude_m", "position", "station_id AS own")
     sites = located(stations).selectExpr("station_id", "altitude_m AS site_altitude_m", "position AS site")
     assigned = F.col("own").eqNullSafe(F.col("station_id"))
     nearby = radius_join(towns, sites, ("position", "site"), radius_km).where(~assigned)

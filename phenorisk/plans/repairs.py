@@ -21,9 +21,9 @@ def _requested_days(repairs: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def deleted_days(repairs: DataFrame, weather: DataFrame) -> DataFrame:
-    """The station days that some delete request covers."""
-    return _requested_days(repairs.where(F.col("repair_kind") == DELETE), weather).select(*STATION_DAY)
+def covered_days(repairs: DataFrame, kind: str, days: DataFrame) -> DataFrame:
+    """The station days, within the span of each station's ``days``, that some request of this kind covers."""
+    return _requested_days(repairs.where(F.col("repair_kind") == kind), days).select(*STATION_DAY)
 
 
 def unanswered_reloads(repairs: DataFrame, fetched: DataFrame) -> DataFrame:

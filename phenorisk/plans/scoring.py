@@ -12,7 +12,7 @@ from phenorisk.plans.features import PHENOLOGY, WEATHER_FEATURES
 from phenorisk.plans.labels import MOTH_LAGS, VISIT_VALID_DAYS
 from phenorisk.plans.phenology import SEASON, with_phenology
 from phenorisk.plans.traps import last_capture_date, trap_activity, visit_days
-from phenorisk.plans.weather import station_days
+from phenorisk.plans.weather import last_dates, station_days
 from phenorisk.plans.weather_means import (
     BAND_MEASURES,
     LIFE_STAGE_BANDS,
@@ -24,6 +24,7 @@ from phenorisk.plans.weather_means import (
     with_week_means,
 )
 from phenorisk.sources.history import History
+from phenorisk.sources.scratch import checkpoint
 
 # Trap counts older than this say nothing about the present flight.
 TRAP_MEMORY_DAYS = 30
@@ -43,7 +44,8 @@ def current_features(history: History, forecasts: DataFrame, as_of: date | None
 
 def past_features(history: History, dates: Sequence[date]) -> DataFrame:
     """Like :func:`current_features` for many dates. Old forecasts aren't kept, so the observed week stands in."""
-    rows = _features_so_far(history, dates).join(_observed_week(history.weather, dates), ["station_id", "as_of"], "left")
+    coming_week = _observed_week(history.weather, dates)
+    rows = _features_so_far(history, dates).join(coming_week, ["station_id", "as_of"], "left")
     return rows.select("as_of", "monitored", *SCORING_COLUMNS)
 
 
@@ -52,6 +54,29 @@ def forecast_week(forecasts: DataFrame, by: Sequence[str] = ("municipality_id",)
     return forecasts.groupBy(*by).agg(*(in_decimal(F.col(name), F.avg).alias(f"next_{name}") for name in WEEK_MEASURES))
 
 
+def risk_coverage(history: History) -> DataFrame:
+    """For every listed municipality, how the risk map will cover it or why it will not."""
+    as_of = last_capture_date(history.captures)
+    this_season = history.weather.where(_in_seasons([as_of] if as_of else []))
+    towns = checkpoint(_towns(history).join(last_dates(this_season), "station_id", "left"))
+    up_to_date = F.col("last_date") == as_of
+    no_donors = towns.where(F.col("monitored") & up_to_date).isEmpty()
+    coverage = (
+        F.when(F.col("station_id").isNull(), "no_station")
+        .when(F.col("last_date").isNull(), "no_weather")
+        .when(F.col("monitored"), "scored")
+        .when(~up_to_date, "stale_weather")
+        .otherwise("no_donors" if no_donors else "interpolated")
+    )
+    return towns.select(
+        "municipality_id",
+        "station_id",
+        "monitored",
+        F.col("last_date").alias("weather_date"),
+        coverage.alias("coverage"),
+    )
+
+
 def _around(column: str, dates: Sequence[date], before: int = 0, after: int = 0) -> Column:
     """A condition, simple enough to reach the file scan, that keeps the days near any of ``dates``."""
     if not dates:
@@ -59,19 +84,22 @@ def _around(column: str, dates: Sequence[date], before: int = 0, after: int = 0)
     return F.col(column).between(min(dates) - timedelta(before), max(dates) + timedelta(after))
 
 
+def _in_seasons(dates: Sequence[date]) -> Column:
+    return _around("obs_date", [*dates, *(date(day.year, 1, 1) for day in dates)])
+
+
 def _dates_between(dates: Sequence[date], first: Column, last: Column) -> Column:
     return F.filter(F.sequence(first, last), lambda day: day.isin(list(dates)))
 
 
-def _features_so_far(history: History, dates: Sequence[date]) -> DataFrame:
+def _towns(history: History) -> DataFrame:
     towns = history.municipalities.join(trap_activity(history.captures, history.plots), "municipality_id", "left")
-    town_dates = towns.select(
-        "municipality_id",
-        "altitude_m",
-        "station_id",
-        F.col("active_plots").isNotNull().alias("monitored"),
-        F.explode(date_array(dates)).alias("as_of"),
-    )
+    monitored = F.col("active_plots").isNotNull()
+    return towns.select("municipality_id", "altitude_m", "station_id", monitored.alias("monitored"))
+
+
+def _features_so_far(history: History, dates: Sequence[date]) -> DataFrame:
+    town_dates = _towns(history).withColumn("as_of", F.explode(date_array(dates)))
     rows = town_dates.join(_station_state(history.weather, dates), ["station_id", "as_of"])
     return _with_moth_lags(rows, history, dates)
 
@@ -81,7 +109,7 @@ def _station_state(weather: DataFrame, dates: Sequence[date]) -> DataFrame:
 
     Where a station has no row for a date, its last day before supplies a blank row on which the bands are evaluated.
     """
-    days = station_days(weather.where(_around("obs_date", [*dates, *(date(day.year, 1, 1) for day in dates)])))
+    days = station_days(weather.where(_in_seasons(dates)))
     season = with_week_means(with_phenology(days), WEEK_MEASURES, SEASON)
 
     following = F.lead("obs_date").over(Window.partitionBy(*SEASON).orderBy("obs_date"))

@@ -69,7 +69,9 @@ def daily_means(captures: DataFrame, plots: DataFrame) -> DataFrame:
 
 def trap_activity(captures: DataFrame, plots: DataFrame) -> DataFrame:
     """One row per municipality that has any capture: its ``active_plots``, ``first_capture`` and ``last_capture``."""
-    per_plot = captures.groupBy("plot_id").agg(F.min("capture_date").alias("first"), F.max("capture_date").alias("last"))
+    per_plot = captures.groupBy("plot_id").agg(
+        F.min("capture_date").alias("first"), F.max("capture_date").alias("last")
+    )
     return per_plot.join(placed(plots), "plot_id").groupBy("municipality_id").agg(
         F.count("*").alias("active_plots"), F.min("first").alias("first_capture"), F.max("last").alias("last_capture")
     )

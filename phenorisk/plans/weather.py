@@ -29,7 +29,8 @@ def numbered_days(weather: DataFrame) -> DataFrame:
 
 def recent_rows(weather: DataFrame, count: int) -> DataFrame:
     """Each station's ``count`` latest stored rows, with ``recency`` from 1."""
-    return top_rows(weather, ["station_id"], [F.desc(name) for name in ("obs_date", *WEATHER_MEASURES)], count, "recency")
+    newest_first = [F.desc(name) for name in ("obs_date", *WEATHER_MEASURES)]
+    return top_rows(weather, ["station_id"], newest_first, count, "recency")
 
 
 def last_dates(weather: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Finding what is wrong with the stored weather: faults, gaps and days that the service has since revised."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phenorisk.functions.numbers import inverse_distance_mean
 from phenorisk.operators.neighbours import GREAT_CIRCLE_KM, nearest_neighbours
 from phenorisk.plans.places import located
+from phenorisk.plans.repairs import RELOAD, covered_days
 from phenorisk.plans.weather import last_dates, station_days
 from phenorisk.settings import HISTORY_START
 from phenorisk.sources.schemas import STATION_DAY, WEATHER_MEASURES
@@ -54,7 +57,7 @@ def gaps(weather: DataFrame, repairs: DataFrame) -> DataFrame:
     no later than it does reach at least to its end.
     """
     days = weather.where(F.col("obs_date") >= HISTORY_START).select(*STATION_DAY).distinct()
-    reloads = repairs.where("repair_kind = 'reload'")
+    reloads = repairs.where(F.col("repair_kind") == RELOAD)
     starts = reloads.groupBy("station_id", "date_from").agg(F.max("date_to").alias("reaches"))
     reached = F.max("reaches").over(Window.partitionBy("station_id").orderBy("date_from"))
     swept = _gaps(days).unionByName(starts, allowMissingColumns=True).withColumn("reaches", reached)
@@ -107,3 +110,27 @@ def revisions(fetched: DataFrame, weather: DataFrame) -> DataFrame:
     return compared.withColumn("changed", F.when(F.col("stored").isNotNull(), names)).select(
         *STATION_DAY, status.alias("status"), "changed"
     )
+
+
+def reload_suggestions(fetched: DataFrame, weather: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The fewest date ranges that cover exactly the missing, faulty and revised days not yet up for a reload."""
+    weather = weather.where(F.col("obs_date") >= HISTORY_START)
+    each_day = F.explode(F.sequence("date_from", "date_to"))
+    findings = {
+        "missing_days": _gaps(weather.select(*STATION_DAY).distinct()).withColumn("obs_date", each_day),
+        "faulty_days": faults(weather),
+        "revised_days": revisions(fetched, weather).where("status = 'differs'"),
+        "requested": covered_days(repairs, RELOAD, weather),
+    }
+    marks = (days.select(*STATION_DAY, F.lit(name).alias("finding")) for name, days in findings.items())
+    days = reduce(DataFrame.unionByName, marks).groupBy(*STATION_DAY).agg(
+        *(F.bool_or(F.col("finding") == name).alias(name) for name in findings)
+    )
+    # Consecutive dates keep the same distance from their own position.
+    run = F.date_sub("obs_date", F.row_number().over(Window.partitionBy("station_id").orderBy("obs_date")))
+    ranges = days.where("NOT requested").withColumn("run", run).groupBy("station_id", "run").agg(
+        F.min("obs_date").alias("date_from"),
+        F.max("obs_date").alias("date_to"),
+        *(F.count_if(name).alias(name) for name in findings),
+    )
+    return ranges.drop("run", "requested")

@@ -26,7 +26,8 @@ def weekly_weather_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lagged_band_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean conditions in the weeks when each day's moths were pupae (``near``) and larvae (``far``)."""
-    return features.station_features(station_days(spark, data_dir)).select(*STATION_DAY, *band_columns(LIFE_STAGE_BANDS))
+    means = features.station_features(station_days(spark, data_dir))
+    return means.select(*STATION_DAY, *band_columns(LIFE_STAGE_BANDS))
 
 
 def fortnight_features(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:

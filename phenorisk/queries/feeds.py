@@ -26,6 +26,13 @@ def weather_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_quality.revisions(fetched, read_table(spark, data_dir, "weather_daily"))
 
 
+def reload_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges worth a reload request: gaps, faults and revisions merged, less what is already queued."""
+    fetched = readings.fetched_days(station_readings(spark, data_dir))
+    weather, repairs = read_tables(spark, data_dir, "weather_daily", "weather_repairs")
+    return weather_quality.reload_suggestions(fetched, weather, repairs)
+
+
 def forecast_issue_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of every usable forecast issue: the archive of what was forecast when."""
     return forecasts.issue_days(forecast_replies(once_each(read_table(spark, data_dir, "forecast_payloads"))))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phenorisk.plans import flights, phenology
 from phenorisk.plans.traps import last_capture_date
-from phenorisk.queries.weather import station_days
+from phenorisk.queries.weather import station_days, weather_gap_fill
 from phenorisk.sources.schemas import STATION_DAY
 from phenorisk.sources.store import read_history, read_tables
 
@@ -36,6 +36,11 @@ def degree_day_method_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return phenology.method_gap(station_days(spark, data_dir))
 
 
+def restored_season_heat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat that each station's season lost to gaps, and whether that has held its generation count back."""
+    return phenology.restored_seasons(station_days(spark, data_dir), weather_gap_fill(spark, data_dir))
+
+
 def current_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's heat and generation on the scoring date, and the heat still needed for the next."""
     weather, towns, captures = read_tables(spark, data_dir, "weather_daily", "municipalities", "captures")

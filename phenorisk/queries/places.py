@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from phenorisk.operators.joins import only
 from phenorisk.plans import places
 from phenorisk.plans.forecasts import forecast_listing
+from phenorisk.plans.traps import trap_activity
 from phenorisk.sources.store import read_table, read_tables
 
 
@@ -15,6 +16,12 @@ def plot_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.plot_directory(*read_tables(spark, data_dir, "plots", "municipalities"))
 
 
+def station_directory(spark: SparkSession, data_dir: str, *, station_ids: Sequence[int] | None = None) -> DataFrame:
+    """All stations, with the number of municipalities whose risk depends on each."""
+    stations, towns, captures, plots = read_tables(spark, data_dir, "stations", "municipalities", "captures", "plots")
+    return places.station_directory(only(stations, "station_id", station_ids), towns, trap_activity(captures, plots))
+
+
 def municipality_station(
     spark: SparkSession,
     data_dir: str,

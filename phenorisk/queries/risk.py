@@ -1,10 +1,10 @@
-"""The history of published risk."""
+"""The history of published risk, and the reach of the next risk map."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phenorisk.plans import published
+from phenorisk.plans import published, scoring
 from phenorisk.queries.traps import capture_day_lags
-from phenorisk.sources.store import read_table
+from phenorisk.sources.store import read_history, read_table
 
 
 def prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +26,8 @@ def outbreak_areas(spark: SparkSession, data_dir: str, *, radius_km: float = 8.0
     """Neighbouring municipalities at risk joined into areas, per date, so that they can treat together."""
     municipalities = read_table(spark, data_dir, "municipalities")
     return published.outbreak_areas(prediction_history(spark, data_dir), municipalities, radius_km)
+
+
+def risk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each municipality's risk will be scored or interpolated, or the reason why the map will leave it out."""
+    return scoring.risk_coverage(read_history(spark, data_dir))

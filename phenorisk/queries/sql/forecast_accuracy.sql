@@ -1,7 +1,8 @@
 -- Errors of all forecast days against the weather measured at the municipality's station.
 WITH errors AS (
     SELECT (forecast_date - fetched_at::DATE)::INTEGER AS lead_days,
-        f.temp_min - w.temp_min AS temp_min, f.temp_max - w.temp_max AS temp_max, f.temp_mean - w.temp_mean AS temp_mean,
+        f.temp_min - w.temp_min AS temp_min, f.temp_max - w.temp_max AS temp_max,
+        f.temp_mean - w.temp_mean AS temp_mean,
         f.rh_mean - w.rh_mean AS rh_mean, f.wind_mean - w.wind_mean AS wind_mean
     FROM $forecast_issue_days AS f
     JOIN municipalities AS m USING (municipality_id)

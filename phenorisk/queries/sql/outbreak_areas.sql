@@ -13,6 +13,7 @@ WITH RECURSIVE places AS MATERIALIZED (
     UNION
     SELECT risk_date, other, origin FROM reached JOIN links USING (risk_date, municipality_id) WHERE origin < other
 )
-SELECT risk_date, municipality_id, min(origin) AS area_id, count(*) OVER (PARTITION BY risk_date, min(origin)) AS area_size
+SELECT risk_date, municipality_id, min(origin) AS area_id,
+    count(*) OVER (PARTITION BY risk_date, min(origin)) AS area_size
 FROM reached
 GROUP BY risk_date, municipality_id

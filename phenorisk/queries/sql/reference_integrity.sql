@@ -7,7 +7,11 @@ links(link, ids, listed) AS (
         ('weather_daily.station_id', (SELECT list(station_id) FROM weather_daily), (FROM station)),
         ('station_distances.station_id', (SELECT list(station_id) FROM station_distances), (FROM station)),
         ('plots.municipality_id', (SELECT list(municipality_id) FROM plots), (FROM municipality)),
-        ('station_distances.municipality_id', (SELECT list(municipality_id) FROM station_distances), (FROM municipality)),
+        (
+            'station_distances.municipality_id',
+            (SELECT list(municipality_id) FROM station_distances),
+            (FROM municipality)
+        ),
         ('forecasts.municipality_id', (SELECT list(municipality_id) FROM forecasts), (FROM municipality)),
         ('predictions.municipality_id', (SELECT list(municipality_id) FROM predictions), (FROM municipality)),
         ('captures.plot_id', (SELECT list(plot_id) FROM captures), (SELECT list(plot_id) FROM plots))

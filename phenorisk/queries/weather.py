@@ -37,7 +37,9 @@ def recent_weather(
     return weather.recent_rows(only(read_table(spark, data_dir, "weather_daily"), "station_id", station_ids), count)
 
 
-def latest_station_reading(spark: SparkSession, data_dir: str, *, station_ids: Sequence[int] | None = None) -> DataFrame:
+def latest_station_reading(
+    spark: SparkSession, data_dir: str, *, station_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Every listed station's most recent weather, with its place and altitude."""
     rows, stations = read_tables(spark, data_dir, "weather_daily", "stations")
     return weather.latest_readings(rows, only(stations, "station_id", station_ids))

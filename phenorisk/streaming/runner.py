@@ -1,15 +1,33 @@
 """Reading landed files as a stream, and feeding its batches to a table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from phenorisk.sources.schemas import schema_of
 from phenorisk.sources.store import Store
 from phenorisk.sources.table import StoredTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is never evicted, so it must not live on the heap. Counting its rows would cost a read for every write.
+_STATE_SETTINGS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session leaves open. A query keeps those that it was started with."""
+    settings = {f"spark.sql.streaming.stateStore.{name}": value for name, value in _STATE_SETTINGS.items()}
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def landed(store: Store, name: str, files_per_batch: int | None) -> DataFrame:
@@ -33,15 +51,8 @@ def maintain(
     writer = stream.writeStream.outputMode("update").foreachBatch(update)
     writer = writer.option("checkpointLocation", f"{table.path}/stream_progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-    # State is never evicted, so it must not live on the heap. A query keeps the setting that it was started with.
-    settings = table.spark.conf
-    provider = settings.get(_STATE_STORE)
-    settings.set(_STATE_STORE, _ON_DISK)
-    try:
+    with _state_on_disk(table.spark):
         query = writer.start()
-    finally:
-        settings.set(_STATE_STORE, provider)
     try:
         query.awaitTermination()
     finally:

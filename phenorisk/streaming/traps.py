@@ -36,7 +36,8 @@ def stream_capture_edits(
     def update(edits: DataFrame, _: int) -> None:
         apply_edits(store, edits, deletable_up_to=start.current["last_capture_id"])
 
-    return maintain(store.maintained("captures"), landed(store, "capture_edits", files_per_batch), update, every).select(
+    captures = maintain(store.maintained("captures"), landed(store, "capture_edits", files_per_batch), update, every)
+    return captures.select(
         F.when(F.col("edit_id").isNull(), "stored").otherwise("edit").alias("origin"),
         F.coalesce("edit_id", "capture_id").alias("origin_id"),
         *COLUMNS["captures"],

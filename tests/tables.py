@@ -23,7 +23,8 @@ _TYPES = {
 
 def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
     schema = pa.schema({column: _TYPES[kind] for column, kind in COLUMNS[name].items()})
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:

@@ -6,7 +6,8 @@ from tests.comparison import assert_same_rows, run_sql
 
 def test_options_reach_the_entry_point(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
-    cli.main(["captures_range", awkward_dir, "--date-from", "2025-02-01", "--municipality-ids", "1", "2", "--output", output])
+    options = ["--date-from", "2025-02-01", "--municipality-ids", "1", "2", "--output", output]
+    cli.main(["captures_range", awkward_dir, *options])
     expected = """
         SELECT capture_id FROM captures JOIN plots USING (plot_id)
         WHERE capture_date >= '2025-02-01' AND municipality_id IN (1, 2)

@@ -39,7 +39,13 @@ def test_degree_days(spark):
 def test_generations_begin_exactly_at_their_threshold(spark):
     tenths = F.col("tenths")
     result = F.struct(heat.generation(tenths), heat.cycle_generation(tenths), heat.tenths_to_next_generation(tenths))
-    cases = [(0.0, (0, 1, 1000)), (999.0, (0, 1, 1)), (1000.0, (1, 1, 6000)), (6000.0, (1, 2, 1000)), (7000.0, (2, 2, 6000))]
+    cases = [
+        (0.0, (0, 1, 1000)),
+        (999.0, (0, 1, 1)),
+        (1000.0, (1, 1, 6000)),
+        (6000.0, (1, 2, 1000)),
+        (7000.0, (2, 2, 6000)),
+    ]
     evaluate(spark, "tenths double", result, cases)
 
 

@@ -58,7 +58,8 @@ def test_daily_loads_in_place_are_seen_by_queries(spark, tmp_path):
     )
     for today in (4, 5):
         table = incremental_weather_load(spark, folder, store_dir=folder, run_date=day(today))
-        assert tuples(weather_fetch_plan(spark, folder, run_date=day(today)), "fetch_from", "days_behind") == [(day(today), 0)]
+        plan = weather_fetch_plan(spark, folder, run_date=day(today))
+        assert tuples(plan, "fetch_from", "days_behind") == [(day(today), 0)]
     assert tuples(table, "obs_date", "temp_max") == [(day(2), 9), (day(3), 23), (day(4), 24)]
 
 
@@ -74,7 +75,8 @@ def test_repairs_act_in_order_and_unanswered_reloads_are_reported(spark, tmp_pat
         ],
     )
     table = weather_repair_replay(spark, folder, store_dir=store_dir)
-    assert tuples(table, "obs_date", "temp_max", "loaded") == [(day(2), 22, True), (day(5), 0, False), (day(6), 0, False)]
+    expected = [(day(2), 22, True), (day(5), 0, False), (day(6), 0, False)]
+    assert tuples(table, "obs_date", "temp_max", "loaded") == expected
     assert tuples(Store(spark, folder, store_dir).table("skipped_reloads").read(), "repair_id") == [(7,)]
 
 
@@ -110,7 +112,8 @@ def test_refresh_survives_stops_and_rewrites_only_touched_municipalities(spark,
     result = run_with_stops(lambda: feature_table_refresh(spark, awkward_dir, store_dir=store_dir), stops_per_table=1)
     assert_same_rows(result, sql_result(awkward_dir, "feature_table_refresh"))
     _, refreshed, _ = Store(spark, awkward_dir, store_dir).table("training_features").folders_in_use()
-    assert set() < set(tuples(spark.read.parquet(refreshed), "municipality_id")) < set(tuples(result, "municipality_id"))
+    rewritten = set(tuples(spark.read.parquet(refreshed), "municipality_id"))
+    assert rewritten and rewritten < set(tuples(result, "municipality_id"))
 
 
 def test_summary_span_is_in_calendar_days_and_halves_round_away_from_zero(spark, tmp_path):
@@ -128,9 +131,19 @@ def test_dashboard_weeks_agree_with_the_tables(spark, awkward_dir):
     weeks = dashboard_extracts(spark, awkward_dir, run_date=date(2025, 2, 14)).toArrow()
     in_season = "BETWEEN '2025-01-01' AND '2025-02-14'"
     sources = {
-        "total_moths": ("sum(moths)::BIGINT", "captures JOIN plots USING (plot_id)", "capture_date", f"{in_season} AND moths >= 0"),
+        "total_moths": (
+            "sum(moths)::BIGINT",
+            "captures JOIN plots USING (plot_id)",
+            "capture_date",
+            f"{in_season} AND moths >= 0",
+        ),
         "dd_cum": ("max(dd_cum)", f"({statement('season_phenology')})", "obs_date", in_season),
-        "probability": ("max_by(probability, risk_date)", f"({statement('prediction_history')})", "risk_date", in_season),
+        "probability": (
+            "max_by(probability, risk_date)",
+            f"({statement('prediction_history')})",
+            "risk_date",
+            in_season,
+        ),
         "forecast_temp_max": ("max(temp_max)", "forecasts", "forecast_date", ">= '2025-02-14' AND temp_max NOT NULL"),
     }
     for name, (value, rows, when, condition) in sources.items():

@@ -59,7 +59,8 @@ def test_synthetic_rows_lie_between_near_minority_rows_and_enter_the_balanced_se
     base = minority.loc[list(zip(made.base_municipality_id, made.base_date))]
     neighbour = minority.loc[list(zip(made.neighbour_municipality_id, made.neighbour_date))]
     assert (base.index != neighbour.index).all()
-    assert np.allclose(made[minority.columns], base.values + made.step.values[:, None] * (neighbour.values - base.values))
+    between = base.values + made.step.values[:, None] * (neighbour.values - base.values)
+    assert np.allclose(made[minority.columns], between)
     fifth_nearest = np.sort(np.linalg.norm(base.values[:, None] - minority.values, axis=2))[:, 5]
     assert (np.linalg.norm(neighbour.values - base.values, axis=1) <= fifth_nearest + 1e-8).all()
 
@@ -108,7 +109,8 @@ def test_the_trained_model_beats_the_latest_count(spark, small_dir, trained):
 def test_feature_importance(spark, small_dir, trained):
     ranking = feature_importance(spark, small_dir, model_dir=trained.model_dir).toPandas()
     assert tuple(ranking.sort_values("feature_no").feature) == MODEL_FEATURES
-    assert list(ranking.sort_values(["importance", "feature_no"], ascending=[False, True]).importance_rank) == [*range(1, 30)]
+    by_importance = ranking.sort_values(["importance", "feature_no"], ascending=[False, True])
+    assert list(by_importance.importance_rank) == list(range(1, 30))
     assert ranking.importance.sum() == pytest.approx(1)
     assert ranking[ranking.feature.str.startswith("moths")].importance.sum() >= 0.2
 

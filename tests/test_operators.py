@@ -30,7 +30,8 @@ SMALL_CELLS = Search(max_cell_rows=30, cell_rows=15, tile_rows=20)
 @pytest.fixture(scope="module")
 def lopsided(spark):
     """Key 0 holds half of the rows."""
-    return spark.range(600, numPartitions=5).selectExpr("id", "if(id % 2 = 0, 0, id % 37) AS key", "id * 7919 % 101 AS value")
+    rows = spark.range(600, numPartitions=5)
+    return rows.selectExpr("id", "if(id % 2 = 0, 0, id % 37) AS key", "id * 7919 % 101 AS value")
 
 
 def test_number_rows(lopsided):
@@ -51,7 +52,8 @@ def test_number_within(lopsided, hot):
 def test_sliding_window_equals_an_unsplit_window_and_bounds_its_groups(lopsided):
     def around(rows, window):
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns({"sum": F.sum("value").over(window.rowsBetween(-2, 2)), "held": F.count("*").over(whole)})
+        near = window.rowsBetween(-2, 2)
+        return rows.withColumns({"sum": F.sum("value").over(near), "held": F.count("*").over(whole)})
 
     split = sliding_window(lopsided, "key", [0, 5, 6], ["id"], 2, around, chunk_rows=25)
     assert_same_rows(split.drop("held"), around(lopsided, Window.partitionBy("key").orderBy("id")).drop("held"))
@@ -65,7 +67,8 @@ def test_salted_join_equals_a_plain_join(spark, lopsided):
 
 def test_asof_join_looks_back_within_its_tolerance(spark):
     days = spark.createDataFrame([(1, day(number)) for number in range(14)], "key int, day date")
-    events = spark.createDataFrame([(1, day(1), "a"), (1, day(11), "b"), (1, day(13), "c")], "key int, at date, tag string")
+    tagged = [(1, day(1), "a"), (1, day(11), "b"), (1, day(13), "c")]
+    events = spark.createDataFrame(tagged, "key int, at date, tag string")
     joined = asof_join(days, events, on="key", series="key", day="day", event_day="at", tolerance_days=7, how="left")
     assert column(joined, "tag", order="day") == [None, *"aaaaaaaa", None, None, *"bbc"]
 
@@ -110,7 +113,8 @@ def test_nearest_neighbours_by_group_within_a_distance_without_self(spark):
     rows = vector_frame(spark, vectors).withColumn("vector", F.expr("transform(vector, value -> coalesce(value, 0))"))
     distances = euclidean(vectors, vectors)
     result = nearest_neighbours(rows, rows, 5, by=["group"], within=1.0, others_only=True, search=SMALL_CELLS)
-    assert found(result) == list(brute_force(distances, 5, lambda q, p: q != p and q % 2 == p % 2 and distances[q, p] <= 1))
+    expected = brute_force(distances, 5, lambda q, p: q != p and q % 2 == p % 2 and distances[q, p] <= 1)
+    assert found(result) == list(expected)
 
 
 def test_slack_bounds_the_error_and_leaves_no_query_short(spark):
@@ -120,7 +124,8 @@ def test_slack_bounds_the_error_and_leaves_no_query_short(spark):
     distances = euclidean(queries, points)
     true = np.sort(distances)[:, :3]
     assert [row[:2] for row in result] == list(itertools.product(range(600), (1, 2, 3)))
-    assert all(distance == distances[query, point] <= 3 * true[query, rank - 1] for query, rank, point, distance in result)
+    for query, rank, point, distance in result:
+        assert distance == distances[query, point] <= 3 * true[query, rank - 1]
     assert np.mean([distance <= true[query, 2] for query, _, _, distance in result]) >= 0.9
     assert sum(row[3] for row in result) <= 1.05 * true.sum()
 
@@ -142,7 +147,8 @@ def scattered_places(count, seed):
 
 
 def place_frame(spark, places, id_name="id", position_name="position"):
-    rows = spark.createDataFrame([(number, *place) for number, place in enumerate(places)], "id long, lat double, lon double")
+    numbered = [(number, *place) for number, place in enumerate(places)]
+    rows = spark.createDataFrame(numbered, "id long, lat double, lon double")
     return rows.select(F.col("id").alias(id_name), position_km(F.col("lat"), F.col("lon")).alias(position_name))
 
 
@@ -157,7 +163,8 @@ def test_nearest_places_however_far(spark):
 def test_radius_join(spark, radius_km):
     towns = scattered_places(90, 1)
     sites = [*scattered_places(60, 2), towns[0]]
-    pairs = spatial.radius_join(place_frame(spark, towns), place_frame(spark, sites, "site", "at"), ("position", "at"), radius_km)
+    left, right = place_frame(spark, towns), place_frame(spark, sites, "site", "at")
+    pairs = spatial.radius_join(left, right, ("position", "at"), radius_km)
     assert tuples(pairs, "id", "site") == list(map(tuple, np.argwhere(haversine_km(towns, sites) <= radius_km)))
 
 
@@ -209,7 +216,8 @@ lattice = st.lists(st.tuples(st.integers(-3, 3), st.integers(-3, 3)), min_size=1
 def test_closest_points_kernel(queries, points, k, reach):
     queries, points = queries / 10 + 1e3, points / 10 + 1e3
     distances = euclidean(queries, points)
-    expected = [(q, p, distance) for q, _, p, distance in brute_force(distances, k, lambda q, p: distances[q, p] <= reach)]
+    nearest = brute_force(distances, k, lambda q, p: distances[q, p] <= reach)
+    expected = [(query, point, distance) for query, _, point, distance in nearest]
     assert list(zip(*kernels.closest_points(queries, np.full(len(queries), reach), points, k, EUCLIDEAN))) == expected
 
 

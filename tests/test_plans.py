@@ -31,7 +31,8 @@ def test_measurements_need_their_companions(spark):
     rows = [(*code, day(1), 5) for code in [("T", "Max"), *alone]]
     rows += [(*code, day(2), 5) for code in [("T", "Max"), *alone, *companions]]
     rows += [(*code, day(3), 5) for code in [("T", "Min"), *alone, *companions]]
-    result = tuples(fetched(spark, (MORNING, rows)), "obs_date", "soil_mean", "rh_min", "radiation", "wind_mean", "rain")
+    days = fetched(spark, (MORNING, rows))
+    result = tuples(days, "obs_date", "soil_mean", "rh_min", "radiation", "wind_mean", "rain")
     assert result == [(day(1), None, None, None, None, None), (day(2), 5, 5, 5, 18, 5)]
 
 
@@ -67,7 +68,8 @@ def test_forecast_days_without_samples(spark):
 
 
 def test_heat_restarts_each_calendar_year_whatever_the_week(spark):
-    weather = frame(spark, "weather_daily", [(1, when, 25, None, 15) for when in (date(2020, 12, 31), date(2021, 1, 1))])
+    new_year = (date(2020, 12, 31), date(2021, 1, 1))
+    weather = frame(spark, "weather_daily", [(1, when, 25, None, 15) for when in new_year])
     assert tuples(phenology.with_phenology(weather), "year", "week", "dd_cum") == [(2020, 53, 11.1), (2021, 53, 11.1)]
 
 
@@ -110,10 +112,11 @@ def test_many_scoring_dates_at_once_equal_one_date_at_a_time(spark, awkward_dir)
 
     observed = """
         SELECT municipality_id, avg(temp_max) AS next_temp_max
-        FROM municipalities JOIN (SELECT station_id, obs_date, max(temp_max) AS temp_max FROM weather_daily GROUP BY ALL)
+        FROM municipalities
+        JOIN (SELECT station_id, obs_date, max(temp_max) AS temp_max FROM weather_daily GROUP BY ALL)
             USING (station_id)
         WHERE obs_date BETWEEN '2025-01-02' AND '2025-01-08'
-            AND station_id IN (SELECT station_id FROM weather_daily WHERE obs_date BETWEEN '2025-01-01' AND '2025-01-02')
+            AND station_id IN (SELECT station_id FROM weather_daily WHERE obs_date IN ('2025-01-01', '2025-01-02'))
         GROUP BY ALL
     """
     new_year = together.where(together.as_of == dates[1]).select("municipality_id", "next_temp_max")

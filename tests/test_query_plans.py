@@ -43,7 +43,8 @@ def test_all_station_windows_share_one_shuffle_after_merging_days(unbroadcast, s
 
 
 def test_scans_read_only_the_columns_in_use(unbroadcast, small_dir, plan_of):
-    assert "struct<station_id:bigint,obs_date:date,temp_max:double,temp_min:double>" in plan_of(degree_days(unbroadcast, small_dir))
+    plan = plan_of(degree_days(unbroadcast, small_dir))
+    assert "struct<station_id:bigint,obs_date:date,temp_max:double,temp_min:double>" in plan
 
 
 def test_filters_reach_the_scan(unbroadcast, small_dir, plan_of):

@@ -69,4 +69,5 @@ def test_a_stream_can_start_before_anything_lands_and_a_revision_can_lower_heat(
     assert stream_season_heat(spark, str(tmp_path), store_dir=store_dir).count() == 0
     for high, heat in [(30, 198.0), (34, 57.1)]:
         land(str(tmp_path), "weather_daily", [(1, day(1), high, None, 29)])
-        assert tuples(stream_season_heat(spark, str(tmp_path), store_dir=store_dir), "stored_days", "dd_cum") == [(1, heat)]
+        seasons = stream_season_heat(spark, str(tmp_path), store_dir=store_dir)
+        assert tuples(seasons, "stored_days", "dd_cum") == [(1, heat)]
