@@ -16,18 +16,19 @@ MAX_STARTS = 10
 CENTRE_TOLERANCE = 1e-3
 
 
-def with_clusters(rows: DataFrame, k: int, seed: int) -> DataFrame:
+def with_clusters(rows: DataFrame, key: str, k: int, seed: int) -> DataFrame:
     """Add ``cluster``, dividing the array column ``vector`` into ``k`` clusters, or one per vector if there are fewer.
 
-    Equal vectors are fitted as one weighted point. A start that leaves a cluster empty is replaced by the next.
+    Equal vectors are fitted as one weighted point. Points are laid out by the rows' unique ``key`` rather than by
+    their values, whose last bits can vary. A start that leaves a cluster empty is replaced by the next.
     """
-    points = checkpoint(rows.groupBy("vector").agg(F.count("*").cast("double").alias("weight")))
+    points = checkpoint(rows.groupBy("vector").agg(F.min(key).alias(key), F.count("*").cast("double").alias("weight")))
     distinct = points.count()
     if distinct <= k:
         return rows.join(F.broadcast(number_rows(points.select("vector"), ["vector"], "cluster")), "vector")
 
     features = array_to_vector("vector")
-    points = fixed_layout(points, ["vector"], distinct).withColumn("features", features)
+    points = fixed_layout(points, [key], distinct).withColumn("features", features)
     estimator = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, weightCol="weight", predictionCol="cluster")
     for start in range(MAX_STARTS):
         model = estimator.setSeed(seed + start).fit(points)

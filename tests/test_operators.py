@@ -204,10 +204,16 @@ def test_scaling_uses_the_population_deviation(spark):
 
 def test_few_distinct_vectors_each_get_a_cluster(spark):
     rows = vector_frame(spark, np.array([[0.0, 1.0], [2.0, 1.0], [0.0, 1.0]]))
-    first, second, third = column(with_clusters(rows, 8, seed=1), "cluster", order="id")
+    first, second, third = column(with_clusters(rows, "id", 8, seed=1), "cluster", order="id")
     assert first == third != second
 
 
+def test_clusters_ignore_partitioning_and_last_bit_noise(spark):
+    vectors = np.random.default_rng(1).normal(size=(200, 5))
+    inputs = vector_frame(spark, vectors), vector_frame(spark, np.nextafter(vectors, 0)).repartition(3)
+    assert_same_rows(*(with_clusters(rows, "id", 8, seed=1).select("id", "cluster") for rows in inputs))
+
+
 lattice = st.lists(st.tuples(st.integers(-3, 3), st.integers(-3, 3)), min_size=1, max_size=60).map(np.array)
 
 
