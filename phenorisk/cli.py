@@ -15,6 +15,18 @@ from phenorisk.session import build_session
 # Arguments show up in process lists, so the database password is taken from the environment.
 PASSWORD_VARIABLE = "PHENORISK_DB_PASSWORD"
 
+_OPTION_HELP = {
+    "store_dir": "folder of the maintained tables; without it, the job is a dry run",
+    "model_dir": "folder of the saved model, if not the store's",
+    "every": "keep running, and look for new files at this interval, such as '5 minutes'",
+    "url": f"JDBC address of the database; its password is read from {PASSWORD_VARIABLE}",
+}
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "password":
@@ -32,7 +44,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         type=date.fromisoformat if kind is date else kind,
         nargs="+" if several else None,
         default=default,
-        help=None if default is None else "default: %(default)s",
+        help=_OPTION_HELP.get(parameter.name) if default is None else "default: %(default)s",
     )
 
 
@@ -44,6 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of previewing it")
+        command.add_argument(
+            "--conf", action="append", type=_setting, default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         for parameter in inspect.signature(function).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
@@ -55,7 +70,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, output = entry_points()[options.pop("command")], options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("phenorisk").setLevel(logging.INFO)
-    result = function(build_session(), **options)
+    spark = build_session(settings=dict(options.pop("conf")))
+    result = function(spark, **options)
     if output:
         result.write.parquet(output)
     else:

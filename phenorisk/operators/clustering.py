@@ -25,7 +25,8 @@ def with_clusters(rows: DataFrame, key: str, k: int, seed: int) -> DataFrame:
     points = checkpoint(rows.groupBy("vector").agg(F.min(key).alias(key), F.count("*").cast("double").alias("weight")))
     distinct = points.count()
     if distinct <= k:
-        return rows.join(F.broadcast(number_rows(points.select("vector"), ["vector"], "cluster")), "vector")
+        at_most_k = number_rows(points, [key], "cluster").select("vector", "cluster")
+        return rows.join(F.broadcast(at_most_k), "vector")
 
     features = array_to_vector("vector")
     points = fixed_layout(points, [key], distinct).withColumn("features", features)

@@ -26,6 +26,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = checkpoint(ranges.withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _ROW_BITS).cast("int")
+    # One row per partition.
     sizes = dict(placed.groupBy(part).count().collect())
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     first_of_part = F.expr("array({})".format(", ".join(f"{first}L" for first in firsts)))[part]
@@ -33,10 +34,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 
 def number_within(rows: DataFrame, key: str, hot: Sequence, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows of each non-null ``key`` from 1. Those of the ``hot`` keys are numbered in parallel ranges."""
+    """Number the rows of each ``key`` from 1. Those of the ``hot`` keys are numbered in parallel ranges."""
     is_hot = F.col(key).isin(list(hot))
     position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    ordinary = rows.where(~is_hot).withColumn(name, position.cast("long"))
+    ordinary = rows.where(~is_hot | F.col(key).isNull()).withColumn(name, position.cast("long"))
     if not hot:
         return ordinary
     numbered = number_rows(rows.where(is_hot), [key, *order], name)
@@ -55,7 +56,7 @@ def sliding_window(
     compute: Callable[[DataFrame, WindowSpec], DataFrame],
     chunk_rows: int = HOT_ROWS,
 ) -> DataFrame:
-    """Give ``compute`` an ordered window per non-null ``key``, for results that look at most ``reach`` rows each way.
+    """Give ``compute`` an ordered window per ``key``, for results that look at most ``reach`` rows each way.
 
     The rows of ``hot`` keys are cut into equal chunks. Each borrows ``reach`` rows from both neighbours as context
     and returns results only for its own rows, so the outcome is that of an unsplit window.
@@ -65,7 +66,7 @@ def sliding_window(
         return F.expr(f"(_position + {offset}) div {chunk_rows}")
 
     is_hot = F.col(key).isin(list(hot))
-    ordinary = compute(rows.where(~is_hot), Window.partitionBy(key).orderBy(*order))
+    ordinary = compute(rows.where(~is_hot | F.col(key).isNull()), Window.partitionBy(key).orderBy(*order))
     if not hot:
         return ordinary
     numbered = number_rows(rows.where(is_hot), [key, *order], "_position")

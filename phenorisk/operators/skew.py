@@ -20,8 +20,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def hot_keys(sizes: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> list:
-    """The largest values of ``key``, from a table in which ``count`` gives their numbers of rows."""
-    totals = sizes.groupBy(key).agg(F.sum("count").alias("total"))
+    """The non-null values of ``key`` with the most rows, from a table in which ``count`` gives numbers of rows."""
+    totals = sizes.dropna(subset=key).groupBy(key).agg(F.sum("count").alias("total"))
     largest = totals.where(F.col("total") > hot_rows).orderBy(F.desc("total"), key).limit(MAX_HOT_KEYS)
     return [row[key] for row in largest.collect()]
 

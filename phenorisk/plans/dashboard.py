@@ -38,7 +38,7 @@ def weather_weeks(weather: DataFrame, run_date: date) -> DataFrame:
 
 
 def trap_weeks(captures: DataFrame, plots: DataFrame, run_date: date) -> DataFrame:
-    """Per municipality and week of the season: its trap counts. Negative counts mark unread traps and are left out."""
+    """Per municipality and week of the season: its trap counts. Negative counts cannot be real and are left out."""
     counts = captures.where(_in_season("capture_date", run_date) & (F.col("moths") >= 0))
     return visit_days(counts, plots).groupBy("municipality_id", _week("capture_date")).agg(
         F.sum("entries").alias("trap_counts"),

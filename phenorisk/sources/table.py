@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 
 from phenorisk.sources.commits import CommitLog
 
-# Beyond this many changes they are folded into one, which keeps reads simple without rewriting the bulk of the table.
-MAX_CHANGES = 12
+# This many changes are folded into one, and as many folded ones again. So a table that a stream writes to every
+# minute still consists of a few dozen folders, and no row is rewritten more than a few times.
+CHANGES_PER_FOLD = 8
 
 
 def _folders(changes: list[dict]) -> list[str]:
@@ -143,14 +144,18 @@ class StoredTable:
 
     def _add_change(self, change: dict, notes: dict) -> None:
         bulk, *recent = [*self._state["changes"], change]
-        if len(recent) > MAX_CHANGES:
-            folded = {"rows": self._write_rows(self._live_rows(recent).hint("rebalance"))}
-            removed = self._stack(recent, "removed")
-            if removed is not None:
-                folded["removed"] = self._write_keys(removed)
-            recent = [folded]
+        folds = 0
+        while sum(entry.get("folds", 0) == folds for entry in recent) >= CHANGES_PER_FOLD:
+            folds += 1
+            recent[-CHANGES_PER_FOLD:] = [{**self._fold(recent[-CHANGES_PER_FOLD:]), "folds": folds}]
         self._publish([bulk, *recent], self._schema, notes)
 
+    def _fold(self, changes: list[dict]) -> dict:
+        """One change with the effect of several consecutive ones."""
+        folded = {"rows": self._write_rows(self._live_rows(changes).hint("rebalance"))}
+        removed = self._stack(changes, "removed")
+        return folded if removed is None else {**folded, "removed": self._write_keys(removed)}
+
     def _publish(self, changes: list[dict], schema: StructType, notes: dict) -> None:
         changes = [{"version": self.version + 1, **change} for change in changes]
         update = {"changes": changes, "schema": schema.toNullable().jsonValue(), "notes": {**self.notes, **notes}}

@@ -40,10 +40,12 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
 
 
 def land(data_dir: str, name: str, rows: Iterable[dict | tuple]) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table, so that a running stream never sees it half written."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    hidden, visible = folder / ".landing", folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
+    pq.write_table(arrow_table(name, rows), hidden)
+    hidden.rename(visible)
 
 
 def day(number: int) -> date:

@@ -29,9 +29,9 @@ SMALL_CELLS = Search(max_cell_rows=30, cell_rows=15, tile_rows=20)
 
 @pytest.fixture(scope="module")
 def lopsided(spark):
-    """Key 0 holds half of the rows."""
+    """Key 0 holds half of the rows, and some keys are null."""
     rows = spark.range(600, numPartitions=5)
-    return rows.selectExpr("id", "if(id % 2 = 0, 0, id % 37) AS key", "id * 7919 % 101 AS value")
+    return rows.selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 37, 9)) AS key", "id * 7919 % 101 AS value")
 
 
 def test_number_rows(lopsided):

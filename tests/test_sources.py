@@ -30,7 +30,7 @@ def table(spark, store_dir):
 
 
 def test_any_series_of_changes_reads_back_like_a_list(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_CHANGES", 3)
+    monkeypatch.setattr(table_module, "CHANGES_PER_FOLD", 3)
     rng, expected = random.Random(1), tuples(table.read())
     for step, change in enumerate(["delete"] * 4 + ["append", "merge", "delete"] * 3, 100):
         rows = [(rng.randrange(6), step) for _ in range(2)] if change != "delete" else []

@@ -1,10 +1,14 @@
 """Streams end where the batch computation does, however rows are ordered, split and interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from phenorisk.catalog import entry_points
 from phenorisk.equivalent_sql import statement
-from phenorisk.streaming.traps import stream_capture_edits, stream_weekly_trap_alerts
+from phenorisk.sources.table import StoredTable
+from phenorisk.streaming.traps import stream_capture_edits, stream_detection, stream_weekly_trap_alerts
 from phenorisk.streaming.weather import stream_season_heat
 from tests.awkward import partly_landed
 from tests.comparison import assert_same_rows, run_sql, sql_result
@@ -71,3 +75,24 @@ def test_a_stream_can_start_before_anything_lands_and_a_revision_can_lower_heat(
         land(str(tmp_path), "weather_daily", [(1, day(1), high, None, 29)])
         seasons = stream_season_heat(spark, str(tmp_path), store_dir=store_dir)
         assert tuples(seasons, "stored_days", "dd_cum") == [(1, heat)]
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path, store_dir):
+    data_dir = write_tables(tmp_path / "data", plots=[(1, "north", 1)], captures=[(1, 1, day(5), 2)])
+
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 120
+        while StoredTable(spark, f"{store_dir}/detection").version < count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(stream_detection, spark, data_dir, store_dir=store_dir, every="200 milliseconds")
+        try:
+            wait_for_batches(1)
+            land(data_dir, "captures", [(2, 1, day(3), 1)])
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(running.result()) == [(1, day(5), 2, 1, None, 1)]
