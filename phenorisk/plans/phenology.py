@@ -38,8 +38,10 @@ def with_phenology(days: DataFrame, cycles: bool = False) -> DataFrame:
     """
     total = F.col("season_tenths")
     generation = heat.cycle_generation(total) if cycles else heat.generation(total)
+    # An existing year column is kept, and with it any partitioning and order by season.
+    days = days if "year" in days.columns else days.withColumn("year", F.year("obs_date"))
     return (
-        days.withColumns({"year": F.year("obs_date"), "week": F.weekofyear("obs_date"), "day_tenths": _tenths()})
+        days.withColumns({"week": F.weekofyear("obs_date"), "day_tenths": _tenths()})
         .withColumn("season_tenths", F.sum("day_tenths").over(_so_far(*SEASON)))
         .withColumns({"generation": generation, "cum_tenths": total % heat.GENERATION_TENTHS if cycles else total})
         .withColumns(

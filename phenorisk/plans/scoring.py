@@ -99,7 +99,8 @@ def _towns(history: History) -> DataFrame:
 
 
 def _features_so_far(history: History, dates: Sequence[date]) -> DataFrame:
-    town_dates = _towns(history).withColumn("as_of", F.explode(date_array(dates)))
+    # Spark's size estimate ignores the repetition by date, so it must not decide on a broadcast.
+    town_dates = _towns(history).withColumn("as_of", F.explode(date_array(dates))).hint("merge")
     rows = town_dates.join(_station_state(history.weather, dates), ["station_id", "as_of"])
     return _with_moth_lags(rows, history, dates)
 
@@ -109,16 +110,16 @@ def _station_state(weather: DataFrame, dates: Sequence[date]) -> DataFrame:
 
     Where a station has no row for a date, its last day before supplies a blank row on which the bands are evaluated.
     """
-    days = station_days(weather.where(_in_seasons(dates)))
-    season = with_week_means(with_phenology(days), WEEK_MEASURES, SEASON)
-
     following = F.lead("obs_date").over(Window.partitionBy(*SEASON).orderBy("obs_date"))
     latest_until = F.coalesce(F.date_sub(following, 1), F.make_date("year", F.lit(12), F.lit(31)))
+    days = station_days(weather.where(_in_seasons(dates))).withColumn("year", F.year("obs_date"))
+    season = with_phenology(with_week_means(days.withColumn("latest_until", latest_until), WEEK_MEASURES, SEASON))
+
+    earliest_needed = F.date_sub(F.array_min(date_array(dates)), max(band.start for band in LIFE_STAGE_BANDS))
     stands_for = _dates_between(dates, F.col("obs_date"), F.col("latest_until"))
     measured = F.col("day") == F.col("obs_date")
     calendar = (
-        season.withColumn("latest_until", latest_until)
-        .where(F.col("latest_until") >= F.date_sub(F.array_min(date_array(dates)), LIFE_STAGE_BANDS[-1].start))
+        season.where(F.col("latest_until") >= earliest_needed)
         .withColumn("day", F.explode(F.array_union(F.array("obs_date"), stands_for)))
         .select(
             *SEASON,

@@ -18,6 +18,11 @@ def _newest_first() -> list[Column]:
     return [F.desc("capture_date"), F.desc("capture_id")]
 
 
+def _hot_plots(captures: DataFrame) -> list[int]:
+    """Plots with far more counts than visits could give, such as those with automatic traps."""
+    return hot_keys(captures.groupBy("plot_id").count(), "plot_id")
+
+
 def last_capture_date(captures: DataFrame) -> date | None:
     """The date of the latest trap count anywhere, which is the date that risk is worked out for."""
     return captures.agg(F.max("capture_date")).first()[0]
@@ -36,7 +41,7 @@ def placed(plots: DataFrame) -> DataFrame:
 
 def capture_listing(captures: DataFrame, plots: DataFrame) -> DataFrame:
     """Captures of listed plots with their municipality, and ``recency`` counting back from each plot's newest."""
-    hot_plots = hot_keys(captures.groupBy("plot_id").count(), "plot_id")
+    hot_plots = _hot_plots(captures)
     rows = with_municipality(captures, plots, hot_plots)
     return number_within(rows, "plot_id", hot_plots, _newest_first(), "recency")
 
@@ -47,18 +52,10 @@ def recent_captures(captures: DataFrame, count: int) -> DataFrame:
 
 
 def visit_days(captures: DataFrame, plots: DataFrame) -> DataFrame:
-    """Per municipality and date: the number of ``entries``, their ``total_moths`` and the ``most_moths`` in one.
-
-    Counts are first combined per plot and day, so an automatic trap weighs no more in the join than any other.
-    """
-    plot_days = captures.groupBy("plot_id", "capture_date").agg(
+    """Per municipality and date: the number of ``entries``, their ``total_moths`` and the ``most_moths`` in one."""
+    return with_municipality(captures, placed(plots), _hot_plots(captures)).groupBy(*VISIT_DAY).agg(
         F.count("*").alias("entries"), F.sum("moths").alias("total_moths"), F.max("moths").alias("most_moths")
     )
-    return plot_days.join(placed(plots), "plot_id").groupBy(*VISIT_DAY).agg(
-        F.sum("entries").alias("entries"),
-        F.sum("total_moths").alias("total_moths"),
-        F.max("most_moths").alias("most_moths"),
-    )
 
 
 def daily_means(captures: DataFrame, plots: DataFrame) -> DataFrame:

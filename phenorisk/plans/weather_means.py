@@ -6,7 +6,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phenorisk.functions.numbers import in_decimal
@@ -53,10 +53,6 @@ def band_columns(bands: Sequence[Band]) -> list[str]:
     return [name for band in bands for name in band.columns]
 
 
-def _by_date(*partition: str) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(F.unix_date("obs_date"))
-
-
 def with_twilight(days: DataFrame) -> DataFrame:
     """Add ``twilight``, the estimated temperature at dusk."""
     return days.withColumn("twilight", F.col("temp_min") + TWILIGHT_SHARE * (F.col("temp_max") - F.col("temp_min")))
@@ -68,7 +64,7 @@ def with_week_means(days: DataFrame, measures: Sequence[str], series: Sequence[s
     Weeks are counted in stored rows, so they reach across gaps. A mean without values is 0, and so is the coming
     week where the series ends within it.
     """
-    in_order = _by_date(*series)
+    in_order = Window.partitionBy(*series).orderBy("obs_date")
     week = in_order.rowsBetween(1 - WEEK_ROWS, 0)
     past = {f"past_{name}": F.coalesce(F.avg(name).over(week), F.lit(0.0)) for name in measures}
     coming = {f"next_{name}": F.lead(f"past_{name}", WEEK_ROWS - 1, 0.0).over(in_order) for name in measures}
@@ -82,27 +78,33 @@ def with_band_means(days: DataFrame, bands: Sequence[Band], series: Sequence[str
     band with its end day, each day first sums the heat of its own generation over the band that would end on it.
     A band then looks that sum up on its end day, and takes the plain sum if that day is missing.
     """
-    by_date, same_generation = _by_date(*series), _by_date(*series, "generation")
-    heat, stored_days = F.sum("cum_tenths"), F.count("cum_tenths")
     own_heat, means = {}, {}
     for name, start, end in bands:
-        own_heat[f"_{name}_own"] = _whole_total(heat, same_generation, start - end, 0)
-        on_end_day = F.max(f"_{name}_own").over(by_date.rangeBetween(-end, -end))
-        tenths = F.coalesce(on_end_day, _whole_total(heat, by_date, start, end))
-        means[f"{name}_dd_cum"] = F.try_divide(tenths, 10 * _whole_total(stored_days, by_date, start, end))
-        band = by_date.rangeBetween(-start, -end)
-        means |= {f"{name}_{measure}": F.avg(measure).over(band) for measure in BAND_MEASURES}
+        own_heat[f"_{name}_own"] = _whole_total("sum(cum_tenths)", [*series, "generation"], start - end, 0)
+        on_end_day = _over_days(f"max(_{name}_own)", series, end, end)
+        tenths = F.coalesce(on_end_day, _whole_total("sum(cum_tenths)", series, start, end))
+        means[f"{name}_dd_cum"] = F.try_divide(tenths, 10 * _whole_total("count(cum_tenths)", series, start, end))
+        means |= {f"{name}_{measure}": _over_days(f"avg({measure})", series, start, end) for measure in BAND_MEASURES}
     return days.withColumns(own_heat).withColumns(means).drop(*own_heat)
 
 
-def _whole_total(total: Column, by_date: WindowSpec, start: int, end: int) -> Column:
+def _over_days(aggregate: str, series: Sequence[str], start: int | str, end: int) -> Column:
+    """An aggregate from ``start`` through ``end`` days ago.
+
+    Only SQL can range over the date itself, which lets these windows share a sort with all others ordered by it.
+    """
+    frame = f"RANGE BETWEEN {start} PRECEDING AND {end} PRECEDING"
+    return F.expr(f"{aggregate} OVER (PARTITION BY {', '.join(series)} ORDER BY obs_date {frame})")
+
+
+def _whole_total(total: str, series: Sequence[str], start: int, end: int) -> Column:
     """A total from ``start`` through ``end`` days ago, as the difference of two running totals.
 
     Spark adds up a sliding frame anew for every row, but a running total only once. The difference is exact for
     whole numbers only, so measurements keep their sliding frames.
     """
-    through, before = (by_date.rangeBetween(Window.unboundedPreceding, -days) for days in (end, start + 1))
-    return F.zeroifnull(total.over(through)) - F.zeroifnull(total.over(before))
+    through, before = (F.zeroifnull(_over_days(total, series, "UNBOUNDED", days)) for days in (end, start + 1))
+    return through - before
 
 
 def trailing_summary(days: DataFrame, span_days: int) -> DataFrame:
