@@ -27,7 +27,7 @@ THINNED_RATIO = Fraction("0.9")
 SYNTHETIC_NEIGHBOURS = 5
 
 # A synthetic row needs a close neighbour rather than provably the closest, so the search may skip unlikely cells.
-NEIGHBOUR_SLACK = 3.0
+NEIGHBOUR_SLACK = 2.0
 
 
 def training_rows(history: History, run_date: date) -> tuple[DataFrame, int]:

@@ -1,7 +1,7 @@
 """The NumPy steps that run inside tasks, each on a piece of bounded size that Spark has cut and shuffled."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,19 +57,35 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[sl
         yield block, left[block] @ right, errors[block]
 
 
-def cells_in_reach(vectors: np.ndarray, reach: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vector and pivot indices: each vector's own cell, and those whose border with it is within its ``reach``."""
+def _joined(blocks: Iterable[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    return tuple(np.concatenate(column) for column in zip(*blocks))
+
+
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's nearest pivot, and upper bounds on its distance to that one and to the ``k``-th nearest."""
+    return _joined(
+        (squared.argmin(axis=1), np.sqrt(squared.min(axis=1) + error), np.sqrt(_above_kth(squared, k) + error))
+        for _, squared, error in _squared_distances(vectors, pivots)
+    )
+
+
+def cells_in_reach(
+    vectors: np.ndarray, reach: np.ndarray, border: np.ndarray, pivots: np.ndarray, radii: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of vectors and of the pivots whose cells they must visit.
+
+    A cell is skipped if the ball around its points is beyond ``reach``, which serves vectors far from all points, or
+    if the plane between it and the vector's nearest cell is beyond ``border``, which serves those among the points.
+    """
     apart = np.vstack([np.sqrt(squared + error[:, None]) for _, squared, error in _squared_distances(pivots, pivots)])
     found = []
     for block, squared, error in _squared_distances(vectors, pivots):
-        homes, radius = squared.argmin(axis=1), reach[block, None]
-        own = np.arange(len(homes)), homes
-        lead = squared - (squared[own] + 4 * error)[:, None]
-        reached = (radius >= 0) & (lead <= 2 * radius * apart[homes])
-        reached[own] = True
-        vector, pivot = np.nonzero(reached)
+        near_ball = squared <= (radii + reach[block, None]) ** 2 + error[:, None]
+        lead = squared - (squared.min(axis=1) + 4 * error)[:, None]
+        near_plane = lead <= 2 * border[block, None] * np.maximum(apart[squared.argmin(axis=1)], np.finfo(float).tiny)
+        vector, pivot = np.nonzero(near_ball & near_plane)
         found.append((vector + block.start, pivot))
-    return tuple(np.concatenate(column) for column in zip(*found))
+    return _joined(found)
 
 
 def _above_kth(matrix: np.ndarray, k: int) -> np.ndarray:
@@ -100,7 +116,7 @@ def closest_points(
         rank = np.arange(len(query)) - np.searchsorted(query, query)
         best = order[(rank < k) & (distance[order] <= reach[query])]
         found.append((query[best], point[best], distance[best]))
-    return tuple(np.concatenate(column) for column in zip(*found))
+    return _joined(found)
 
 
 def component_roots(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -30,7 +30,7 @@ def nearest_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.nearest_donors(_vectors(spark, data_dir)).drop("as_of")
 
 
-def approx_nearest_donors(spark: SparkSession, data_dir: str, *, slack: float = 3.0, seed: int = SEED) -> DataFrame:
+def approx_nearest_donors(spark: SparkSession, data_dir: str, *, slack: float = 2.0, seed: int = SEED) -> DataFrame:
     """Climate neighbours for very large networks: faster, at the price of now and then a slightly farther donor."""
     return climate.nearest_donors(_vectors(spark, data_dir), Search(slack, seed)).drop("as_of")
 

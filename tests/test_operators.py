@@ -130,6 +130,13 @@ def test_slack_bounds_the_error_and_leaves_no_query_short(spark):
     assert sum(row[3] for row in result) <= 1.05 * true.sum()
 
 
+def test_slack_leaves_no_query_short_when_cells_are_smaller_than_k(spark):
+    rows = vector_frame(spark, np.random.default_rng(5).normal(size=(120, 3)))
+    search = Search(slack=50.0, max_cell_rows=40, cell_rows=3)
+    result = nearest_neighbours(rows, rows, 5, others_only=True, search=search)
+    assert tuples(result, "id", "rank") == list(itertools.product(range(120), range(1, 6)))
+
+
 def haversine_km(first, second):
     (lat1, lon1), (lat2, lon2) = np.radians(first).T[:, :, None], np.radians(second).T
     inner = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
@@ -214,6 +221,18 @@ def test_clusters_ignore_partitioning_and_last_bit_noise(spark):
     assert_same_rows(*(with_clusters(rows, "id", 8, seed=1).select("id", "cluster") for rows in inputs))
 
 
+def test_queries_among_the_points_and_far_from_them_visit_few_cells():
+    rng = np.random.default_rng(1)
+    points = rng.random((20_000, 2))
+    pivots, radii = points[:400], np.zeros(400)
+    homes, to_pivot, _ = kernels.nearest_pivots(points, pivots, 3)
+    np.maximum.at(radii, homes, to_pivot)
+    for queries in (rng.random((50, 2)), rng.random((50, 2)) + 1000):
+        reach = np.sort(euclidean(queries, points))[:, 2]
+        visitors, _ = kernels.cells_in_reach(queries, reach, reach, pivots, radii)
+        assert 1 <= np.bincount(visitors).min() and np.bincount(visitors).max() <= 10
+
+
 lattice = st.lists(st.tuples(st.integers(-3, 3), st.integers(-3, 3)), min_size=1, max_size=60).map(np.array)
 
 
