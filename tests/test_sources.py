@@ -115,6 +115,13 @@ def test_a_broken_transfer_is_completed_whatever_the_column_case(spark, awkward_
         assert_same_rows(target.read(), weather)
 
 
+def test_a_table_can_be_read_by_ranges_of_a_nullable_id(spark, awkward_dir):
+    plots = read_table(spark, awkward_dir, "plots")
+    source = DatabaseTable(spark, embedded_database_url(spark), "plots", schema_of("plots"), "municipality_id")
+    source.append(plots)
+    assert_same_rows(source.read(), plots)
+
+
 def test_table_names_cannot_carry_sql(spark):
     with pytest.raises(ValueError):
         DatabaseTable(spark, "jdbc:derby:unused", "weather; DROP TABLE plots", "obs_date date", "obs_date")
