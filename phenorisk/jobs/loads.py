@@ -38,8 +38,8 @@ def fetched_weather(store: Store) -> DataFrame:
 def load_weather(store: Store, run_date: date) -> int:
     """Append each listed station's new days to the stored weather, and return how many there were."""
     table = store.maintained("weather_daily")
-    marks = weather.load_marks(table.read(), store.read("stations"))
-    due = checkpoint(weather.due_for_load(fetched_weather(store), marks, run_date))
+    marks = weather.last_dates(table.read())
+    due = checkpoint(weather.due_for_load(fetched_weather(store), store.read("stations"), marks, run_date))
     appended = due.count()
     if appended:
         # The report goes first: after a stop between the two writes, the rerun finds the same days and repeats both.

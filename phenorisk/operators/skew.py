@@ -13,14 +13,16 @@ HOT_ROWS = 16_384
 # Bounds what is collected. A key that misses the list holds less than one part in this many of all rows.
 MAX_HOT_KEYS = 10_000
 
-SALTS = 1024
+# Salts for the keys up to each rank. The n-th hottest key holds at most one n-th of the rows, so no salt gets more
+# than one part in 4096, and a lookup table grows by fewer than 120,000 rows however many keys are hot.
+SALTS_BY_RANK = {8: 4096, 64: 512, 512: 64, 4096: 8}
 
 # For rows of a few numbers, this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
 def hot_keys(sizes: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> list:
-    """The non-null values of ``key`` with the most rows, from a table in which ``count`` gives numbers of rows."""
+    """The hot non-null values of ``key``, hottest first, from a table in which ``count`` gives numbers of rows."""
     totals = sizes.dropna(subset=key).groupBy(key).agg(F.sum("count").alias("total"))
     largest = totals.where(F.col("total") > hot_rows).orderBy(F.desc("total"), key).limit(MAX_HOT_KEYS)
     return [row[key] for row in largest.collect()]
@@ -40,7 +42,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, sp
 
     The facts of a hot key are dealt out by the hash of ``spread_by``, and only that key's lookup row is repeated.
     """
-    salts = F.when(F.col(key).isin(list(hot)), SALTS).otherwise(1)
+    tiers = (F.when(F.col(key).isin(list(hot[:rank])), count) for rank, count in SALTS_BY_RANK.items())
+    salts = F.coalesce(*tiers, F.lit(1))
     dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [key, "_salt"]).drop("_salt")

@@ -29,6 +29,8 @@ def _chord_km(arc_km: float) -> float:
 
 
 class _Grid:
+    """Cubes of one size that fill the box around the Earth."""
+
     def __init__(self, side_km: float):
         self.side = side_km
         self.last_index = math.floor(2 * EARTH_RADIUS_KM / side_km)
@@ -46,6 +48,12 @@ class _Grid:
     def cube_of(self, position: Column) -> Column:
         return self._pack([self._index(position[axis]) for axis in range(3)])
 
+    @staticmethod
+    def tile_of(cube: str, bits: int) -> Column:
+        """The tile ``2**bits`` cubes wide that holds a cube: its name with the low bits of each index cleared."""
+        high_bits = (2**_AXIS_BITS - 1) >> bits << bits
+        return F.col(cube).bitwiseAND(sum(high_bits << axis * _AXIS_BITS for axis in range(3)))
+
     def spread(self, places: DataFrame, position: Column, radius_km: float, name: str) -> DataFrame:
         """Repeat each place for every cube that comes within ``radius_km`` of it and touches the Earth's surface."""
         reach = _chord_km(radius_km) + 1e-6
@@ -93,8 +101,7 @@ def connected_areas(places: DataFrame, by: Sequence[str], radius_km: float) -> D
     cubes = cubes.withColumn("area", F.col("cube"))
     for bits in range(TILE_BITS, grid.last_index.bit_length() + TILE_BITS, TILE_BITS):
         links = checkpoint(links.distinct())
-        tile_mask = sum((2**_AXIS_BITS - 1) >> bits << bits << axis * _AXIS_BITS for axis in range(3))
-        tile, other_tile = F.col("cube").bitwiseAND(tile_mask), F.col("other").bitwiseAND(tile_mask)
+        tile, other_tile = grid.tile_of("cube", bits), grid.tile_of("other", bits)
         roots = checkpoint(_connect_tiles(links.where(tile == other_tile).withColumn("tile", tile), by))
         cubes = _relabel(cubes, "area", roots, by)
         links = _relabel(_relabel(links.where(tile != other_tile), "cube", roots, by), "other", roots, by)

@@ -63,15 +63,14 @@ def fetch_plan(weather: DataFrame, stations: DataFrame, run_date: date) -> DataF
     )
 
 
-def load_marks(weather: DataFrame, stations: DataFrame) -> DataFrame:
-    """Every listed station with its ``last_date``, which is null if it has no weather yet."""
-    return stations.select("station_id").join(last_dates(weather), "station_id", "left")
-
-
-def due_for_load(rows: DataFrame, marks: DataFrame, run_date: date) -> DataFrame:
-    """The rows dated after their station's mark and before ``run_date``, whose own day is still unfinished."""
-    marked = rows.where(F.col("obs_date") < run_date).join(marks, "station_id")
-    return marked.where("last_date IS NULL OR obs_date > last_date").select(rows.columns)
+def due_for_load(days: DataFrame, stations: DataFrame, marks: DataFrame, run_date: date) -> DataFrame:
+    """The days of listed stations that follow their ``last_date`` in ``marks``, if any, and precede ``run_date``.
+
+    The run date itself is left out because its measurements are still unfinished.
+    """
+    marks = stations.select("station_id").join(marks, "station_id", "left")
+    marked = days.where(F.col("obs_date") < run_date).join(marks, "station_id")
+    return marked.where("last_date IS NULL OR obs_date > last_date").select(days.columns)
 
 
 def as_loaded(days: DataFrame) -> DataFrame:

@@ -19,12 +19,14 @@ from phenorisk.streaming.runner import landed, maintain
 
 def _with_earlier_rows(seen: StoredTable, rows: DataFrame, batch_no: int, period: str) -> DataFrame:
     """Record a batch's ``rows`` once, and return all rows so far of the stations and periods that it touches."""
-    first_batch = not seen.exists
-    rows = rows if first_batch else checkpoint(rows)
-    if first_batch or batch_no > seen.notes["batch_no"]:
+    if not seen.exists:
         seen.append(rows, batch_no=batch_no)
-    if first_batch:
         return seen.read()
+    if batch_no < seen.notes["batch_no"]:
+        raise RuntimeError(f"{seen.path} is ahead of the stream's saved progress; start again in a new store.")
+    rows = checkpoint(rows)
+    if batch_no > seen.notes["batch_no"]:
+        seen.append(rows, batch_no=batch_no)
     # The range lets the scan skip the files of old periods.
     earlier = seen.read().where(F.col(period).between(*rows.agg(F.min(period), F.max(period)).first()))
     return earlier.join(rows.select("station_id", period).distinct(), ["station_id", period], "left_semi")
@@ -47,13 +49,14 @@ def stream_weather(
     store = Store(spark, data_dir, store_dir)
     table, marks = store.maintained("weather_daily"), store.table("stream_weather_marks")
     if not marks.exists:
-        marks.replace(weather.load_marks(table.read(), store.read("stations")))
+        marks.replace(weather.last_dates(table.read()))
 
     def update(payloads: DataFrame, batch_no: int) -> None:
         arrived = readings.station_readings(usable_replies(store, "weather", payloads))
         finished = arrived.where(F.col("obs_date") < run_date).drop("payload_id", "reading_no")
         known = _with_earlier_rows(store.table("stream_weather_readings"), finished, batch_no, "obs_date")
-        table.merge(weather.as_loaded(weather.due_for_load(readings.fetched_days(known), marks.read(), run_date)))
+        due = weather.due_for_load(readings.fetched_days(known), store.read("stations"), marks.read(), run_date)
+        table.merge(weather.as_loaded(due))
 
     return maintain(table, landed(store, "weather_payloads", files_per_batch), update)
 

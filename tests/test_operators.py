@@ -62,7 +62,8 @@ def test_sliding_window_equals_an_unsplit_window_and_bounds_its_groups(lopsided)
 
 def test_salted_join_equals_a_plain_join(spark, lopsided):
     lookup = spark.range(30).selectExpr("id AS key", "id * 2 AS extra")
-    assert_same_rows(salted_join(lopsided, lookup, "key", [0, 35], spread_by="id"), lopsided.join(lookup, "key"))
+    salted = salted_join(lopsided, lookup, "key", hot=[0, *range(20, 36)], spread_by="id")
+    assert_same_rows(salted, lopsided.join(lookup, "key"))
 
 
 def test_asof_join_looks_back_within_its_tolerance(spark):

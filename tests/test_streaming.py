@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
@@ -9,11 +10,11 @@ from phenorisk.catalog import entry_points
 from phenorisk.equivalent_sql import statement
 from phenorisk.sources.table import StoredTable
 from phenorisk.streaming.traps import stream_capture_edits, stream_detection, stream_weekly_trap_alerts
-from phenorisk.streaming.weather import stream_season_heat
+from phenorisk.streaming.weather import stream_season_heat, stream_weather
 from tests.awkward import partly_landed
 from tests.comparison import assert_same_rows, run_sql, sql_result
 from tests.stopping import run_with_stops
-from tests.tables import day, land, tuples, write_tables
+from tests.tables import day, land, station_body, tuples, write_tables
 
 STREAMED = {
     "stream_weather": "weather_payloads",
@@ -77,6 +78,17 @@ def test_a_stream_can_start_before_anything_lands_and_a_revision_can_lower_heat(
         assert tuples(seasons, "stored_days", "dd_cum") == [(1, heat)]
 
 
+def test_a_station_listed_after_the_stream_began_is_loaded(spark, tmp_path, store_dir):
+    def reply(station):
+        return station, station, datetime(2025, 5, 9), "T+TS", station_body(("T", "Max", day(8), 20))
+
+    data_dir = write_tables(tmp_path / "data", stations=[(1,)], weather_payloads=[reply(1)])
+    assert tuples(stream_weather(spark, data_dir, store_dir=store_dir), "station_id") == [(1,)]
+    land(data_dir, "stations", [(2,)])
+    land(data_dir, "weather_payloads", [reply(2)])
+    assert tuples(stream_weather(spark, data_dir, store_dir=store_dir), "station_id") == [(1,), (2,)]
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path, store_dir):
     data_dir = write_tables(tmp_path / "data", plots=[(1, "north", 1)], captures=[(1, 1, day(5), 2)])
 
