@@ -2,7 +2,7 @@
 
 The model predicts one of 1,024 outputs in two softmax steps: first one of 32 classes, then a member of that class.
 A feature is a pattern of earlier outputs. It is hashed to one row of a weight table for the class step, and
-together with the class to another for the member step. So a token touches 8 rows, whatever the size of the table.
+together with the class to another for the member step. So a token touches 6 rows, whatever the size of the table.
 """
 
 from dataclasses import dataclass
@@ -14,16 +14,16 @@ from phenorisk.llm.text import places_within
 WIDTH = 32
 OUTPUTS = WIDTH * WIDTH
 
-# How many tokens back the parts of each feature lie: a bigram, a trigram and two skip-grams.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+# How many tokens back the parts of each feature lie: a bigram, a trigram and a skip-gram.
+FEATURES = ((1,), (1, 2), (2,))
 
 _BEFORE_TEXT = OUTPUTS
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_TOKENS = 1024
 
 # A row's step starts at the learning rate, and shrinks with the visits that it has had.
-_LEARNING_RATE = 0.1
-_VISITS_PER_DECAY = 16
+_LEARNING_RATE = 0.25
+_VISITS_PER_DECAY = 32
 
 
 def histories(outputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
