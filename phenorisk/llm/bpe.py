@@ -10,6 +10,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -26,8 +27,8 @@ from phenorisk.llm.backtracking import BacktrackingEncoder
 from phenorisk.llm.text import Words, offsets_of, slices
 
 _SLICE_BYTES = 2 * 2**20
-# Bounds what each worker remembers, to about 100 MB.
-_MAX_REMEMBERED, _MAX_REMEMBERED_LENGTH = 680_000, 48
+# These bound the words and pieces that each worker remembers, to about 150 MB.
+_MAX_WORDS, _MAX_PIECES, _MAX_REMEMBERED_LENGTH = 680_000, 2**18, 48
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -69,6 +70,7 @@ class _Codec:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._remembered: dict[str, bytes] = {}
+        self._short_piece_ids = lru_cache(_MAX_PIECES)(self._piece_ids)
 
         without_tokens = settings | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         rules = Tokenizer.from_str(json.dumps(without_tokens))
@@ -89,18 +91,21 @@ class _Codec:
         buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(b"".join(entries))]
         self._entries = pa.Array.from_buffers(pa.large_binary(), len(entries), buffers)
 
+    def _piece_ids(self, piece: str) -> bytes:
+        return array("i", self._encoder.encode(piece)).tobytes()
+
     def _encode_anew(self, text: str) -> bytes:
-        ids = array("i")
+        is_short, ids = len(text) <= _MAX_REMEMBERED_LENGTH, []
+        ids_of = self._short_piece_ids if is_short else self._piece_ids
         for part in self._around_added.split(text):
             if part in self._added:
-                ids.append(self._added[part])
+                ids.append(array("i", [self._added[part]]))
             elif part:
-                for piece, _ in self._split(self._normalize(part)):
-                    ids.fromlist(self._encoder.encode(piece))
-        packed = ids.tobytes()
-        if len(self._remembered) >= _MAX_REMEMBERED:
+                ids += [ids_of(piece) for piece, _ in self._split(self._normalize(part))]
+        packed = b"".join(ids)
+        if len(self._remembered) >= _MAX_WORDS:
             self._remembered.clear()
-        if len(text) <= _MAX_REMEMBERED_LENGTH:
+        if is_short:
             self._remembered[text] = packed
         return packed
 
