@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from phenorisk.functions.dates import parse_entry_date
 from phenorisk.functions.numbers import parse_integer
 from phenorisk.operators.ordering import number_rows
+from phenorisk.operators.skew import spread_join
 from phenorisk.sources.schemas import COLUMNS
 
 # The kinds of edit, the status of a valid addition, and the outcomes of edits that change the captures.
@@ -27,11 +28,11 @@ def validated_entries(edits: DataFrame, plots: DataFrame) -> DataFrame:
         .when(F.col("moths").isNull(), "bad_count")
         .otherwise(ACCEPTED)
     )
+    listed = plots.select("plot_id", F.lit(True).alias("_listed"))
     return (
-        _of_kind(edits, ADD)
+        spread_join(_of_kind(edits, ADD), listed, "plot_id", "edit_id")
         .withColumn("capture_date", parse_entry_date(F.col("date_text"), F.col("date_origin")))
         .withColumn("moths", parse_integer(F.col("moths_text")))
-        .join(plots.select("plot_id", F.lit(True).alias("_listed")), "plot_id", "left")
         .withColumn("status", status)
         .drop("_listed")
     )
@@ -53,4 +54,5 @@ def delete_preview(edits: DataFrame, captures: DataFrame) -> DataFrame:
         .when(F.col("first_edit") == F.col("edit_id"), DELETES)
         .otherwise("repeated")
     )
-    return deletes.join(targets, "capture_id", "left").select("edit_id", *COLUMNS["captures"], outcome.alias("outcome"))
+    found = spread_join(deletes, targets, "capture_id", "edit_id")
+    return found.select("edit_id", *COLUMNS["captures"], outcome.alias("outcome"))
