@@ -2,11 +2,10 @@
 
 A key has no shape that a pattern could know, but unlike an identifier it resembles nothing around it. So each
 string that follows a sensitive word is appended to the text that surrounds it and compressed by zstandard, primed
-with a dictionary of common identifiers. If the extra bytes are about what random characters would need, the string
-is reported as ``novel``.
+with a dictionary of common identifiers. If that takes about as many extra bytes as the string has, it is reported
+as ``novel``.
 """
 
-import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -38,8 +37,8 @@ _CUE = re.compile(rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])){_SENSITIVE}(?![a-z])|
 # The same more loosely, in the syntax of Arrow's matcher.
 _POSSIBLE_CUE = rf"{_SENSITIVE}[^a-z]|://[\w.-]+:"
 _CANDIDATE = re.compile(r"[\w+/~!$%^*#-]+(?:\.[\w+/~!$%^*#-]+)*(?:=+(?![\w\"']))?", re.ASCII)
-# A digit next to a letter, or a capital inside a word. Plain words and numbers have neither.
-_MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
+# A digit next to a letter, or an inner capital that starts no word. Plain words and numbers have neither.
+_MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z](?![a-z]{2})")
 
 # Words that identifiers are commonly made of.
 COMMON_IDENTIFIERS = tuple(
@@ -55,6 +54,8 @@ COMMON_IDENTIFIERS = tuple(
     with write your""".split()
 )
 
+_BLOCK_HEADER_BYTES = 3
+
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 Span = tuple[str, int, int]
@@ -69,19 +70,11 @@ class Novelty:
     reach: int = 32
     # Characters on each side that it is compressed against.
     context: int = 1024
-    # Its compressed size, as a share of what random characters of its alphabet would need.
+    # Its marginal compressed size is at least this share of its own.
     threshold: float = 0.9
     identifiers: Sequence[str] = COMMON_IDENTIFIERS
 
 
-def _random_bits(value: str) -> float:
-    """What a random string of this length and these kinds of characters holds."""
-    if re.fullmatch(r"[0-9a-fA-F-]+", value):
-        return 4.0 * len(value)
-    kinds = (("[a-z]", 26), ("[A-Z]", 26), ("[0-9]", 10), ("[^A-Za-z0-9]", 10))
-    return len(value) * math.log2(sum(size for pattern, size in kinds if re.search(pattern, value)))
-
-
 class _Scanner:
     """Scans the texts of one batch."""
 
@@ -90,7 +83,7 @@ class _Scanner:
         styles = (("_", str.lower), ("_", str.upper), ("", str.capitalize))
         primer = " ".join(joint.join(map(style, novelty.identifiers)) for joint, style in styles)
         dictionary = zstandard.ZstdCompressionDict(primer.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compress = zstandard.ZstdCompressor(level=15, dict_data=dictionary, write_content_size=False).compress
+        self.compressor = zstandard.ZstdCompressor(level=16, dict_data=dictionary)
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
         """The row, text and ordered spans of the texts that have any. Arrow rules out the others in one pass."""
@@ -131,11 +124,17 @@ class _Scanner:
         for start, value in candidates.items():
             end = start + len(value)
             if (start, end) not in known:
-                context = self._context(text, start, candidates).encode()
-                marginal_bytes = len(self.compress(context + value.encode())) - len(self.compress(context))
-                if 8 * marginal_bytes >= self.novelty.threshold * _random_bits(value):
+                marginal = self._marginal_bytes(self._context(text, start, candidates).encode(), value.encode())
+                if marginal >= self.novelty.threshold * len(value):
                     yield NOVEL, start, end
 
+    def _marginal_bytes(self, context: bytes, value: bytes) -> int:
+        """In a block of its own, a value can refer to the context but cannot change what the context costs."""
+        stream = self.compressor.compressobj(len(context) + len(value))
+        for part in (context, value):
+            block = stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        return len(block) - _BLOCK_HEADER_BYTES
+
     def _context(self, text: str, start: int, candidates: dict[int, str]) -> str:
         """The text around a candidate, without the equal candidates: a key that is set twice is still a key."""
         value, first = candidates[start], max(0, start - self.novelty.context)
