@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phenorisk.llm.shuffles import checkpoint_and_release, salted_lookup
+from phenorisk.llm.shuffles import checkpoint_and_release
+from phenorisk.operators.skew import spread_join
 
 
 def spanning_links(ends: np.ndarray) -> np.ndarray:
@@ -39,5 +40,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         hooked = stars.select(members.alias("node"), least.alias("other"), (F.size("smaller") > 1).alias("new"))
         parents = stars.select(F.col("node").alias("other"), least.alias("parent"))
         moved = (F.col("new") | F.col("parent").isNotNull()).alias("moved")
-        jumped = salted_lookup(hooked, parents, "other", "node")
+        jumped = spread_join(hooked, parents, "other", "node")
         links = jumped.select("node", F.coalesce("parent", "other").alias("other"), moved)

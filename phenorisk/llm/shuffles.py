@@ -3,9 +3,10 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phenorisk.operators.skew import spread_join
 from phenorisk.sources.scratch import checkpoint
 
 # A lookup table is broadcast only if it measures at most this when written as JSON.
@@ -14,11 +15,6 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def even_key_count(frame: DataFrame) -> int:
-    """Enough equal keys to load all shuffle partitions about alike."""
-    return 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def per_group(function: Callable[..., pa.Table], *arguments) -> Callable[[pa.Table], pa.Table]:
     """Bind the first arguments of ``function``. ``applyInArrow`` reads signatures, and fails on a ``partial``."""
 
@@ -40,18 +36,7 @@ def checkpoint_and_release(frame: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def salted_lookup(facts: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
-    """Left join to a ``table`` of any size that has one row per ``key``. ``facts`` is read twice.
-
-    Facts are dealt out by the hash of ``spread_by``, and a table row is repeated only for the salts that its own
-    facts drew. So a hot key is spread over all partitions, and a rare one costs nothing extra.
-    """
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), even_key_count(facts)))
-    repeated = dealt.select(key, "_salt").distinct().join(table, key)
-    return dealt.join(repeated, [key, "_salt"], "left").drop("_salt")
-
-
-def lookup(facts: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
+def lookup(facts: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left join to a ``table`` with one row per ``key``: by broadcast if it measures small, else salted.
 
     To let nulls match, make the key a struct.
@@ -60,4 +45,4 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, spread_by: Column | str
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(table), key, "left")
-    return salted_lookup(facts, table, key, spread_by)
+    return spread_join(facts, table, key, spread_by)

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phenorisk.llm.components import connected_components, spanning_links
-from phenorisk.llm.shuffles import salted_lookup
 from phenorisk.llm.text import or_empty
+from phenorisk.operators.skew import spread_join
 from phenorisk.sources.scratch import checkpoint
 
 _BITS = 64
@@ -107,7 +107,7 @@ def near_links(distinct: DataFrame, radius: int, segment_count: int, tile_size:
     counted = distinct.withColumn("counts", counts)
     sizes = checkpoint(counted.groupBy("counts").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
     tile = F.struct("counts", F.pmod(F.xxhash64("fingerprint"), "tiles").alias("part")).alias("tile")
-    tiles = salted_lookup(counted, sizes, "counts", "node").groupBy(tile)
+    tiles = spread_join(counted, sizes, "counts", "node").groupBy(tile)
     tiles = checkpoint(tiles.agg(F.collect_list(F.struct("fingerprint", "node")).alias("members")))
     tiles = tiles.select("tile", F.col("members.fingerprint").alias("bits"), F.col("members.node").alias("nodes"))
 
@@ -134,7 +134,7 @@ def group_fingerprints(
     smallest = F.coalesce("component", "node").alias("component_id")
     by_fingerprint = distinct.join(components, "node", "left").select("fingerprint", smallest)
     component_id = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
-    return salted_lookup(marked, by_fingerprint, "fingerprint", "doc_id").select("doc_id", "fingerprint", component_id)
+    return spread_join(marked, by_fingerprint, "fingerprint", "doc_id").select("doc_id", "fingerprint", component_id)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phenorisk.llm.shuffles import checkpoint_and_release, even_key_count, per_group
+from phenorisk.llm.shuffles import checkpoint_and_release, per_group
 from phenorisk.llm.suffix_tree import (
     CHECKSUM,
     LEAF_ROWS,
@@ -35,6 +35,7 @@ from phenorisk.llm.suffix_tree import (
     prune_repeats,
 )
 from phenorisk.llm.text import offsets_of, slices, words_of
+from phenorisk.operators.skew import even_key_count
 
 # Bounds the table of prefixes on the driver, and the table of groups to 32 MB. Groups grow if more are needed.
 MAX_GROUPS = 2**22

@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phenorisk.llm.shuffles import salted_lookup
 from phenorisk.llm.text import ascii_lower, or_empty
+from phenorisk.operators.skew import spread_join
 from phenorisk.sources.scratch import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
@@ -109,7 +109,7 @@ def judge_urls(
     probed = checkpoint(bloom_probe(parts, listed, "canonical_url", max_blocks))
 
     exact = listed.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    confirmed = salted_lookup(probed.where("possible_hit"), exact, "canonical_url", "page_id")
+    confirmed = spread_join(probed.where("possible_hit"), exact, "canonical_url", "page_id")
     judged = confirmed.unionByName(probed.where("NOT possible_hit"), allowMissingColumns=True)
 
     is_listed = F.col("listed").isNotNull()
