@@ -26,9 +26,6 @@ THINNED_RATIO = Fraction("0.9")
 
 SYNTHETIC_NEIGHBOURS = 5
 
-# A synthetic row needs a close neighbour rather than provably the closest, so the search may skip unlikely cells.
-NEIGHBOUR_SLACK = 2.0
-
 
 def training_rows(history: History, run_date: date) -> tuple[DataFrame, int]:
     """The settled feature rows in which no feature is null, and the number dropped because one is."""
@@ -76,7 +73,7 @@ class Balance:
 def synthetic_minority(vectors: DataFrame, balance: Balance, seed: int) -> DataFrame:
     """The rows that oversampling adds, with their ``label`` and the two real rows that each lies between."""
     minority = vectors.where(F.col("label") == balance.minority_label)
-    made = synthetic_rows(minority, MUNICIPALITY_DAY, balance.synthetic, SYNTHETIC_NEIGHBOURS, seed, NEIGHBOUR_SLACK)
+    made = synthetic_rows(minority, MUNICIPALITY_DAY, balance.synthetic, SYNTHETIC_NEIGHBOURS, seed)
     return made.withColumn("label", F.lit(balance.minority_label))
 
 

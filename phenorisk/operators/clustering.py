@@ -1,5 +1,7 @@
 """Reproducible k-means on MLlib, with no empty clusters."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from phenorisk.operators.ordering import number_rows
 from phenorisk.operators.sampling import fixed_layout
 from phenorisk.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 300
 MAX_STARTS = 10
 
@@ -33,6 +37,8 @@ def with_clusters(rows: DataFrame, key: str, k: int, seed: int) -> DataFrame:
     estimator = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, weightCol="weight", predictionCol="cluster")
     for start in range(MAX_STARTS):
         model = estimator.setSeed(seed + start).fit(points)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            log.warning("k-means was stopped after %d iterations, before its centres had settled", MAX_ITERATIONS)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model.transform(rows.withColumn("features", features)).drop("features")
     raise RuntimeError(f"k-means left a cluster empty from each of {MAX_STARTS} starts")

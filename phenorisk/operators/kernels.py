@@ -17,6 +17,8 @@ _BLOCK_ENTRIES = 2**18
 # Generous bound on the relative error of a squared distance that is computed by matrix product.
 _PRODUCT_ERROR = 1e-13
 
+_MAX_NEWTON_STEPS = 100
+
 
 @dataclass(frozen=True)
 class Metric:
@@ -146,7 +148,7 @@ def fit_logistic(curve: np.ndarray, x: np.ndarray, y: np.ndarray, penalty: float
         return total(np.logaddexp(0, t) - y * t) + penalty * (fit * fit).sum(axis=0)
 
     fit = np.zeros((2, curve.max() + 1))
-    for _ in range(100):
+    for _ in range(_MAX_NEWTON_STEPS):
         p = (1 + np.tanh((fit[0, curve] + fit[1, curve] * x) / 2)) / 2
         g0, g1 = np.stack([total(p - y), total((p - y) * x)]) + 2 * penalty * fit
         weight = p * (1 - p)
@@ -157,5 +159,5 @@ def fit_logistic(curve: np.ndarray, x: np.ndarray, y: np.ndarray, penalty: float
             step[:, overshot] /= 2
         fit -= step
         if np.abs(step).max() < 1e-10:
-            break
-    return fit
+            return fit
+    raise ArithmeticError(f"A logistic curve did not converge in {_MAX_NEWTON_STEPS} steps")

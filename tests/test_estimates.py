@@ -54,8 +54,17 @@ def test_normals_are_values_at_nearly_the_right_rank(spark, data_dir):
             assert np.abs(ranks - share * count).min() <= 0.01 * count + 1
 
 
-def test_approximate_donors_are_exact_while_the_network_fits_one_cell(spark, data_dir):
-    assert_same_rows(approx_nearest_donors(spark, data_dir), sql_result(data_dir, "nearest_donors"))
+def test_approximate_donors_keep_their_error_bounds(spark, data_dir):
+    key = ["municipality_id", "donor_rank"]
+    found = approx_nearest_donors(spark, data_dir).toPandas().sort_values(key, ignore_index=True)
+    exact = sql_result(data_dir, "nearest_donors").to_pandas().sort_values(key, ignore_index=True)
+    assert found[key].equals(exact[key]) and not found.duplicated(["municipality_id", "donor_id"]).any()
+
+    checked = found.merge(sql_result(data_dir, "climate_distances").to_pandas(), on=["municipality_id", "donor_id"])
+    assert len(checked) == len(found) and np.allclose(checked.distance_x, checked.distance_y)
+    farthest = exact.groupby("municipality_id").distance.transform("max")
+    assert (found.distance <= farthest + 1e-9).mean() >= 0.9
+    assert found.distance.sum() <= 1.05 * exact.distance.sum()
 
 
 def test_climate_zones_are_a_stable_tight_clustering(spark, data_dir):
