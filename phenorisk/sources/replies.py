@@ -5,6 +5,7 @@ No reply can stop a load: each gets either its content or the ``reason`` why it
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from phenorisk.functions.dates import parse_forecast_date
 
@@ -23,15 +24,40 @@ FORECAST_REPLY = """array<struct<prediccion: struct<dia: array<struct<
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
+def _seals(body: Column) -> list[Column]:
+    """Two field names that depend on a body's digest, so that the body cannot hold them."""
+    return [F.concat(F.lit(side), F.xxhash64(body).cast("string")) for side in ("open", "close")]
+
+
 def _parse_enclosed(body: Column, schema: str) -> Column:
     """Spark ignores whatever follows the first JSON value. Inside an envelope, such text becomes a syntax error."""
-    envelope = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"values array<{schema}>, closed boolean, error string", _STRICT_JSON)
+    opening, closing = _seals(body)
+    envelope = F.concat(F.lit('{"values":{"'), opening, F.lit('":['), body, F.lit('],"'), closing, F.lit('":null}}'))
+    return F.from_json(envelope, f"values map<string, array<{schema}>>, error string", _STRICT_JSON)
+
+
+def _enclosed(envelope: Column) -> Column:
+    return F.get(F.map_values(envelope["values"]), 0)
+
+
+def _is_one_value(envelope: Column, body: Column) -> Column:
+    """A body that closes the envelope by itself adds a field to it or cuts one off."""
+    sealed = envelope["error"].isNull() & (F.map_keys(envelope["values"]) == F.array(*_seals(body)))
+    return (sealed & (F.size(_enclosed(envelope)) == 1)).eqNullSafe(True)
+
+
+def _level_by_level(text: Column, kind: DataType) -> Column:
+    """Read JSON one level at a time, with null for the parts that do not fit. Of repeated keys the last counts."""
+    if isinstance(kind, ArrayType):
+        return F.transform(F.from_json(text, "array<string>"), lambda part: _level_by_level(part, kind.elementType))
+    if isinstance(kind, StructType):
 
+        def from_parts(parts: Column) -> Column:
+            return F.struct(*(_level_by_level(parts[field.name], field.dataType).alias(field.name) for field in kind))
 
-def _is_one_value(envelope: Column) -> Column:
-    whole = envelope["error"].isNull() & envelope["closed"] & (F.size(envelope["values"]) == 1)
-    return whole.eqNullSafe(True)
+        level = F.from_json(text, ", ".join(f"{name} string" for name in kind.names))
+        return F.transform(F.array(level), from_parts)[0]
+    return text
 
 
 def _evaluated_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -45,13 +71,16 @@ def _with_document(payloads: DataFrame, schema: str) -> DataFrame:
     Nearly all bodies fit and are read in one pass. Only the others are read again, part by part.
     """
     body, envelope = F.col("body"), F.col("_envelope")
-    fitting = F.struct(F.lit(True).alias("valid"), F.get(envelope["values"], 0).alias("document"))
+    fitting = F.struct(F.lit(True).alias("valid"), F.get(_enclosed(envelope), 0).alias("document"))
+    # A variant tells text from structure, but cannot be made from an object with a repeated key.
+    variant = F.try_parse_json(body)
+    document = F.when(variant.isNotNull(), F.try_variant_get(variant, "$", schema))
     salvaged = F.struct(
-        _is_one_value(_parse_enclosed(body, "string")).alias("valid"),
-        F.try_variant_get(F.try_parse_json(body), "$", schema).alias("document"),
+        F.exists(F.array(_parse_enclosed(body, "string")), lambda plain: _is_one_value(plain, body)).alias("valid"),
+        document.otherwise(_level_by_level(body, DataType.fromDDL(schema))).alias("document"),
     )
     enclosed = _evaluated_once(payloads, "_envelope", _parse_enclosed(body, schema))
-    return _evaluated_once(enclosed, "parsed", F.when(_is_one_value(envelope), fitting).otherwise(salvaged))
+    return _evaluated_once(enclosed, "parsed", F.when(_is_one_value(envelope, body), fitting).otherwise(salvaged))
 
 
 def _unreadable(content: Column) -> Column:
@@ -95,15 +124,15 @@ def forecast_replies(payloads: DataFrame) -> DataFrame:
 
 
 PARSERS = {"weather": station_replies, "forecast": forecast_replies}
+SOURCES = {"weather": "station_id", "forecast": "municipality_id"}
 
 
 def rejects(replies: DataFrame, feed: str) -> DataFrame:
     """The unusable replies of the ``weather`` or ``forecast`` feed, with their untouched bodies."""
-    source = {"weather": "station_id", "forecast": "municipality_id"}[feed]
     return replies.where(F.col("reason").isNotNull()).select(
         F.lit(feed).alias("feed"),
         "payload_id",
-        F.col(source).alias("source_id"),
+        F.col(SOURCES[feed]).alias("source_id"),
         "fetched_at",
         "reason",
         F.length("body").alias("body_chars"),

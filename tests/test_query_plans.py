@@ -61,4 +61,4 @@ def test_top_rows_are_limited_before_the_shuffle(unbroadcast, small_dir, plan_of
 
 def test_a_body_that_fits_its_schema_is_parsed_once(unbroadcast, small_dir, plan_of):
     plan = plan_of(station_readings(unbroadcast, small_dir).where("reading > 0"))
-    assert plan.count("from_json(StructField(values,ArrayType(StructType") == 1
+    assert plan.count("from_json(StructField(values,MapType(StringType,ArrayType(StructType") == 1
