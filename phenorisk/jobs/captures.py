@@ -31,11 +31,13 @@ def apply_edits(store: Store, edits: DataFrame, deletable_up_to: int | None = No
     journal, captures, last_id = edit_journal(store), store.read("captures"), last_capture_id(store)
     if journal.exists:
         edits = edits.join(journal.read(), "edit_id", "left_anti")
+        if edits.isEmpty():
+            return
     if deletable_up_to is not None:
         captures = captures.where(F.col("capture_id") <= deletable_up_to)
 
     entries = checkpoint(validated_entries(edits, store.read("plots")))
-    store.table("refused_entries", key=("edit_id",)).merge(entries.where(F.col("status") != ACCEPTED), remove=entries)
+    store.table("refused_entries").merge(entries.where(F.col("status") != ACCEPTED), remove=entries)
     added = new_captures(entries, last_id).withColumn("outcome", F.lit(ADDS))
     deleted = delete_preview(edits, captures)
 
@@ -50,7 +52,7 @@ def _catch_up(store: Store) -> None:
     journal, table = edit_journal(store), store.maintained("captures")
     step = journal.notes.get("step", 0)
     if step > table.notes.get("journal_step", 0):
-        pending, outcome = journal.read().where(F.col("step") == step), F.col("outcome")
+        pending, outcome = journal.read([str(step)]), F.col("outcome")
         table.merge(pending.where(outcome == ADDS), remove=pending.where(outcome == DELETES), journal_step=step)
 
 

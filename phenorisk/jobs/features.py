@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenorisk.jobs.captures import apply_edits, edit_journal
-from phenorisk.jobs.repairs import apply_repairs
+from phenorisk.jobs.repairs import apply_repairs, handled_repairs
 from phenorisk.plans import features
+from phenorisk.plans.repairs import APPLIED
 from phenorisk.settings import RUN_DATE
+from phenorisk.sources.schemas import MUNICIPALITY_DAY
 from phenorisk.sources.scratch import checkpoint
 from phenorisk.sources.store import Store
 from phenorisk.sources.table import StoredTable
 
 
 def _feature_table(store: Store) -> StoredTable:
-    return store.table("training_features", key=("municipality_id",), partition_by=("year",))
+    return store.table("training_features")
 
 
 def _basis(store: Store, run_date: date) -> dict:
@@ -32,17 +34,35 @@ def _rebuild(store: Store, run_date: date) -> None:
     _feature_table(store).replace(features.training_features(store.history(), run_date), **_basis(store, run_date))
 
 
+def touched_municipalities(store: Store, run_date: date) -> DataFrame:
+    """The places with a repair, load or trap edit since the table was written, or with days that the date lets in."""
+    basis, history = _feature_table(store).notes, store.history()
+    earlier, later = sorted([date.fromisoformat(basis["run_date"]), run_date])
+    unseen, loads = F.col("weather_version") > basis["weather_version"], store.table("weather_load_report")
+
+    def newly_dated(rows: DataFrame, day: str, key: str) -> DataFrame:
+        return rows.where((F.col(day) > earlier) & (F.col(day) <= later)).select(key)
+
+    stations = handled_repairs(store).where(unseen & (F.col("outcome") == APPLIED)).select("station_id")
+    if loads.exists:
+        stations = stations.union(loads.read().where(unseen).select("station_id"))
+    plots = edit_journal(store).read().where(F.col("step") > basis["journal_step"]).select("plot_id")
+    return features.affected_municipalities(
+        history,
+        stations=stations.union(newly_dated(history.weather, "obs_date", "station_id")),
+        plots=plots.union(newly_dated(history.captures, "capture_date", "plot_id")),
+    )
+
+
 def _refresh(store: Store, run_date: date) -> None:
-    """Recompute the municipalities whose weather or captures have changed since the table was last written."""
-    table, history = _feature_table(store), store.history()
-    repaired = store.maintained("weather_daily").keys_changed_since(table.notes["weather_version"])
-    if repaired is None:
-        _rebuild(store, run_date)
+    """Recompute the touched municipalities, and rewrite only the years in which one of their rows differs."""
+    table, touched = _feature_table(store), checkpoint(touched_municipalities(store, run_date))
+    if touched.isEmpty():
         return
-    edited = edit_journal(store).read().where(F.col("step") > table.notes["journal_step"])
-    touched = checkpoint(features.affected_municipalities(history, stations=repaired, plots=edited))
-    rows = features.training_features(history.of_municipalities(touched), run_date)
-    table.merge(rows, remove=touched, **_basis(store, run_date))
+    rows = checkpoint(features.training_features(store.history().of_municipalities(touched), run_date))
+    stored = table.read().join(touched, "municipality_id", "left_semi").select(rows.columns)
+    gone = checkpoint(stored.select(*MUNICIPALITY_DAY).join(rows, list(MUNICIPALITY_DAY), "left_anti"))
+    table.merge(rows.exceptAll(stored), remove=gone, **_basis(store, run_date))
 
 
 def training_features(
@@ -59,14 +79,14 @@ def feature_table_refresh(
 ) -> DataFrame:
     """Apply pending weather repairs and trap edits, and recompute the training rows of just the places they touch.
 
-    A correction shifts heat sums and labels on other days too, so a touched municipality is replaced as a whole.
-    If no table is stored for this run date, it is built first. Returns the whole refreshed table.
+    A correction shifts heat sums and labels on other days too, so a touched municipality is recomputed as a whole.
+    So is one with newly loaded days. If no table is stored, it is built first. Returns the whole refreshed table.
     """
     store = Store(spark, data_dir, store_dir)
     table = _feature_table(store)
-    if table.notes.get("run_date") != run_date.isoformat():
+    if not table.exists:
         _rebuild(store, run_date)
-    apply_repairs(store)
+    apply_repairs(store, store.read("weather_repairs"))
     apply_edits(store, store.read("capture_edits"))
     _refresh(store, run_date)
     return table.read()

@@ -1,75 +1,143 @@
-"""Loading landed replies of the station and forecast services."""
+"""Loading landed replies of the station and forecast services.
+
+A daily load keeps a receipt for every payload that it has unpacked. From the receipts, later runs know which old
+payloads could still change a table, and unpack only those and the new ones.
+"""
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenorisk.operators.joins import only
+from phenorisk.operators.skew import broadcast_if_small
 from phenorisk.plans import forecasts, readings, weather
 from phenorisk.settings import RUN_DATE
-from phenorisk.sources.replies import PARSERS, once_each, rejects
+from phenorisk.sources.replies import PARSERS, SOURCES, once_each, rejects
 from phenorisk.sources.scratch import checkpoint
 from phenorisk.sources.store import Store
-from phenorisk.sources.table import StoredTable
 
 log = logging.getLogger(__name__)
 
 
-def _quarantine(store: Store) -> StoredTable:
-    return store.table("rejected_payloads", key=("feed", "payload_id"))
+def unpack(store: Store, feed: str, payloads: DataFrame) -> DataFrame:
+    """Parse a feed's payloads once, and put the unusable ones, which come back without content, in quarantine."""
+    replies = checkpoint(PARSERS[feed](once_each(payloads)))
+    store.table("rejected_payloads").append_missing(rejects(replies, feed))
+    return replies
 
 
-def usable_replies(store: Store, feed: str, payloads: DataFrame) -> DataFrame:
-    """Parse a feed's payloads once, put the unusable ones in quarantine and return the others."""
-    replies = checkpoint(PARSERS[feed](once_each(payloads)))
-    _quarantine(store).merge(rejects(replies, feed))
-    return replies.where(F.col("reason").isNull())
+def fetched_weather(store: Store, payloads: DataFrame) -> DataFrame:
+    """The station days that these station replies give."""
+    return readings.fetched_days(readings.station_readings(unpack(store, "weather", payloads)))
+
+
+def _new_or_open(payloads: DataFrame, receipts: DataFrame, still_open: DataFrame) -> DataFrame:
+    """The payloads without a receipt, and those named in ``still_open``. They are chosen without reading a body."""
+    name = ["payload_id", "fetched_at"]
+    new = payloads.select(name).join(receipts.select(name), name, "left_anti")
+    wanted = broadcast_if_small(new.union(still_open.select(name)).distinct())
+    # The time lets the scan skip the files of the archive.
+    recent = payloads.where(F.col("fetched_at").cast("date") >= wanted.agg(F.min("fetched_at").cast("date")).first()[0])
+    return recent.join(wanted, name, "left_semi")
+
 
+def _keep_receipts(store: Store, feed: str, replies: DataFrame, run_date: date) -> None:
+    receipts = replies.drop("content", "body").withColumn("run_date", F.lit(run_date))
+    store.table(f"{feed}_receipts").append_missing(receipts)
 
-def fetched_weather(store: Store) -> DataFrame:
-    """The station days that all landed station replies give."""
-    replies = usable_replies(store, "weather", store.read("weather_payloads"))
-    return readings.fetched_days(readings.station_readings(replies))
 
+def report_load(store: Store, days: DataFrame, run_date: date) -> None:
+    """Enter the ``days`` that are about to be stored in ``weather_load_report``, with the version that will hold them.
 
-def load_weather(store: Store, run_date: date) -> int:
+    The report goes first: after a stop between the two writes, the rerun finds the same days and repeats both.
+    """
+    report = days.groupBy(F.lit(run_date).alias("run_date"), "station_id").agg(
+        F.min("obs_date").alias("date_from"),
+        F.max("obs_date").alias("date_to"),
+        F.count("*").alias("days_appended"),
+        F.lit(store.table("weather_daily").version + 1).alias("weather_version"),
+    )
+    store.table("weather_load_report").replace_partitions(report)
+
+
+def load_weather(store: Store, payloads: DataFrame, run_date: date) -> int:
     """Append each listed station's new days to the stored weather, and return how many there were."""
-    table = store.maintained("weather_daily")
-    marks = weather.last_dates(table.read())
-    due = checkpoint(weather.due_for_load(fetched_weather(store), store.read("stations"), marks, run_date))
+    table, receipts = store.maintained("weather_daily"), store.table("weather_receipts")
+    marks = broadcast_if_small(weather.listed_marks(store.read("stations"), weather.last_dates(table.read())))
+    if receipts.exists:
+        begun = receipts.read().where(F.col("date_from") < run_date).join(marks, "station_id")
+        payloads = _new_or_open(payloads, receipts.read(), begun.where("last_date IS NULL OR date_to > last_date"))
+
+    replies = unpack(store, "weather", payloads)
+    due = checkpoint(readings.fetched_days(weather.due_for_load(readings.station_readings(replies), marks, run_date)))
     appended = due.count()
     if appended:
-        # The report goes first: after a stop between the two writes, the rerun finds the same days and repeats both.
-        report = due.groupBy(F.lit(run_date).alias("run_date"), "station_id").agg(
-            F.min("obs_date").alias("date_from"),
-            F.max("obs_date").alias("date_to"),
-            F.count("*").alias("days_appended"),
-        )
-        store.table("weather_load_report", key=("station_id", "date_from")).merge(report)
+        report_load(store, due, run_date)
         table.append(weather.as_loaded(due))
+    _keep_receipts(store, "weather", readings.with_date_span(replies), run_date)
     log.info("Appended %d station days; weather_load_report lists them per station", appended)
     return appended
 
 
-def load_forecasts(store: Store, payloads: DataFrame) -> int:
+def store_newest_issues(store: Store, replies: DataFrame) -> int:
     """Give each listed municipality its newest issue, if newer than the stored one; return how many changed."""
-    table = store.maintained("forecasts")
-    newer = forecasts.newest_issues(usable_replies(store, "forecast", payloads), held=table.read())
-    issues = checkpoint(newer.join(store.read("municipalities"), "municipality_id", "left_semi"))
+    issues = checkpoint(_newer_issues(store, replies))
     replaced = issues.count()
     if replaced:
-        table.merge(forecasts.issue_days(issues))
+        store.maintained("forecasts").merge(forecasts.issue_days(issues))
     log.info("Replaced the forecasts of %d municipalities", replaced)
     return replaced
 
 
+def _newer_issues(store: Store, replies: DataFrame) -> DataFrame:
+    newer = forecasts.newest_issues(replies, held=store.maintained("forecasts").read())
+    return newer.join(store.read("municipalities"), "municipality_id", "left_semi")
+
+
+def load_forecasts(store: Store, payloads: DataFrame, run_date: date) -> int:
+    """Store the newest issues among the new payloads and those of municipalities that have been listed since."""
+    receipts = store.table("forecast_receipts")
+    if receipts.exists:
+        payloads = _new_or_open(payloads, receipts.read(), _newer_issues(store, receipts.read()))
+    replies = unpack(store, "forecast", payloads)
+    replaced = store_newest_issues(store, replies)
+    _keep_receipts(store, "forecast", replies, run_date)
+    return replaced
+
+
+def _feed_log(store: Store, feed: str, run_date: date) -> DataFrame:
+    """What the loads of one date did for each source of a feed, and what the source holds now."""
+    source, new = SOURCES[feed], store.table(f"{feed}_receipts").read().where(F.col("run_date") == run_date)
+    if feed == "weather":
+        listed, stored, day = store.read("stations"), store.read("weather_daily"), "obs_date"
+        report = store.table("weather_load_report")
+        written = [report.read().where(F.col("run_date") == run_date)] if report.exists else []
+        written = [rows.select(source, F.col("days_appended").alias("rows_written")) for rows in written]
+    else:
+        listed, stored, day = store.read("municipalities"), store.maintained("forecasts").read(), "forecast_date"
+        written = [stored.join(new, "payload_id", "left_semi").selectExpr(source, "1 AS rows_written")]
+    facts = [
+        listed.selectExpr(source, "0 AS rows_written"),
+        new.selectExpr(source, "1 AS new_payloads", "int(reason IS NOT NULL) AS unusable"),
+        stored.selectExpr(source, "1 AS stored_rows", f"{day} AS last_date"),
+        *written,
+    ]
+    counts = (F.zeroifnull(F.sum(n)).alias(n) for n in ("new_payloads", "unusable", "rows_written", "stored_rows"))
+    key = F.lit(run_date).alias("run_date"), F.lit(feed).alias("feed"), F.col(source).alias("source_id")
+    totals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts).groupBy(*key).agg(
+        *counts, F.max("last_date").alias("last_date"), F.every(F.col("stored_rows").isNotNull()).alias("only_stored")
+    )
+    return totals.where("NOT only_stored").drop("only_stored")
+
+
 def weather_ingest(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Turn all landed station replies into the table ``fetched_weather``: one wide row per station and day."""
     store = Store(spark, data_dir, store_dir)
-    return store.publish("fetched_weather", fetched_weather(store))
+    return store.publish("fetched_weather", fetched_weather(store, store.read("weather_payloads")))
 
 
 def incremental_weather_load(
@@ -80,19 +148,24 @@ def incremental_weather_load(
     Returns the whole weather table, in which ``loaded`` marks the rows that came from replies.
     """
     store = Store(spark, data_dir, store_dir)
-    load_weather(store, run_date)
+    load_weather(store, store.read("weather_payloads"), run_date)
     return store.maintained("weather_daily").read()
 
 
 def forecast_ingest(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, municipality_ids: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    municipality_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """The daily forecast load: replace stored forecasts with the newest usable issues. A failed fetch empties none.
 
     Returns the whole forecast table, in which ``payload_id`` names the issue that a row came from.
     """
     store = Store(spark, data_dir, store_dir)
-    load_forecasts(store, only(store.read("forecast_payloads"), "municipality_id", municipality_ids))
+    load_forecasts(store, only(store.read("forecast_payloads"), "municipality_id", municipality_ids), run_date)
     return store.maintained("forecasts").read().select(*forecasts.LOADED_COLUMNS)
 
 
@@ -100,5 +173,29 @@ def rejected_payloads(spark: SparkSession, data_dir: str, *, store_dir: str | No
     """Quarantine the replies of both services that cannot be loaded, and list them so they can be fetched again."""
     store = Store(spark, data_dir, store_dir)
     by_feed = [rejects(parse(store.read(f"{feed}_payloads")), feed) for feed, parse in PARSERS.items()]
-    _quarantine(store).merge(DataFrame.unionByName(*by_feed).distinct())
-    return _quarantine(store).read().drop("body")
+    quarantine = store.table("rejected_payloads")
+    quarantine.append_missing(DataFrame.unionByName(*by_feed).distinct())
+    return quarantine.read().drop("body")
+
+
+def daily_load_log(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, run_date: date = RUN_DATE, days: int = 2
+) -> DataFrame:
+    """Run both daily loads for each of the ``days`` up to the run date, and return the log of all runs.
+
+    The log has a row per run, feed and station or municipality: its new and its unusable payloads, the rows written,
+    and the rows and last date stored after the run. An earlier day is run only if no later one has been logged, and
+    sees the payloads fetched until its end. ``days=1`` is a single run.
+    """
+    store = Store(spark, data_dir, store_dir)
+    table = store.table("daily_load_log")
+    for day in (run_date - timedelta(back) for back in reversed(range(days))):
+        if day < run_date and day.isoformat() <= table.notes.get("run_date", ""):
+            continue
+        has_landed = F.lit(day == run_date) | (F.col("fetched_at").cast("date") <= day)
+        load_forecasts(store, store.read("forecast_payloads").where(has_landed), day)
+        load_weather(store, store.read("weather_payloads").where(has_landed), day)
+        entries = checkpoint(DataFrame.unionByName(*(_feed_log(store, feed, day) for feed in PARSERS)))
+        if not table.exists or not entries.exceptAll(table.read([day.isoformat()])).isEmpty():
+            table.replace_partitions(entries, run_date=day.isoformat())
+    return table.read()

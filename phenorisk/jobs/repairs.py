@@ -1,48 +1,109 @@
-"""Applying requests to delete or reload ranges of the stored weather."""
+"""Applying requests to delete or reload ranges of the stored weather, each exactly once.
+
+Every pass enters its requests in a ledger under a step number, and then changes the weather table, which notes that
+number in the same write. Entries count only once the table has noted their step, so a stop leaves both or neither.
+"""
 
 import logging
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenorisk.jobs.loads import fetched_weather
+from phenorisk.jobs.loads import fetched_weather, load_weather
+from phenorisk.operators.joins import only
+from phenorisk.operators.skew import broadcast_if_small
 from phenorisk.plans import repairs
 from phenorisk.plans.repairs import DELETE, RELOAD
 from phenorisk.plans.weather import as_loaded
+from phenorisk.settings import RUN_DATE
+from phenorisk.sources.schemas import STATION_DAY
 from phenorisk.sources.scratch import checkpoint
 from phenorisk.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
-def apply_repairs(store: Store, kinds: tuple[str, ...] = (DELETE, RELOAD)) -> None:
-    """Apply the queued requests of these kinds as one change, so that no range is ever deleted but not refilled."""
-    table = store.maintained("weather_daily")
-    queue = store.read("weather_repairs").where(F.col("repair_kind").isin(*kinds))
-    fetched = checkpoint(fetched_weather(store))
-    skipped = store.publish("skipped_reloads", repairs.unanswered_reloads(queue, fetched))
-    log.info("Skipped %d reloads for which nothing was fetched; skipped_reloads lists them", skipped.count())
-    decided = checkpoint(repairs.decided_days(queue.join(skipped, "repair_id", "left_anti"), table.read(), fetched))
-    table.merge(as_loaded(repairs.reloaded_days(decided, fetched)), remove=decided)
+def handled_repairs(store: Store) -> DataFrame:
+    """The ledger: every request that a pass has dealt with, its ``outcome`` and the rows it removed and inserted."""
+    last_step = store.table("weather_daily").notes.get("repair_step", 0)
+    return store.table("repair_ledger").read().where(F.col("step") <= last_step)
 
 
-def weather_repair_replay(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Apply all queued deletes and reloads as if in the order of request, and return the whole weather table."""
-    store = Store(spark, data_dir, store_dir)
-    apply_repairs(store)
+def _refetched_days(store: Store, queue: DataFrame) -> DataFrame:
+    """The fetched days of just the stations for which ``queue`` holds a reload."""
+    stations = broadcast_if_small(queue.where(F.col("repair_kind") == RELOAD).select("station_id").distinct())
+    return checkpoint(fetched_weather(store, store.read("weather_payloads").join(stations, "station_id", "left_semi")))
+
+
+def apply_repairs(store: Store, queue: DataFrame) -> None:
+    """Apply the requests not handled before as one change, so that no range is ever deleted but not refilled."""
+    table, ledger = store.maintained("weather_daily"), store.table("repair_ledger")
+    if ledger.exists:
+        queue = checkpoint(queue.join(handled_repairs(store), "repair_id", "left_anti"))
+    pending, reloads = queue.agg(F.count("*"), F.count_if(F.col("repair_kind") == RELOAD)).first()
+    if ledger.exists and not pending:
+        return
+
+    fetched = _refetched_days(store, queue) if reloads else table.read().limit(0)
+    requests = checkpoint(repairs.with_outcome(repairs.with_days(queue, table.read(), fetched)))
+    turns = checkpoint(repairs.turns(requests))
+    step = table.notes.get("repair_step", 0) + 1
+    stamps = {"step": F.lit(step), "weather_version": F.lit(table.version + 1)}
+    ledger.replace_partitions(repairs.ledger_entries(requests, turns).withColumns(stamps))
+
+    decided = turns.where("decides")
+    reloaded = fetched.join(decided.where("inserted > 0"), list(STATION_DAY), "left_semi")
+    table.merge(as_loaded(reloaded), remove=decided, repair_step=step)
+    log.info("Handled %d weather repairs; repair_ledger tells what each did, or why it was skipped", pending)
+
+
+def _repaired(store: Store, station_ids: Sequence[int] | None, kinds: Sequence[str] | None = None) -> DataFrame:
+    apply_repairs(store, only(only(store.read("weather_repairs"), "station_id", station_ids), "repair_kind", kinds))
     return store.maintained("weather_daily").read()
 
 
-def reload_weather_range(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+def weather_repair_replay(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, station_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Apply the pending deletes and reloads as if in the order of request, and return the whole weather table.
+
+    With ``station_ids``, the requests of other stations stay pending.
+    """
+    return _repaired(Store(spark, data_dir, store_dir), station_ids)
+
+
+def reload_weather_range(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, station_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Replace requested ranges with freshly fetched days, unless none came, and return the whole weather table."""
-    store = Store(spark, data_dir, store_dir)
-    apply_repairs(store, kinds=(RELOAD,))
-    return store.maintained("weather_daily").read()
+    return _repaired(Store(spark, data_dir, store_dir), station_ids, [RELOAD])
 
 
-def delete_weather_range(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+def delete_weather_range(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, station_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Remove requested ranges of bad readings, and return the whole weather table."""
+    return _repaired(Store(spark, data_dir, store_dir), station_ids, [DELETE]).drop("loaded")
+
+
+def repair_ledger(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Apply the repairs asked for before the run date, load the weather, apply the rest, and account for each.
+
+    Returns one row per request: its pass, its outcome, the rows that it removed and inserted at its turn, and the
+    rows that its range holds now. No request is applied twice, so an old one never undoes a later load.
+    """
     store = Store(spark, data_dir, store_dir)
-    table = store.maintained("weather_daily")
-    table.delete(repairs.covered_days(store.read("weather_repairs"), DELETE, table.read()))
-    return store.read("weather_daily")
+    queue, early = store.read("weather_repairs"), F.col("requested_at").cast("date") < run_date
+    apply_repairs(store, queue.where(early))
+    # After the second pass, a restarted load would fetch again what that pass has deleted.
+    if handled_repairs(store).where(~early).isEmpty():
+        load_weather(store, store.read("weather_payloads"), run_date)
+    apply_repairs(store, queue)
+
+    entries = repairs.rows_in_range(handled_repairs(store), store.read("weather_daily"), "rows_now")
+    pass_no = F.when(early, 1).otherwise(2).alias("pass_no")
+    return entries.select("repair_id", "station_id", pass_no, "outcome", "rows_removed", "rows_inserted", "rows_now")

@@ -57,6 +57,12 @@ def station_readings(replies: DataFrame) -> DataFrame:
     )
 
 
+def with_date_span(replies: DataFrame) -> DataFrame:
+    """Add ``date_from`` and ``date_to``, the first and last date of each reply's readings."""
+    dates = F.transform(F.array_distinct("content.fecha"), parse_iso_date)
+    return replies.withColumns({"date_from": F.array_min(dates), "date_to": F.array_max(dates)})
+
+
 def mean_readings(readings: DataFrame) -> DataFrame:
     """The mean of a fetch's readings per day, parameter and statistic, to 2 decimals with halves to even."""
     group = [*_FETCH_DAY, "parameter", "statistic"]

@@ -1,45 +1,85 @@
-"""Turning a queue of weather deletes and reloads into one change.
+"""Turning a queue of weather deletes and reloads into one change, and accounting for each request.
 
 Applying the requests one by one would take a job per request. The outcome is the same as letting the last effective
-request that covers a station and day decide that day, which is a single aggregation.
+request that covers a station and day decide that day. And what a request finds on a day at its turn depends only on
+the request before it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from phenorisk.sources.schemas import STATION_DAY
+from phenorisk.operators.ordering import sliding_window
+from phenorisk.operators.skew import HOT_ROWS, hot_keys, spread_join
+from phenorisk.sources.schemas import COLUMNS, STATION_DAY
 
 DELETE, RELOAD = "delete", "reload"
+APPLIED, NO_DATA = "applied", "no_data"
 
 
-def _requested_days(repairs: DataFrame, days: DataFrame) -> DataFrame:
-    """One row per request and date, cut to the span of its station's ``days`` so open-ended ranges cost nothing."""
+def covered_days(repairs: DataFrame, kind: str, days: DataFrame) -> DataFrame:
+    """The station days, within the span of each station's ``days``, that some request of this kind covers.
+
+    Ranges are collapsed and cut to what earlier ones leave, so each day is made once, however many requests cover it.
+    """
+    ranges = repairs.where(F.col("repair_kind") == kind).groupBy("station_id", "date_from")
     spans = days.groupBy("station_id").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
-    start, end = F.greatest("date_from", "first"), F.least("date_to", "last")
-    return repairs.join(spans, "station_id").where(start <= end).select(
-        "station_id", F.explode(F.sequence(start, end)).alias("obs_date"), "repair_id", "repair_kind", "requested_at"
+    cut = ranges.agg(F.max("date_to").alias("date_to")).join(spans, "station_id")
+    earlier = Window.partitionBy("station_id").orderBy("date_from").rowsBetween(Window.unboundedPreceding, -1)
+    cut = cut.withColumn("end", F.least("date_to", "last"))
+    cut = cut.withColumn("start", F.greatest("date_from", "first", F.date_add(F.max("end").over(earlier), 1)))
+    each_day = F.explode(F.sequence("start", "end")).alias("obs_date")
+    return cut.where(F.col("start") <= F.col("end")).select("station_id", each_day)
+
+
+def with_days(repairs: DataFrame, weather: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Add the array ``days``: each known date in a request's range, with its ``stored`` and its ``fetched`` rows."""
+
+    def counted(days: DataFrame, stored: int) -> DataFrame:
+        return days.select(*STATION_DAY, F.lit(stored).alias("stored"), F.lit(1 - stored).alias("fetched"))
+
+    known = counted(weather, 1).union(counted(fetched, 0))
+    known = known.join(repairs.select("station_id").distinct(), "station_id", "left_semi")
+    days = known.groupBy(*STATION_DAY).agg(F.sum("stored").alias("stored"), F.sum("fetched").alias("fetched"))
+    # The calendar bounds these lists.
+    calendars = days.groupBy("station_id").agg(F.collect_list(F.struct("obs_date", "stored", "fetched")).alias("days"))
+    in_range = F.filter("days", lambda day: day.obs_date.between(F.col("date_from"), F.col("date_to")))
+    joined = spread_join(repairs, calendars, "station_id", "repair_id")
+    return joined.withColumn("days", F.coalesce(in_range, F.array()))
+
+
+def with_outcome(requests: DataFrame) -> DataFrame:
+    """Add the ``outcome`` to requests with ``days``. A reload for which nothing was fetched would only destroy data."""
+    kind = F.col("repair_kind")
+    outcome = (
+        F.when(~kind.isin(DELETE, RELOAD), "ignored")
+        .when(F.col("date_from") > F.col("date_to"), "reversed")
+        .when((kind == RELOAD) & ~F.exists("days", lambda day: day.fetched > 0), NO_DATA)
+        .otherwise(APPLIED)
     )
+    return requests.withColumn("outcome", outcome)
 
 
-def covered_days(repairs: DataFrame, kind: str, days: DataFrame) -> DataFrame:
-    """The station days, within the span of each station's ``days``, that some request of this kind covers."""
-    return _requested_days(repairs.where(F.col("repair_kind") == kind), days).select(*STATION_DAY)
+def turns(requests: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Per applied request and day: the rows it ``removed`` and ``inserted``, and whether it ``decides`` the day."""
 
+    def in_order(rows: DataFrame, queue: WindowSpec) -> DataFrame:
+        removed = F.coalesce(F.lag("inserted").over(queue), "stored")
+        return rows.withColumns({"removed": removed, "decides": F.lead("repair_id").over(queue).isNull()})
 
-def unanswered_reloads(repairs: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Reload requests for whose range nothing was fetched. Applying them would only destroy data."""
-    reloads = repairs.where(F.col("repair_kind") == RELOAD)
-    answered = _requested_days(reloads, fetched).join(fetched, list(STATION_DAY), "left_semi")
-    return reloads.join(answered.select("repair_id").distinct(), "repair_id", "left_anti")
+    days = requests.where(F.col("outcome") == APPLIED).select(*COLUMNS["weather_repairs"], F.inline("days"))
+    inserted = F.when(F.col("repair_kind") == RELOAD, F.col("fetched")).otherwise(0)
+    days = days.withColumns({"inserted": inserted, "station_day": F.concat_ws("/", *STATION_DAY)})
+    hot = hot_keys(days.groupBy("station_day").count(), "station_day", hot_rows)
+    return sliding_window(days, "station_day", hot, ["requested_at", "repair_id"], 1, in_order, hot_rows)
 
 
-def decided_days(repairs: DataFrame, weather: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Every station day that one of the effective ``repairs`` covers, with the ``repair_kind`` of the last of them."""
-    known = weather.select(*STATION_DAY).unionByName(fetched.select(*STATION_DAY))
-    last_kind = F.max_by("repair_kind", F.struct("requested_at", "repair_id"))
-    return _requested_days(repairs, known).groupBy(*STATION_DAY).agg(last_kind.alias("repair_kind"))
+def ledger_entries(requests: DataFrame, taken_turns: DataFrame) -> DataFrame:
+    """Each request with its ``outcome``, ``rows_removed`` and ``rows_inserted``."""
+    totals = taken_turns.groupBy("repair_id").agg(*(F.sum(n).alias(f"rows_{n}") for n in ("removed", "inserted")))
+    return requests.drop("days").join(totals, "repair_id", "left").fillna(0, ["rows_removed", "rows_inserted"])
 
 
-def reloaded_days(decided: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The fetched days to insert once all ``decided`` days have been removed."""
-    return fetched.join(decided.where(F.col("repair_kind") == RELOAD), list(STATION_DAY), "left_semi")
+def rows_in_range(repairs: DataFrame, weather: DataFrame, name: str) -> DataFrame:
+    """Add the number of rows that ``weather`` holds in each request's range."""
+    total = F.aggregate("days", F.lit(0).cast("long"), lambda rows, day: rows + day.stored)
+    return with_days(repairs, weather, weather.limit(0)).withColumn(name, total).drop("days")

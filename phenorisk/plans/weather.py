@@ -63,14 +63,18 @@ def fetch_plan(weather: DataFrame, stations: DataFrame, run_date: date) -> DataF
     )
 
 
-def due_for_load(days: DataFrame, stations: DataFrame, marks: DataFrame, run_date: date) -> DataFrame:
-    """The days of listed stations that follow their ``last_date`` in ``marks``, if any, and precede ``run_date``.
+def listed_marks(stations: DataFrame, marks: DataFrame) -> DataFrame:
+    """Every listed station with its ``last_date`` in ``marks``, or null."""
+    return stations.select("station_id").join(marks, "station_id", "left")
+
+
+def due_for_load(rows: DataFrame, marks: DataFrame, run_date: date) -> DataFrame:
+    """The readings or days of the stations in ``marks`` after their ``last_date``, if any, and before ``run_date``.
 
     The run date itself is left out because its measurements are still unfinished.
     """
-    marks = stations.select("station_id").join(marks, "station_id", "left")
-    marked = days.where(F.col("obs_date") < run_date).join(marks, "station_id")
-    return marked.where("last_date IS NULL OR obs_date > last_date").select(days.columns)
+    marked = rows.where(F.col("obs_date") < run_date).join(marks, "station_id")
+    return marked.where("last_date IS NULL OR obs_date > last_date").select(rows.columns)
 
 
 def as_loaded(days: DataFrame) -> DataFrame:

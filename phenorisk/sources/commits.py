@@ -11,6 +11,17 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer published a version after this one read the folder."""
 
 
+def _file_system(spark: SparkSession, path):
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside ``folder``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    entries = _file_system(spark, path).listStatus(path)
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
 class CommitLog:
     """Numbered JSON records in ``<folder>/_commits``, of which the highest describes the folder's current content.
 
@@ -21,7 +32,7 @@ class CommitLog:
     def __init__(self, spark: SparkSession, folder: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._folder = self._path(f"{folder}/_commits")
-        self._files = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = _file_system(spark, self._folder)
         self.version = self._latest_version()
         self.current: dict | None = self._read(self.version) if self.version else None
 

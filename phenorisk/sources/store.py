@@ -5,35 +5,47 @@ A *data folder* holds each input as ``<name>.parquet``, a file or a folder of fi
 it into the store; from then on the stored table is the one that counts. Both may be the same folder.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from phenorisk.sources.history import HISTORY_TABLES, History
-from phenorisk.sources.schemas import COLUMNS, STATION_DAY, schema_of
+from phenorisk.sources.schemas import COLUMNS, MUNICIPALITY_DAY, STATION_DAY, schema_of
 from phenorisk.sources.scratch import new_run_folder
-from phenorisk.sources.table import StoredTable
-
-
-@dataclass(frozen=True)
-class _Layout:
-    key: tuple[str, ...]
-    # The order within each copied file, which lets scans for recent dates skip most of it.
-    order: tuple[str, ...]
-    # Added columns that say where a row came from, with the value that copied rows get.
-    provenance: tuple[str, ...] = ()
-
+from phenorisk.sources.table import Layout, StoredTable, by_hash, by_quarter
+
+# The tables that are changed in parts. All others are only ever replaced whole.
+LAYOUTS = {
+    "weather_daily": Layout(STATION_DAY, by_quarter("obs_date")),
+    "forecasts": Layout(["municipality_id"], by_hash("municipality_id")),
+    "captures": Layout(["capture_id", "capture_date"], by_quarter("capture_date")),
+    "predictions": Layout(partition="risk_date"),
+    "training_features": Layout(MUNICIPALITY_DAY, "year(obs_date)"),
+    "trailing_summary": Layout(MUNICIPALITY_DAY, by_quarter("obs_date")),
+    # What the jobs have done.
+    "rejected_payloads": Layout(["feed", "payload_id"], "feed"),
+    "weather_receipts": Layout(["payload_id"]),
+    "forecast_receipts": Layout(["payload_id"]),
+    "weather_load_report": Layout(partition="weather_version"),
+    "daily_load_log": Layout(partition="run_date"),
+    "repair_ledger": Layout(partition="step"),
+    "capture_journal": Layout(partition="step"),
+    "refused_entries": Layout(["edit_id", "submitted_at"], by_quarter("submitted_at")),
+    # What the streams have seen, and what they keep current.
+    "stream_weather_readings": Layout(partition=by_quarter("obs_date")),
+    "season_heat_days": Layout(partition="year"),
+    "feed_deliveries": Layout(partition=by_quarter("day")),
+    "season_heat": Layout(["station_id", "year"], "year"),
+    "feed_health": Layout(["station_id", "hour_start"], by_quarter("hour_start")),
+    "weekly_trap_alerts": Layout(["plot_id", "week_start"], by_quarter("week_start")),
+    "detection": Layout(["municipality_id"], by_hash("municipality_id")),
+    "risk_updates": Layout(["municipality_id"], by_hash("municipality_id")),
+}
 
+# The inputs that jobs change, with the columns that say where a row came from and their value for copied rows.
 _MAINTAINED_INPUTS = {
-    "weather_daily": _Layout(key=STATION_DAY, order=("year(obs_date)", *STATION_DAY), provenance=("false AS loaded",)),
-    "forecasts": _Layout(
-        key=("municipality_id",),
-        order=("municipality_id",),
-        provenance=("NULL::bigint AS payload_id", "NULL::timestamp_ntz AS fetched_at"),
-    ),
-    "captures": _Layout(key=("capture_id",), order=("capture_date",), provenance=("NULL::bigint AS edit_id",)),
-    "predictions": _Layout(key=("risk_date",), order=("risk_date",)),
+    "weather_daily": ("false AS loaded",),
+    "forecasts": ("NULL::bigint AS payload_id", "NULL::timestamp_ntz AS fetched_at"),
+    "captures": ("NULL::bigint AS edit_id",),
+    "predictions": (),
 }
 
 
@@ -71,11 +83,10 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, key: tuple[str, ...] = (), partition_by: tuple[str, ...] = ()) -> StoredTable:
-        """A table of the store, which need not exist yet. One that exists keeps the layout it was created with."""
+    def table(self, name: str) -> StoredTable:
+        """A table of the store, which need not exist yet."""
         if name not in self._tables:
-            key = _MAINTAINED_INPUTS[name].key if name in _MAINTAINED_INPUTS else key
-            self._tables[name] = StoredTable(self.spark, self.path(name), key, partition_by)
+            self._tables[name] = StoredTable(self.spark, self.path(name), LAYOUTS.get(name, Layout()))
         return self._tables[name]
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
@@ -85,10 +96,9 @@ class Store:
 
     def maintained(self, name: str) -> StoredTable:
         """The changeable copy of an input table, made on first use."""
-        layout, table = _MAINTAINED_INPUTS[name], self.table(name)
+        table = self.table(name)
         if not table.exists:
-            copy = read_table(self.spark, self.data_dir, name).selectExpr("*", *layout.provenance)
-            table.replace(copy.sortWithinPartitions(*map(F.expr, layout.order)))
+            table.replace(read_table(self.spark, self.data_dir, name).selectExpr("*", *_MAINTAINED_INPUTS[name]))
         return table
 
     def read(self, name: str) -> DataFrame:

@@ -1,40 +1,52 @@
-"""Parquet tables that jobs can append to, merge into and delete from.
+"""Partitioned Parquet tables whose partitions are replaced in one step.
 
-Plain Parquet has no delete, and overwriting a folder is neither atomic nor safe while it is being read. So a change
-is written beside the existing files, as the rows it adds and the keys it removes, and is published in one step. Its
-cost follows the size of the change, not of the table, and a job that stops leaves the old table or the new one.
+Overwriting a folder is neither atomic nor safe while it is being read. So a write puts the partitions that it touches
+into new folders, and then publishes the list of the folders that make up the table. A job that stops leaves the old
+table or the new one, and a read is always a plain scan.
 """
 
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phenorisk.sources.commits import CommitLog
+from phenorisk.sources.commits import CommitLog, subfolders
 
-# This many changes are folded into one, and as many folded ones again. So a table that a stream writes to every
-# minute still consists of a few dozen folders, and no row is rewritten more than a few times.
-CHANGES_PER_FOLD = 8
+_PART = "part"
 
 
-def _folders(changes: list[dict]) -> list[str]:
-    return [change[part] for change in changes for part in ("rows", "removed") if part in change]
+@dataclass(frozen=True)
+class Layout:
+    """``key`` names the non-null columns by which rows are replaced and deleted; many rows may share a key.
+
+    ``partition`` is an SQL expression over those columns. It must take few values, such as the periods of a date.
+    """
+
+    key: Sequence[str] = ()
+    partition: str = "0"
+
+
+def by_quarter(day: str) -> str:
+    return f"trunc({day}, 'quarter')"
+
+
+def by_hash(column: str) -> str:
+    return f"pmod(hash({column}), 8)"
 
 
 class StoredTable:
-    """A table in the folder ``path``, for one writer at a time.
+    """A table in the folder ``path``, for one writer at a time. One that exists keeps the layout it was made with.
 
-    ``key`` names the non-null columns by which rows are replaced and deleted; many rows may share a key. Every write
-    takes ``notes``, small facts such as a batch number, which are published atomically with the rows.
+    Every write takes ``notes``, small facts such as a batch number, which are published atomically with the rows. A
+    write without rows, keys or new notes publishes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
-        self.spark, self.path = spark, path
-        self._log = CommitLog(spark, path)
-        self._blank = {"key": list(key), "partition_by": list(partition_by), "changes": [], "notes": {}}
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
+        self.spark, self.path, self._log = spark, path, CommitLog(spark, path)
+        self._blank = {"key": list(layout.key), "partition": layout.partition, "folders": [], "notes": {}}
 
     @property
     def exists(self) -> bool:
@@ -42,121 +54,91 @@ class StoredTable:
 
     @property
     def version(self) -> int:
-        """The number of writes so far."""
+        """The number of writes that have been published."""
         return self._log.version
 
     @property
     def notes(self) -> dict:
         return self._state["notes"]
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in."""
+        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+
+    def folders_in_use(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders of all partitions or of some. A retention job may expire those that are not in use."""
+        chosen = (entry for entry in self._state["folders"] if partitions is None or entry[0] in partitions)
+        return [f"{self.path}/{folder}/{_PART}={partition}" for partition, folder in chosen]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or some partitions of it, as it is now. Later writes do not change the returned frame."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self._live_rows(self._state["changes"])
-
-    def keys_changed_since(self, version: int) -> DataFrame | None:
-        """At least the keys that were written or removed after ``version``; None if the whole table was replaced."""
-        bulk, *recent = self._state["changes"]
-        if bulk["version"] > version:
-            return None
-        folders = _folders([change for change in recent if change["version"] > version])
-        scans = [self._scan(bulk["rows"]).limit(0), *map(self._scan, folders)]
-        return reduce(DataFrame.unionByName, scans).select(self._key)
+        return self._scan(self.folders_in_use(partitions))
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table."""
-        self._publish([{"rows": self._write(rows, self._state["partition_by"])}], rows.schema, notes)
+        self._publish(self._write(rows), rows.schema, notes)
+
+    def replace_partitions(self, rows: DataFrame, **notes) -> None:
+        """Make ``rows`` the whole of every partition that they fall into."""
+        rows = self._conformed(rows)
+        written = self._write(rows)
+        self._publish(self._folders_outside(dict(written)) + written, rows.schema, notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add ``rows``, whatever their keys."""
-        if self.exists:
-            self._add_change({"rows": self._write_rows(rows)}, notes)
-        else:
-            self.replace(rows, **notes)
+        """Add ``rows``, whatever their keys. Nothing is rewritten."""
+        rows = self._conformed(rows)
+        self._publish(self._state["folders"] + self._write(rows), rows.schema, notes)
+
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add those of ``rows`` whose key the table does not hold yet."""
+        self.append(rows.join(self.read(), self._state["key"], "left_anti") if self.exists else rows)
 
     def merge(self, rows: DataFrame, remove: DataFrame | None = None, **notes) -> None:
         """Put ``rows`` in place of all stored rows with the same keys, and drop the keys in ``remove`` as well."""
-        if not self.exists:
-            self.replace(rows, **notes)
+        if not self._state["folders"]:
+            self.append(rows, **notes)
             return
-        folder = self._write_rows(rows)
-        keys = self._scan(folder).select(self._key)
+        key, written = self._state["key"], self._write(self._conformed(rows))
+        keys = self._scan([f"{self.path}/{folder}" for _, folder in written[:1]]).select(key)
+        touched = set(dict(written))
         if remove is not None:
-            keys = keys.unionByName(remove.select(self._key))
-        self._add_change({"rows": folder, "removed": self._write_keys(keys)}, notes)
-
-    def delete(self, keys: DataFrame, **notes) -> None:
-        """Drop all rows with one of these keys."""
-        self._add_change({"removed": self._write_keys(keys)}, notes)
-
-    def compact(self) -> None:
-        """Rewrite the table as one plain Parquet folder, so that reads no longer filter out removed keys."""
-        self.replace(self.read())
-
-    def folders_in_use(self) -> list[str]:
-        """The data folders that the current version reads. A retention job may expire all others."""
-        return [f"{self.path}/{folder}" for folder in _folders(self._state["changes"])]
+            keys, touched = keys.unionByName(remove.select(key)), touched | self.partitions_of(remove)
+        if self.folders_in_use(touched):
+            written += self._write(self._conformed(self.read(touched).join(keys, key, "left_anti")))
+        self._publish(self._folders_outside(touched) + written, self._schema, notes)
 
     @property
     def _state(self) -> dict:
         return self._log.current or self._blank
 
     @property
-    def _key(self) -> list[str]:
-        return self._state["key"]
+    def _partition(self) -> Column:
+        return F.expr(self._state["partition"]).cast("string")
 
     @property
     def _schema(self) -> StructType:
         return StructType.fromJson(self._state["schema"])
 
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(f"{self.path}/{folder}")
-
-    def _stack(self, changes: list[dict], part: str) -> DataFrame | None:
-        frames = [
-            self._scan(change[part]).withColumn("_change", F.lit(number))
-            for number, change in enumerate(changes)
-            if part in change
-        ]
-        return reduce(DataFrame.unionByName, frames) if frames else None
-
-    def _live_rows(self, changes: list[dict]) -> DataFrame:
-        rows, removed = self._stack(changes, "rows"), self._stack(changes, "removed")
-        if rows is None:
-            return self.spark.createDataFrame([], self._schema)
-        if removed is not None:
-            removals = removed.groupBy(self._key).agg(F.max("_change").alias("_removed_by"))
-            rows = rows.join(removals, self._key, "left").where("_removed_by IS NULL OR _removed_by <= _change")
-        return rows.select(self._schema.names)
-
-    def _write(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._schema.names).to(self._schema) if self.exists else rows
+
+    def _folders_outside(self, partitions: Collection[str]) -> list[list[str]]:
+        return [entry for entry in self._state["folders"] if entry[0] not in partitions]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self._schema).limit(0)
+        return self.spark.read.schema(self._schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame) -> list[list[str]]:
+        """Write ``rows`` to a new folder, and pair its name with each of the partitions in it."""
         folder = f"data-{uuid.uuid4().hex}"
-        frame.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-        return folder
-
-    def _write_rows(self, rows: DataFrame) -> str:
-        return self._write(rows.select(self._schema.names).to(self._schema), self._state["partition_by"])
-
-    def _write_keys(self, keys: DataFrame) -> str:
-        schema = StructType([self._schema[name] for name in self._key])
-        return self._write(keys.select(self._key).to(schema).distinct())
-
-    def _add_change(self, change: dict, notes: dict) -> None:
-        bulk, *recent = [*self._state["changes"], change]
-        folds = 0
-        while sum(entry.get("folds", 0) == folds for entry in recent) >= CHANGES_PER_FOLD:
-            folds += 1
-            recent[-CHANGES_PER_FOLD:] = [{**self._fold(recent[-CHANGES_PER_FOLD:]), "folds": folds}]
-        self._publish([bulk, *recent], self._schema, notes)
-
-    def _fold(self, changes: list[dict]) -> dict:
-        """One change with the effect of several consecutive ones."""
-        folded = {"rows": self._write_rows(self._live_rows(changes).hint("rebalance"))}
-        removed = self._stack(changes, "removed")
-        return folded if removed is None else {**folded, "removed": self._write_keys(removed)}
-
-    def _publish(self, changes: list[dict], schema: StructType, notes: dict) -> None:
-        changes = [{"version": self.version + 1, **change} for change in changes]
-        update = {"changes": changes, "schema": schema.toNullable().jsonValue(), "notes": {**self.notes, **notes}}
-        self._log.publish({**self._state, **update})
+        rows.withColumn(_PART, self._partition).write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        return [[name.removeprefix(f"{_PART}="), folder] for name in subfolders(self.spark, f"{self.path}/{folder}")]
+
+    def _publish(self, folders: list[list[str]], schema: StructType, notes: dict) -> None:
+        update = {"folders": folders, "schema": schema.toNullable().jsonValue(), "notes": self.notes | notes}
+        if self._state | update != self._log.current:
+            self._log.publish(self._state | update)

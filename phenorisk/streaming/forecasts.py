@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenorisk.functions import flags
-from phenorisk.jobs.loads import load_forecasts
+from phenorisk.jobs.loads import store_newest_issues, unpack
 from phenorisk.jobs.risk import score_monitored
 from phenorisk.jobs.training import saved_model
 from phenorisk.plans import forecasts, scoring
@@ -31,8 +31,11 @@ def stream_forecasts(
     """Keep each municipality's newest issue in the stored forecasts as replies land, and return the whole table."""
     store = Store(spark, data_dir, store_dir)
     payloads = landed(store, "forecast_payloads", files_per_batch)
-    rows = maintain(store.maintained("forecasts"), payloads, lambda batch, _: load_forecasts(store, batch), every)
-    return rows.select(*forecasts.LOADED_COLUMNS)
+
+    def update(batch: DataFrame, _: int) -> None:
+        store_newest_issues(store, unpack(store, "forecast", batch))
+
+    return maintain(store.maintained("forecasts"), payloads, update, every).select(*forecasts.LOADED_COLUMNS)
 
 
 def stream_risk_updates(
@@ -51,7 +54,7 @@ def stream_risk_updates(
     The model, the weather and the trap counts are read once, when the stream starts.
     """
     store = Store(spark, data_dir, store_dir, model_dir)
-    table = store.table("risk_updates", key=("municipality_id",))
+    table = store.table("risk_updates")
     model = saved_model(store, run_date, seed)
     rows = scoring.current_features(store.history(), store.read("forecasts"))
     standing = checkpoint(rows.where("monitored").drop(*_COMING_WEEK))

@@ -54,7 +54,7 @@ def stream_weekly_trap_alerts(
 ) -> DataFrame:
     """Keep an alert for every plot and week whose catch has reached three moths, and withdraw it if that falls back."""
     store = Store(spark, data_dir, store_dir)
-    table = store.table("weekly_trap_alerts", key=("plot_id", "week_start"))
+    table = store.table("weekly_trap_alerts")
     weeks = (
         landed(store, "captures", files_per_batch)
         .groupBy("plot_id", week_start(F.col("capture_date")).alias("week_start"))
@@ -87,7 +87,7 @@ def stream_detection(
     Those three days are all the state there is: a day that has dropped out of them can never return.
     """
     store = Store(spark, data_dir, store_dir)
-    table = store.table("detection", key=("municipality_id",))
+    table = store.table("detection")
 
     def update(captures: DataFrame, _: int) -> None:
         days = checkpoint(visit_days(captures, store.read("plots")).select(*VISIT_DAY, "most_moths"))

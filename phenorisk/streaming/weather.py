@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenorisk.jobs.loads import usable_replies
+from phenorisk.jobs.loads import report_load, unpack
+from phenorisk.operators.skew import broadcast_if_small
 from phenorisk.plans import feed_health, readings, weather
-from phenorisk.plans.phenology import SEASON, season_state
+from phenorisk.plans.phenology import season_state
 from phenorisk.settings import RUN_DATE
 from phenorisk.sources.replies import station_replies
 from phenorisk.sources.schemas import STATION_DAY
@@ -27,8 +28,9 @@ def _with_earlier_rows(seen: StoredTable, rows: DataFrame, batch_no: int, period
     rows = checkpoint(rows)
     if batch_no > seen.notes["batch_no"]:
         seen.append(rows, batch_no=batch_no)
-    # The range lets the scan skip the files of old periods.
-    earlier = seen.read().where(F.col(period).between(*rows.agg(F.min(period), F.max(period)).first()))
+    # Within the partitions of the batch, its own periods let the scan skip files. The calendar bounds their number.
+    periods = [row[period] for row in rows.select(period).distinct().collect()]
+    earlier = seen.read(seen.partitions_of(rows)).where(F.col(period).isin(periods))
     return earlier.join(rows.select("station_id", period).distinct(), ["station_id", period], "left_semi")
 
 
@@ -44,20 +46,29 @@ def stream_weather(
 
     A day is rebuilt from all its readings so far whenever another arrives. So the replies of one fetch may land
     apart, and a newer fetch replaces an older one whichever lands first. What counts as yesterday is fixed for a
-    call, so this stream is started anew each time rather than left running.
+    call, so this stream is started anew each time rather than left running. Readings of later days are kept, and
+    their days are merged by the first call whose run date lets them in.
     """
     store = Store(spark, data_dir, store_dir)
     table, marks = store.maintained("weather_daily"), store.table("stream_weather_marks")
     if not marks.exists:
         marks.replace(weather.last_dates(table.read()))
 
-    def update(payloads: DataFrame, batch_no: int) -> None:
-        arrived = readings.station_readings(usable_replies(store, "weather", payloads))
-        finished = arrived.where(F.col("obs_date") < run_date).drop("payload_id", "reading_no")
-        known = _with_earlier_rows(store.table("stream_weather_readings"), finished, batch_no, "obs_date")
-        due = weather.due_for_load(readings.fetched_days(known), store.read("stations"), marks.read(), run_date)
-        table.merge(weather.as_loaded(due))
+    def merge_finished_days(known: DataFrame) -> None:
+        listed = weather.listed_marks(store.read("stations"), marks.read())
+        due = checkpoint(weather.due_for_load(readings.fetched_days(known), listed, run_date))
+        report_load(store, due, run_date)
+        table.merge(weather.as_loaded(due), held_from=run_date.isoformat())
 
+    def update(payloads: DataFrame, batch_no: int) -> None:
+        arrived = readings.station_readings(unpack(store, "weather", payloads)).drop("payload_id", "reading_no")
+        marked = arrived.dropna(subset="obs_date").join(broadcast_if_small(marks.read()), "station_id", "left")
+        past_mark = marked.where("last_date IS NULL OR obs_date > last_date").drop("last_date")
+        merge_finished_days(_with_earlier_rows(seen, past_mark, batch_no, "obs_date"))
+
+    seen, held_from = store.table("stream_weather_readings"), table.notes.get("held_from")
+    if held_from and date.fromisoformat(held_from) < run_date:
+        merge_finished_days(seen.read().where(F.col("obs_date") >= date.fromisoformat(held_from)))
     return maintain(table, landed(store, "weather_payloads", files_per_batch), update)
 
 
@@ -71,7 +82,7 @@ def stream_season_heat(
 ) -> DataFrame:
     """Keep each station's heat sum and generation per year current as daily weather arrives, late or revised."""
     store = Store(spark, data_dir, store_dir)
-    table = store.table("season_heat", key=SEASON)
+    table = store.table("season_heat")
 
     def update(rows: DataFrame, batch_no: int) -> None:
         days = weather.station_days(rows).select(*STATION_DAY, "temp_max", "temp_min", F.year("obs_date").alias("year"))
@@ -92,7 +103,7 @@ def stream_feed_health(
 ) -> DataFrame:
     """Keep hourly counts per station that show failed replies, incomplete fetches and retry storms."""
     store = Store(spark, data_dir, store_dir)
-    table = store.table("feed_health", key=("station_id", "hour_start"))
+    table = store.table("feed_health")
 
     def update(payloads: DataFrame, batch_no: int) -> None:
         arrived = feed_health.deliveries(station_replies(payloads)).withColumn("day", F.col("fetched_at").cast("date"))

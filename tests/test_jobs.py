@@ -11,8 +11,9 @@ from phenorisk.jobs.captures import append_captures, delete_captures
 from phenorisk.jobs.extracts import dashboard_extracts, trailing_summary
 from phenorisk.jobs.features import feature_table_refresh
 from phenorisk.jobs.loads import forecast_ingest, incremental_weather_load
-from phenorisk.jobs.repairs import delete_weather_range, weather_repair_replay
+from phenorisk.jobs.repairs import delete_weather_range, handled_repairs, weather_repair_replay
 from phenorisk.queries.weather import weather_fetch_plan
+from phenorisk.sources.history import History
 from phenorisk.sources.store import Store
 from tests.comparison import assert_same_rows, run_sql, sql_result
 from tests.stopping import run_with_stops
@@ -77,7 +78,14 @@ def test_repairs_act_in_order_and_unanswered_reloads_are_reported(spark, tmp_pat
     table = weather_repair_replay(spark, folder, store_dir=store_dir)
     expected = [(day(2), 22, True), (day(5), 0, False), (day(6), 0, False)]
     assert tuples(table, "obs_date", "temp_max", "loaded") == expected
-    assert tuples(Store(spark, folder, store_dir).table("skipped_reloads").read(), "repair_id") == [(7,)]
+    ledger = handled_repairs(Store(spark, folder, store_dir))
+    assert tuples(ledger, "repair_id", "outcome", "rows_removed", "rows_inserted") == [
+        (6, "reversed", 0, 0),
+        (7, "no_data", 0, 0),
+        (8, "applied", 1, 0),
+        (9, "applied", 2, 2),
+        (10, "applied", 2, 0),
+    ]
 
 
 def test_an_emptied_station_is_gone_and_the_input_is_untouched(spark, tmp_path, store_dir):
@@ -108,12 +116,17 @@ def test_a_deleted_entry_stays_deleted_and_its_id_is_not_reused(spark, tmp_path,
     assert tuples(delete_captures(spark, folder, store_dir=store_dir), "capture_id") == [(7,), (9,)]
 
 
-def test_refresh_survives_stops_and_rewrites_only_touched_municipalities(spark, awkward_dir, store_dir):
+def test_refresh_survives_stops_and_recomputes_only_touched_municipalities(spark, awkward_dir, store_dir, monkeypatch):
+    of_municipalities, recomputed = History.of_municipalities, set()
+
+    def recording(history, chosen):
+        recomputed.update(tuples(chosen))
+        return of_municipalities(history, chosen)
+
+    monkeypatch.setattr(History, "of_municipalities", recording)
     result = run_with_stops(lambda: feature_table_refresh(spark, awkward_dir, store_dir=store_dir), stops_per_table=1)
     assert_same_rows(result, sql_result(awkward_dir, "feature_table_refresh"))
-    _, refreshed, _ = Store(spark, awkward_dir, store_dir).table("training_features").folders_in_use()
-    rewritten = set(tuples(spark.read.parquet(refreshed), "municipality_id"))
-    assert rewritten and rewritten < set(tuples(result, "municipality_id"))
+    assert recomputed and set(tuples(result, "municipality_id")) - recomputed
 
 
 def test_summary_span_is_in_calendar_days_and_halves_round_away_from_zero(spark, tmp_path):

@@ -7,13 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from phenorisk.sources import table as table_module
 from phenorisk.sources.commits import CommitLog, ConcurrentWriteError
 from phenorisk.sources.database import DatabaseTable, embedded_database_url, even_cuts
 from phenorisk.sources.schemas import schema_of
 from phenorisk.sources.scratch import new_run_folder, shared_folder
 from phenorisk.sources.store import read_table
-from phenorisk.sources.table import StoredTable
+from phenorisk.sources.table import Layout, StoredTable
 from tests.comparison import assert_same_rows
 from tests.tables import day, tuples
 
@@ -24,13 +23,12 @@ def pairs(spark, rows):
 
 @pytest.fixture
 def table(spark, store_dir):
-    stored = StoredTable(spark, store_dir, key=["key"])
+    stored = StoredTable(spark, store_dir, Layout(["key"], partition="key % 3"))
     stored.replace(pairs(spark, [(1, 10), (1, 10), (2, 20), (3, None)]))
     return stored
 
 
-def test_any_series_of_changes_reads_back_like_a_list(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "CHANGES_PER_FOLD", 3)
+def test_any_series_of_changes_reads_back_like_a_list(spark, table):
     rng, expected = random.Random(1), tuples(table.read())
     for step, change in enumerate(["delete"] * 4 + ["append", "merge", "delete"] * 3, 100):
         rows = [(rng.randrange(6), step) for _ in range(2)] if change != "delete" else []
@@ -41,12 +39,9 @@ def test_any_series_of_changes_reads_back_like_a_list(spark, table, monkeypatch)
             table.merge(pairs(spark, rows), remove=pairs(spark, gone))
             gone += rows
         else:
-            table.delete(pairs(spark, gone))
+            table.merge(pairs(spark, []), remove=pairs(spark, gone))
         expected = [row for row in expected if row[0] not in dict(gone)] + rows
         assert_same_rows(StoredTable(spark, table.path).read(), pairs(spark, expected))
-    assert len(table.folders_in_use()) <= 1 + 2 * 3
-
-    table.compact()
     assert_same_rows(spark.read.parquet(*table.folders_in_use()), pairs(spark, expected))
 
 
@@ -60,18 +55,29 @@ def test_a_failed_write_leaves_the_old_table_and_notes(spark, table):
 
 def test_a_frame_is_unaffected_by_later_writes(spark, table):
     earlier = table.read()
-    table.delete(earlier)
+    table.merge(earlier.limit(0), remove=earlier)
     assert (earlier.count(), table.read().count()) == (4, 0)
 
 
-def test_changed_keys(spark, table):
-    table.append(pairs(spark, [(4, 40)]))
-    version = table.version
-    assert tuples(table.keys_changed_since(version)) == []
-    table.merge(pairs(spark, [(5, 50)]), remove=pairs(spark, [(2, 0)]))
-    assert tuples(table.keys_changed_since(version).distinct()) == [(2,), (5,)]
-    table.compact()
-    assert table.keys_changed_since(version) is None
+def test_a_change_rewrites_only_its_partitions_and_leaves_a_plain_scan(spark, table, capsys):
+    untouched = table.folders_in_use(["0"])
+    table.merge(pairs(spark, [(4, 40)]), remove=pairs(spark, [(2, 0)]))
+    assert table.folders_in_use(["0"]) == untouched
+    assert tuples(table.read(["1", "2"])) == [(1, 10), (1, 10), (4, 40)]
+    table.read().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+
+
+def test_replaced_partitions_lose_all_their_rows(spark, table):
+    table.replace_partitions(pairs(spark, [(4, 40)]))
+    assert tuples(table.read()) == [(2, 20), (3, None), (4, 40)]
+
+
+def test_writing_nothing_new_publishes_nothing(spark, table):
+    table.append_missing(pairs(spark, [(1, 99)]))
+    table.merge(pairs(spark, []), remove=pairs(spark, []))
+    assert StoredTable(spark, table.path).version == 1
 
 
 def test_a_stale_writer_is_refused(spark, store_dir):
