@@ -83,6 +83,15 @@ def radius_join(left: DataFrame, right: DataFrame, positions: tuple[str, str], r
     return measured.where(F.col("distance_km") <= radius_km)
 
 
+def with_crowding(places: DataFrame, key: str, radius_km: float) -> DataFrame:
+    """Add ``crowded`` to places with a ``position``: whether a radius join would pair them with a crowded cube."""
+    grid, position = _Grid(max(_chord_km(radius_km), 0.01)), F.col("position")
+    crowds = places.groupBy(grid.cube_of(position).alias("cube")).count().where(F.col("count") > CROWDED_CUBE)
+    near = grid.spread(places, position, radius_km, "cube").join(broadcast_if_small(crowds), "cube", "left_semi")
+    marked = near.select(key, F.lit(True).alias("crowded")).distinct()
+    return places.join(marked, key, "left").fillna(False, "crowded")
+
+
 def connected_areas(places: DataFrame, by: Sequence[str], radius_km: float) -> DataFrame:
     """Group places that are joined by chains of steps of at most ``radius_km``, separately per ``by`` value.
 
@@ -107,7 +116,9 @@ def connected_areas(places: DataFrame, by: Sequence[str], radius_km: float) -> D
         links = _relabel(_relabel(links.where(tile != other_tile), "cube", roots, by), "other", roots, by)
     cubes = checkpoint(cubes)
     areas = cubes.groupBy(*by, "area").agg(F.min("id").alias("area_id"), F.sum("size").alias("area_size"))
-    labelled = cubes.drop("id").join(areas, [*by, "area"])
+    # One area can cover much of the map, and one cube can hold many of the places. Stored tables have no
+    # partitioning to preserve, which lets Spark split both joins.
+    labelled = checkpoint(cubes.drop("id").join(checkpoint(areas), [*by, "area"]))
     return members.join(labelled, [*by, "cube"]).select(*by, "id", "area_id", "area_size")
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from phenorisk.functions.numbers import inverse_distance_mean
 from phenorisk.operators.neighbours import GREAT_CIRCLE_KM, nearest_neighbours
+from phenorisk.operators.ordering import top_rows
+from phenorisk.operators.spatial import radius_join, with_crowding
 from phenorisk.plans.places import located
 from phenorisk.plans.repairs import RELOAD, covered_days
 from phenorisk.plans.weather import last_dates, station_days
@@ -70,28 +72,74 @@ def gaps(weather: DataFrame, repairs: DataFrame) -> DataFrame:
     )
 
 
+def missing_days(weather: DataFrame) -> DataFrame:
+    """The station days that are absent between two stored ones."""
+    days = weather.where(F.col("obs_date") >= HISTORY_START).select(*STATION_DAY).distinct()
+    return _gaps(days).select("station_id", F.explode(F.sequence("date_from", "date_to")).alias("obs_date"))
+
+
+def _station_pairs(asking: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """``station_id``, ``neighbour_id`` and ``distance`` for the other ``sites`` around each asking one."""
+    others = sites.select(F.col("station_id").alias("neighbour_id"), F.col("position").alias("there"))
+    reach, distance = radius_km + GREAT_CIRCLE_KM.tie_margin, F.round("distance_km", GREAT_CIRCLE_KM.decimals)
+    pairs = radius_join(asking.select("station_id", "position"), others, ("position", "there"), reach)
+    within = pairs.where((distance <= radius_km) & (F.col("station_id") != F.col("neighbour_id")))
+    return within.select("station_id", "neighbour_id", distance.alias("distance"))
+
+
 def gap_estimates(weather: DataFrame, stations: DataFrame, sources: int, radius_km: float) -> DataFrame:
-    """Temperatures for each missing station day, from the nearest stations that measured all three on that day."""
-    kept = weather.where(F.col("obs_date") >= HISTORY_START).select(*STATION_DAY, *TEMPERATURES)
-    sites = located(stations).select("station_id", F.col("position").alias("vector"))
-    days = checkpoint(
-        station_days(kept).join(sites, "station_id").drop("stored_rows").withColumn("id", F.col("station_id"))
-    )
-    each_day = F.explode(F.sequence("date_from", "date_to"))
-    missing = checkpoint(_gaps(days).select("id", "vector", each_day.alias("obs_date")))
-    complete = days.dropna(subset=TEMPERATURES)
-    nearest = nearest_neighbours(missing, complete, sources, by=["obs_date"], metric=GREAT_CIRCLE_KM, within=radius_km)
-    measured = complete.select(F.col("id").alias("neighbour_id"), "obs_date", *TEMPERATURES)
-    estimates = nearest.join(measured, ["neighbour_id", "obs_date"]).groupBy("id", "obs_date").agg(
-        F.count("*").alias("sources"),
+    """Temperatures for each missing station day, from the nearest stations that measured all three on that day.
+
+    Stations never move, so their pairs are found once. Only where hundreds crowd together would that list too many,
+    and there the nearest are looked up per day in an index. Both ways give the same sources.
+    """
+    sites = checkpoint(with_crowding(located(stations).select("station_id", "position"), "station_id", radius_km))
+    missing = checkpoint(missing_days(weather).join(sites, "station_id"))
+    complete = station_days(weather.select(*STATION_DAY, *TEMPERATURES)).dropna(subset=TEMPERATURES)
+
+    pairs = _station_pairs(sites.where("NOT crowded"), sites, radius_km)
+    offers = missing.select(*STATION_DAY).join(pairs, "station_id")
+    if not missing.where("crowded").isEmpty():
+        sides = missing.where("crowded"), complete.join(sites, "station_id")
+        sides = (side.withColumnsRenamed({"station_id": "id", "position": "vector"}) for side in sides)
+        found = nearest_neighbours(*sides, sources, by=["obs_date"], metric=GREAT_CIRCLE_KM, within=radius_km)
+        offers = offers.unionByName(found.withColumnRenamed("id", "station_id").drop("rank"))
+
+    measured = offers.join(complete.withColumnRenamed("station_id", "neighbour_id"), ["neighbour_id", "obs_date"])
+    nearest = top_rows(measured, STATION_DAY, ["distance", "neighbour_id"], sources, "rank")
+    estimates = nearest.groupBy(*STATION_DAY).agg(
+        F.count("*").cast("int").alias("sources"),
         *(inverse_distance_mean(F.col(name), F.col("distance")).alias(name) for name in TEMPERATURES),
     )
-    return missing.join(estimates, ["id", "obs_date"], "left").select(
-        F.col("id").alias("station_id"),
-        "obs_date",
-        F.coalesce("sources", F.lit(0)).cast("int").alias("sources"),
-        *TEMPERATURES,
-    )
+    return missing.select(*STATION_DAY).join(estimates, list(STATION_DAY), "left").fillna(0, "sources")
+
+
+def contradicted_readings(weather: DataFrame, stations: DataFrame, radius_km: float, tolerance: float) -> DataFrame:
+    """The extreme temperatures from which at least two, and most, of the stations around differ by over ``tolerance``.
+
+    Disagreements are counted first, so that peers' values are gathered for a median only where one is reported.
+    """
+    measures, sites = ("temp_max", "temp_min"), located(stations)
+    pairs = checkpoint(_station_pairs(sites, sites, radius_km).drop("distance"))
+    days = checkpoint(station_days(weather.select(*STATION_DAY, *measures)).drop("stored_rows"))
+    of_peers = days.select(F.col("station_id").alias("neighbour_id"), "obs_date", F.struct(*measures).alias("peer"))
+
+    def with_peers(rows: DataFrame) -> DataFrame:
+        return rows.join(pairs, "station_id").join(of_peers, ["neighbour_id", "obs_date"])
+
+    def tally(measure: str) -> Column:
+        differs = F.round(F.abs(F.col(measure) - F.col("peer")[measure]), 6) > tolerance
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.max(measure).alias("reading"),
+            F.count(F.col("peer")[measure]).cast("int").alias("peers"),
+            F.count_if(differs).cast("int").alias("disagreeing"),
+        )
+
+    tallies = with_peers(days).groupBy(*STATION_DAY).agg(F.array(*map(tally, measures)).alias("tallies"))
+    suspects = tallies.select(*STATION_DAY, F.inline("tallies")).where("disagreeing >= 2 AND 2 * disagreeing > peers")
+    peer_value = F.coalesce(*(F.when(F.col("measure") == name, F.col("peer")[name]) for name in measures))
+    return with_peers(checkpoint(suspects)).groupBy(suspects.columns).agg(F.median(peer_value).alias("peer_median"))
 
 
 def revisions(fetched: DataFrame, weather: DataFrame) -> DataFrame:
@@ -115,9 +163,8 @@ def revisions(fetched: DataFrame, weather: DataFrame) -> DataFrame:
 def reload_suggestions(fetched: DataFrame, weather: DataFrame, repairs: DataFrame) -> DataFrame:
     """The fewest date ranges that cover exactly the missing, faulty and revised days not yet up for a reload."""
     weather = weather.where(F.col("obs_date") >= HISTORY_START)
-    each_day = F.explode(F.sequence("date_from", "date_to"))
     findings = {
-        "missing_days": _gaps(weather.select(*STATION_DAY).distinct()).withColumn("obs_date", each_day),
+        "missing_days": missing_days(weather),
         "faulty_days": faults(weather),
         "revised_days": revisions(fetched, weather).where("status = 'differs'"),
         "requested": covered_days(repairs, RELOAD, weather),

@@ -65,6 +65,17 @@ def weather_gap_fill(spark: SparkSession, data_dir: str, *, sources: int = 3, ra
     return weather_quality.gap_estimates(*read_tables(spark, data_dir, "weather_daily", "stations"), sources, radius_km)
 
 
+def station_cross_check(
+    spark: SparkSession, data_dir: str, *, radius_km: float = 50.0, tolerance: float = 8.0
+) -> DataFrame:
+    """Daily maxima and minima that most stations around contradict by more than ``tolerance`` degrees.
+
+    A wrong but plausible reading passes the fault rules, and then shifts the heat of a whole season.
+    """
+    tables = read_tables(spark, data_dir, "weather_daily", "stations")
+    return weather_quality.contradicted_readings(*tables, radius_km, tolerance)
+
+
 def approx_weather_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of each measurement by week of the year and altitude, for judging new readings."""
     return weather.normals(*read_tables(spark, data_dir, "weather_daily", "stations"))
