@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phenorisk.plans import flights, phenology
 from phenorisk.plans.traps import last_capture_date
+from phenorisk.plans.weather_quality import missing_days
 from phenorisk.queries.weather import station_days, weather_gap_fill
 from phenorisk.sources.schemas import STATION_DAY
-from phenorisk.sources.store import read_history, read_tables
+from phenorisk.sources.store import read_history, read_table, read_tables
 
 
 def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +38,13 @@ def degree_day_method_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restored_season_heat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heat that each station's season lost to gaps, and whether that has held its generation count back."""
-    return phenology.restored_seasons(station_days(spark, data_dir), weather_gap_fill(spark, data_dir))
+    """The heat that each station's season lost to gaps, and whether that has held its generation count back.
+
+    Every station and year with a gap has a row. Days that cannot be estimated are missing from ``estimated_days``.
+    """
+    missing = missing_days(read_table(spark, data_dir, "weather_daily"))
+    estimates = missing.join(weather_gap_fill(spark, data_dir), list(STATION_DAY), "left")
+    return phenology.restored_seasons(station_days(spark, data_dir), estimates)
 
 
 def current_generation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- Each feature's mean over today's monitored municipalities, against training rows within ten days of the year.
 WITH comparable AS (
     SELECT t.* EXCLUDE (capped_sum, label), abs(dayofyear(obs_date) - dayofyear(as_of)) AS apart
-    FROM $training_features AS t, (SELECT max(capture_date) AS as_of FROM captures)
+    FROM $training_features AS t SEMI JOIN $training_rows USING (municipality_id, obs_date),
+        (SELECT max(capture_date) AS as_of FROM captures)
     WHERE apart <= 10 OR apart >= 355
 ), both_sides AS (
     SELECT * EXCLUDE (apart), false AS today FROM comparable

@@ -1,7 +1,9 @@
 -- Season heat with and without the estimated days, which stand in for stored weather to get their degree-days.
-WITH estimates AS MATERIALIZED (
+WITH missing AS (
+    SELECT station_id, date_from + unnest(range(missing_days))::INTEGER AS obs_date FROM $weather_gaps
+), estimates AS MATERIALIZED (
     SELECT station_id, obs_date, sources, round(round(COLUMNS(['temp_max', 'temp_min']), 8)::DECIMAL(18, 8), 1)::DOUBLE
-    FROM $weather_gap_fill
+    FROM missing LEFT JOIN $weather_gap_fill USING (station_id, obs_date)
 ), lost AS (
     SELECT station_id, year(obs_date)::INTEGER AS year, count(*) AS missing_days,
         count(*) FILTER (sources > 0) AS estimated_days, sum(dd) AS dd
