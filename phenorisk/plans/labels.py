@@ -7,6 +7,7 @@ from phenorisk.functions.flags import ALERT_COUNTS, ALERT_MOTHS
 from phenorisk.operators.ordering import sliding_window
 from phenorisk.operators.skew import HOT_ROWS, hot_keys
 from phenorisk.plans.traps import VISIT_DAY, placed, with_municipality
+from phenorisk.sources.scratch import checkpoint
 
 # A count is labelled at risk if the alert level is reached on it or on one of this many following counts.
 LOOKAHEAD_COUNTS = 3
@@ -36,7 +37,7 @@ def capture_labels(captures: DataFrame, plots: DataFrame, hot_rows: int = HOT_RO
     A municipality's counts form one sequence, all plots interleaved. ``capped_sum`` adds up the last three, stops at
     the alert level, and is 0 for the first three of a year. The last counts, whose future is unknown, have label 0.
     """
-    plots, sizes = placed(plots), captures.groupBy("plot_id").count()
+    plots, sizes = placed(plots), checkpoint(captures.groupBy("plot_id").count())
     return sliding_window(
         with_municipality(captures, plots, hot_keys(sizes, "plot_id", hot_rows)),
         key="municipality_id",
