@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from phenorisk.functions.flags import ALERT_MOTHS
 from phenorisk.operators.joins import asof_join
 from phenorisk.operators.spatial import connected_areas
 from phenorisk.plans.labels import VISIT_VALID_DAYS
@@ -11,6 +12,9 @@ from phenorisk.plans.places import located
 # An episode of risk ends when nothing is published for longer than this.
 EPISODE_GAP_DAYS = 7
 
+# Days at the alert level are one outbreak if they are at most this far apart. Risk warns this many days ahead.
+OUTBREAK_GAP_DAYS = WARNING_DAYS = 7
+
 
 def prediction_history(predictions: DataFrame) -> DataFrame:
     """One row per municipality and date, without failed estimates. Of several reruns the most cautious values stay."""
@@ -50,14 +54,19 @@ def prediction_skill(history: DataFrame, labelled_days: DataFrame) -> DataFrame:
     )
 
 
-def risk_episodes(history: DataFrame) -> DataFrame:
-    """One row per unbroken spell of risk in a municipality, with its length and peak."""
+def _with_episode_start(history: DataFrame) -> DataFrame:
+    """Add ``start_date``, which for a row at risk is the first date of its unbroken spell."""
     by_date = Window.partitionBy("municipality_id").orderBy("risk_date")
     silence = F.datediff("risk_date", F.lag("risk_date").over(by_date))
     continues = ((F.lag("at_risk").over(by_date) == 1) & (silence <= EPISODE_GAP_DAYS)).eqNullSafe(True)
+    starts = history.withColumn("start_date", F.when(~continues, F.col("risk_date")))
+    return starts.withColumn("start_date", F.max("start_date").over(by_date))
+
+
+def risk_episodes(history: DataFrame) -> DataFrame:
+    """One row per unbroken spell of risk in a municipality, with its length and peak."""
     return (
-        history.withColumn("start_date", F.when(~continues, F.col("risk_date")))
-        .withColumn("start_date", F.max("start_date").over(by_date))
+        _with_episode_start(history)
         .where("at_risk = 1")
         .groupBy("municipality_id", "start_date")
         .agg(
@@ -69,6 +78,42 @@ def risk_episodes(history: DataFrame) -> DataFrame:
     )
 
 
+def confirmed_outbreaks(labelled_days: DataFrame) -> DataFrame:
+    """Each municipality's runs of visit days at the alert level, from ``onset_date`` to ``end_date``."""
+    by_date = Window.partitionBy("municipality_id").orderBy("capture_date")
+    continues = (F.datediff("capture_date", F.lag("capture_date").over(by_date)) <= OUTBREAK_GAP_DAYS).eqNullSafe(True)
+    return (
+        labelled_days.where(F.col("capped_sum") == ALERT_MOTHS)
+        .withColumn("onset_date", F.when(~continues, F.col("capture_date")))
+        .withColumn("onset_date", F.max("onset_date").over(by_date))
+        .groupBy("municipality_id", "onset_date")
+        .agg(F.max("capture_date").alias("end_date"), F.count("*").cast("int").alias("confirmed_days"))
+    )
+
+
+def warning_lead_times(history: DataFrame, outbreaks: DataFrame) -> DataFrame:
+    """Add to each outbreak whether the last risk published in the week before it warned, and since when."""
+    in_force_from = F.date_add("risk_date", 1).alias("in_force_from")
+    judged = asof_join(
+        outbreaks,
+        _with_episode_start(history).select("municipality_id", in_force_from, "at_risk", "start_date"),
+        on="municipality_id",
+        series="municipality_id",
+        day="onset_date",
+        event_day="in_force_from",
+        tolerance_days=WARNING_DAYS - 1,
+        how="left",
+    )
+    warned = F.col("at_risk") == 1
+    warning_date = F.when(warned, F.col("start_date"))
+    return judged.select(
+        *outbreaks.columns,
+        F.when(warned.isNull(), "unpublished").when(warned, "warned").otherwise("missed").alias("status"),
+        warning_date.alias("warning_date"),
+        F.datediff("onset_date", warning_date).alias("lead_days"),
+    )
+
+
 def outbreak_areas(history: DataFrame, municipalities: DataFrame, radius_km: float) -> DataFrame:
     """The municipalities at risk on each date, grouped into areas connected by steps of at most ``radius_km``."""
     at_risk = history.where("at_risk = 1").join(located(municipalities), "municipality_id")

@@ -1,11 +1,16 @@
 """Climate similarity between municipalities on the scoring date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from phenorisk.operators.joins import only
 from phenorisk.operators.neighbours import Search
 from phenorisk.operators.scaling import z_columns
 from phenorisk.plans import climate, published, scoring
 from phenorisk.plans.features import CLIMATE_FEATURES
+from phenorisk.queries.traps import monitored_municipalities
 from phenorisk.settings import SEED
 from phenorisk.sources.scratch import checkpoint
 from phenorisk.sources.store import read_history, read_table
@@ -41,6 +46,21 @@ def interpolated_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.spread_risk(_last_scores(spark, data_dir, vectors), vectors)
 
 
+def chosen_donor_risk(
+    spark: SparkSession, data_dir: str, *, donor_ids: Sequence[int] | None = None, max_idle_days: int = 7
+) -> DataFrame:
+    """The last scores of trusted municipalities, carried to all others, also to those whose own traps have lapsed.
+
+    Without ``donor_ids``, those are trusted whose traps were read within ``max_idle_days`` of the latest count.
+    """
+    vectors = _vectors(spark, data_dir)
+    if donor_ids is None:
+        chosen = monitored_municipalities(spark, data_dir).where(F.col("idle_days") <= max_idle_days)
+    else:
+        chosen = only(vectors, "municipality_id", donor_ids)
+    return climate.spread_from_chosen(_last_scores(spark, data_dir, vectors), vectors, chosen.select("municipality_id"))
+
+
 def interpolation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far interpolation can be trusted: each monitored municipality estimated from the others."""
     vectors = _vectors(spark, data_dir)

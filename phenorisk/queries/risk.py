@@ -22,6 +22,12 @@ def risk_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.risk_episodes(prediction_history(spark, data_dir))
 
 
+def warning_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every outbreak that the traps confirmed: whether published risk had warned of it, and how many days ahead."""
+    outbreaks = published.confirmed_outbreaks(capture_day_lags(spark, data_dir))
+    return published.warning_lead_times(prediction_history(spark, data_dir), outbreaks)
+
+
 def outbreak_areas(spark: SparkSession, data_dir: str, *, radius_km: float = 8.0) -> DataFrame:
     """Neighbouring municipalities at risk joined into areas, per date, so that they can treat together."""
     municipalities = read_table(spark, data_dir, "municipalities")
