@@ -15,7 +15,7 @@ import ahocorasick
 _FINAL = 0x1000
 _NO_TOKEN = -1
 # The table of compatible pairs is filled as they are met, up to this size.
-_MAX_TABLE_PAIRS = 680_000
+_MAX_TABLE_PAIRS = 340_000
 
 
 class BacktrackingEncoder:

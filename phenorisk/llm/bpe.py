@@ -10,7 +10,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -27,8 +27,8 @@ from phenorisk.llm.backtracking import BacktrackingEncoder
 from phenorisk.llm.text import Words, offsets_of, slices
 
 _SLICE_BYTES = 2 * 2**20
-# These bound the words and pieces that each worker remembers, to about 150 MB.
-_MAX_WORDS, _MAX_PIECES, _MAX_REMEMBERED_LENGTH = 680_000, 2**18, 48
+# These bound the words and pieces that each worker remembers, to about 80 MB.
+_MAX_WORDS, _MAX_PIECES, _MAX_REMEMBERED_LENGTH = 450_000, 2**16, 48
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -58,6 +58,10 @@ def _read_tokenizer(path: str) -> str:
     return definition
 
 
+def _packed_ids(encoder: BacktrackingEncoder, piece: str) -> bytes:
+    return array("i", encoder.encode(piece)).tobytes()
+
+
 class _Codec:
     """Encodes and decodes Arrow batches on one worker."""
 
@@ -65,11 +69,12 @@ class _Codec:
         settings = json.loads(definition)
         model = settings["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._encoder = BacktrackingEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+        encoder = BacktrackingEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._remembered: dict[str, bytes] = {}
+        self._piece_ids = partial(_packed_ids, encoder)
         self._short_piece_ids = lru_cache(_MAX_PIECES)(self._piece_ids)
 
         without_tokens = settings | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
@@ -91,9 +96,6 @@ class _Codec:
         buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(b"".join(entries))]
         self._entries = pa.Array.from_buffers(pa.large_binary(), len(entries), buffers)
 
-    def _piece_ids(self, piece: str) -> bytes:
-        return array("i", self._encoder.encode(piece)).tobytes()
-
     def _encode_anew(self, text: str) -> bytes:
         is_short, ids = len(text) <= _MAX_REMEMBERED_LENGTH, []
         ids_of = self._short_piece_ids if is_short else self._piece_ids
