@@ -16,7 +16,7 @@ CLASHING = """_salt _block carried cell component_id copies count decoded draw f
     n_tokens n_words node rank removed repeat row rule score size spans token_ids vector words""".split()
 
 # No text, no words, and characters that only look like white space or like A to Z.
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two  WORDS\n", "É é   \x1f \x85 İK 😀 a\x00b"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two  WORDS\n", "É\xa0é \u2003 \x1f \x85 İ\u212a 😀 a\x00b"]
 
 
 def rows_of(spark: SparkSession, schema: pa.Schema, rows: Iterable[tuple]) -> DataFrame:

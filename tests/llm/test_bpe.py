@@ -15,7 +15,8 @@ from phenorisk.llm.queries import default_tokenizer, read_corpus_table, token_di
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.tables import column, tuples
 
-HARD_PARTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "\n", "é", "ΟΔΟΣ", "aaa", "the", "12", "!?", "ſ"]
+HARD_PARTS = [" ", "\n", "e\N{COMBINING ACUTE ACCENT}", *"<|endoftext|> <|ENDOFTEXT|> 's 'LL ΟΔΟΣ aaa 12 !? ſ".split()]
+TEXTS = st.lists(st.sampled_from(HARD_PARTS) | st.text(max_size=5) | st.text("aehnst")).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -30,7 +31,7 @@ def by_library(library, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(HARD_PARTS) | st.text(max_size=5) | st.text("aenst")).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_any_text_is_encoded_and_decoded_as_by_the_library(codec_and_library, texts):
     codec, library = codec_and_library
     ids = codec.encode(pa.array(texts))

@@ -25,8 +25,9 @@ def with_symbols(seed):
 
 def test_counts_equal_brute_force(spark):
     half_repeated = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "x\n \nx\r\n \nx\nx", "a bc d ab c d", "#*$%&|<> @", prose(3, 49), prose(3, 50)]
-    texts += [half_repeated, half_repeated.replace(prose(2, 1), ""), prose(4, 300, 5), prose(5, 60_000, 60)]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "x\n \nx\r\n \nx\nx", "a bc d ab c d", "#*$%&|<> @"]
+    texts += [prose(3, 49), prose(3, 50), half_repeated, half_repeated.replace(prose(2, 1), "")]
+    texts += [prose(4, 300, 5), prose(5, 60_000, 60)]
     rows = [(None, "no id"), (-1, "twice"), (-1, "twice"), *enumerate(texts)]
     judged = tuples(judge_quality(documents(spark, rows)), "doc_id", *COUNTS, "base_failed", "kept")
     assert [row[:-1] for row in judged] == [(doc_id, *by_brute_force(text)) for doc_id, text in rows]

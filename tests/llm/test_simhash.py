@@ -26,7 +26,8 @@ def components_by_brute_force(fingerprints, radius):
         while waiting:
             if (node := waiting.pop()) not in components:
                 components[node] = first
-                waiting += [i for i, bits in enumerate(fingerprints) if (bits ^ fingerprints[node]).bit_count() <= radius]
+                distances = ((bits ^ fingerprints[node]).bit_count() for bits in fingerprints)
+                waiting += [other for other, distance in enumerate(distances) if distance <= radius]
     return [components[node] for node in range(len(fingerprints))]
 
 
@@ -50,7 +51,8 @@ def test_skipping_tile_pairs_loses_no_link(spark, radius, segment_count):
         fingerprints.append(rng.choice(fingerprints) ^ flipped)
     fingerprints += [fingerprints[50]] * 150
     rng.shuffle(fingerprints)
-    table = pa.table({"doc_id": range(len(fingerprints)), "fingerprint": np.array(fingerprints, np.uint64).view(np.int64)})
+    signed = np.array(fingerprints, np.uint64).view(np.int64)
+    table = pa.table({"doc_id": range(len(signed)), "fingerprint": signed})
     grouped = group_fingerprints(spark.createDataFrame(table), radius, segment_count, tile_size=4)
     assert tuples(grouped, "doc_id", "component_id") == list(enumerate(components_by_brute_force(fingerprints, radius)))
 
