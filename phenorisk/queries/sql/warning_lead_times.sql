@@ -1,9 +1,10 @@
 -- Runs of visit days at the alert level, each with the latest risk published in the seven days before it began.
 WITH breaks AS (
     SELECT municipality_id, capture_date,
-        if(capture_date - lag(capture_date) OVER (PARTITION BY municipality_id ORDER BY capture_date) <= 7, 0, 1) AS opens
+        if(capture_date - lag(capture_date) OVER days <= 7, 0, 1) AS opens
     FROM $capture_day_lags
     WHERE capped_sum = 3
+    WINDOW days AS (PARTITION BY municipality_id ORDER BY capture_date)
 ), numbered AS (
     SELECT *, sum(opens) OVER (PARTITION BY municipality_id ORDER BY capture_date) AS outbreak FROM breaks
 ), outbreaks AS (
