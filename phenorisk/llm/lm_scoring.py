@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phenorisk.llm.maxent import WIDTH, Maxent, histories
+from phenorisk.llm.maxent import WIDTH, Maxent, events_of
 from phenorisk.llm.shuffles import checkpoint_and_release, per_group
 from phenorisk.llm.text import slices
 from phenorisk.llm.vocabulary import (
@@ -61,9 +61,8 @@ def _change_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _learn_shard(start: Broadcast, seed: int, texts: pa.Table) -> pa.Table:
-    tokens = histories(*decode_outputs(texts["outputs"].sort()))
     model = Maxent(**{name: array.copy() for name, array in start.value.items()})
-    model.learn(tokens.take(np.random.default_rng(seed).permutation(tokens.shape[1]), axis=1))
+    model.learn(events_of(*decode_outputs(texts["outputs"])), seed)
     visits = (model.visits - start.value["visits"]).reshape(_BLOCKS, -1)
     changes = (model.weights - start.value["weights"]).reshape(_BLOCKS, -1)
     return _change_rows(texts["shard"][0].as_py(), range(_BLOCKS), visits, changes)
@@ -112,7 +111,7 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, model: Maxent) -> DataFram
         maxent, sums = Maxent(**shared.value), [np.empty(0)]
         for batch in slices([pa.record_batch({"outputs": packed})], "outputs", _SCORING_BYTES):
             outputs, offsets = decode_outputs(batch["outputs"])
-            by_token = maxent.log10_probabilities(histories(outputs, offsets)) - log_masses[outputs]
+            by_token = maxent.log10_probabilities(events_of(outputs, offsets)) - log_masses[outputs]
             sums.append(np.add.reduceat(by_token, offsets[:-1]))
         return pa.array(np.concatenate(sums))
 

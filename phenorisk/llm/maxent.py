@@ -3,13 +3,16 @@
 The model predicts one of 1,024 outputs in two softmax steps: first one of 32 classes, then a member of that class.
 A feature is a pattern of earlier outputs. It is hashed to one row of a weight table for the class step, and
 together with the class to another for the member step. So a token touches 6 rows, whatever the size of the table.
+
+A *situation* is a history and one of the 33 steps, and an *event* is a situation and the choice that was made in it,
+each packed into an integer. Situations recur often, so a softmax is computed once for many tokens.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from phenorisk.llm.text import places_within
+from phenorisk.llm.text import offsets_of, places_within
 
 WIDTH = 32
 OUTPUTS = WIDTH * WIDTH
@@ -17,25 +20,43 @@ OUTPUTS = WIDTH * WIDTH
 # How many tokens back the parts of each feature lie: a bigram, a trigram and a skip-gram.
 FEATURES = ((1,), (1, 2), (2,))
 
+# A history is a number whose digits are the earlier outputs, or this before the start of the text.
 _BEFORE_TEXT = OUTPUTS
+_HISTORY_BASE, _STEPS = OUTPUTS + 1, WIDTH + 1
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_BATCH_TOKENS = 1024
+
+# An example is up to this many events of one situation. A batch has so many examples, unless that makes few batches.
+_EXAMPLE_EVENTS, _BATCH_EXAMPLES, _MIN_BATCHES = 16, 1024, 64
 
 # A row's step starts at the learning rate, and shrinks with the visits that it has had.
 _LEARNING_RATE = 0.25
 _VISITS_PER_DECAY = 32
 
 
-def histories(outputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A column per token, with its own output in row 0 and in row ``i`` the one ``i`` tokens earlier in its text."""
-    places = places_within(offsets)
-    reach = max(map(max, FEATURES))
-    return np.stack([np.where(places >= back, np.roll(outputs, back), _BEFORE_TEXT) for back in range(reach + 1)])
+def events_of(outputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For the tokens of some texts, the class events in one row and the member events in another."""
+    places, histories = places_within(offsets), np.zeros(len(outputs), np.int32)
+    for back in range(max(map(max, FEATURES)), 0, -1):
+        histories = histories * _HISTORY_BASE + np.where(places >= back, np.roll(outputs, back), _BEFORE_TEXT)
+    return histories * (_STEPS * WIDTH) + np.stack([outputs // WIDTH, outputs + WIDTH])
+
+
+def _examples(events: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's situation, in random order, and the events as sorted cells of a table of examples by choices."""
+    events = np.sort(events, axis=None)
+    situations, sizes = np.unique(events // WIDTH, return_counts=True)
+    portions = -(-sizes // _EXAMPLE_EVENTS)
+    example_of = np.arange(len(events)) % np.repeat(portions, sizes)
+    example_of += np.repeat(offsets_of(portions)[:-1], sizes)
+    turn = np.random.default_rng(seed).permutation(portions.sum())
+    shuffled = np.empty_like(turn)
+    shuffled[turn] = np.repeat(situations, portions)
+    return shuffled, np.sort(turn[example_of] * WIDTH + events % WIDTH)
 
 
 @dataclass
 class Maxent:
-    # The logarithm of each output's overall frequency, as classes by members. The features model what is left.
+    # The logarithm of each choice's overall frequency, as steps by choices. The features model what is left.
     prior: np.ndarray
     weights: np.ndarray
     visits: np.ndarray
@@ -43,52 +64,56 @@ class Maxent:
     @classmethod
     def untrained(cls, masses: np.ndarray, table_bits: int) -> "Maxent":
         """A model that predicts the outputs in proportion to ``masses``, in any context."""
-        prior = np.log(np.maximum(masses / masses.sum(), 1e-30)).astype(np.float32).reshape(WIDTH, WIDTH)
+        members = np.maximum(masses / masses.sum(), 1e-30).reshape(WIDTH, WIDTH)
+        prior = np.log(np.vstack([members.sum(axis=1), members])).astype(np.float32)
         return cls(prior, np.zeros((2**table_bits, WIDTH), np.float32), np.zeros(2**table_bits))
 
-    def _rows(self, tokens: np.ndarray) -> np.ndarray:
-        """The table rows, as features by decisions. The class decisions of all tokens come before their members'."""
-        keys = np.empty((len(FEATURES), tokens.shape[1]), np.uint64)
-        for number, parts in enumerate(FEATURES):
-            keys[number] = (number + 1) << 16
+    def _forward(self, situations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The table rows, as features by situations, and the probabilities, as situations by choices."""
+        histories, steps = np.divmod(situations.astype(np.int64), _STEPS)
+        keys = steps * len(FEATURES) + np.arange(len(FEATURES))[:, None]
+        for key, parts in zip(keys, FEATURES):
             for back in parts:
-                keys[number] = (keys[number] + tokens[back]) * _ODD_FACTOR
-        keys ^= keys >> 32
-        mixed = np.hstack([keys, keys + (tokens[0] // WIDTH + 1)]) * _ODD_FACTOR
-        return (mixed >> (65 - len(self.weights).bit_length())).view(np.int64)
-
-    def _forward(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
-        """For each decision: its table rows, the probabilities of its choices, and where the true choice is."""
-        rows, (classes, members) = self._rows(tokens), np.divmod(tokens[0], WIDTH)
-        odds = self.weights.take(rows[0], axis=0)
-        for feature_rows in rows[1:]:
+                key += histories // _HISTORY_BASE ** (back - 1) % _HISTORY_BASE << 16 * back
+        rows = (keys.view(np.uint64) * _ODD_FACTOR >> (65 - len(self.weights).bit_length())).view(np.int64)
+
+        odds = self.prior.take(steps, axis=0)
+        for feature_rows in rows:
             odds += self.weights.take(feature_rows, axis=0)
-        odds[: len(classes)] += np.log(np.exp(self.prior).sum(axis=1))
-        odds[len(classes) :] += self.prior.take(classes, axis=0)
         # Within these limits no sum overflows and no probability becomes 0.
         np.exp(odds.clip(-50, 25, out=odds), out=odds)
         odds /= np.einsum("ij->i", odds)[:, None]
-        return rows, odds, (np.arange(len(odds)), np.concatenate([classes, members]))
+        return rows, odds
 
-    def log10_probabilities(self, tokens: np.ndarray) -> np.ndarray:
+    def log10_probabilities(self, events: np.ndarray) -> np.ndarray:
         """How likely each token's output is after its history."""
-        found = [np.empty(0)]
-        for first in range(0, tokens.shape[1], _BATCH_TOKENS):
-            _, probabilities, truth = self._forward(tokens[:, first : first + _BATCH_TOKENS])
-            found.append(np.log10(probabilities[truth], dtype=np.float64).reshape(2, -1).sum(axis=0))
-        return np.concatenate(found)
-
-    def learn(self, tokens: np.ndarray) -> None:
-        """One pass of minibatch gradient descent on the log-likelihood of ``tokens``, in their order."""
+        situations, situation_of = np.unique(events // WIDTH, return_inverse=True)
+        probabilities = np.empty((len(situations), WIDTH), np.float32)
+        for first in range(0, len(situations), _BATCH_EXAMPLES):
+            batch = slice(first, first + _BATCH_EXAMPLES)
+            _, probabilities[batch] = self._forward(situations[batch])
+        chosen = probabilities[situation_of.reshape(events.shape), events % WIDTH]
+        return np.log10(chosen.prod(axis=0, dtype=np.float64))
+
+    def learn(self, events: np.ndarray, seed: int) -> None:
+        """One pass of minibatch gradient descent on the log-likelihood of ``events``, whatever their order."""
+        situations, cells = _examples(events, seed)
+        size = min(_BATCH_EXAMPLES, len(situations) // _MIN_BATCHES + 1)
+        new_visits = np.zeros(len(self.visits))
         # As complex numbers, two weights are updated in the time of one.
         pairs, within_row = self.weights.view(np.complex64).reshape(-1), np.arange(WIDTH // 2)
-        for first in range(0, tokens.shape[1], _BATCH_TOKENS):
-            rows, gradient, truth = self._forward(tokens[:, first : first + _BATCH_TOKENS])
-            gradient[truth] -= 1
-            earlier = self.visits[rows]
-            np.add.at(self.visits, rows.reshape(-1), 1.0)
+        for first in range(0, len(situations), size):
+            rows, probabilities = self._forward(situations[first : first + size])
+            observed = cells[slice(*np.searchsorted(cells, [first * WIDTH, (first + size) * WIDTH]))] - first * WIDTH
+            totals = np.bincount(observed // WIDTH).astype(np.float64)
+            gradient = probabilities * totals.astype(np.float32)[:, None]
+            gradient -= np.bincount(observed, minlength=gradient.size).astype(np.float32).reshape(gradient.shape)
+
+            before = new_visits[rows]
+            np.add.at(new_visits, rows.reshape(-1), np.tile(totals, len(rows)))
             # Dividing by the visits in this batch keeps a frequent row from overshooting.
-            steps = 1 / (1 / _LEARNING_RATE + earlier / _VISITS_PER_DECAY + (self.visits[rows] - earlier))
-            for feature_rows, step in zip(rows, steps.astype(np.float32)):
+            inertia = 1 / _LEARNING_RATE + (self.visits[rows] + before) / _VISITS_PER_DECAY + new_visits[rows] - before
+            for feature_rows, step in zip(rows, 1 / inertia.astype(np.float32)):
                 places = (feature_rows * len(within_row))[:, None] + within_row
                 np.subtract.at(pairs, places.reshape(-1), (gradient * step[:, None]).view(np.complex64).reshape(-1))
+        self.visits += new_visits
