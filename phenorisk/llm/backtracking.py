@@ -18,6 +18,12 @@ _NO_TOKEN = -1
 _MAX_TABLE_PAIRS = 340_000
 
 
+def forget_newest(remembered: dict) -> None:
+    """Make room by dropping the quarter that was added last, since what is frequent tends to be met early."""
+    for _ in range(len(remembered) // 4):
+        remembered.popitem()
+
+
 class BacktrackingEncoder:
     """The encoder for a byte-level ``vocabulary`` and its ``merges``, which are in the order of their priority."""
 
@@ -68,7 +74,7 @@ class BacktrackingEncoder:
         """The tokens of a piece that is not empty, written in the byte-level alphabet."""
         compatible, lengths, next_shorter, size = self._compatible, self._lengths, self._next_shorter, self._size
         if len(compatible) > _MAX_TABLE_PAIRS:
-            compatible.clear()
+            forget_newest(compatible)
         longest = self._longest_matches(self._marked(piece))
         tokens, dead_ends, position = [], set(), len(piece) - 1
         token = longest[position]

@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from phenorisk.llm.backtracking import BacktrackingEncoder
+from phenorisk.llm.backtracking import BacktrackingEncoder, forget_newest
 from phenorisk.llm.text import Words, offsets_of, slices
 
 _SLICE_BYTES = 2 * 2**20
-# These bound the words and pieces that each worker remembers, to about 80 MB.
-_MAX_WORDS, _MAX_PIECES, _MAX_REMEMBERED_LENGTH = 450_000, 2**16, 48
+# These bound the words and pieces that each worker remembers, to about 70 MB.
+_MAX_WORDS, _MAX_PIECES, _MAX_REMEMBERED_LENGTH = 340_000, 2**16, 48
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -106,7 +106,7 @@ class _Codec:
                 ids += [ids_of(piece) for piece, _ in self._split(self._normalize(part))]
         packed = b"".join(ids)
         if len(self._remembered) >= _MAX_WORDS:
-            self._remembered.clear()
+            forget_newest(self._remembered)
         if is_short:
             self._remembered[text] = packed
         return packed

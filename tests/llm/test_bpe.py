@@ -9,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from phenorisk.llm import bpe
+from phenorisk.llm import backtracking, bpe
 from phenorisk.llm.backtracking import BacktrackingEncoder
 from phenorisk.llm.queries import default_tokenizer, read_corpus_table, token_digests
-from tests.llm.corpus import ODD_TEXTS, documents
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.tables import column, tuples
 
 HARD_PARTS = [" ", "\n", "e\N{COMBINING ACUTE ACCENT}", *"<|endoftext|> <|ENDOFTEXT|> 's 'LL ΟΔΟΣ aaa 12 !? ſ".split()]
@@ -38,6 +38,14 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(codec_and_library, te
     assert list(zip(ids.to_pylist(), codec.decode(ids).to_pylist())) == [by_library(library, text) for text in texts]
 
 
+def test_forgetting_words_and_pairs_changes_no_id(codec_and_library, monkeypatch):
+    codec, library = codec_and_library
+    monkeypatch.setattr(bpe, "_MAX_WORDS", 8)
+    monkeypatch.setattr(backtracking, "_MAX_TABLE_PAIRS", 8)
+    for text in [prose(1, 200).translate(str.maketrans("0123456789", "aehinorstu"))] * 2:
+        assert codec.encode(pa.array([text])).to_pylist() == [by_library(library, text)[0]]
+
+
 def test_the_longest_match_is_taken_back_when_an_earlier_merge_cuts_it():
     vocabulary = {token: number for number, token in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
     encoder = BacktrackingEncoder(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")], word_end="")
