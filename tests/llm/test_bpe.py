@@ -15,7 +15,7 @@ from phenorisk.llm.queries import default_tokenizer, read_corpus_table, token_di
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.tables import column, tuples
 
-HARD_PARTS = [" ", "\n", "e\N{COMBINING ACUTE ACCENT}", *"<|endoftext|> <|ENDOFTEXT|> 's 'LL ΟΔΟΣ aaa 12 !? ſ".split()]
+HARD_PARTS = [" ", "\n", "e\u0301", *"<|endoftext|> <|ENDOFTEXT|> 's 'LL ΟΔΟΣ aaa 12 !? ſ".split()]
 TEXTS = st.lists(st.sampled_from(HARD_PARTS) | st.text(max_size=5) | st.text("aehnst")).map("".join)
 
 
