@@ -9,7 +9,7 @@ from phenorisk.queries.phenology import flight_curve_fit
 from phenorisk.queries.traps import approx_trap_coverage
 from phenorisk.queries.weather import approx_weather_normals
 from phenorisk.sources.schemas import WEATHER_MEASURES
-from tests.comparison import assert_same_rows, run_sql, sql_result
+from tests.comparison import run_sql, sql_result
 from tests.tables import tuples
 
 
