@@ -54,12 +54,15 @@ def even_key_count(frame: DataFrame) -> int:
     return 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+def spread_join(
+    facts: DataFrame, lookup: DataFrame, key: str | Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
     """Join to a ``lookup`` table of any size without knowing which keys are hot. ``facts`` is read twice.
 
     All facts are dealt out by the hash of ``spread_by``, and a lookup row is repeated only for the salts that its own
     facts drew. So a hot key, null included, is spread over all partitions, and a rare one is not repeated.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), even_key_count(facts)))
-    repeated = dealt.select(key, "_salt").distinct().join(lookup, key)
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    repeated = dealt.select(*keys, "_salt").distinct().join(lookup, keys)
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from phenorisk.functions import heat
+from phenorisk.operators.skew import spread_join
 from phenorisk.plans.weather import station_days
 from phenorisk.sources.schemas import STATION_DAY
 
@@ -88,7 +89,8 @@ def restored_seasons(days: DataFrame, estimates: DataFrame) -> DataFrame:
 def _municipal_state(weather: DataFrame, municipalities: DataFrame, as_of: date | None) -> DataFrame:
     today = F.lit(as_of).cast("date")
     this_season = station_days(weather.where(F.col("obs_date").between(F.trunc(today, "year"), today)))
-    return municipalities.select("municipality_id", "station_id").join(season_state(this_season), "station_id", "left")
+    towns = municipalities.select("municipality_id", "station_id")
+    return spread_join(towns, season_state(this_season), "station_id", "municipality_id")
 
 
 def current_generation(weather: DataFrame, municipalities: DataFrame, as_of: date | None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from phenorisk.functions.dates import date_array
 from phenorisk.functions.numbers import in_decimal
+from phenorisk.operators.skew import spread_join
 from phenorisk.plans.features import PHENOLOGY, WEATHER_FEATURES
 from phenorisk.plans.labels import MOTH_LAGS, VISIT_VALID_DAYS
 from phenorisk.plans.phenology import SEASON, with_phenology
@@ -38,15 +39,16 @@ def current_features(history: History, forecasts: DataFrame, as_of: date | None
     Besides ``SCORING_COLUMNS``, each row has ``as_of`` and ``monitored``: whether the municipality has any capture.
     """
     as_of = as_of or last_capture_date(history.captures)
-    rows = _features_so_far(history, [as_of] if as_of else [])
+    dates = [as_of] if as_of else []
+    rows = _town_features(history, _station_state(history.weather, dates), dates)
     return rows.join(forecast_week(forecasts), "municipality_id", "left").select("as_of", "monitored", *SCORING_COLUMNS)
 
 
 def past_features(history: History, dates: Sequence[date]) -> DataFrame:
     """Like :func:`current_features` for many dates. Old forecasts aren't kept, so the observed week stands in."""
     coming_week = _observed_week(history.weather, dates)
-    rows = _features_so_far(history, dates).join(coming_week, ["station_id", "as_of"], "left")
-    return rows.select("as_of", "monitored", *SCORING_COLUMNS)
+    stations = _station_state(history.weather, dates).join(coming_week, ["station_id", "as_of"], "left")
+    return _town_features(history, stations, dates).select("as_of", "monitored", *SCORING_COLUMNS)
 
 
 def forecast_week(forecasts: DataFrame, by: Sequence[str] = ("municipality_id",)) -> DataFrame:
@@ -58,7 +60,7 @@ def risk_coverage(history: History) -> DataFrame:
     """For every listed municipality, how the risk map will cover it or why it will not."""
     as_of = last_capture_date(history.captures)
     this_season = history.weather.where(_in_seasons([as_of] if as_of else []))
-    towns = checkpoint(_towns(history).join(last_dates(this_season), "station_id", "left"))
+    towns = checkpoint(_towns(history, last_dates(this_season), "left"))
     up_to_date = F.col("last_date") == as_of
     no_donors = towns.where(F.col("monitored") & up_to_date).isEmpty()
     coverage = (
@@ -92,17 +94,17 @@ def _dates_between(dates: Sequence[date], first: Column, last: Column) -> Column
     return F.filter(F.sequence(first, last), lambda day: day.isin(list(dates)))
 
 
-def _towns(history: History) -> DataFrame:
-    towns = history.municipalities.join(trap_activity(history.captures, history.plots), "municipality_id", "left")
-    monitored = F.col("active_plots").isNotNull()
-    return towns.select("municipality_id", "altitude_m", "station_id", monitored.alias("monitored"))
+def _towns(history: History, stations: DataFrame, how: str) -> DataFrame:
+    """Municipalities with ``monitored`` and the rows of their station, which may serve any number of them."""
+    towns = history.municipalities.select("municipality_id", "altitude_m", "station_id")
+    served = spread_join(towns, stations, "station_id", "municipality_id", how)
+    watched = trap_activity(history.captures, history.plots).select("municipality_id", F.lit(True).alias("monitored"))
+    return served.join(watched, "municipality_id", "left").fillna(False, "monitored")
 
 
-def _features_so_far(history: History, dates: Sequence[date]) -> DataFrame:
+def _town_features(history: History, stations: DataFrame, dates: Sequence[date]) -> DataFrame:
     # Spark's size estimate ignores the repetition by date, so it must not decide on a broadcast.
-    town_dates = _towns(history).withColumn("as_of", F.explode(date_array(dates))).hint("merge")
-    rows = town_dates.join(_station_state(history.weather, dates), ["station_id", "as_of"])
-    return _with_moth_lags(rows, history, dates)
+    return _with_moth_lags(_towns(history, stations.hint("merge"), "inner"), history, dates)
 
 
 def _station_state(weather: DataFrame, dates: Sequence[date]) -> DataFrame:

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from phenorisk.plans import repairs
+from phenorisk.plans import climate, repairs, scoring
 from phenorisk.plans.edits import delete_preview
-from tests.tables import day, frame, tuples
+from phenorisk.plans.phenology import current_generation
+from phenorisk.sources.store import read_history
+from tests.tables import day, frame, tuples, write_tables
 
 ROWS, TASKS = 4000, 16
 
@@ -43,3 +45,37 @@ def test_repairs_of_one_station_and_day(plain):
     turns = repairs.turns(requests, hot_rows=50).checkpoint()
     assert largest_share(requests) < 3 / TASKS and largest_share(turns) < 3 / TASKS
     assert tuples(turns.where("station_id = 0 AND (removed = 1 OR decides)"), "repair_id") == [(0,), (ROWS - 2,)]
+
+
+def towns_sharing(plain, folder, station):
+    """Half of the municipalities have this ``station``, and each of the others has its own."""
+    tables = write_tables(
+        folder,
+        municipalities=[{"municipality_id": town, "station_id": town if town % 2 else station} for town in range(ROWS)],
+        weather_daily=[(number, day(1), 20.0, 15.0, 10.0) for number in range(ROWS)],
+        plots=[(1, "orchard", 1)],
+        captures=[(1, 1, day(1), 0)],
+    )
+    return read_history(plain, tables)
+
+
+@pytest.mark.parametrize("station, with_weather", [(0, ROWS), (None, ROWS // 2)])
+def test_municipalities_of_one_station(plain, tmp_path, station, with_weather):
+    history = towns_sharing(plain, tmp_path, station)
+    generations = current_generation(history.weather, history.municipalities, day(1)).checkpoint()
+    coverage = scoring.risk_coverage(history)
+    assert largest_share(generations) < 3 / TASKS and largest_share(coverage) < 3 / TASKS
+    assert generations.count() == coverage.count() == ROWS
+    assert generations.dropna(subset="dd_cum").count() == coverage.dropna(subset="weather_date").count() == with_weather
+
+
+def test_targets_of_one_donor(plain):
+    neighbours = plain.range(ROWS, numPartitions=2).selectExpr(
+        f"DATE '{day(1)}' AS as_of", "id AS municipality_id", "if(id % 2 = 0, 0, id) AS donor_id"
+    )
+    scores = plain.range(2 * ROWS).selectExpr(
+        f"DATE '{day(1)}' + int(id div {ROWS}) AS as_of", f"id % {ROWS} AS municipality_id", "id / 1e4 AS probability"
+    )
+    offers = climate.with_donor_scores(neighbours, scores).checkpoint()
+    assert largest_share(offers) < 3 / TASKS
+    assert offers.count() == offers.where("probability = donor_id / 1e4").count() == ROWS
