@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -19,6 +20,9 @@ _UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A form around one of these wraps the page, and is no form to its reader.
+_LANDMARK_TAGS = frozenset("article main nav".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": ("li",),
@@ -31,15 +35,17 @@ _ENDED_BY = {
 
 # Words in the class, id or role of an element.
 _BOILERPLATE_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright dialog disclaimer discussion foot footer login menu modal nav navbar
-    navigation newsletter notice pagination popup promo recommended related replies reply share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr
+    login menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply
+    respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _HEADER_NAMES = frozenset("header masthead topbar".split())
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 # A name such as "has-sidebar" describes the layout around an element, not the element.
 _NAME = re.compile(r"\b(?:has|no|with)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+(?![a-z]))")
+# On an article, a name such as "category-social" tells what it is about.
+_TOPIC = re.compile(r"\b(?:category|tag)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has such a number, and Python refuses to convert very long ones.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{99,};?")
@@ -64,6 +70,26 @@ class _Element:
     zone: int = UNMARKED
     in_link: bool = False
     unseen: bool = False
+    # Within a button, a fallback or the like, where no tag ends the text around it.
+    sealed: bool = False
+    is_block: bool = False
+
+
+def _names(outer: int, tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words that tell an element's role. The id of a heading in the content only repeats its wording."""
+
+    def words(text: str) -> set[str]:
+        return {name.lower() for name in _NAME.findall(text)}
+
+    telling = ("class", "role") if tag in _HEADING_TAGS and outer >= CONTENT else ("class", "id", "role")
+    described = " ".join(attributes.get(name) or "" for name in telling)
+    names = words(described)
+    return words(_TOPIC.sub("", described)) if tag == "article" or names & _CONTENT_NAMES else names
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    by_style = _HIDING_STYLE.search(attributes.get("style") or "") is not None
+    return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
 def _zone_within(outer: int, tag: str, attributes: dict[str, str | None]) -> int:
@@ -71,8 +97,7 @@ def _zone_within(outer: int, tag: str, attributes: dict[str, str | None]) -> int
         return outer
     if tag == "main" or attributes.get("role") == "main":
         return max(outer, CONTENT)
-    described = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-    names = {name.lower() for name in _NAME.findall(described)}
+    names = _names(outer, tag, attributes) if attributes else set()
     # Inside the article, a header holds its title.
     page_header = outer == UNMARKED and (tag == "header" or names & _HEADER_NAMES)
     if outer == BOILERPLATE or page_header or tag in _BOILERPLATE_TAGS or names & _BOILERPLATE_NAMES:
@@ -83,9 +108,12 @@ def _zone_within(outer: int, tag: str, attributes: dict[str, str | None]) -> int
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrapping_forms: Iterable[int] = ()):
         super().__init__()
         self.blocks: list[Block] = []
+        # The numbers of the forms that are known to hold a landmark.
+        self.wrapping_forms = set(wrapping_forms)
+        self._forms_seen = 0
         self._open = [_Element("")]
         self._open_tags = Counter()
         # For each open block element: its place in ``_open`` and its number. The page is its own parent.
@@ -96,10 +124,16 @@ class _BlockReader(HTMLParser):
         self._parts: list[str] = []
         self._link_characters = 0
 
+    def read(self, html: str) -> "_BlockReader":
+        self.feed(html)
+        self.close()
+        self._end_block()
+        return self
+
     def _container(self) -> _Element:
         return self._open[self._containers[-1][0]]
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if words := "".join(self._parts).split():
             container, depth, text = self._container(), len(self._containers), " ".join(words)
             link_share = self._link_characters / (len(text) - len(words) + 1)
@@ -108,31 +142,45 @@ class _BlockReader(HTMLParser):
             self._last_depth = self._least_depth = depth
         self._parts, self._link_characters = [], 0
 
+    def _zone_of(self, tag: str, attributes: dict[str, str | None]) -> int:
+        outer = self._open[-1].zone
+        self._forms_seen += tag == "form"
+        if tag in _LANDMARK_TAGS and self._open_tags["form"]:
+            self.wrapping_forms.add(self._forms_seen)
+        wraps_page = tag == "form" and self._forms_seen in self.wrapping_forms
+        # In a listing, a name such as "comment" only colours the code.
+        colours_code = tag == "span" and (self._open_tags["pre"] or self._open_tags["code"])
+        return outer if wraps_page or colours_code else _zone_within(outer, tag, attributes)
+
     def handle_starttag(self, tag, attrs):
-        if tag in _BLOCK_TAGS:
-            self.end_block()
+        is_block = tag in _BLOCK_TAGS and not self._open[-1].sealed
+        if is_block:
+            self._end_block()
             while self._container().tag in ("p", *_ENDED_BY.get(tag, ())):
                 self.handle_endtag(self._container().tag)
-        if tag == "br":
+        if tag == "br" and not self._open[-1].unseen:
             self._parts.append(" ")
         if tag in _EMPTY_TAGS:
             return
         outer, attributes = self._open[-1], dict(attrs)
-        zone = _zone_within(outer.zone, tag, attributes)
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "") is not None
+        zone, sealed = self._zone_of(tag, attributes), outer.sealed or tag in _UNSEEN_TAGS
         # An advert within a sentence is no block of its own, so it has to be left out here.
-        inline_boilerplate = tag not in _BLOCK_TAGS and zone == BOILERPLATE != outer.zone
-        unseen = outer.unseen or tag in _UNSEEN_TAGS or hidden or inline_boilerplate
-        if tag in _BLOCK_TAGS:
+        inline_boilerplate = not is_block and zone == BOILERPLATE != outer.zone
+        unseen = outer.unseen or sealed or inline_boilerplate or _is_hidden(attributes)
+        in_link = outer.in_link or (tag == "a" and "href" in attributes)
+        if is_block:
             self._containers_seen += 1
             self._containers.append((len(self._open), self._containers_seen))
-        self._open.append(_Element(tag, zone, outer.in_link or (tag == "a" and "href" in attributes), unseen))
+        self._open.append(_Element(tag, zone, in_link, unseen, sealed, is_block))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
+        # Browsers read a stray ``</p>`` as an empty paragraph, which parts the words around it.
+        if tag == "p" and not self._open[-1].unseen:
+            self._end_block()
         while self._open_tags[tag]:
-            if self._open[-1].tag in _BLOCK_TAGS:
-                self.end_block()
+            if self._open[-1].is_block:
+                self._end_block()
                 self._containers.pop()
                 self._least_depth = min(self._least_depth, len(self._containers))
             ended = self._open.pop().tag
@@ -154,10 +202,8 @@ class _BlockReader(HTMLParser):
 def text_blocks(html: str | None) -> list[Block]:
     """The blocks that hold visible text, in page order, with references decoded and white space as single spaces.
 
-    Missing end tags are implied and stray ones ignored.
+    Missing end tags are implied and stray ones close nothing. A page that turns out to lie in a form is read twice.
     """
-    reader = _BlockReader()
-    reader.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
-    reader.close()
-    reader.end_block()
-    return reader.blocks
+    html = _HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or "")
+    reader = _BlockReader().read(html)
+    return _BlockReader(reader.wrapping_forms).read(html).blocks if reader.wrapping_forms else reader.blocks

@@ -61,13 +61,17 @@ def _main_zone(blocks: Sequence[Block]) -> int:
 
 def _log_odds(blocks: Sequence[Block], weights: np.ndarray) -> np.ndarray:
     main_zone = _main_zone(blocks)
+    headlines = (block for block in blocks if block.tag == "h1" and block.zone == main_zone != UNMARKED)
+    title = min(headlines, key=lambda block: block.link_share, default=None)
 
     def of_markup(block: Block) -> float:
         if block.zone == BOILERPLATE:
             return _MARKED_BOILERPLATE
         if block.zone < main_zone:
             return -_MAIN_ZONE
-        in_main = _MAIN_ZONE * (1 - block.link_share) if main_zone != UNMARKED or block.tag == "h1" else 0.0
+        # A title often links to its own page.
+        own_share = 1.0 if block is title else 1 - block.link_share
+        in_main = _MAIN_ZONE * own_share if main_zone != UNMARKED or block.tag == "h1" else 0.0
         return in_main + _PROSE_TAG * (block.tag in _PROSE_TAGS)
 
     of_shape = (np.array([_shape(block) for block in blocks]) * weights).sum(axis=1)

@@ -17,6 +17,8 @@ from tests.tables import tuples
 FIRST = "The orchard lies on a slope above the river, and its oldest pear trees were planted long before the road."
 SECOND = "Each spring the growers hang traps between the rows, and count the moths in them three times every week."
 MENU = "<ul>" + "<li><a href='/'>Section</a>" * 4 + "</ul>"
+SCRAPS = "< > </ <![ <!-- <a href= ' p li div article script br & &# x ; \0".split() + [" "]
+TAGS = [f"<{end}{tag}>" for tag in "article button div form li nav p pre".split() for end in ("", "/")]
 
 
 @given(st.data())
@@ -44,6 +46,38 @@ def test_every_kind_of_boilerplate_is_left_out():
     assert main_text(page).split("\n") == ["Pears & moths", FIRST, "It rained “a lot” <p>", "One", "Two"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form><nav>{MENU}</nav><article><h1>Pears</h1><p>{FIRST}</article></form><form><p>{SECOND}</form>",
+        f"<form><div id='content'><h1>Pears</h1><p>{FIRST}</div><nav>{MENU}</nav><footer>{SECOND}</footer></form>",
+        f"<article class='category-social tag-cookies'><h1>Pears</h1><p>{FIRST}</article>",
+        f"<div class='post category-ads'><h1>Pears</h1><p>{FIRST}<div class='category-menu'>{SECOND}</div></div>",
+        f"<article><h1><a href='/pears'>Pears</a></h1><p>{FIRST}</article><article><h1><a href='/'>Plums</a></h1>",
+    ],
+    ids=["form around article", "form around content", "topics of article", "topics of post", "linked title"],
+)
+def test_misleading_markup_does_not_hide_the_article(page):
+    assert main_text(page).split("\n") == ["Pears", FIRST]
+
+
+@pytest.mark.parametrize(
+    "part, between",
+    [
+        ("<h2 id='side-effects'>Side effects</h2>", "\nSide effects\n"),
+        ("<h2 class='ad'>Buy now</h2>", "\n"),
+        ("<pre>x = 1 <span class='comment'># one</span></pre>", "\nx = 1 # one\n"),
+        ("<div>One</p>Two</div>", "\nOne\nTwo\n"),
+        (" <noscript><p>Enable scripts to see the whole of this page.</p></noscript>", " "),
+        (" <button><div>Send</div></button>", " "),
+        (" <span aria-hidden='true'>arrow</span>", " "),
+        ("<ol class='commentlist'><li>I liked these pears very much, and so did my neighbour.</ol>", "\n"),
+    ],
+)
+def test_parts_amid_an_article(part, between):
+    assert main_text(f"<article><p>{FIRST}{part}{SECOND}</article>") == FIRST + between + SECOND
+
+
 def test_without_telling_markup_neighbours_decide_a_doubtful_line():
     doubtful = "<div>Then it rained for days.</div>"
     links = "<div><a href='/'>More</a></div>" * 2
@@ -52,7 +86,7 @@ def test_without_telling_markup_neighbours_decide_a_doubtful_line():
     assert main_text(page).split("\n") == [f"{FIRST} {SECOND}", "Then it rained for days.", f"{SECOND} {FIRST}"]
 
 
-@given(st.lists(st.sampled_from("< > </ <![ <!-- <a href= ' p li div article script br & &# x ; \0".split() + [" "])))
+@given(st.lists(st.sampled_from([*SCRAPS, *TAGS])))
 def test_no_broken_markup_raises(parts):
     assert isinstance(main_text("".join(parts)), str)
 
