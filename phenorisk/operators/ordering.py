@@ -55,11 +55,13 @@ def sliding_window(
     reach: int,
     compute: Callable[[DataFrame, WindowSpec], DataFrame],
     chunk_rows: int = HOT_ROWS,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Give ``compute`` an ordered window per ``key``, for results that look at most ``reach`` rows each way.
 
     The rows of ``hot`` keys are cut into equal chunks. Each borrows ``reach`` rows from both neighbours as context
-    and returns results only for its own rows, so the outcome is that of an unsplit window.
+    and returns results only for its own rows, so the outcome is that of an unsplit window. If the caller has a
+    cheaper way to all rows of the hot keys than filtering ``rows``, it may pass that as ``hot_source``.
     """
 
     def chunk_at(offset: int) -> Column:
@@ -69,7 +71,7 @@ def sliding_window(
     ordinary = compute(rows.where(~is_hot | F.col(key).isNull()), Window.partitionBy(key).orderBy(*order))
     if not hot:
         return ordinary
-    numbered = number_rows(rows.where(is_hot), [key, *order], "_position")
+    numbered = number_rows((rows if hot_source is None else hot_source).where(is_hot), [key, *order], "_position")
     overlapping = numbered.withColumn("_chunk", F.explode(F.sequence(chunk_at(-reach), chunk_at(reach))))
     computed = compute(overlapping, Window.partitionBy("_chunk", key).orderBy("_position"))
     return ordinary.unionByName(computed.where(F.col("_chunk") == chunk_at(0)).drop("_chunk", "_position"))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from phenorisk.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from phenorisk.operators.kernels import Metric, component_roots
 from phenorisk.operators.neighbours import nearest_neighbours
-from phenorisk.operators.skew import broadcast_if_small
+from phenorisk.operators.skew import broadcast_if_small, spread_join
 from phenorisk.sources.scratch import checkpoint
 
 # A cube is named by its three grid indices packed into one long.
@@ -116,10 +116,9 @@ def connected_areas(places: DataFrame, by: Sequence[str], radius_km: float) -> D
         links = _relabel(_relabel(links.where(tile != other_tile), "cube", roots, by), "other", roots, by)
     cubes = checkpoint(cubes)
     areas = cubes.groupBy(*by, "area").agg(F.min("id").alias("area_id"), F.sum("size").alias("area_size"))
-    # One area can cover much of the map, and one cube can hold many of the places. Stored tables have no
-    # partitioning to preserve, which lets Spark split both joins.
-    labelled = checkpoint(cubes.drop("id").join(checkpoint(areas), [*by, "area"]))
-    return members.join(labelled, [*by, "cube"]).select(*by, "id", "area_id", "area_size")
+    # One area can cover much of the map, and one cube can hold many of the places.
+    labelled = spread_join(cubes.select(*by, "cube", "area"), areas, [*by, "area"], "cube", "inner")
+    return spread_join(members, labelled, [*by, "cube"], "id", "inner").select(*by, "id", "area_id", "area_size")
 
 
 def _cube_links(members: DataFrame, by: Sequence[str], grid: _Grid, radius_km: float) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from phenorisk.functions.flags import ALERT_COUNTS, ALERT_MOTHS
 from phenorisk.operators.ordering import sliding_window
-from phenorisk.operators.skew import HOT_ROWS, hot_keys
+from phenorisk.operators.skew import HOT_ROWS, broadcast_if_small, hot_keys
 from phenorisk.plans.traps import VISIT_DAY, placed, with_municipality
 from phenorisk.sources.scratch import checkpoint
 
@@ -31,6 +31,11 @@ def _label_counts(counts: DataFrame, in_order: WindowSpec) -> DataFrame:
     return counts.withColumn("capped_sum", capped_sum).withColumn("label", (future_known & alert_ahead).cast("int"))
 
 
+def captures_in(towns: list[int], captures: DataFrame, plots: DataFrame, hot_plots: list[int]) -> DataFrame:
+    """The captures of some municipalities. Unless those have very many plots, no capture is shuffled to find them."""
+    return with_municipality(captures, broadcast_if_small(plots.where(F.col("municipality_id").isin(towns))), hot_plots)
+
+
 def capture_labels(captures: DataFrame, plots: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Every capture of a plot with a municipality, with ``capped_sum`` and ``label``.
 
@@ -38,14 +43,17 @@ def capture_labels(captures: DataFrame, plots: DataFrame, hot_rows: int = HOT_RO
     the alert level, and is 0 for the first three of a year. The last counts, whose future is unknown, have label 0.
     """
     plots, sizes = placed(plots), checkpoint(captures.groupBy("plot_id").count())
+    hot_towns = hot_keys(sizes.join(plots, "plot_id"), "municipality_id", hot_rows)
+    hot_plots = hot_keys(sizes, "plot_id", hot_rows)
     return sliding_window(
-        with_municipality(captures, plots, hot_keys(sizes, "plot_id", hot_rows)),
+        with_municipality(captures, plots, hot_plots),
         key="municipality_id",
-        hot=hot_keys(sizes.join(plots, "plot_id"), "municipality_id", hot_rows),
+        hot=hot_towns,
         order=["capture_date", "plot_id", "capture_id"],
         reach=max(ALERT_COUNTS, LOOKAHEAD_COUNTS),
         compute=_label_counts,
         chunk_rows=hot_rows,
+        hot_source=captures_in(hot_towns, captures, plots, hot_plots) if hot_towns else None,
     )
 
 

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from phenorisk.plans import climate, repairs, scoring
+from phenorisk.functions.geo import position_km
+from phenorisk.operators.spatial import connected_areas
+from phenorisk.plans import climate, labels, repairs, scoring
 from phenorisk.plans.edits import delete_preview
 from phenorisk.plans.phenology import current_generation
 from phenorisk.sources.store import read_history
@@ -69,6 +71,24 @@ def test_municipalities_of_one_station(plain, tmp_path, station, with_weather):
     assert generations.dropna(subset="dd_cum").count() == coverage.dropna(subset="weather_date").count() == with_weather
 
 
+def test_places_on_one_spot(plain):
+    apart = F.col("id") % 2
+    position = position_km(apart * (1 + F.floor(F.col("id") / 100)), apart * (F.col("id") % 100))
+    places = plain.range(ROWS, numPartitions=2).select(F.lit(day(1)).alias("day"), "id", position.alias("position"))
+    areas = connected_areas(places, ["day"], radius_km=8.0).checkpoint()
+    assert largest_share(areas) < 3 / TASKS
+    as_placed = f"if(id % 2 = 0, area_id = 0 AND area_size = {ROWS // 2}, area_id = id AND area_size = 1)"
+    assert areas.count() == areas.where(as_placed).count() == ROWS
+
+
+def test_the_captures_of_a_hot_municipality_are_found_without_a_shuffle(plain):
+    captures = plain.range(ROWS, numPartitions=2).selectExpr("id AS capture_id", "if(id % 2 = 0, 0, id) AS plot_id")
+    plots = plain.range(ROWS).selectExpr("id AS plot_id", "id div 2 AS municipality_id")
+    found = labels.captures_in([0], captures, plots, hot_plots=[0])
+    assert found.checkpoint().select(F.spark_partition_id()).distinct().count() == 2
+    assert found.count() == ROWS // 2 + 1
+
+
 def test_targets_of_one_donor(plain):
     neighbours = plain.range(ROWS, numPartitions=2).selectExpr(
         f"DATE '{day(1)}' AS as_of", "id AS municipality_id", "if(id % 2 = 0, 0, id) AS donor_id"
