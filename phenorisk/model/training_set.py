@@ -37,12 +37,6 @@ def training_rows(history: History, run_date: date) -> tuple[DataFrame, int]:
     return settled.where(~incomplete), dropped
 
 
-def scaled(rows: DataFrame) -> tuple[DataFrame, Scaling]:
-    """Training rows as key, ``label`` and standardised ``vector``, with the scaling fitted on them."""
-    scaling = Scaling.fit(rows, MODEL_FEATURES)
-    return rows.select(*MUNICIPALITY_DAY, "label", scaling.vector().alias("vector")), scaling
-
-
 @dataclass(frozen=True)
 class Balance:
     """How many rows each class has, and what balancing makes of them."""
@@ -52,8 +46,7 @@ class Balance:
     majority: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Balance":
-        total, positives = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    def of(cls, total: int, positives: int) -> "Balance":
         return cls(int(2 * positives <= total), *sorted((positives, total - positives)))
 
     @property
@@ -70,6 +63,13 @@ class Balance:
         return self.minority + self.synthetic + self.kept_majority
 
 
+def scaled(rows: DataFrame) -> tuple[DataFrame, Scaling, Balance]:
+    """Training rows as key, ``label`` and standardised ``vector``, with their scaling and balance from one pass."""
+    scaling, positives = Scaling.fit_and_count(rows, MODEL_FEATURES, F.col("label") == 1)
+    vectors = rows.select(*MUNICIPALITY_DAY, "label", scaling.vector().alias("vector"))
+    return vectors, scaling, Balance.of(scaling.rows, positives)
+
+
 def synthetic_minority(vectors: DataFrame, balance: Balance, seed: int) -> DataFrame:
     """The rows that oversampling adds, with their ``label`` and the two real rows that each lies between."""
     minority = vectors.where(F.col("label") == balance.minority_label)

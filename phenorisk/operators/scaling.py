@@ -25,13 +25,20 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaling":
         """Fit on ``rows``, none of whose features may be null. Without rows, the scaling changes nothing."""
-        if rows.isEmpty():
-            return cls(0, list(features), [0.0] * len(features), [1.0] * len(features))
+        return cls.fit_and_count(rows, features, F.lit(True))[0]
+
+    @classmethod
+    def fit_and_count(cls, rows: DataFrame, features: Sequence[str], condition: Column) -> tuple["Scaling", int]:
+        """Fit, and in the same pass count the rows that meet ``condition``."""
         summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(F.array(*features)))
-        count, means, sample_variances = rows.agg(summary).first()[0]
+        # A summary of nothing fails, but an empty table has no group to summarise.
+        groups = rows.groupBy(F.lit("all")).agg(summary, F.count_if(condition)).collect()
+        if not groups:
+            return cls(0, list(features), [0.0] * len(features), [1.0] * len(features)), 0
+        _, (count, means, sample_variances), meeting = groups[0]
         deviations = np.sqrt(sample_variances.toArray() * (count - 1) / count)
         spreads = np.where(deviations >= LEAST_SPREAD, deviations, 1.0)
-        return cls(count, list(features), means.toArray().tolist(), spreads.tolist())
+        return cls(count, list(features), means.toArray().tolist(), spreads.tolist()), meeting
 
     def vector(self) -> Column:
         """The z-scores of a row's features, as an array."""

@@ -41,23 +41,24 @@ def scoring_features(spark: SparkSession, data_dir: str, *, as_of: date | None =
     return scoring.current_features(read_history(spark, data_dir), forecasts, as_of).select(*scoring.SCORING_COLUMNS)
 
 
-def _vectors(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
+def _vectors(spark: SparkSession, data_dir: str, run_date: date) -> tuple[DataFrame, Balance]:
     rows, _ = training_set.training_rows(read_history(spark, data_dir), run_date)
-    vectors, _ = training_set.scaled(rows)
-    return vectors
+    vectors, _, balance = training_set.scaled(rows)
+    return vectors, balance
 
 
 def training_vectors(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The standardised feature matrix with its labels, before any balancing."""
-    return _vectors(spark, data_dir, run_date).select(*MUNICIPALITY_DAY, "label", *z_columns(MODEL_FEATURES))
+    vectors, _ = _vectors(spark, data_dir, run_date)
+    return vectors.select(*MUNICIPALITY_DAY, "label", *z_columns(MODEL_FEATURES))
 
 
 def synthetic_minority_rows(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, seed: int = SEED
 ) -> DataFrame:
     """The rows that oversampling adds to the rarer label, each traced to the two real rows it lies between."""
-    vectors = _vectors(spark, data_dir, run_date)
-    return training_set.synthetic_minority(vectors, Balance.of(vectors), seed).select(
+    vectors, balance = _vectors(spark, data_dir, run_date)
+    return training_set.synthetic_minority(vectors, balance, seed).select(
         "sample_no",
         "label",
         F.col("base.municipality_id").alias("base_municipality_id"),
@@ -73,7 +74,7 @@ def balanced_training_set(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, seed: int = SEED
 ) -> DataFrame:
     """The rows that the forest is fitted on: the minority with its synthetic rows, and a sample of the majority."""
-    vectors = _vectors(spark, data_dir, run_date)
-    return training_set.balanced(vectors, Balance.of(vectors), seed).select(
+    vectors, balance = _vectors(spark, data_dir, run_date)
+    return training_set.balanced(vectors, balance, seed).select(
         *MUNICIPALITY_DAY, F.col("sample_no").isNotNull().alias("synthetic"), "label", *z_columns(MODEL_FEATURES)
     )

@@ -9,7 +9,7 @@ import pytest
 from phenorisk.jobs.training import feature_importance
 from phenorisk.model import evaluation
 from phenorisk.model.forest import RiskModel, Trainer, load_scaling, saved_notes
-from phenorisk.model.training_set import Balance, balanced, scaled
+from phenorisk.model.training_set import balanced, scaled
 from phenorisk.plans.features import MODEL_FEATURES
 from phenorisk.queries.features import balanced_training_set, synthetic_minority_rows
 from phenorisk.queries.model import forest_tuning, season_holdout
@@ -45,8 +45,8 @@ def random_rows(spark, negatives, positives):
     ],
 )
 def test_class_counts_after_balancing(spark, before, after):
-    vectors, _ = scaled(random_rows(spark, *before))
-    assert dict(balanced(vectors, Balance.of(vectors), seed=1).groupBy("label").count().collect()) == after
+    vectors, _, balance = scaled(random_rows(spark, *before))
+    assert dict(balanced(vectors, balance, seed=1).groupBy("label").count().collect()) == after
 
 
 def test_synthetic_rows_lie_between_near_minority_rows_and_enter_the_balanced_set(spark, small_dir):
