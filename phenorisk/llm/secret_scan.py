@@ -2,10 +2,11 @@
 
 A key has no shape that a pattern could know, but unlike an identifier it resembles nothing around it. So each
 string that follows a sensitive word is appended to the text that surrounds it and compressed by zstandard, primed
-with a dictionary of common identifiers. If that takes about as many extra bytes as the string has, it is reported
-as ``novel``.
+with a dictionary of common identifiers. If that takes about as many extra bytes as a random string of its length
+and alphabet would, it is reported as ``novel``.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -55,6 +56,10 @@ COMMON_IDENTIFIERS = tuple(
 )
 
 _BLOCK_HEADER_BYTES = 3
+# About the least that zstandard spends on describing an alphabet, before it can code characters in fewer bits.
+_CODE_TABLE_BYTES = 14
+# No key is written in a narrower alphabet than hexadecimal digits.
+_MIN_ALPHABET = 16
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -70,11 +75,17 @@ class Novelty:
     reach: int = 32
     # Characters on each side that it is compressed against.
     context: int = 1024
-    # Its marginal compressed size is at least this share of its own.
+    # Its marginal compressed size is at least this share of a random string's.
     threshold: float = 0.9
     identifiers: Sequence[str] = COMMON_IDENTIFIERS
 
 
+def _bytes_if_random(value: str) -> float:
+    """What a string costs that repeats nothing. Even that shrinks if it is long, as it uses few of the 256 bytes."""
+    bits_per_character = math.log2(max(len(set(value)), _MIN_ALPHABET))
+    return min(len(value), _CODE_TABLE_BYTES + len(value) * bits_per_character / 8)
+
+
 class _Scanner:
     """Scans the texts of one batch."""
 
@@ -125,7 +136,7 @@ class _Scanner:
             end = start + len(value)
             if (start, end) not in known:
                 marginal = self._marginal_bytes(self._context(text, start, candidates).encode(), value.encode())
-                if marginal >= self.novelty.threshold * len(value):
+                if marginal >= self.novelty.threshold * _bytes_if_random(value):
                     yield NOVEL, start, end
 
     def _marginal_bytes(self, context: bytes, value: bytes) -> int:
