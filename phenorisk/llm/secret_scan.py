@@ -55,7 +55,10 @@ COMMON_IDENTIFIERS = tuple(
     with write your""".split()
 )
 
-_BLOCK_HEADER_BYTES = 3
+# Higher levels weigh each match by estimated prices, and pass over short ones where the context is small.
+_LEVEL = 9
+# A block that would shrink by only a few bytes is stored as it is. With this after a value, every saving shows.
+_PADDING = bytes(32)
 # About the least that zstandard spends on describing an alphabet, before it can code characters in fewer bits.
 _CODE_TABLE_BYTES = 14
 # No key is written in a narrower alphabet than hexadecimal digits.
@@ -94,7 +97,8 @@ class _Scanner:
         styles = (("_", str.lower), ("_", str.upper), ("", str.capitalize))
         primer = " ".join(joint.join(map(style, novelty.identifiers)) for joint, style in styles)
         dictionary = zstandard.ZstdCompressionDict(primer.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(level=16, dict_data=dictionary)
+        self.compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary)
+        self.overhead = self._block_bytes(b"\n", b"?") - 1
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
         """The row, text and ordered spans of the texts that have any. Arrow rules out the others in one pass."""
@@ -135,16 +139,16 @@ class _Scanner:
         for start, value in candidates.items():
             end = start + len(value)
             if (start, end) not in known:
-                marginal = self._marginal_bytes(self._context(text, start, candidates).encode(), value.encode())
-                if marginal >= self.novelty.threshold * _bytes_if_random(value):
+                block = self._block_bytes(self._context(text, start, candidates).encode(), value.encode())
+                if block - self.overhead >= self.novelty.threshold * _bytes_if_random(value):
                     yield NOVEL, start, end
 
-    def _marginal_bytes(self, context: bytes, value: bytes) -> int:
+    def _block_bytes(self, context: bytes, value: bytes) -> int:
         """In a block of its own, a value can refer to the context but cannot change what the context costs."""
-        stream = self.compressor.compressobj(len(context) + len(value))
-        for part in (context, value):
+        stream = self.compressor.compressobj(len(context) + len(value) + len(_PADDING))
+        for part in (context, value + _PADDING):
             block = stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        return len(block) - _BLOCK_HEADER_BYTES
+        return len(block)
 
     def _context(self, text: str, start: int, candidates: dict[int, str]) -> str:
         """The text around a candidate, without the equal candidates: a key that is set twice is still a key."""
