@@ -7,7 +7,7 @@ averaged in a tree and applied. Every token is learnt from once, and the model d
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from phenorisk.llm.vocabulary import (
 # The weight table is averaged in this many blocks, and one task averages a block over at most this many shards.
 _BLOCKS, _FAN_IN = 64, 64
 _CHANGES = "shard long, block long, visits binary, change binary"
-_SCORING_BYTES = 2**20
+_SCORING_TOKENS = 2**19
 
 
 @dataclass(frozen=True)
@@ -60,9 +60,9 @@ def _change_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return visits, np.frombuffer(b"".join(rows["change"].to_pylist()), "<f2").reshape(*visits.shape, WIDTH)
 
 
-def _learn_shard(start: Broadcast, seed: int, texts: pa.Table) -> pa.Table:
+def _learn_shard(start: Broadcast, seed: int, output_type: np.dtype, texts: pa.Table) -> pa.Table:
     model = Maxent(**{name: array.copy() for name, array in start.value.items()})
-    model.learn(events_of(*decode_outputs(texts["outputs"])), seed)
+    model.learn(events_of(*decode_outputs(texts["outputs"], output_type)), seed)
     visits = (model.visits - start.value["visits"]).reshape(_BLOCKS, -1)
     changes = (model.weights - start.value["weights"]).reshape(_BLOCKS, -1)
     return _change_rows(texts["shard"][0].as_py(), range(_BLOCKS), visits, changes)
@@ -78,7 +78,7 @@ def _average_block(rows: pa.Table) -> pa.Table:
 
 def train(encoded: DataFrame, vocabulary: Vocabulary, training: Training = Training()) -> Maxent:
     """Fit the model to the ``encoded`` texts from which ``vocabulary`` was counted."""
-    model = Maxent.untrained(vocabulary.masses, training.table_bits)
+    model = Maxent.untrained(vocabulary.masses, training.table_bits, vocabulary.bounds, vocabulary.groups)
     shards = max(1, math.ceil(vocabulary.total / (training.rounds * training.shard_tokens)))
     lot = F.pmod(F.xxhash64(F.lit(training.seed), "carried", "outputs"), training.rounds * shards)
     for number in range(training.rounds):
@@ -86,7 +86,8 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, training: Training = Train
         texts = encoded.where(lot % training.rounds == number)
         texts = texts.select(F.floor(lot / training.rounds).cast("int").alias("shard"), "outputs")
         learners = texts.repartitionById(shards, "shard").groupBy("shard")
-        rows, left = learners.applyInArrow(per_group(_learn_shard, start, training.seed), _CHANGES), shards
+        learn = per_group(_learn_shard, start, training.seed, vocabulary.output_type)
+        rows, left = learners.applyInArrow(learn, _CHANGES), shards
         while left > 1:
             left = math.ceil(left / _FAN_IN)
             rows = rows.withColumn("parent", F.col("shard") % left)
@@ -96,46 +97,31 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, training: Training = Train
         if len(averaged):
             visits, changes = _change_arrays(averaged)
             weights = model.weights + changes.reshape(-1, WIDTH)
-            model = Maxent(model.prior, weights, model.visits + visits.reshape(-1) / shards)
+            model = replace(model, weights=weights, visits=model.visits + visits.reshape(-1) / shards)
     return model
 
 
 def score(encoded: DataFrame, vocabulary: Vocabulary, model: Maxent) -> DataFrame:
     """The carried columns of ``encoded`` texts, then the counts and scores that ``score_corpus`` describes."""
     shared = encoded.sparkSession.sparkContext.broadcast(vars(model))
-    log_masses = np.log10(np.maximum(vocabulary.masses, SMOOTHING))
+    output_type = vocabulary.output_type
 
-    # A token's probability is that of its output, over the output's mass, times the token's own smoothed count.
     @F.arrow_udf("double")
-    def output_score(packed: pa.Array) -> pa.Array:
+    def model_score(packed: pa.Array) -> pa.Array:
         maxent, sums = Maxent(**shared.value), [np.empty(0)]
-        for batch in slices([pa.record_batch({"outputs": packed})], "outputs", _SCORING_BYTES):
-            outputs, offsets = decode_outputs(batch["outputs"])
-            by_token = maxent.log10_probabilities(events_of(outputs, offsets)) - log_masses[outputs]
-            sums.append(np.add.reduceat(by_token, offsets[:-1]))
+        for batch in slices([pa.record_batch({"outputs": packed})], "outputs", _SCORING_TOKENS * output_type.itemsize):
+            outputs, offsets = decode_outputs(batch["outputs"], output_type)
+            sums.append(np.add.reduceat(maxent.log10_probabilities(events_of(outputs, offsets)), offsets[:-1]))
         return pa.array(np.concatenate(sums))
 
-    rare_tokens = encoded.select("row", F.explode("rare").alias("token"))
-    seen = rare_tokens.join(vocabulary.rare.hint("shuffle_hash"), "token").groupBy("row")
-    seen = seen.agg(F.count("*").alias("n_seen"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_log_counts"))
-    texts = encoded.select(
-        "row",
-        "carried",
-        "common_log_counts",
-        (F.length("outputs") / 2).cast("long").alias("n_tokens"),
-        F.size("rare").alias("n_rare"),
-        output_score("outputs").alias("output_score"),
-    )
-    unseen = F.col("n_rare") - F.zeroifnull("n_seen")
-    log_counts = F.col("common_log_counts") + F.zeroifnull("rare_log_counts") + unseen * math.log10(SMOOTHING)
     log_total = math.log10(vocabulary.total + SMOOTHING * (vocabulary.distinct + 1))
-    return texts.join(seen, "row", "left").select(
+    return encoded.select(
         "carried.*",
         "n_tokens",
-        (F.col("n_tokens") - unseen).alias("n_known"),
+        "n_known",
         F.lit(vocabulary.total).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("output_score")).alias("score"),
+        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+        model_score("outputs").alias("score"),
     )
 
 

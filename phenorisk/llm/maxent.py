@@ -1,119 +1,171 @@
 """The arithmetic of a hashed maximum-entropy language model, on batches of tokens.
 
-The model predicts one of 1,024 outputs in two softmax steps: first one of 32 classes, then a member of that class.
-A feature is a pattern of earlier outputs. It is hashed to one row of a weight table for the class step, and
-together with the class to another for the member step. So a token touches 6 rows, whatever the size of the table.
+Every token is an output of its own, numbered next to the others of its group. The outputs are divided into two
+classes of about equal mass, and each class again, until it holds one token. So the classes grow with the vocabulary,
+and a token is predicted by a chain of two-way choices, about as many as it has bits of information.
 
-A *situation* is a history and one of the 33 steps, and an *event* is a situation and the choice that was made in it,
-each packed into an integer. Situations recur often, so a softmax is computed once for many tokens.
+A feature is a pattern of earlier tokens. In every choice, down to the last, each feature is hashed together with the
+class to one weight of a table. An *event* is a token with the tokens before it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from phenorisk.llm.text import offsets_of, places_within
 
-WIDTH = 32
-OUTPUTS = WIDTH * WIDTH
+# A row of the table holds the choices of so many successive levels, so that they are read together.
+_ROW_LEVELS = 5
+WIDTH = 2**_ROW_LEVELS
 
 # How many tokens back the parts of each feature lie: a bigram, a trigram and a skip-gram.
 FEATURES = ((1,), (1, 2), (2,))
+# Further features see the earlier tokens' groups, which tell something even of a token that is new.
+GROUP_FEATURES = ((1,), (2,))
 
-# A history is a number whose digits are the earlier outputs, or this before the start of the text.
-_BEFORE_TEXT = OUTPUTS
-_HISTORY_BASE, _STEPS = OUTPUTS + 1, WIDTH + 1
+_BEFORE_TEXT = -1
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-# An example is up to this many events of one situation. A batch has so many examples, unless that makes few batches.
-_EXAMPLE_EVENTS, _BATCH_EXAMPLES, _MIN_BATCHES = 16, 1024, 64
+# A batch has so many events, unless that makes few batches.
+_BATCH_EVENTS, _MIN_BATCHES = 1024, 64
+# The choices of so many events are held in memory at a time.
+_PORTION_EVENTS = 2**19
 
-# A row's step starts at the learning rate, and shrinks with the visits that it has had.
+# A weight's step starts at the learning rate, and shrinks with the visits that it has had.
 _LEARNING_RATE = 0.25
 _VISITS_PER_DECAY = 32
 
 
 def events_of(outputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For the tokens of some texts, the class events in one row and the member events in another."""
-    places, histories = places_within(offsets), np.zeros(len(outputs), np.int32)
-    for back in range(max(map(max, FEATURES)), 0, -1):
-        histories = histories * _HISTORY_BASE + np.where(places >= back, np.roll(outputs, back), _BEFORE_TEXT)
-    return histories * (_STEPS * WIDTH) + np.stack([outputs // WIDTH, outputs + WIDTH])
-
-
-def _examples(events: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each example's situation, in random order, and the events as sorted cells of a table of examples by choices."""
-    events = np.sort(events, axis=None)
-    situations, sizes = np.unique(events // WIDTH, return_counts=True)
-    portions = -(-sizes // _EXAMPLE_EVENTS)
-    example_of = np.arange(len(events)) % np.repeat(portions, sizes)
-    example_of += np.repeat(offsets_of(portions)[:-1], sizes)
-    turn = np.random.default_rng(seed).permutation(portions.sum())
-    shuffled = np.empty_like(turn)
-    shuffled[turn] = np.repeat(situations, portions)
-    return shuffled, np.sort(turn[example_of] * WIDTH + events % WIDTH)
+    """For the tokens of some texts, their outputs in row 0, and in row ``n`` the outputs ``n`` tokens back."""
+    places, outputs = places_within(offsets), outputs.astype(np.int64)
+    backs = range(max(map(max, FEATURES)) + 1)
+    return np.stack([np.where(places >= back, np.roll(outputs, back), _BEFORE_TEXT) for back in backs])
+
+
+def _scrambled(keys: np.ndarray) -> np.ndarray:
+    keys = keys.view(np.uint64)
+    for _ in range(2):
+        keys = keys * _ODD_FACTOR
+        keys ^= keys >> 32
+    return keys.view(np.int64)
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All numbers of some ranges, one range after another."""
+    return np.arange(lengths.sum()) + np.repeat(starts - offsets_of(lengths)[:-1], lengths)
 
 
 @dataclass
 class Maxent:
-    # The logarithm of each choice's overall frequency, as steps by choices. The features model what is left.
-    prior: np.ndarray
+    # Outputs from ``bounds[i]`` up to ``bounds[i + 1]`` are in ``groups[i]``, and each has the prior ``masses[i]``.
+    bounds: np.ndarray
+    groups: np.ndarray
+    masses: np.ndarray
     weights: np.ndarray
     visits: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, table_bits: int) -> "Maxent":
-        """A model that predicts the outputs in proportion to ``masses``, in any context."""
-        members = np.maximum(masses / masses.sum(), 1e-30).reshape(WIDTH, WIDTH)
-        prior = np.log(np.vstack([members.sum(axis=1), members])).astype(np.float32)
-        return cls(prior, np.zeros((2**table_bits, WIDTH), np.float32), np.zeros(2**table_bits))
-
-    def _forward(self, situations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The table rows, as features by situations, and the probabilities, as situations by choices."""
-        histories, steps = np.divmod(situations.astype(np.int64), _STEPS)
-        keys = steps * len(FEATURES) + np.arange(len(FEATURES))[:, None]
-        for key, parts in zip(keys, FEATURES):
+    def untrained(
+        cls, masses: np.ndarray, table_bits: int, bounds: np.ndarray | None = None, groups: np.ndarray | None = None
+    ) -> "Maxent":
+        """A model that predicts in proportion to ``masses``, in any context. By default each is one output's."""
+        bounds = np.arange(len(masses) + 1) if bounds is None else bounds
+        groups = np.arange(len(masses)) if groups is None else groups
+        return cls(bounds, groups, masses, np.zeros((2**table_bits, WIDTH), np.float32), np.zeros(2**table_bits))
+
+    def _hashed(self, keys: np.ndarray) -> np.ndarray:
+        return (_scrambled(keys) & self.weights.size - 1).astype(np.uint32)
+
+    def _paths(self, outputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The choices that lead to sorted, distinct outputs: offsets, class hashes, sides (1 or -1), prior log odds."""
+        bounds, below = self.bounds.astype(np.float64), np.append(0, np.cumsum(self.masses * np.diff(self.bounds)))
+        # The classes of one level run from ``low`` up to ``high``, and hold ``outputs[first:end]``.
+        low, high, first, end = bounds[:1], bounds[-1:], np.array([0]), np.array([len(outputs)])
+        names, depths, levels = np.zeros(1, np.int64), np.zeros(len(outputs), np.int64), []
+        while len(kept := np.flatnonzero((high - low > 1) & (end > first))):
+            low, high, first, end, names = (array.take(kept) for array in (low, high, first, end, names))
+            bottom, top = np.interp(low, bounds, below), np.interp(high, bounds, below)
+            middle = np.interp((bottom + top) / 2, below, bounds).round().clip(low + 1, high - 1)
+            divide, split = np.interp(middle, bounds, below), np.searchsorted(outputs, middle.astype(np.int64))
+            # No two classes have the same middle. A class is named by that of its row's first class, and its column.
+            if len(levels) % _ROW_LEVELS == 0:
+                names = middle.astype(np.int64) * WIDTH + 1
+            columns = names & WIDTH - 1
+            hashes = self._hashed(names - columns) ^ columns.astype(np.uint32)
+            prior = np.log((top - divide) / (divide - bottom), dtype=np.float32)
+            levels.append((*np.array([first, split, end], np.int32), hashes, prior))
+            halves = (low, middle), (middle, high), (first, split), (split, end), (names + columns, names + columns + 1)
+            low, high, first, end, names = (np.stack(pair, axis=1).reshape(-1) for pair in halves)
+            depths[first[(high - low == 1) & (end > first)]] = len(levels)
+
+        offsets = offsets_of(depths)
+        classes, sides, priors = (np.empty(offsets[-1], kind) for kind in (np.uint32, np.int8, np.float32))
+        for depth, (first, split, end, hashes, prior) in enumerate(levels):
+            sizes = end - first
+            members = _ranges(first, sizes)
+            places = offsets.take(members) + depth
+            classes[places], priors[places] = hashes.repeat(sizes), prior.repeat(sizes)
+            sides[places] = 2 * (members >= split.repeat(sizes)).view(np.int8) - 1
+        return offsets, classes, sides, priors
+
+    def _features(self, events: np.ndarray) -> np.ndarray:
+        """The hashes of the earlier tokens and of their groups, as features by events."""
+        groups = np.append(_BEFORE_TEXT, self.groups).take(np.searchsorted(self.bounds, events[1:], "right"))
+        patterns = [(events[1:], parts) for parts in FEATURES] + [(groups, parts) for parts in GROUP_FEATURES]
+        hashes = np.empty((len(patterns), events.shape[1]), np.uint32)
+        for number, (history, parts) in enumerate(patterns):
+            key = np.array([number + 1])
             for back in parts:
-                key += histories // _HISTORY_BASE ** (back - 1) % _HISTORY_BASE << 16 * back
-        rows = (keys.view(np.uint64) * _ODD_FACTOR >> (65 - len(self.weights).bit_length())).view(np.int64)
-
-        odds = self.prior.take(steps, axis=0)
-        for feature_rows in rows:
-            odds += self.weights.take(feature_rows, axis=0)
-        # Within these limits no sum overflows and no probability becomes 0.
-        np.exp(odds.clip(-50, 25, out=odds), out=odds)
-        odds /= np.einsum("ij->i", odds)[:, None]
-        return rows, odds
+                key = _scrambled(key) + history[back - 1]
+            hashes[number] = self._hashed(key)
+        return hashes
+
+    def _forward(self, events: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The choices in each batch of ``size`` events, under the weights as they are when the batch is reached.
+
+        Gives their number for each event, their table cells as features by choices, their sides and the odds against.
+        """
+        outputs, output_of = np.unique(events[0], return_inverse=True)
+        offsets, classes, all_sides, priors = self._paths(outputs)
+        starts, depths, features = offsets.take(output_of), np.diff(offsets).take(output_of), self._features(events)
+        for first in range(0, len(starts), size):
+            batch = slice(first, first + size)
+            choices = _ranges(starts[batch], depths[batch])
+            cells = features[:, batch].astype(np.intp).repeat(depths[batch], axis=1)
+            cells ^= classes.take(choices).astype(np.intp)
+            log_odds, sides = priors.take(choices) + self.weights.take(cells).sum(axis=0), all_sides.take(choices)
+            # Within these limits nothing overflows and no probability becomes 0.
+            yield depths[batch], cells, sides, np.exp(-sides * log_odds.clip(-50, 50))
 
     def log10_probabilities(self, events: np.ndarray) -> np.ndarray:
-        """How likely each token's output is after its history."""
-        situations, situation_of = np.unique(events // WIDTH, return_inverse=True)
-        probabilities = np.empty((len(situations), WIDTH), np.float32)
-        for first in range(0, len(situations), _BATCH_EXAMPLES):
-            batch = slice(first, first + _BATCH_EXAMPLES)
-            _, probabilities[batch] = self._forward(situations[batch])
-        chosen = probabilities[situation_of.reshape(events.shape), events % WIDTH]
-        return np.log10(chosen.prod(axis=0, dtype=np.float64))
+        """How likely each token is after its history."""
+        losses = [
+            np.add.reduceat(np.log1p(against), offsets_of(depths)[:-1], dtype=np.float64)
+            for depths, _, _, against in self._forward(events, _BATCH_EVENTS)
+        ]
+        return np.concatenate(losses) / -np.log(10)
 
     def learn(self, events: np.ndarray, seed: int) -> None:
         """One pass of minibatch gradient descent on the log-likelihood of ``events``, whatever their order."""
-        situations, cells = _examples(events, seed)
-        size = min(_BATCH_EXAMPLES, len(situations) // _MIN_BATCHES + 1)
-        new_visits = np.zeros(len(self.visits))
-        # As complex numbers, two weights are updated in the time of one.
-        pairs, within_row = self.weights.view(np.complex64).reshape(-1), np.arange(WIDTH // 2)
-        for first in range(0, len(situations), size):
-            rows, probabilities = self._forward(situations[first : first + size])
-            observed = cells[slice(*np.searchsorted(cells, [first * WIDTH, (first + size) * WIDTH]))] - first * WIDTH
-            totals = np.bincount(observed // WIDTH).astype(np.float64)
-            gradient = probabilities * totals.astype(np.float32)[:, None]
-            gradient -= np.bincount(observed, minlength=gradient.size).astype(np.float32).reshape(gradient.shape)
-
-            before = new_visits[rows]
-            np.add.at(new_visits, rows.reshape(-1), np.tile(totals, len(rows)))
+        lots = np.zeros(events.shape[1], np.int64)
+        for outputs in events:
+            lots = _scrambled(lots + outputs)
+        order = np.random.default_rng(seed).permutation(np.argsort(lots))
+        portions = np.split(order, range(_PORTION_EVENTS, len(order), _PORTION_EVENTS))
+        size = min(_BATCH_EVENTS, len(lots) // _MIN_BATCHES + 1)
+        batches = (batch for portion in portions for batch in self._forward(events.take(portion, axis=1), size))
+        # An unpickled array has only a copy of its type, with which ``np.add.at`` is many times slower.
+        weights, visits = self.weights.view(np.float32).reshape(-1), self.visits.view(np.float64)
+        for depths, cells, sides, against in batches:
+            # The choices of one event that share a row are one visit to it.
+            entries = np.flatnonzero(places_within(offsets_of(depths)) % _ROW_LEVELS == 0)
+            rows = cells.take(entries, axis=1) >> _ROW_LEVELS
+            before = visits.take(rows)
+            np.add.at(visits, rows.reshape(-1), np.ones(rows.size))
             # Dividing by the visits in this batch keeps a frequent row from overshooting.
-            inertia = 1 / _LEARNING_RATE + (self.visits[rows] + before) / _VISITS_PER_DECAY + new_visits[rows] - before
-            for feature_rows, step in zip(rows, 1 / inertia.astype(np.float32)):
-                places = (feature_rows * len(within_row))[:, None] + within_row
-                np.subtract.at(pairs, places.reshape(-1), (gradient * step[:, None]).view(np.complex64).reshape(-1))
-        self.visits += new_visits
+            inertia = 1 / _LEARNING_RATE + before / _VISITS_PER_DECAY + visits.take(rows) - before
+            steps = (1 / inertia.astype(np.float32)).repeat(np.diff(entries, append=len(sides)), axis=1)
+            steps *= sides * against / (1 + against)
+            np.add.at(weights, cells.reshape(-1), steps.reshape(-1))

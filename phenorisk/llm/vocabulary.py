@@ -1,14 +1,16 @@
 """The tokens of a language model: their counts in a corpus, and texts encoded as the model's outputs.
 
-Tokens are a text's words, with A to Z in lower case, and one end token. The most frequent ones have an output of
-their own. Every other token, seen or not, shares one with those that end alike, and takes its part of that
-output's probability by its smoothed count. So the vocabulary is never cut off, and stays a distributed table.
+Tokens are a text's words, with A to Z in lower case, and one end token. Every token that was counted has an output
+of its own, however rare it is. Tokens that end alike form a group, which has one more output for those never seen.
+So the vocabulary is never cut off, and stays a distributed table.
 """
 
+import math
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phenorisk.llm.maxent import OUTPUTS
 from phenorisk.llm.shuffles import checkpoint_and_release
-from phenorisk.llm.text import Words, offsets_of, slices
+from phenorisk.llm.text import Words, offsets_of, places_within, slices
+from phenorisk.operators.ordering import number_rows
 from phenorisk.sources.scratch import checkpoint
 
 # Added to the count of every token, and the whole weight of an unseen one.
@@ -30,8 +32,12 @@ SMOOTHING = 0.5
 MAX_COMMON_TOKENS = 2**22
 _MAX_COMMON_BYTES = 32
 
-_SHARED_OUTPUTS = OUTPUTS // 2
+_GROUPS = 512
 _ENDING_LENGTH = 2
+# A band holds the tokens of a group whose counts are within 5%. Training starts them all from their mean count, which
+# keeps the prior small for any vocabulary. The first band of a group is that of its unseen tokens.
+_BANDS_PER_DOUBLING = 16
+_BANDS_PER_GROUP = 64 * _BANDS_PER_DOUBLING
 # No word is empty, so this cannot be mistaken for one.
 _END = ""
 _SLICE_BYTES = 8 * 2**20
@@ -39,17 +45,24 @@ _SLICE_BYTES = 8 * 2**20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    # ``token`` and ``count`` for those that are not common.
+    # ``token``, ``count`` and ``output`` for those that are not common.
     rare: DataFrame
-    # ``token``, ``count`` and ``output`` for the others.
+    # The same for the others.
     common: pa.Table
-    # The output for each hash of an ending.
-    shared: np.ndarray
-    # The smoothed counts that each output stands for.
+    # The output for the unseen tokens of each group.
+    unseen: np.ndarray
+    # The offsets of the bands among the outputs, and each band's group and mean smoothed count.
+    bounds: np.ndarray
+    groups: np.ndarray
     masses: np.ndarray
     total: int
     distinct: int
 
+    @property
+    def output_type(self) -> np.dtype:
+        """The narrowest integer that holds every output."""
+        return np.min_scalar_type(self.bounds[-1]).newbyteorder("<")
+
 
 def _tokens(texts: pa.Array) -> Words:
     words = Words.split(pc.ascii_lower(texts))
@@ -60,7 +73,7 @@ def _tokens(texts: pa.Array) -> Words:
 
 def _ending_hashes(tokens: pa.Array) -> np.ndarray:
     endings = pc.utf8_slice_codeunits(tokens, -_ENDING_LENGTH).dictionary_encode()
-    hashes = [zlib.crc32(ending.encode()) % _SHARED_OUTPUTS for ending in endings.dictionary.to_pylist()]
+    hashes = [zlib.crc32(ending.encode()) % _GROUPS for ending in endings.dictionary.to_pylist()]
     return np.array(hashes, np.int32)[endings.indices.to_numpy()]
 
 
@@ -72,38 +85,39 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def count_vocabulary(docs: DataFrame, max_common: int = MAX_COMMON_TOKENS) -> Vocabulary:
-    """Count every token of every text, and assign the outputs in the order of their frequency."""
+    """Count every token of every text, and number the tokens by group and frequency."""
     partial_counts = docs.select("text").mapInArrow(_count, "token string, ending int, count long")
     counts = checkpoint_and_release(partial_counts.groupBy("token", "ending").agg(F.sum("count").alias("count")))
-    endings = counts.groupBy("ending").agg(F.sum("count").alias("total"), F.count("*").alias("distinct")).collect()
-    total, distinct = sum(row.total for row in endings), sum(row.distinct for row in endings)
-
+    level = F.floor(_BANDS_PER_DOUBLING * F.log2("count")) + 1
+    banded = counts.withColumn("band", F.col("ending") * _BANDS_PER_GROUP + level)
+    # The numbers start at 1. Shifted by the group, they leave the first output of each group free.
+    numbered = number_rows(banded, ["band", "token"], "number").withColumn("output", F.col("number") + F.col("ending"))
+
+    bands = numbered.groupBy("band").agg(F.sum("count"), F.count("*")).toArrow()
+    counted, totals, tokens = (column.to_numpy() for column in bands.columns)
+    total, distinct = int(totals.sum()), int(tokens.sum())
+    keys = np.union1d(counted, np.arange(_GROUPS) * _BANDS_PER_GROUP)
+    sizes, masses, places = np.ones(len(keys), np.int64), np.full(len(keys), SMOOTHING), np.searchsorted(keys, counted)
+    sizes[places], masses[places] = tokens, totals / tokens + SMOOTHING
+    bounds, (groups, levels) = offsets_of(sizes), np.divmod(keys, _BANDS_PER_GROUP)
+
+    entries = numbered.select("token", "count", "output")
     is_common = (F.col("count") > total / max_common) & (F.octet_length("token") <= _MAX_COMMON_BYTES)
-    common = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    slots = common["ending"].to_numpy().copy()
-    own = np.arange(min(len(slots), OUTPUTS - _SHARED_OUTPUTS))
-
-    # Each shared output keeps room for one unseen token.
-    masses = np.where(np.arange(OUTPUTS) < _SHARED_OUTPUTS, SMOOTHING, 0.0)
-    for row in endings:
-        masses[row.ending] += row.total + SMOOTHING * row.distinct
-    masses[_SHARED_OUTPUTS + own] = common["count"].to_numpy()[own] + SMOOTHING
-    np.subtract.at(masses, slots[own], masses[_SHARED_OUTPUTS + own])
-    slots[own] = _SHARED_OUTPUTS + own
-
-    by_mass = np.argsort(-masses, kind="stable")
-    outputs = np.argsort(by_mass).astype("<u2")
-    common = common.drop_columns("ending").append_column("output", pa.array(outputs[slots])).combine_chunks()
-    rare = counts.where(~is_common).drop("ending")
-    return Vocabulary(rare, common, outputs[:_SHARED_OUTPUTS], masses[by_mass], total, distinct)
-
-
-def _encode(common: Broadcast, shared: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rare, common = entries.where(~is_common), entries.where(is_common).toArrow().combine_chunks()
+    return Vocabulary(rare, common, bounds[:-1][levels == 0], bounds, groups, masses, total, distinct)
+
+
+def _packed(outputs: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.array([outputs[start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())
+
+
+def _encode(common: Broadcast, unseen: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Look up the common tokens. The others are listed with their places, and pass for unseen until they are found."""
     for batch in slices(batches, "text", _SLICE_BYTES):
         tokens = _tokens(batch["text"])
         found = common.value.take(pc.index_in(tokens.distinct, value_set=common.value["token"]))
         counts = found["count"].fill_null(0).to_numpy()
-        outputs = np.where(counts > 0, found["output"].fill_null(0).to_numpy(), shared[_ending_hashes(tokens.distinct)])
+        outputs = np.where(counts > 0, found["output"].fill_null(0).to_numpy(), unseen[_ending_hashes(tokens.distinct)])
         log_counts = np.where(counts > 0, np.log10(counts + SMOOTHING), 0.0)
 
         is_rare = (counts == 0)[tokens.codes]
@@ -111,27 +125,61 @@ def _encode(common: Broadcast, shared: np.ndarray, batches: Iterable[pa.RecordBa
         yield pa.record_batch(
             {
                 "carried": batch["carried"],
-                "outputs": [text.tobytes() for text in np.split(outputs[tokens.codes], tokens.offsets[1:-1])],
+                "outputs": _packed(outputs.astype(unseen.dtype)[tokens.codes], tokens.offsets),
                 "common_log_counts": np.add.reduceat(log_counts[tokens.codes], tokens.offsets[:-1]),
                 "rare": pa.ListArray.from_arrays(rare_offsets, tokens.distinct.take(tokens.codes[is_rare])),
+                "places": pa.ListArray.from_arrays(rare_offsets, places_within(tokens.offsets)[is_rare].astype("i4")),
             }
         )
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Split the texts once, for training and scoring alike.
+    """Split the texts and look up their tokens once, for training and scoring alike.
 
-    Every row gets a unique ``row`` number, its ``outputs`` as 16-bit integers, the sum of its common tokens' log
-    counts and the list of its ``rare`` tokens. Its columns but ``text`` are kept in the struct ``carried``.
+    Every row gets its ``outputs`` as packed integers, ``n_tokens``, ``n_known`` and the sum of its tokens' smoothed
+    ``log_counts``. Its columns but ``text`` are kept in the struct ``carried``.
     """
-    texts = docs.select(F.struct(*docs.drop("text").columns).alias("carried"), "text")
-    schema = f"{texts.drop('text').schema.toDDL()}, outputs binary, common_log_counts double, rare array<string>"
-    common = docs.sparkSession.sparkContext.broadcast(vocabulary.common)
-    encoded = texts.mapInArrow(partial(_encode, common, vocabulary.shared), schema)
-    return checkpoint(encoded.withColumn("row", F.monotonically_increasing_id()))
+    output_type = vocabulary.output_type
 
+    @F.arrow_udf("binary")
+    def completed(packed: pa.Array, found: pa.Array) -> pa.Array:
+        outputs, offsets = decode_outputs(packed, output_type)
+        starts = np.repeat(offsets[:-1], pc.list_value_length(found).fill_null(0).to_numpy())
+        places, rare_outputs = found.flatten().flatten()
+        outputs = outputs.copy()
+        outputs[starts + places.to_numpy()] = rare_outputs.to_numpy()
+        return _packed(outputs, offsets)
 
-def decode_outputs(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    texts = docs.select(F.struct(*docs.drop("text").columns).alias("carried"), "text")
+    added = "outputs binary, common_log_counts double, rare array<string>, places array<int>"
+    common = docs.sparkSession.sparkContext.broadcast(vocabulary.common)
+    encode = partial(_encode, common, vocabulary.unseen.astype(output_type))
+    split = texts.mapInArrow(encode, f"{texts.drop('text').schema.toDDL()}, {added}")
+    split = checkpoint(split.withColumn("row", F.monotonically_increasing_id()))
+
+    rare_tokens = split.select("row", F.inline(F.arrays_zip("rare", "places")).alias("token", "place"))
+    # Lists do not shrink by being collected in parts, so each text's tokens are brought together first.
+    seen = rare_tokens.join(vocabulary.rare.hint("shuffle_hash"), "token").repartition("row").groupBy("row")
+    seen = seen.agg(
+        F.count("*").alias("n_seen"),
+        F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_log_counts"),
+        F.collect_list(F.struct("place", "output")).alias("found"),
+    )
+    n_tokens = (F.length("outputs") / output_type.itemsize).cast("long")
+    unseen = F.col("n_rare") - F.zeroifnull("n_seen")
+    log_counts = F.col("common_log_counts") + F.zeroifnull("rare_log_counts") + unseen * math.log10(SMOOTHING)
+    joined = split.withColumn("n_rare", F.size("rare")).join(seen, "row", "left")
+    encoded = joined.select(
+        "carried",
+        completed("outputs", "found").alias("outputs"),
+        n_tokens.alias("n_tokens"),
+        (n_tokens - unseen).alias("n_known"),
+        log_counts.alias("log_counts"),
+    )
+    return checkpoint_and_release(encoded)
+
+
+def decode_outputs(packed: pa.Array | pa.ChunkedArray, output_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All the ``outputs`` of some encoded texts, and the offsets of the texts among them."""
     joined = b"".join(packed.to_numpy(zero_copy_only=False))
-    return np.frombuffer(joined, "<u2"), offsets_of(pc.binary_length(packed).to_numpy() // 2)
+    return np.frombuffer(joined, output_type), offsets_of(pc.binary_length(packed).to_numpy() // output_type.itemsize)
