@@ -1,9 +1,12 @@
 """Quality rules whose limits adapt to each language and source. Only built-in functions are used.
 
-What is ordinary for source code or for German would be suspect in English news, so the signals have no fixed
-cutoffs. Each task sketches their quantiles, the sketches are merged per language and source, and a document is
+What is ordinary for source code or for German would be suspect in English news, so the limits follow the group.
+Each task sketches the signals' quantiles, the sketches are merged per language and source, and a document is
 rejected if a signal lies far outside the quartiles of its own group. Unlike a cut at a percentile, that rejects
 nothing in a clean source, and up to a quarter of a dirty one for each signal.
+
+The margin beyond the quartiles has a fixed floor, which decides wherever they lie close together. In a group whose
+texts mostly have no symbols and no repeated lines, a text may have one symbol in ten words and repeat half its lines.
 """
 
 from collections.abc import Mapping
