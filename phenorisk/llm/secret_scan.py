@@ -3,7 +3,7 @@
 A key has no shape that a pattern could know, but unlike an identifier it resembles nothing around it. So each
 string that follows a sensitive word is appended to the text that surrounds it and compressed by zstandard, primed
 with a dictionary of common identifiers. If that takes about as many extra bytes as a random string of its length
-and alphabet would, it is reported as ``novel``.
+and alphabet would, it is reported as ``novel``. So is the whole body of a PEM key, if that holds for one of its lines.
 """
 
 import math
@@ -40,6 +40,22 @@ _POSSIBLE_CUE = rf"{_SENSITIVE}[^a-z]|://[\w.-]+:"
 _CANDIDATE = re.compile(r"[\w+/~!$%^*#-]+(?:\.[\w+/~!$%^*#-]+)*(?:=+(?![\w\"']))?", re.ASCII)
 # A digit next to a letter, or an inner capital that starts no word. Plain words and numbers have neither.
 _MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z](?![a-z]{2})")
+# What directly follows an assignment or "Bearer" is a value even if it looks plain, unless it is the rest of a URL.
+_ANNOUNCEMENT = re.compile(r"""(?:[:=]|(?i:bearer))[\s"'`(\[\\|>+-]*\Z""", re.ASCII)
+_REST_OF_URL = re.compile(r"(?<=:)(?://|[0-9]{1,5}/)")
+_SPACE = re.compile(r"\s*", re.ASCII)
+
+# Between the lines of a PEM block, which may be indented, commented out or written as string literals.
+_PEM_GAP = r"""(?:\\+[nrt]|[\s"',#>*\\]|(?:\+|//)(?=[\s"']))"""
+_BASE64 = "[A-Za-z0-9+/=]"
+_PEM_LINE = re.compile(rf"{_PEM_GAP}*+({_BASE64}+)", re.ASCII)
+# The group is the body after any headers: full lines, a shorter one and a checksum. The END line may be missing.
+_PEM_KEY = re.compile(
+    rf"BEGIN (?![\w ]{{0,40}}PUBLIC)[\w ]{{0,40}}(?i:key)(?: BLOCK| V1)? ?-*+(?:{_PEM_GAP}|[A-Za-z-]++: [^\n\\]*+)*+"
+    rf"((?:{_PEM_GAP}*+{_BASE64}{{16,}}+)++"
+    rf"""(?:{_PEM_GAP}++{_BASE64}++(?=[ \t]*+(?:[\r\n\\"']|----|\Z)))?(?:{_PEM_GAP}++={_BASE64}{{4}})?)""",
+    re.ASCII,
+)
 
 # Words that identifiers are commonly made of.
 COMMON_IDENTIFIERS = tuple(
@@ -74,7 +90,8 @@ class Novelty:
     """When a string counts as an incompressible secret."""
 
     min_length: int = 12
-    # It starts at most this many characters after a sensitive word, on the same line.
+    # It starts at most this many characters after a sensitive word, on the same line. If that line breaks off where
+    # a value is due, the count starts again with the next line that is not blank.
     reach: int = 32
     # Characters on each side that it is compressed against.
     context: int = 1024
@@ -118,6 +135,18 @@ class _Scanner:
                 if len(match[1]) >= min_length:
                     yield kind, *match.span(1)
 
+    def _limit(self, text: str, cue: re.Match) -> int:
+        """Where the reach of a sensitive word ends."""
+        first, position = cue.span()
+        while True:
+            line, line_break, _ = text[position : position + self.novelty.reach + 1].partition("\n")
+            end = position + len(line)
+            is_open = _ANNOUNCEMENT.search(text, first, end) or line.rstrip().endswith(("(", "[", "\\"))
+            # A sensitive word on a later line reaches on by itself.
+            if not (line_break and is_open) or (first > cue.start() and _CUE.search(line)):
+                return end
+            first = position = _SPACE.match(text, end).end()
+
     def _candidates(self, text: str) -> dict[int, str]:
         """The strings in a sensitive context, by their start."""
         found, position = {}, 0
@@ -126,22 +155,37 @@ class _Scanner:
                 # The rest of the identifier that holds the sensitive word is a name, not a value.
                 name = _CANDIDATE.match(text, cue.start())
                 position = name.end() if name else cue.end()
-            limit = cue.end() + len(text[cue.end() : cue.end() + self.novelty.reach + 1].partition("\n")[0])
+            since, limit = cue.start(), self._limit(text, cue)
             while beginning := _CANDIDATE.search(text, position, limit):
                 match = _CANDIDATE.match(text, beginning.start())
-                position = match.end()
-                if len(match[0]) >= self.novelty.min_length and _MIXED.search(match[0]):
-                    found[match.start()] = match[0]
+                start, position = match.span()
+                if len(match[0]) >= self.novelty.min_length:
+                    announced = _ANNOUNCEMENT.search(text, since, start) and not _REST_OF_URL.match(text, start)
+                    since = start
+                    if announced or _MIXED.search(match[0]):
+                        found[start] = match[0]
         return found
 
     def _novel(self, text: str, known: set[tuple[int, int]]) -> Iterator[Span]:
-        candidates = self._candidates(text)
-        for start, value in candidates.items():
+        bodies = {
+            key.span(1): {line.start(1): line[1] for line in _PEM_LINE.finditer(text, *key.span(1))}
+            for key in _PEM_KEY.finditer(text)
+        }
+        values, covered_ends = self._candidates(text), set()
+        candidates = values | {start: line for lines in bodies.values() for start, line in lines.items()}
+        for body, lines in bodies.items():
+            long_lines = (start for start, line in lines.items() if len(line) >= self.novelty.min_length)
+            if any(self._is_novel(text, start, candidates) for start in long_lines):
+                covered_ends.update(start + len(line) for start, line in lines.items())
+                yield NOVEL, *body
+        for start, value in values.items():
             end = start + len(value)
-            if (start, end) not in known:
-                block = self._block_bytes(self._context(text, start, candidates).encode(), value.encode())
-                if block - self.overhead >= self.novelty.threshold * _bytes_if_random(value):
-                    yield NOVEL, start, end
+            if (start, end) not in known and end not in covered_ends and self._is_novel(text, start, candidates):
+                yield NOVEL, start, end
+
+    def _is_novel(self, text: str, start: int, candidates: dict[int, str]) -> bool:
+        block = self._block_bytes(self._context(text, start, candidates).encode(), candidates[start].encode())
+        return block - self.overhead >= self.novelty.threshold * _bytes_if_random(candidates[start])
 
     def _block_bytes(self, context: bytes, value: bytes) -> int:
         """In a block of its own, a value can refer to the context but cannot change what the context costs."""
