@@ -9,16 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from phenorisk import equivalent_sql
-from phenorisk.sources.schemas import COLUMNS
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run DuckDB SQL over the input tables of a data folder."""
+    """Run DuckDB SQL over all Parquet tables of a data folder."""
     with duckdb.connect() as database:
-        for name in COLUMNS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 
