@@ -49,9 +49,13 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, sp
     return dealt.join(repeated, [key, "_salt"]).drop("_salt")
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def even_key_count(frame: DataFrame) -> int:
     """Enough equal keys to load all shuffle partitions about alike."""
-    return 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * shuffle_partitions(frame)
 
 
 def spread_join(
