@@ -12,6 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phenorisk.jobs.marks import current_marks, keep_marks
 from phenorisk.operators.joins import only
 from phenorisk.operators.skew import broadcast_if_small
 from phenorisk.plans import forecasts, readings, weather
@@ -67,7 +68,7 @@ def report_load(store: Store, days: DataFrame, run_date: date) -> None:
 def load_weather(store: Store, payloads: DataFrame, run_date: date) -> int:
     """Append each listed station's new days to the stored weather, and return how many there were."""
     table, receipts = store.maintained("weather_daily"), store.table("weather_receipts")
-    marks = broadcast_if_small(weather.listed_marks(store.read("stations"), weather.last_dates(table.read())))
+    marks = broadcast_if_small(weather.listed_marks(store.read("stations"), current_marks(store)))
     if receipts.exists:
         begun = receipts.read().where(F.col("date_from") < run_date).join(marks, "station_id")
         payloads = _new_or_open(payloads, receipts.read(), begun.where("last_date IS NULL OR date_to > last_date"))
@@ -78,6 +79,7 @@ def load_weather(store: Store, payloads: DataFrame, run_date: date) -> int:
     if appended:
         report_load(store, due, run_date)
         table.append(weather.as_loaded(due))
+    keep_marks(store)
     _keep_receipts(store, "weather", readings.with_date_span(replies), run_date)
     log.info("Appended %d station days; weather_load_report lists them per station", appended)
     return appended
@@ -94,7 +96,7 @@ def store_newest_issues(store: Store, replies: DataFrame) -> int:
 
 
 def _newer_issues(store: Store, replies: DataFrame) -> DataFrame:
-    newer = forecasts.newest_issues(replies, held=store.maintained("forecasts").read())
+    newer = forecasts.newest_issues(replies, held=store.maintained("forecasts").read_near(replies))
     return newer.join(store.read("municipalities"), "municipality_id", "left_semi")
 
 
@@ -141,14 +143,20 @@ def weather_ingest(spark: SparkSession, data_dir: str, *, store_dir: str | None
 
 
 def incremental_weather_load(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    station_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """The daily weather load: append each station's days after its last stored one, up to yesterday.
 
-    Returns the whole weather table, in which ``loaded`` marks the rows that came from replies.
+    With ``station_ids``, the replies of other stations wait for a later run. Returns the whole weather table, in which
+    ``loaded`` marks the rows that came from replies.
     """
     store = Store(spark, data_dir, store_dir)
-    load_weather(store, store.read("weather_payloads"), run_date)
+    load_weather(store, only(store.read("weather_payloads"), "station_id", station_ids), run_date)
     return store.maintained("weather_daily").read()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenorisk.jobs.loads import fetched_weather, load_weather
+from phenorisk.jobs.marks import keep_marks
 from phenorisk.operators.joins import only
 from phenorisk.operators.skew import broadcast_if_small
 from phenorisk.plans import repairs
@@ -56,6 +57,7 @@ def apply_repairs(store: Store, queue: DataFrame) -> None:
     decided = turns.where("decides")
     reloaded = fetched.join(decided.where("inserted > 0"), list(STATION_DAY), "left_semi")
     table.merge(as_loaded(reloaded), remove=decided, repair_step=step)
+    keep_marks(store)
     log.info("Handled %d weather repairs; repair_ledger tells what each did, or why it was skipped", pending)
 
 

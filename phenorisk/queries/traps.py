@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from phenorisk.operators.joins import only
 from phenorisk.plans import edits, labels, traps
@@ -22,9 +21,9 @@ def captures_range(
     municipality_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Trap counts between two dates, both included, with their municipality and numbered newest first per plot."""
-    captures, plots = read_tables(spark, data_dir, "captures", "plots")
-    captures = only(captures, "plot_id", plot_ids).where(F.col("capture_date").between(date_from, date_to))
-    return traps.capture_listing(captures, only(plots, "municipality_id", municipality_ids))
+    captures = only(read_table(spark, data_dir, "captures", date_from, date_to), "plot_id", plot_ids)
+    plots = only(read_table(spark, data_dir, "plots"), "municipality_id", municipality_ids)
+    return traps.capture_listing(captures, plots)
 
 
 def recent_captures(
@@ -43,9 +42,8 @@ def daily_mean_captures(
     municipality_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """The mean count per municipality and day: the flight curve that technicians follow."""
-    captures, plots = read_tables(spark, data_dir, "captures", "plots")
-    captures = captures.where(F.col("capture_date").between(date_from, date_to))
-    return traps.daily_means(captures, only(plots, "municipality_id", municipality_ids))
+    plots = only(read_table(spark, data_dir, "plots"), "municipality_id", municipality_ids)
+    return traps.daily_means(read_table(spark, data_dir, "captures", date_from, date_to), plots)
 
 
 def monitored_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:

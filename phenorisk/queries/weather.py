@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from phenorisk.operators.joins import only
 from phenorisk.plans import weather, weather_quality
@@ -26,8 +25,8 @@ def weather_range(
     station_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Stored weather rows between two dates, both included, with each station's days numbered in order."""
-    rows = only(read_table(spark, data_dir, "weather_daily"), "station_id", station_ids)
-    return weather.numbered_days(rows.where(F.col("obs_date").between(date_from, date_to)))
+    rows = read_table(spark, data_dir, "weather_daily", date_from, date_to)
+    return weather.numbered_days(only(rows, "station_id", station_ids))
 
 
 def recent_weather(

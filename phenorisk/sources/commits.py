@@ -15,11 +15,12 @@ def _file_system(spark: SparkSession, path):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
-def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folders directly inside ``folder``."""
+def subfolder_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes in each of the folders directly inside ``folder``, by name."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    entries = _file_system(spark, path).listStatus(path)
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    files = _file_system(spark, path)
+    inside = (entry.getPath() for entry in files.listStatus(path) if entry.isDirectory())
+    return dict(sorted((subfolder.getName(), files.getContentSummary(subfolder).getLength()) for subfolder in inside))
 
 
 class CommitLog:
@@ -34,7 +35,12 @@ class CommitLog:
         self._folder = self._path(f"{folder}/_commits")
         self._files = _file_system(spark, self._folder)
         self.version = self._latest_version()
-        self.current: dict | None = self._read(self.version) if self.version else None
+        self.current: dict | None = self.record(self.version) if self.version else None
+
+    def record(self, version: int) -> dict:
+        """The record that was current at an earlier ``version``."""
+        with closing(self._files.open(self._record_path(version))) as stream:
+            return json.loads(stream.readAllBytes())
 
     def publish(self, record: dict) -> None:
         """Make ``record`` the current one by a single rename."""
@@ -59,7 +65,3 @@ class CommitLog:
             else:
                 step //= 2
         return version
-
-    def _read(self, version: int) -> dict:
-        with closing(self._files.open(self._record_path(version))) as stream:
-            return json.loads(stream.readAllBytes())

@@ -5,39 +5,42 @@ A *data folder* holds each input as ``<name>.parquet``, a file or a folder of fi
 it into the store; from then on the stored table is the one that counts. Both may be the same folder.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from phenorisk.sources.history import HISTORY_TABLES, History
+from phenorisk.sources.layout import Layout
 from phenorisk.sources.schemas import COLUMNS, MUNICIPALITY_DAY, STATION_DAY, schema_of
 from phenorisk.sources.scratch import new_run_folder
-from phenorisk.sources.table import Layout, StoredTable, by_hash, by_quarter
+from phenorisk.sources.table import StoredTable
 
 # The tables that are changed in parts. All others are only ever replaced whole.
 LAYOUTS = {
-    "weather_daily": Layout(STATION_DAY, by_quarter("obs_date")),
-    "forecasts": Layout(["municipality_id"], by_hash("municipality_id")),
-    "captures": Layout(["capture_id", "capture_date"], by_quarter("capture_date")),
-    "predictions": Layout(partition="risk_date"),
-    "training_features": Layout(MUNICIPALITY_DAY, "year(obs_date)"),
-    "trailing_summary": Layout(MUNICIPALITY_DAY, by_quarter("obs_date")),
+    "weather_daily": Layout.by_period("quarter", "obs_date", STATION_DAY),
+    "forecasts": Layout.by_hash("municipality_id"),
+    "captures": Layout.by_period("quarter", "capture_date", ["capture_id", "capture_date"]),
+    "predictions": Layout.by_period("day", "risk_date"),
+    "training_features": Layout.by_period("year", "obs_date", MUNICIPALITY_DAY),
+    "trailing_summary": Layout.by_period("quarter", "obs_date", MUNICIPALITY_DAY),
     # What the jobs have done.
     "rejected_payloads": Layout(["feed", "payload_id"], "feed"),
-    "weather_receipts": Layout(["payload_id"]),
-    "forecast_receipts": Layout(["payload_id"]),
+    "weather_receipts": Layout.by_period("quarter", "fetched_at", ["payload_id", "fetched_at"]),
+    "forecast_receipts": Layout.by_period("quarter", "fetched_at", ["payload_id", "fetched_at"]),
     "weather_load_report": Layout(partition="weather_version"),
-    "daily_load_log": Layout(partition="run_date"),
+    "daily_load_log": Layout.by_period("day", "run_date"),
     "repair_ledger": Layout(partition="step"),
     "capture_journal": Layout(partition="step"),
-    "refused_entries": Layout(["edit_id", "submitted_at"], by_quarter("submitted_at")),
+    "refused_entries": Layout.by_period("quarter", "submitted_at", ["edit_id", "submitted_at"]),
     # What the streams have seen, and what they keep current.
-    "stream_weather_readings": Layout(partition=by_quarter("obs_date")),
+    "stream_weather_readings": Layout.by_period("quarter", "obs_date"),
     "season_heat_days": Layout(partition="year"),
-    "feed_deliveries": Layout(partition=by_quarter("day")),
+    "feed_deliveries": Layout.by_period("quarter", "day"),
     "season_heat": Layout(["station_id", "year"], "year"),
-    "feed_health": Layout(["station_id", "hour_start"], by_quarter("hour_start")),
-    "weekly_trap_alerts": Layout(["plot_id", "week_start"], by_quarter("week_start")),
-    "detection": Layout(["municipality_id"], by_hash("municipality_id")),
-    "risk_updates": Layout(["municipality_id"], by_hash("municipality_id")),
+    "feed_health": Layout.by_period("quarter", "hour_start", ["station_id", "hour_start"]),
+    "weekly_trap_alerts": Layout.by_period("quarter", "week_start", ["plot_id", "week_start"]),
+    "detection": Layout.by_hash("municipality_id"),
+    "risk_updates": Layout.by_hash("municipality_id"),
 }
 
 # The inputs that jobs change, with the columns that say where a row came from and their value for copied rows.
@@ -49,13 +52,19 @@ _MAINTAINED_INPUTS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema, including the changes that jobs have stored in the same folder."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, date_from: date | None = None, date_to: date | None = None
+) -> DataFrame:
+    """An input table with its declared schema, including the changes that jobs have stored in the same folder.
+
+    Weather, captures and predictions can be read between two dates, both included, which skips all other periods.
+    """
     if name in _MAINTAINED_INPUTS:
         stored = StoredTable(spark, f"{data_dir}/{name}")
         if stored.exists:
-            return stored.read().select(*COLUMNS[name])
-    return spark.read.schema(schema_of(name)).parquet(f"{data_dir}/{name}.parquet")
+            return stored.read(date_from=date_from, date_to=date_to).select(*COLUMNS[name])
+    rows = spark.read.schema(schema_of(name)).parquet(f"{data_dir}/{name}.parquet")
+    return rows.where(LAYOUTS.get(name, Layout()).within(date_from, date_to)) if date_from or date_to else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -101,11 +110,11 @@ class Store:
             table.replace(read_table(self.spark, self.data_dir, name).selectExpr("*", *_MAINTAINED_INPUTS[name]))
         return table
 
-    def read(self, name: str) -> DataFrame:
-        """The current content of an input table: its maintained copy if there is one."""
+    def read(self, name: str, date_from: date | None = None, date_to: date | None = None) -> DataFrame:
+        """The current content of an input table, or of some of its dates: its maintained copy if there is one."""
         if name in _MAINTAINED_INPUTS and self.table(name).exists:
-            return self.table(name).read().select(*COLUMNS[name])
-        return read_table(self.spark, self.data_dir, name)
+            return self.table(name).read(date_from=date_from, date_to=date_to).select(*COLUMNS[name])
+        return read_table(self.spark, self.data_dir, name, date_from, date_to)
 
     def history(self) -> History:
         return History(*map(self.read, HISTORY_TABLES))

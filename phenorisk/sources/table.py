@@ -1,52 +1,37 @@
-"""Partitioned Parquet tables whose partitions are replaced in one step.
+"""Partitioned Parquet tables that change in one step, at a cost that follows the change.
 
-Overwriting a folder is neither atomic nor safe while it is being read. So a write puts the partitions that it touches
-into new folders, and then publishes the list of the folders that make up the table. A job that stops leaves the old
-table or the new one, and a read is always a plain scan.
+Overwriting a folder is neither atomic nor safe while it is being read. So every write makes new folders
+``write=<id>/part=<name>``, and then publishes the list of the folders that make up the table. A job that stops leaves
+the old table or the new one, and a read is always a plain scan that Spark can prune by partition.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import asdict
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phenorisk.sources.commits import CommitLog, subfolders
+from phenorisk.sources.commits import CommitLog, subfolder_sizes
+from phenorisk.sources.layout import Folder, Layout, piled_up
+from phenorisk.sources.scratch import checkpoint
 
-_PART = "part"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """``key`` names the non-null columns by which rows are replaced and deleted; many rows may share a key.
-
-    ``partition`` is an SQL expression over those columns. It must take few values, such as the periods of a date.
-    """
-
-    key: Sequence[str] = ()
-    partition: str = "0"
-
-
-def by_quarter(day: str) -> str:
-    return f"trunc({day}, 'quarter')"
-
-
-def by_hash(column: str) -> str:
-    return f"pmod(hash({column}), 8)"
+_WRITE, _PART = "write", "part"
 
 
 class StoredTable:
     """A table in the folder ``path``, for one writer at a time. One that exists keeps the layout it was made with.
 
     Every write takes ``notes``, small facts such as a batch number, which are published atomically with the rows. A
-    write without rows, keys or new notes publishes nothing.
+    write without rows, keys or new notes publishes nothing. A write also tidies up where that has become due: it
+    gathers small folders that have piled up, and resizes the buckets of a table that has doubled or halved.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self.spark, self.path, self._log = spark, path, CommitLog(spark, path)
-        self._blank = {"key": list(layout.key), "partition": layout.partition, "folders": [], "notes": {}}
+        self._blank = {"layout": asdict(layout), "folders": [], "bucketed_size": 0, "notes": {}}
 
     @property
     def exists(self) -> bool:
@@ -61,62 +46,75 @@ class StoredTable:
     def notes(self) -> dict:
         return self._state["notes"]
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong in."""
-        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+    @property
+    def layout(self) -> Layout:
+        return Layout(**self._state["layout"])
 
     def folders_in_use(self, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders of all partitions or of some. A retention job may expire those that are not in use."""
-        chosen = (entry for entry in self._state["folders"] if partitions is None or entry[0] in partitions)
-        return [f"{self.path}/{folder}/{_PART}={partition}" for partition, folder in chosen]
+        return list(map(self._path_of, self._folders(partitions)))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some partitions of it, as it is now. Later writes do not change the returned frame."""
+    def read(
+        self, partitions: Collection[str] | None = None, *, date_from: date | None = None, date_to: date | None = None
+    ) -> DataFrame:
+        """The table as it is now, or some partitions or dates of it. Later writes do not change the returned frame."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self._scan(self.folders_in_use(partitions))
+        rows = self._scan(self._folders(partitions))
+        return rows.where(self.layout.within(date_from, date_to, F.col(_PART))).drop(_WRITE, _PART)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could share a key with ``rows``: those of their partitions and their span of dates."""
+        return self._scan_near(rows).drop(_WRITE, _PART)
+
+    def changes_since(self, version: int) -> tuple[DataFrame, set[str]]:
+        """The rows that have been written or rewritten since, and the partitions that may have lost any."""
+        before, now = {Folder(*entry) for entry in self._log.record(version)["folders"]}, set(self._folders())
+        return self._scan(sorted(now - before)).drop(_WRITE, _PART), {folder.partition for folder in before - now}
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(self._write(rows), rows.schema, notes)
+        self._publish(self._write(rows, self.layout), rows.schema, notes)
 
     def replace_partitions(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole of every partition that they fall into."""
         rows = self._conformed(rows)
-        written = self._write(rows)
-        self._publish(self._folders_outside(dict(written)) + written, rows.schema, notes)
+        written = self._write(rows, self.layout)
+        replaced = self._folders({folder.partition for folder in written})
+        self._publish(_without(self._folders(), replaced) + written, rows.schema, notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add ``rows``, whatever their keys. Nothing is rewritten."""
+        """Add ``rows``, whatever their keys."""
         rows = self._conformed(rows)
-        self._publish(self._state["folders"] + self._write(rows), rows.schema, notes)
+        self._publish(self._folders() + self._write(rows, self.layout), rows.schema, notes)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add those of ``rows`` whose key the table does not hold yet."""
-        self.append(rows.join(self.read(), self._state["key"], "left_anti") if self.exists else rows)
+        if self._folders():
+            rows = checkpoint(rows)
+            rows = rows.join(self.read_near(rows), list(self.layout.key), "left_anti")
+        self.append(rows)
 
     def merge(self, rows: DataFrame, remove: DataFrame | None = None, **notes) -> None:
-        """Put ``rows`` in place of all stored rows with the same keys, and drop the keys in ``remove`` as well."""
-        if not self._state["folders"]:
+        """Put ``rows`` in place of all stored rows with the same keys, and drop the keys in ``remove`` as well.
+
+        Only the folders that hold one of those keys are rewritten. Rows whose keys are all new are simply added.
+        """
+        if not self._folders():
             self.append(rows, **notes)
             return
-        key, written = self._state["key"], self._write(self._conformed(rows))
-        keys = self._scan([f"{self.path}/{folder}" for _, folder in written[:1]]).select(key)
-        touched = set(dict(written))
-        if remove is not None:
-            keys, touched = keys.unionByName(remove.select(key)), touched | self.partitions_of(remove)
-        if self.folders_in_use(touched):
-            written += self._write(self._conformed(self.read(touched).join(keys, key, "left_anti")))
-        self._publish(self._folders_outside(touched) + written, self._schema, notes)
+        key, rows = list(self.layout.key), checkpoint(self._conformed(rows))
+        keys = rows.select(key) if remove is None else rows.select(key).unionByName(remove.select(key))
+        holders = set(self._scan_near(keys).join(keys, key, "left_semi").select(_PART, _WRITE).distinct().collect())
+        revised = [folder for folder in self._folders() if (folder.partition, folder.write) in holders]
+        spared = self._scan(revised).join(keys, key, "left_anti").select(rows.columns)
+        written = self._write(rows.union(spared), self.layout)
+        self._publish(_without(self._folders(), revised) + written, self._schema, notes)
 
     @property
     def _state(self) -> dict:
         return self._log.current or self._blank
 
-    @property
-    def _partition(self) -> Column:
-        return F.expr(self._state["partition"]).cast("string")
-
     @property
     def _schema(self) -> StructType:
         return StructType.fromJson(self._state["schema"])
@@ -124,21 +122,58 @@ class StoredTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(self._schema.names).to(self._schema) if self.exists else rows
 
-    def _folders_outside(self, partitions: Collection[str]) -> list[list[str]]:
-        return [entry for entry in self._state["folders"] if entry[0] not in partitions]
+    def _folders(self, partitions: Collection[str] | None = None) -> list[Folder]:
+        folders = (Folder(*entry) for entry in self._state["folders"])
+        return [folder for folder in folders if partitions is None or folder.partition in partitions]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _path_of(self, folder: Folder) -> str:
+        return f"{self.path}/{_WRITE}={folder.write}/{_PART}={folder.partition}"
+
+    def _scan(self, folders: list[Folder], schema: StructType | None = None) -> DataFrame:
+        """The rows of some folders, with the write and the partition that each comes from."""
+        schema = StructType([*(schema or self._schema)]).add(_WRITE, "string").add(_PART, "string")
         if not folders:
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        return self.spark.read.schema(self._schema).parquet(*folders)
-
-    def _write(self, rows: DataFrame) -> list[list[str]]:
-        """Write ``rows`` to a new folder, and pair its name with each of the partitions in it."""
-        folder = f"data-{uuid.uuid4().hex}"
-        rows.withColumn(_PART, self._partition).write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
-        return [[name.removeprefix(f"{_PART}="), folder] for name in subfolders(self.spark, f"{self.path}/{folder}")]
-
-    def _publish(self, folders: list[list[str]], schema: StructType, notes: dict) -> None:
-        update = {"folders": folders, "schema": schema.toNullable().jsonValue(), "notes": self.notes | notes}
-        if self._state | update != self._log.current:
-            self._log.publish(self._state | update)
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._path_of, folders))
+
+    def _scan_near(self, rows: DataFrame) -> DataFrame:
+        layout = self.layout
+        day = layout.dates() if layout.day else F.lit(None).cast("date")
+        # One name per partition.
+        names, first, last = rows.agg(F.collect_set(layout.partition_name()), F.min(day), F.max(day)).first()
+        return self._scan(self._folders(set(names))).where(layout.within(first, last))
+
+    def _write(self, rows: DataFrame, layout: Layout) -> list[Folder]:
+        """Write new folders. Rebalancing gives a small partition one file, and deals a large one out to many tasks."""
+        write, placed = uuid.uuid4().hex, rows.withColumn(_PART, layout.partition_name())
+        path = f"{self.path}/{_WRITE}={write}"
+        (placed.hint("rebalance", _PART) if layout.is_divided else placed).write.partitionBy(_PART).parquet(path)
+        sizes = subfolder_sizes(self.spark, path)
+        return [Folder(name.removeprefix(f"{_PART}="), write, size) for name, size in sizes.items()]
+
+    def _publish(self, folders: list[Folder], schema: StructType, notes: dict) -> None:
+        schema, notes = schema.toNullable(), self.notes | notes
+        if self.exists and (folders, schema, notes) == (self._folders(), self._schema, self.notes):
+            return
+
+        def rewritten(chosen: list[Folder]) -> list[Folder]:
+            return self._write(self._scan(chosen, schema).drop(_WRITE, _PART), layout)
+
+        layout, bucketed_size = self.layout, self._state["bucketed_size"]
+        if layout.buckets and not bucketed_size / 2 <= _size(folders) <= 2 * bucketed_size:
+            layout = layout.sized_for(self._scan(folders, schema).count())
+            folders = folders if layout == self.layout else rewritten(folders)
+            bucketed_size = _size(folders)
+        if small := piled_up(folders):
+            folders = _without(folders, small) + rewritten(small)
+        state = {"layout": asdict(layout), "folders": folders, "bucketed_size": bucketed_size}
+        self._log.publish(state | {"schema": schema.jsonValue(), "notes": notes})
+
+
+def _without(folders: list[Folder], unwanted: Collection[Folder]) -> list[Folder]:
+    unwanted = set(unwanted)
+    return [folder for folder in folders if folder not in unwanted]
+
+
+def _size(folders: list[Folder]) -> int:
+    return sum(folder.size for folder in folders)

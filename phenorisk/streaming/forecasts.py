@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from phenorisk.functions import flags
 from phenorisk.jobs.loads import store_newest_issues, unpack
-from phenorisk.jobs.risk import score_monitored
+from phenorisk.jobs.risk import score_monitored, scoring_rows
 from phenorisk.jobs.training import saved_model
 from phenorisk.plans import forecasts, scoring
 from phenorisk.plans.weather_means import WEEK_MEASURES, prefixed
@@ -28,7 +28,10 @@ def stream_forecasts(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each municipality's newest issue in the stored forecasts as replies land, and return the whole table."""
+    """Keep each municipality's newest issue in the stored forecasts as replies land, and return the whole table.
+
+    A batch reads and rewrites only the buckets of its own municipalities.
+    """
     store = Store(spark, data_dir, store_dir)
     payloads = landed(store, "forecast_payloads", files_per_batch)
 
@@ -56,11 +59,11 @@ def stream_risk_updates(
     store = Store(spark, data_dir, store_dir, model_dir)
     table = store.table("risk_updates")
     model = saved_model(store, run_date, seed)
-    rows = scoring.current_features(store.history(), store.read("forecasts"))
-    standing = checkpoint(rows.where("monitored").drop(*_COMING_WEEK))
+    standing = checkpoint(scoring_rows(store).where("monitored").drop(*_COMING_WEEK))
 
     def update(payloads: DataFrame, _: int) -> None:
-        issues = forecasts.newest_issues(forecast_replies(payloads), held=table.read() if table.exists else None)
+        held = table.read_near(payloads) if table.exists else None
+        issues = forecasts.newest_issues(forecast_replies(payloads), held)
         weeks = scoring.forecast_week(forecasts.issue_days(issues), by=("municipality_id", *forecasts.ISSUE_ORDER))
         scores = score_monitored(model, standing.join(weeks, "municipality_id")).select(
             "municipality_id",

@@ -92,8 +92,9 @@ def stream_detection(
     def update(captures: DataFrame, _: int) -> None:
         days = checkpoint(visit_days(captures, store.read("plots")).select(*VISIT_DAY, "most_moths"))
         if table.exists:
-            held = table.read().join(days, "municipality_id", "left_semi").select("municipality_id", F.inline("visits"))
-            days = held.unionByName(days).groupBy(*VISIT_DAY).agg(F.max("most_moths").alias("most_moths"))
+            held = table.read_near(days).join(days, "municipality_id", "left_semi")
+            days = held.select("municipality_id", F.inline("visits")).unionByName(days)
+            days = days.groupBy(*VISIT_DAY).agg(F.max("most_moths").alias("most_moths"))
         table.merge(_detection(days))
 
     return maintain(table, landed(store, "captures", files_per_batch), update, every).drop("visits")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenorisk.jobs.loads import report_load, unpack
+from phenorisk.jobs.marks import current_marks
 from phenorisk.operators.skew import broadcast_if_small
 from phenorisk.plans import feed_health, readings, weather
 from phenorisk.plans.phenology import season_state
@@ -30,7 +31,7 @@ def _with_earlier_rows(seen: StoredTable, rows: DataFrame, batch_no: int, period
         seen.append(rows, batch_no=batch_no)
     # Within the partitions of the batch, its own periods let the scan skip files. The calendar bounds their number.
     periods = [row[period] for row in rows.select(period).distinct().collect()]
-    earlier = seen.read(seen.partitions_of(rows)).where(F.col(period).isin(periods))
+    earlier = seen.read_near(rows).where(F.col(period).isin(periods))
     return earlier.join(rows.select("station_id", period).distinct(), ["station_id", period], "left_semi")
 
 
@@ -48,11 +49,13 @@ def stream_weather(
     apart, and a newer fetch replaces an older one whichever lands first. What counts as yesterday is fixed for a
     call, so this stream is started anew each time rather than left running. Readings of later days are kept, and
     their days are merged by the first call whose run date lets them in.
+
+    New days are appended. A revised day rewrites only the files of the earlier batch that brought it.
     """
     store = Store(spark, data_dir, store_dir)
     table, marks = store.maintained("weather_daily"), store.table("stream_weather_marks")
     if not marks.exists:
-        marks.replace(weather.last_dates(table.read()))
+        marks.replace(current_marks(store))
 
     def merge_finished_days(known: DataFrame) -> None:
         listed = weather.listed_marks(store.read("stations"), marks.read())

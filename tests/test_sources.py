@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from phenorisk.sources.commits import CommitLog, ConcurrentWriteError
 from phenorisk.sources.database import DatabaseTable, embedded_database_url, even_cuts
+from phenorisk.sources.layout import Layout
 from phenorisk.sources.schemas import schema_of
 from phenorisk.sources.scratch import new_run_folder, shared_folder
 from phenorisk.sources.store import read_table
-from phenorisk.sources.table import Layout, StoredTable
+from phenorisk.sources.table import StoredTable
 from tests.comparison import assert_same_rows
 from tests.tables import day, tuples
 
