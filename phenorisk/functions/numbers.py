@@ -1,7 +1,6 @@
 """Strict number parsing, and aggregates whose result must not depend on floating-point noise."""
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,9 +8,6 @@ from pyspark.sql import functions as F
 _NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _INTEGER = r"\A *[+-]?\d+ *\z"
 
-# Holds every printed digit of a measurement and leaves room for sums and unit factors within Spark's 38 digits.
-_EXACT = "decimal(30,17)"
-
 
 def parse_number(text: Column) -> Column:
     """The finite number that ``text`` spells, or null: ``' 3.1 '`` is one; ``'-'``, ``'12,5'`` and ``'NaN'`` aren't."""
@@ -24,15 +20,6 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
-def in_decimal(value: Column, aggregate: Callable[[Column], Column]) -> Column:
-    """Evaluate ``aggregate`` on the values as they are printed, so that row order cannot move a rounding.
-
-    A group holding a value too large for the decimal type is aggregated in floating point instead of failing.
-    """
-    exact = value.try_cast(_EXACT)
-    return F.when(F.count(exact) == F.count(value), aggregate(exact).cast("double")).otherwise(aggregate(value))
-
-
 def array_mean(values: Column) -> Column:
     """Mean of an array's non-null numbers; null if it has none."""
     return F.aggregate(

@@ -1,12 +1,13 @@
 """From parsed station replies to one wide weather row per station and day."""
 
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phenorisk.functions.dates import parse_iso_date
-from phenorisk.functions.numbers import in_decimal, parse_number
+from phenorisk.functions.numbers import parse_number
+from phenorisk.operators.exact_sums import exact_totals, quotient
 from phenorisk.sources.schemas import STATION_DAY, WEATHER_MEASURES
 
 # The station service's parameter and statistic codes for each measurement.
@@ -37,7 +38,7 @@ COMPANIONS = {
 
 # Wind arrives in m/s and is stored in km/h.
 WIND_PARAMETER = "VV"
-KMH_PER_MS = Decimal("3.6")
+KMH_PER_MS = Fraction("3.6")
 
 _FETCH_DAY = ("station_id", "fetched_at", "obs_date")
 
@@ -65,12 +66,15 @@ def with_date_span(replies: DataFrame) -> DataFrame:
 
 def mean_readings(readings: DataFrame) -> DataFrame:
     """The mean of a fetch's readings per day, parameter and statistic, to 2 decimals with halves to even."""
-    group = [*_FETCH_DAY, "parameter", "statistic"]
-    unit = F.when(F.col("parameter") == WIND_PARAMETER, KMH_PER_MS).otherwise(Decimal(1))
-    return readings.dropna(subset=group).groupBy(group).agg(
-        F.count("*").alias("readings"),
-        F.count("reading").alias("valid_readings"),
-        in_decimal(F.col("reading"), lambda value: F.bround(F.avg(value * unit), 2)).alias("mean_value"),
+    codes, (wind_factor, common_divisor) = ["parameter", "statistic"], KMH_PER_MS.as_integer_ratio()
+    factor = F.when(F.col("parameter") == WIND_PARAMETER, wind_factor).otherwise(common_divisor)
+    totals = exact_totals(readings.dropna(subset=[*_FETCH_DAY, *codes]), _FETCH_DAY, codes, F.col("reading"), factor)
+    return totals.select(
+        *_FETCH_DAY,
+        *codes,
+        F.col("rows").alias("readings"),
+        F.col("values").alias("valid_readings"),
+        quotient(F.col("total"), F.col("values") * common_divisor, 2, halves_to_even=True).alias("mean_value"),
     )
 
 

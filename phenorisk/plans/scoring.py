@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phenorisk.functions.dates import date_array
-from phenorisk.functions.numbers import in_decimal
+from phenorisk.operators.exact_sums import exact_summary
 from phenorisk.operators.skew import spread_join
 from phenorisk.plans.features import PHENOLOGY, WEATHER_FEATURES
 from phenorisk.plans.labels import MOTH_LAGS, VISIT_VALID_DAYS
@@ -53,7 +53,7 @@ def past_features(history: History, dates: Sequence[date]) -> DataFrame:
 
 def forecast_week(forecasts: DataFrame, by: Sequence[str] = ("municipality_id",)) -> DataFrame:
     """The ``next_`` features: means over all forecast rows. Equal forecasts give exactly equal means."""
-    return forecasts.groupBy(*by).agg(*(in_decimal(F.col(name), F.avg).alias(f"next_{name}") for name in WEEK_MEASURES))
+    return exact_summary(forecasts, by, sums={}, means={f"next_{name}": F.col(name) for name in WEEK_MEASURES})
 
 
 def risk_coverage(history: History) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phenorisk.functions.numbers import in_decimal
+from phenorisk.operators.exact_sums import exact_summary
 
 WEEK_ROWS = 7
 WEEK_MEASURES = ("temp_min", "temp_max", "temp_mean", "rh_mean", "wind_mean")
@@ -109,18 +109,15 @@ def _whole_total(total: str, series: Sequence[str], start: int, end: int) -> Col
 
 def trailing_summary(days: DataFrame, span_days: int) -> DataFrame:
     """Per station, the heat, rain and mean weather of the ``span_days`` calendar days up to its last, to 2 decimals."""
-
-    def rounded(name: str, aggregate) -> Column:
-        return in_decimal(F.col(name), lambda value: F.round(aggregate(value), 2))
-
-    age = F.datediff(F.max("obs_date").over(Window.partitionBy("station_id")), "obs_date")
+    station = Window.partitionBy("station_id")
     # No more than this many rows can lie in the span, and a rank limit lets Spark drop the rest before it shuffles.
-    newest = F.row_number().over(Window.partitionBy("station_id").orderBy(F.desc("obs_date")))
+    newest = F.row_number().over(station.orderBy(F.desc("obs_date")))
     latest = days.withColumn("_newest", newest).where(F.col("_newest") <= span_days)
-    return latest.withColumn("_age", age).where(F.col("_age") < span_days).groupBy("station_id").agg(
-        F.max("obs_date").alias("obs_date"),
-        F.count("*").cast("int").alias("days"),
-        rounded("temp_mean", lambda value: F.sum(value - SUMMARY_BASE_TEMPERATURE)).alias("heat_sum"),
-        rounded("rain", F.sum).alias("rain"),
-        *(rounded(name, F.avg).alias(name) for name in ("temp_mean", "rh_mean", "wind_mean")),
+    dated = latest.withColumn("_last", F.max("obs_date").over(station))
+    span = dated.where(F.datediff("_last", "obs_date") < span_days).withColumns(
+        {"obs_date": F.col("_last"), "days": F.count("*").over(station).cast("int")}
     )
+    warmth = F.col("temp_mean")
+    sums = {"heat_sum": [warmth, F.when(warmth.isNotNull(), -SUMMARY_BASE_TEMPERATURE)], "rain": [F.col("rain")]}
+    means = {name: F.col(name) for name in ("temp_mean", "rh_mean", "wind_mean")}
+    return exact_summary(span, ["station_id", "obs_date", "days"], sums, means, decimals=2)

@@ -87,14 +87,6 @@ def test_hour_start_ignores_daylight_saving(spark):
     assert spark.range(1).select(dates.hour_start(moment)).first()[0] == datetime(2025, 3, 9, 2)
 
 
-@pytest.mark.parametrize(
-    "values, mean", [([0.01, 0.02], 0.02), ([0.02, 0.03], 0.02), ([1.1, 2.2, 0.075], 1.12), ([1e300, 3e300], 2e300)]
-)
-def test_decimal_means_round_true_halves_to_even(spark, values, mean):
-    rows = spark.createDataFrame([(value,) for value in [*values, None]], "value double")
-    assert rows.agg(numbers.in_decimal(F.col("value"), lambda value: F.bround(F.avg(value), 2))).first()[0] == mean
-
-
 @pytest.mark.parametrize(
     "neighbours, estimate",
     [
