@@ -20,6 +20,9 @@ SALTS_BY_RANK = {8: 4096, 64: 512, 512: 64, 4096: 8}
 # For rows of a few numbers, this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Where many rows meet many, a key with more than this on either side is cut into tiles.
+TILE_ROWS = 128
+
 
 def hot_keys(sizes: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> list:
     """The hot non-null values of ``key``, hottest first, from a table in which ``count`` gives numbers of rows."""
@@ -70,3 +73,34 @@ def spread_join(
     dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), even_key_count(facts)))
     repeated = dealt.select(*keys, "_salt").distinct().join(lookup, keys)
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Inner join of tables that may both have many distinct rows for a key. Both are read twice.
+
+    Salting one side would leave each task with all of the other. So both sides of a crowded key are cut into slices,
+    and every left slice meets every right one in a tile of its own. Other keys are not repeated. However crowded a
+    key is, it gets only so many tiles as load all partitions alike.
+    """
+    keys, most = list(keys), 4 * even_key_count(left)
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    down, across = (F.ceil(F.count_if(side) / tile_rows) for side in (F.col("is_left"), ~F.col("is_left")))
+    excess = F.greatest(F.sqrt(down / most * across), F.lit(1.0))
+    slices = (F.least(F.ceil(wanted / excess), F.lit(most)) for wanted in (down, across))
+    grids = sides.dropna().groupBy(keys).agg(*slices).toDF(*keys, "_rows", "_columns")
+    grids = checkpoint(grids.where("_rows * _columns > 1"))
+    crowded = grids.count()
+    if not crowded:
+        return left.join(right, keys)
+
+    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        side = side.withColumn("_lot", F.xxhash64(*side.columns))
+        small = crowded <= MAX_BROADCAST_ROWS
+        side = side.join(F.broadcast(grids), keys, "left") if small else spread_join(side, grids, keys, "_lot")
+        tile = {own: F.pmod("_lot", F.col(own)), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
+        tiled = side.fillna(1, [own, other]).withColumns(tile).drop("_lot")
+        # With a number of partitions, Spark does not merge them again for holding few bytes.
+        return tiled.repartition(shuffle_partitions(side), *keys, "_rows", "_columns")
+
+    left, right = in_tiles(left, "_rows", "_columns"), in_tiles(right, "_columns", "_rows")
+    return left.join(right, [*keys, "_rows", "_columns"]).drop("_rows", "_columns")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from phenorisk.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from phenorisk.operators.kernels import Metric, component_roots
 from phenorisk.operators.neighbours import nearest_neighbours
-from phenorisk.operators.skew import broadcast_if_small, spread_join
+from phenorisk.operators.skew import broadcast_if_small, spread_join, tiled_join
 from phenorisk.sources.scratch import checkpoint
 
 # A cube is named by its three grid indices packed into one long.
@@ -74,11 +74,12 @@ def radius_join(left: DataFrame, right: DataFrame, positions: tuple[str, str], r
     """Pairs of rows at most ``radius_km`` apart, with ``distance_km``. Pass the smaller table as ``right``.
 
     ``positions`` names each side's :func:`~phenorisk.functions.geo.position_km` column. Only rows that share a cube
-    are compared, so the work follows the size of the result.
+    are compared, so the work follows the size of the result. A crowded cube is shared out among all tasks.
     """
     here, there = (F.col(name) for name in positions)
     grid = _Grid(max(_chord_km(radius_km), 0.01))
-    pairs = left.withColumn("_cube", grid.cube_of(here)).join(grid.spread(right, there, radius_km, "_cube"), "_cube")
+    left, right = left.withColumn("_cube", grid.cube_of(here)), grid.spread(right, there, radius_km, "_cube")
+    pairs = tiled_join(left, right, ["_cube"])
     measured = pairs.drop("_cube").withColumn("distance_km", great_circle_km(here, there))
     return measured.where(F.col("distance_km") <= radius_km)
 

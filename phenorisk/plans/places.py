@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from phenorisk.functions.geo import great_circle_km, position_km
 from phenorisk.operators.neighbours import GREAT_CIRCLE_KM, nearest_neighbours
 from phenorisk.operators.ordering import number_rows
+from phenorisk.operators.skew import spread_join
 from phenorisk.operators.spatial import radius_join
 
 PLOT_LABEL_SEPARATOR = " -  "
@@ -69,7 +70,7 @@ def station_distances(municipalities: DataFrame, stations: DataFrame, radius_km:
     sites = located(stations).selectExpr("station_id", "altitude_m AS site_altitude_m", "position AS site")
     assigned = F.col("own").eqNullSafe(F.col("station_id"))
     nearby = radius_join(towns, sites, ("position", "site"), radius_km).where(~assigned)
-    own = towns.join(sites, F.col("own") == F.col("station_id"))
+    own = spread_join(towns, sites.withColumn("own", F.col("station_id")), "own", "municipality_id", "inner")
     return nearby.unionByName(own.withColumn("distance_km", great_circle_km(F.col("position"), F.col("site")))).select(
         "municipality_id",
         "station_id",

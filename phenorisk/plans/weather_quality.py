@@ -78,13 +78,17 @@ def missing_days(weather: DataFrame) -> DataFrame:
     return _gaps(days).select("station_id", F.explode(F.sequence("date_from", "date_to")).alias("obs_date"))
 
 
+def _within(here: DataFrame, there: DataFrame, radius_km: float) -> DataFrame:
+    """The pairs of a ``position`` and a ``there`` whose rounded ``distance`` is at most ``radius_km``."""
+    pairs = radius_join(here, there, ("position", "there"), radius_km + GREAT_CIRCLE_KM.tie_margin)
+    measured = pairs.withColumn("distance", F.round("distance_km", GREAT_CIRCLE_KM.decimals))
+    return measured.where(F.col("distance") <= radius_km).drop("position", "there", "distance_km")
+
+
 def _station_pairs(asking: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
     """``station_id``, ``neighbour_id`` and ``distance`` for the other ``sites`` around each asking one."""
-    others = sites.select(F.col("station_id").alias("neighbour_id"), F.col("position").alias("there"))
-    reach, distance = radius_km + GREAT_CIRCLE_KM.tie_margin, F.round("distance_km", GREAT_CIRCLE_KM.decimals)
-    pairs = radius_join(asking.select("station_id", "position"), others, ("position", "there"), reach)
-    within = pairs.where((distance <= radius_km) & (F.col("station_id") != F.col("neighbour_id")))
-    return within.select("station_id", "neighbour_id", distance.alias("distance"))
+    others = sites.selectExpr("station_id AS neighbour_id", "position AS there")
+    return _within(asking.select("station_id", "position"), others, radius_km).where("station_id != neighbour_id")
 
 
 def gap_estimates(weather: DataFrame, stations: DataFrame, sources: int, radius_km: float) -> DataFrame:
@@ -117,29 +121,31 @@ def gap_estimates(weather: DataFrame, stations: DataFrame, sources: int, radius_
 def contradicted_readings(weather: DataFrame, stations: DataFrame, radius_km: float, tolerance: float) -> DataFrame:
     """The extreme temperatures from which at least two, and most, of the stations around differ by over ``tolerance``.
 
-    Disagreements are counted first, so that peers' values are gathered for a median only where one is reported.
+    Stations on one spot that report the same value get the same verdict, so they are judged once, and count as that
+    many peers. Disagreements are counted first; peers' values are gathered for a median only where one is reported.
     """
-    measures, sites = ("temp_max", "temp_min"), located(stations)
-    pairs = checkpoint(_station_pairs(sites, sites, radius_km).drop("distance"))
-    days = checkpoint(station_days(weather.select(*STATION_DAY, *measures)).drop("stored_rows"))
-    of_peers = days.select(F.col("station_id").alias("neighbour_id"), "obs_date", F.struct(*measures).alias("peer"))
+    measures, value = ["temp_max", "temp_min"], ["spot", "obs_date", "measure", "reading"]
+    sites = located(stations).select("station_id", "position", F.struct("lat", "lon").alias("spot"))
+    spots = checkpoint(sites.drop("station_id").distinct())
+    pairs = checkpoint(_within(spots, spots.toDF("there", "peer_spot"), radius_km).drop("distance"))
+    days = station_days(weather.select(*STATION_DAY, *measures)).join(sites, "station_id")
+    readings = days.unpivot([*STATION_DAY, "spot"], measures, "measure", "reading").dropna()
+    values = checkpoint(readings.groupBy(value).count())
+    of_peers = values.withColumnsRenamed({"spot": "peer_spot", "reading": "peer_reading"})
 
     def with_peers(rows: DataFrame) -> DataFrame:
-        return rows.join(pairs, "station_id").join(of_peers, ["neighbour_id", "obs_date"])
-
-    def tally(measure: str) -> Column:
-        differs = F.round(F.abs(F.col(measure) - F.col("peer")[measure]), 6) > tolerance
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.max(measure).alias("reading"),
-            F.count(F.col("peer")[measure]).cast("int").alias("peers"),
-            F.count_if(differs).cast("int").alias("disagreeing"),
-        )
-
-    tallies = with_peers(days).groupBy(*STATION_DAY).agg(F.array(*map(tally, measures)).alias("tallies"))
-    suspects = tallies.select(*STATION_DAY, F.inline("tallies")).where("disagreeing >= 2 AND 2 * disagreeing > peers")
-    peer_value = F.coalesce(*(F.when(F.col("measure") == name, F.col("peer")[name]) for name in measures))
-    return with_peers(checkpoint(suspects)).groupBy(suspects.columns).agg(F.median(peer_value).alias("peer_median"))
+        met = rows.join(pairs, "spot").join(of_peers, ["peer_spot", "obs_date", "measure"])
+        return met.withColumn("weight", F.expr("count - int(peer_spot = spot AND peer_reading = reading)"))
+
+    differs = F.round(F.abs(F.col("reading") - F.col("peer_reading")), 6) > tolerance
+    tallies = with_peers(values.drop("count")).groupBy(value).agg(
+        F.sum("weight").cast("int").alias("peers"),
+        F.sum(F.when(differs, F.col("weight"))).cast("int").alias("disagreeing"),
+    )
+    suspects = checkpoint(tallies.where("disagreeing >= 2 AND 2 * disagreeing > peers"))
+    median = F.percentile("peer_reading", 0.5, F.col("weight")).alias("peer_median")
+    verdicts = with_peers(suspects).groupBy(suspects.columns).agg(median)
+    return readings.join(verdicts, value).select("station_id", *verdicts.drop("spot").columns)
 
 
 def revisions(fetched: DataFrame, weather: DataFrame) -> DataFrame:

@@ -4,11 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from phenorisk.functions.geo import position_km
+from phenorisk.operators import skew
 from phenorisk.operators.spatial import connected_areas
 from phenorisk.plans import climate, labels, repairs, scoring
 from phenorisk.plans.edits import delete_preview
 from phenorisk.plans.phenology import current_generation
+from phenorisk.plans.places import station_distances
+from phenorisk.queries.weather import station_cross_check
 from phenorisk.sources.store import read_history
+from tests.comparison import assert_same_rows, sql_result
 from tests.tables import day, frame, tuples, write_tables
 
 ROWS, TASKS = 4000, 16
@@ -81,6 +85,42 @@ def test_places_on_one_spot(plain):
     assert areas.count() == areas.where(as_placed).count() == ROWS
 
 
+@pytest.mark.parametrize("adaptive", ["false", "true"])
+def test_the_pairs_of_stations_and_municipalities_on_one_spot(plain, adaptive):
+    session = plain.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", TASKS)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for setting in ("enabled", "coalescePartitions.enabled"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", adaptive)
+    spots = [(number, number % 2 * (1 + number // 100), number % 2 * (number % 100)) for number in range(3000)]
+    stations = frame(session, "stations", [(number, None, 0, lat, lon) for number, lat, lon in spots])
+    towns = frame(session, "municipalities", [(number, None, 0, None, lat, lon) for number, lat, lon in spots])
+    pairs = station_distances(towns, stations, radius_km=30.0)
+    assert largest_share(pairs) < 3 / TASKS and pairs.count() == 1500 * 1500 + 1500
+
+
+@pytest.mark.parametrize("broadcast_rows", [skew.MAX_BROADCAST_ROWS, 0])
+def test_tiles_hold_every_pair_once(plain, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    left = plain.range(300, numPartitions=2).selectExpr("if(id % 2 = 0, 0, nullif(id % 9, 3)) AS key", "id")
+    right = plain.range(90, numPartitions=2).selectExpr("if(id % 3 = 0, 0, nullif(id % 70, 5)) AS key", "id AS other")
+    assert_same_rows(skew.tiled_join(left, right, ["key"], tile_rows=2), left.join(right, "key"))
+
+
+def test_a_crowd_of_stations_on_one_spot_is_cross_checked_by_its_values(spark, tmp_path):
+    def high(station):
+        return 31.0 + station % 2 if station % 50 < 2 else 20.0 + station % 7 / 2
+
+    folder = write_tables(
+        tmp_path,
+        stations=[(station, None, 0, 0.1 * (station % 100 == 0), 0.0) for station in range(600)],
+        weather_daily=[(station, day(1), high(station), None, station % 20) for station in range(600)],
+    )
+    expected = sql_result(folder, "station_cross_check")
+    assert_same_rows(station_cross_check(spark, folder), expected)
+    assert set(expected["measure"].to_pylist()) == {"temp_max", "temp_min"}
+
+
 def test_the_captures_of_a_hot_municipality_are_found_without_a_shuffle(plain):
     captures = plain.range(ROWS, numPartitions=2).selectExpr("id AS capture_id", "if(id % 2 = 0, 0, id) AS plot_id")
     plots = plain.range(ROWS).selectExpr("id AS plot_id", "id div 2 AS municipality_id")
