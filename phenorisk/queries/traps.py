@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from phenorisk.operators.joins import only
-from phenorisk.plans import edits, labels, traps
+from phenorisk.plans import edits, labels, trap_rounds, traps
 from phenorisk.settings import HISTORY_START, RUN_DATE
 from phenorisk.sources.store import read_table, read_tables
 
@@ -56,6 +56,16 @@ def repeated_trap_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return traps.repeated_visits(read_table(spark, data_dir, "captures"))
 
 
+def missed_trap_rounds(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """The Monday, Wednesday and Friday rounds that each plot missed in each season of its municipality.
+
+    A season runs from the first to the last round that any plot of the municipality served that year. The risk label
+    takes three counts to be one week, so it is least reliable where ``longest_miss`` is long.
+    """
+    captures = read_table(spark, data_dir, "captures", HISTORY_START, run_date)
+    return trap_rounds.missed_rounds(captures, read_table(spark, data_dir, "plots"))
+
+
 def approx_trap_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many plots and municipalities were watched, and how many plots caught moths, by period."""
     return traps.coverage(*read_tables(spark, data_dir, "captures", "plots"))

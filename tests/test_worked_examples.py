@@ -14,7 +14,7 @@ from phenorisk.queries.feeds import station_readings
 from phenorisk.queries.model import feature_drift
 from phenorisk.queries.phenology import generation_calendar
 from phenorisk.queries.risk import risk_coverage
-from phenorisk.queries.traps import capture_day_lags
+from phenorisk.queries.traps import capture_day_lags, missed_trap_rounds
 from phenorisk.queries.weather import weather_gap_fill
 from tests.comparison import assert_same_rows, sql_result
 from tests.tables import column, day, forecast_body, forecast_day, station_body, tuples, write_tables
@@ -228,3 +228,18 @@ def test_a_body_cannot_close_its_envelope_and_may_repeat_a_key(spark, tmp_path):
 def test_crowded_stations_get_the_same_estimates_through_the_index(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(spatial, "CROWDED_CUBE", 1)
     assert_same_rows(weather_gap_fill(spark, awkward_dir), sql_result(awkward_dir, "weather_gap_fill"))
+
+
+def test_missed_rounds_count_from_the_season_of_the_whole_municipality(spark, tmp_path):
+    # 5 May 2025 is a Monday. Plot 1 serves both ends of a fortnight, 2 only a Friday round, and 3 a round of New Year.
+    visits = [(1, day(5)), (1, day(6)), (1, day(12)), (1, day(18)), (2, day(11)), (3, date(2022, 1, 2)), (4, day(1))]
+    folder = write_tables(
+        tmp_path,
+        plots=[(1, "north", 7), (2, "south", 7), (3, "east", 8), (4, "west", None)],
+        captures=[(number, plot, when, 0) for number, (plot, when) in enumerate(visits)],
+    )
+    assert tuples(missed_trap_rounds(spark, folder)) == [
+        (1, 2025, 7, 6, 3, 2, day(7)),
+        (2, 2025, 7, 6, 5, 3, day(12)),
+        (3, 2021, 8, 1, 0, 0, None),
+    ]
