@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenorisk.jobs.captures import apply_edits, edit_journal
+from phenorisk.jobs.loads import loads_since
 from phenorisk.jobs.repairs import apply_repairs, handled_repairs
 from phenorisk.plans import features
 from phenorisk.plans.repairs import APPLIED
@@ -38,14 +39,13 @@ def touched_municipalities(store: Store, run_date: date) -> DataFrame:
     """The places with a repair, load or trap edit since the table was written, or with days that the date lets in."""
     basis, history = _feature_table(store).notes, store.history()
     earlier, later = sorted([date.fromisoformat(basis["run_date"]), run_date])
-    unseen, loads = F.col("weather_version") > basis["weather_version"], store.table("weather_load_report")
+    unseen = F.col("weather_version") > basis["weather_version"]
 
     def newly_dated(rows: DataFrame, day: str, key: str) -> DataFrame:
         return rows.where((F.col(day) > earlier) & (F.col(day) <= later)).select(key)
 
     stations = handled_repairs(store).where(unseen & (F.col("outcome") == APPLIED)).select("station_id")
-    if loads.exists:
-        stations = stations.union(loads.read().where(unseen).select("station_id"))
+    stations = stations.union(loads_since(store, basis["weather_version"]).select("station_id"))
     plots = edit_journal(store).read().where(F.col("step") > basis["journal_step"]).select("plot_id")
     return features.affected_municipalities(
         history,

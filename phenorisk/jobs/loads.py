@@ -65,6 +65,15 @@ def report_load(store: Store, days: DataFrame, run_date: date) -> None:
     store.table("weather_load_report").replace_partitions(report)
 
 
+def loads_since(store: Store, weather_version: int) -> DataFrame:
+    """The ``station_id`` and ``days_appended`` of every entry in the load report after that version of the weather."""
+    report = store.table("weather_load_report")
+    if not report.exists:
+        return store.spark.createDataFrame([], "station_id bigint, days_appended bigint").limit(0)
+    later = range(weather_version + 1, store.table("weather_daily").version + 1)
+    return report.read(set(map(str, later))).select("station_id", "days_appended")
+
+
 def load_weather(store: Store, payloads: DataFrame, run_date: date) -> int:
     """Append each listed station's new days to the stored weather, and return how many there were."""
     table, receipts = store.maintained("weather_daily"), store.table("weather_receipts")

@@ -86,7 +86,8 @@ def restored_seasons(days: DataFrame, estimates: DataFrame) -> DataFrame:
     )
 
 
-def _municipal_state(weather: DataFrame, municipalities: DataFrame, as_of: date | None) -> DataFrame:
+def municipal_state(weather: DataFrame, municipalities: DataFrame, as_of: date | None) -> DataFrame:
+    """Each municipality with the :func:`season_state` of its station up to ``as_of``, if it has one."""
     today = F.lit(as_of).cast("date")
     this_season = station_days(weather.where(F.col("obs_date").between(F.trunc(today, "year"), today)))
     towns = municipalities.select("municipality_id", "station_id")
@@ -95,7 +96,7 @@ def _municipal_state(weather: DataFrame, municipalities: DataFrame, as_of: date
 
 def current_generation(weather: DataFrame, municipalities: DataFrame, as_of: date | None) -> DataFrame:
     """Each municipality's heat and generation on its station's last day of the season up to ``as_of``."""
-    return _municipal_state(weather, municipalities, as_of).select(
+    return municipal_state(weather, municipalities, as_of).select(
         "municipality_id",
         "station_id",
         F.col("last_date").alias("obs_date"),
@@ -111,7 +112,7 @@ def generation_outlook(
     weather: DataFrame, municipalities: DataFrame, forecasts: DataFrame, as_of: date | None
 ) -> DataFrame:
     """Each municipality's heat sum carried on through its forecast days, marking where a generation ``begins``."""
-    starts = _municipal_state(weather, municipalities, as_of)
+    starts = municipal_state(weather, municipalities, as_of)
     forecast_days = forecasts.groupBy("municipality_id", "forecast_date").agg(
         F.max("temp_max").alias("temp_max"), F.max("temp_min").alias("temp_min")
     )

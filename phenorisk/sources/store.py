@@ -19,6 +19,7 @@ from phenorisk.sources.table import StoredTable
 LAYOUTS = {
     "weather_daily": Layout.by_period("quarter", "obs_date", STATION_DAY),
     "forecasts": Layout.by_hash("municipality_id"),
+    "municipalities": Layout.by_hash("municipality_id"),
     "captures": Layout.by_period("quarter", "capture_date", ["capture_id", "capture_date"]),
     "predictions": Layout.by_period("day", "risk_date"),
     "training_features": Layout.by_period("year", "obs_date", MUNICIPALITY_DAY),
@@ -31,6 +32,7 @@ LAYOUTS = {
     "daily_load_log": Layout.by_period("day", "run_date"),
     "repair_ledger": Layout(partition="step"),
     "capture_journal": Layout(partition="step"),
+    "failover_log": Layout(partition="step"),
     "refused_entries": Layout.by_period("quarter", "submitted_at", ["edit_id", "submitted_at"]),
     # What the streams have seen, and what they keep current.
     "stream_weather_readings": Layout.by_period("quarter", "obs_date"),
@@ -49,6 +51,7 @@ _MAINTAINED_INPUTS = {
     "forecasts": ("NULL::bigint AS payload_id", "NULL::timestamp_ntz AS fetched_at"),
     "captures": ("NULL::bigint AS edit_id",),
     "predictions": (),
+    "municipalities": (),
 }
 
 
@@ -116,5 +119,9 @@ class Store:
             return self.table(name).read(date_from=date_from, date_to=date_to).select(*COLUMNS[name])
         return read_table(self.spark, self.data_dir, name, date_from, date_to)
 
+    def season_weather(self, as_of: date | None) -> DataFrame:
+        """The weather from 1 January through ``as_of``."""
+        return self.read("weather_daily", as_of and date(as_of.year, 1, 1), as_of)
+
     def history(self) -> History:
         return History(*map(self.read, HISTORY_TABLES))
