@@ -28,6 +28,11 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def seeded_digest(seed: int, row_id: str) -> Column:
+    """The hexadecimal SHA-256 of ``<seed>:<id>``: a draw that any other tool can repeat. A null id counts as empty."""
+    return F.sha2(F.concat(F.lit(f"{seed}:"), or_empty(F.col(row_id).cast("string"))), 256)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive items starts, and at last where they end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
