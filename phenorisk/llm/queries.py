@@ -4,12 +4,15 @@ The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``
 and ``embeddings.parquet`` (vec_id, embedding).
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenorisk.llm import bpe
+from phenorisk.llm.centroids import cluster_vectors
+from phenorisk.llm.fill_in_middle import fill_in_middle, restored
 from phenorisk.llm.html_extraction import extract_main_text, fit_block_classifier
 from phenorisk.llm.lm_scoring import score_corpus
 from phenorisk.llm.mixing import cycling_weights, plan_mix
@@ -101,3 +104,19 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, as 16 hexadecimal digits, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir), shingle_words=3, radius=2)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster of eight, its squared distance and the inertias, with a digest of its centroid."""
+    clusters = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clusters.centroids]
+    return clusters.members.withColumn("centroid_sha256", F.lit(digests).cast("array<string>")[F.col("cluster")])
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle, with digests of the result and of the text restored from it."""
+    return fill_in_middle(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
