@@ -1,12 +1,11 @@
 """Quality rules whose limits adapt to each language and source. Only built-in functions are used.
 
 What is ordinary for source code or for German would be suspect in English news, so the limits follow the group.
-Each task sketches the signals' quantiles, the sketches are merged per language and source, and a document is
-rejected if a signal lies far outside the quartiles of its own group. Unlike a cut at a percentile, that rejects
-nothing in a clean source, and up to a quarter of a dirty one for each signal.
+Each signal is sketched per language and source, and a document is rejected if one lies far outside the usual range of
+its own group. Unlike a cut at a percentile, that rejects nothing in a clean source, and much in a dirty one.
 
-The margin beyond the quartiles has a fixed floor, which decides wherever they lie close together. In a group whose
-texts mostly have no symbols and no repeated lines, a text may have one symbol in ten words and repeat half its lines.
+Both the range and the margin beyond it come from the sketches. Every group's sketch is merged with a fixed weight of
+its language's, and that with as much of the corpus's. So a group is judged the more by its own texts the more it has.
 """
 
 from collections.abc import Mapping
@@ -15,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phenorisk.llm import sketches
 from phenorisk.llm.shuffles import lookup
 from phenorisk.llm.text import WORD, or_empty, words_of
-from phenorisk.sources.scratch import checkpoint
+from phenorisk.sources.scratch import checkpoint, new_run_folder
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -27,46 +27,43 @@ MAX_REPEAT_PERCENT = 50
 _SYMBOLS = r"[#*$%&|<>]+"
 _WINDOW_WORDS = 3
 
-# A quartile is off by at most one part in this many of its group.
-_SKETCH_ACCURACY = 2000
-# Bounds the number of sketches that meet in the task of one group.
-_MAX_SKETCHING_TASKS = 2048
-
 
 @dataclass(frozen=True)
 class Fence:
-    """Rejects documents in which ``count / per`` lies more than ``width`` spreads beyond their group's quartiles.
+    """Rejects documents in which ``count / per`` lies more than ``width`` spreads beyond their group's usual range.
 
-    The spread is the distance between the quartiles, but at least ``min_spread``, since most texts have none at all
-    of some signals.
+    That range leaves out a ``tail`` of the texts at each end. The spread is its width, plus the step that one more
+    count makes in a text of the group's median length, since most texts have none at all of some signals.
     """
 
     count: str
     per: str
-    min_spread: float
+    tail: float = 0.25
     width: float = 4.0
     both_sides: bool = False
 
     def signal(self) -> Column:
         return F.try_divide(self.count, self.per)
 
-    def quartiles(self) -> Column:
-        return F.percentile_approx(self.signal(), [0.25, 0.75], _SKETCH_ACCURACY)
-
-    def is_crossed(self, quartiles: Column) -> Column:
-        margin = self.width * F.greatest(quartiles[1] - quartiles[0], F.lit(self.min_spread))
-        above = self.signal() > quartiles[1] + margin
-        return above | (self.signal() < quartiles[0] - margin) if self.both_sides else above
+    def limits(self, signals: Column, lengths: Column) -> Column:
+        """The ``low`` and ``high`` limit, from a group's sketches of the signal and of what it is counted per."""
+        low, high = sketches.quantile(signals, self.tail), sketches.quantile(signals, 1 - self.tail, upper_edge=True)
+        margin = self.width * (high - low + 1 / sketches.quantile(lengths, 0.5))
+        return F.struct((low - margin if self.both_sides else F.lit(0.0)).alias("low"), (high + margin).alias("high"))
 
 
 FENCES = {
-    "word_length": Fence("word_chars", "n_words", min_spread=0.5, both_sides=True),
-    "symbols": Fence("n_symbols", "n_words", min_spread=0.025),
-    "capitals": Fence("n_capitals", "word_chars", min_spread=0.05),
-    "repeated_lines": Fence("n_dup_lines", "n_lines", min_spread=0.125),
-    "repeated_words": Fence("n_repeat_words", "n_words", min_spread=0.1),
+    "word_length": Fence("word_chars", "n_words", both_sides=True),
+    "symbols": Fence("n_symbols", "n_words"),
+    "capitals": Fence("n_capitals", "word_chars"),
+    # Repeats are rare in good texts but come in lumps, so their quartiles say nothing of how far they usually go.
+    "repeated_lines": Fence("n_dup_lines", "n_lines", tail=0.05),
+    "repeated_words": Fence("n_repeat_words", "n_words", tail=0.05),
 }
 
+# A group's language, and a language's corpus, weigh in as this many texts.
+BORROWED_TEXTS = 50
+
 
 def _words_in_repeated_windows(windows: Column) -> Column:
     """How many words the windows cover that occur twice or more, given all windows sorted by their words."""
@@ -84,19 +81,18 @@ def _words_in_repeated_windows(windows: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(pairs, covered_by_pair))))
 
 
-def _row_key() -> Column:
-    """Tells apart rows that could be judged differently, even if their ids are equal or null."""
-    return F.struct("doc_id", "lang", "source", F.xxhash64("text").alias("text_hash")).alias("key")
-
+def _count_signals(docs: DataFrame, carried: str = "doc_id") -> DataFrame:
+    """The counts of every text, beside its ``group`` and the ``carried`` columns as the struct ``row``.
 
-def _count_signals(docs: DataFrame) -> DataFrame:
-    """The counts of every text. Each is made within its row, in time n log n, so no word is ever shuffled."""
+    Each count is made within its row, in time n log n, so no word is ever shuffled.
+    """
 
     def characters_in(pattern: str) -> Column:
         return F.length("text") - F.length(F.regexp_replace("text", pattern, ""))
 
     split = docs.select(
-        _row_key(),
+        F.struct(carried).alias("row"),
+        F.struct("lang", "source").alias("group"),
         or_empty("text").alias("text"),
         words_of("text").alias("words"),
         F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD)).alias("lines"),
@@ -114,52 +110,73 @@ def _count_signals(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _words_in_repeated_windows(F.col("windows")),
     }
     with_windows = split.withColumn("windows", F.sort_array(F.arrays_zip(*shifted, starts)))
-    return with_windows.select("key", *(count.cast("long").alias(name) for name, count in counts.items()))
+    counted = with_windows.select("row", "group", *(count.cast("long").alias(name) for name, count in counts.items()))
+    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
 
-def _group_quartiles(signals: DataFrame, fences: Mapping[str, Fence], min_group: int) -> DataFrame:
-    """The ``quartiles`` of each ``group``. A small group takes its language's, and a small language the corpus's."""
-    sketches = F.struct(*(fence.quartiles().alias(name) for name, fence in fences.items())).alias("quartiles")
-    worded = signals.where("n_words > 0").select("*", "group.*").coalesce(_MAX_SKETCHING_TASKS)
-    level = F.bit_count(F.grouping_id()).alias("level")
-    merged = checkpoint(worded.rollup("lang", "source").agg(level, F.count("*").alias("size"), sketches))
-    trusted = F.when(F.col("size") >= min_group, F.col("quartiles"))
-    language = F.struct("lang").alias("language")
+def _sketched(signals: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """The ``sketches`` of some values for each group, at ``level`` 1 for each language, and at 2 for the corpus.
 
-    groups = merged.where("level = 0").select(F.struct("lang", "source").alias("group"), language, trusted.alias("own"))
-    languages = merged.where("level = 1").select(language, trusted.alias("of_language"))
-    of_corpus = merged.where("level = 2").select("quartiles").scalar()
-    both = lookup(groups, languages, "language", "group")
-    return both.select("group", F.coalesce("own", "of_language", of_corpus).alias("quartiles"))
+    Weights are summed bucket by bucket before they are collected, so a large group costs its task no more.
+    """
+    entry, group = ["name", "bucket"], ["lang", "source"]
+    buckets = (F.struct(F.lit(name).alias("name"), sketches.bucket_of(values[name]).alias("bucket")) for name in values)
+    counts = signals.select("group.*", F.inline(F.array(*buckets))).groupBy(*group, *entry).count()
+    levels = counts.groupingSets([[*group[:kept], *entry] for kept in (2, 1, 0)], *group, *entry)
+    weights = levels.agg(F.bit_count(F.grouping_id()).alias("level"), F.sum("count").cast("double").alias("weight"))
+    lists = (F.collect_list(F.when(F.col("name") == name, F.struct("bucket", "weight"))).alias(name) for name in values)
+    return checkpoint(weights.groupBy("level", *group).agg(F.struct(*lists).alias("sketches")))
+
+
+def _group_limits(signals: DataFrame, fences: Mapping[str, Fence]) -> DataFrame:
+    """The ``limits`` of every ``group``, by fence, from the texts that pass the base rules."""
+    values = {name: fence.signal() for name, fence in fences.items()} | {f.per: F.col(f.per) for f in fences.values()}
+    sketched, language = _sketched(signals.where("NOT base_failed"), values), F.struct("lang").alias("language")
+    blends = (sketches.merged(F.col("sketches")[n], F.col("wider")[n], BORROWED_TEXTS).alias(n) for n in values)
+    blended = F.struct(*blends)
+
+    in_corpus = sketched.where("level = 1").withColumn("wider", sketched.where("level = 2").select("sketches").scalar())
+    groups = sketched.where("level = 0").select(F.struct("lang", "source").alias("group"), language, "sketches")
+    in_language = lookup(groups, in_corpus.select(language, blended.alias("wider")), "language", "group")
+    limits = (fence.limits(F.col("own")[name], F.col("own")[fence.per]).alias(name) for name, fence in fences.items())
+    return in_language.withColumn("own", blended).select("group", F.struct(*limits).alias("limits"))
+
+
+def _verdicts(signals: DataFrame, fences: Mapping[str, Fence]) -> DataFrame:
+    def is_crossed(name: str) -> Column:
+        return ~fences[name].signal().between(F.col("limits")[name]["low"], F.col("limits")[name]["high"])
+
+    joined = lookup(signals, _group_limits(signals, fences), "group", "row.doc_id")
+    judged = joined.withColumn("outliers", F.array_compact(F.array(*(F.when(is_crossed(n), n) for n in fences))))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
 
 
-def _verdicts(docs: DataFrame, fences: Mapping[str, Fence], min_group: int) -> DataFrame:
-    signals = checkpoint(_count_signals(docs)).withColumn("group", F.struct("key.lang", "key.source"))
-    joined = lookup(signals, _group_quartiles(signals, fences, min_group), "group", "key")
-    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    crossed = (F.when(fence.is_crossed(F.col("quartiles")[name]), name) for name, fence in fences.items())
-    judged = joined.withColumns(
-        {"base_failed": (F.col("n_words") < MIN_WORDS) | too_repetitive, "outliers": F.array_compact(F.array(*crossed))}
-    )
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
+def quality_limits(docs: DataFrame, fences: Mapping[str, Fence] = FENCES) -> DataFrame:
+    """For each ``lang`` and ``source`` with a text that passes the base rules, every fence's ``low`` and ``high``."""
+    return _group_limits(checkpoint(_count_signals(docs)), fences).select("group.*", "limits.*")
 
 
-def judge_quality(docs: DataFrame, fences: Mapping[str, Fence] = FENCES, min_group: int = 50) -> DataFrame:
+def judge_quality(docs: DataFrame, fences: Mapping[str, Fence] = FENCES) -> DataFrame:
     """For every row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and the ``outliers`` among its signals.
 
     ``n_dup_lines`` counts the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in
     3-word windows that occur twice or more. A text with under 50 words, or with more than half of them repeated, is
-    ``base_failed`` in any group. The others are kept unless they cross one of the ``fences``. A group of fewer than
-    ``min_group`` texts is judged by its whole language, or else by the corpus.
+    ``base_failed`` in any group. The others are kept unless they cross one of the ``fences``.
 
     A null or empty text has all counts 0 and fails; long texts are counted whole. A null language or source is one
     like any other. A signal exactly on its fence passes. Repeated rows and those without an id all count and are all
     returned. Other columns are ignored, and no rows give no rows.
     """
-    return _verdicts(docs, fences, min_group).select("key.doc_id", *COUNTS, "base_failed", "kept", "outliers")
+    judged = _verdicts(checkpoint(_count_signals(docs)), fences)
+    return judged.select("row.doc_id", *COUNTS, "base_failed", "kept", "outliers")
+
 
+def keep_good(docs: DataFrame, fences: Mapping[str, Fence] = FENCES) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``judge_quality`` keeps.
 
-def keep_good(docs: DataFrame, fences: Mapping[str, Fence] = FENCES, min_group: int = 50) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``judge_quality`` keeps."""
-    rejected = _verdicts(docs, fences, min_group).where("NOT kept").select("key")
-    return docs.select(_row_key(), F.struct("*").alias("row")).join(rejected, "key", "left_anti").select("row.*")
+    Rows are written to the shared folder beside their counts, so they are counted once and meet only their limits.
+    """
+    folder = new_run_folder(docs.sparkSession)
+    _count_signals(docs, carried="*").write.parquet(folder)
+    return _verdicts(docs.sparkSession.read.parquet(folder), fences).where("kept").select("row.*")

@@ -2,9 +2,11 @@
 
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from phenorisk.llm.quality import COUNTS, _count_signals, judge_quality, keep_good
+from phenorisk.llm import sketches
+from phenorisk.llm.quality import COUNTS, FENCES, _count_signals, judge_quality, keep_good, quality_limits
 from phenorisk.llm.queries import quality_verdicts, read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tests.tables import tuples
@@ -46,6 +48,35 @@ def test_limits_follow_the_group_and_a_small_group_borrows_wider_ones(spark):
     assert Counter(tuples(kept, "doc_id", "text", "lang", "source")) == Counter(rows + staying)
 
 
+def test_one_text_more_does_not_turn_the_verdict_on_a_source(spark):
+    rows = [(seed, prose(seed, 80), "en", "news") for seed in range(600)]
+    rows += [(size * 100 + seed, with_symbols(seed), "en", f"code {size}") for size in (49, 50) for seed in range(size)]
+    assert judge_quality(documents(spark, rows)).where("kept").count() == len(rows)
+
+
+def test_the_margin_follows_the_length_of_a_group_s_texts_and_a_signal_on_its_fence_passes(spark):
+    rows = [(None, prose(seed, size), "en", str(size)) for size in (64, 256) for seed in range(60)]
+    rows += [(count, prose(0, 64) + "#" * count, "en", source) for count in (1, 4, 5) for source in ("64", "256")]
+    kept = keep_good(documents(spark, rows)).where("doc_id IS NOT NULL")
+    assert tuples(kept, "doc_id", "source") == [(1, "256"), (1, "64"), (4, "64")]
+
+
+def test_every_limit_differs_between_the_sample_s_groups(spark, medium_dir):
+    limits = quality_limits(read_corpus_table(spark, medium_dir)).collect()
+    assert all(len({row[name].high for row in limits}) >= 3 for name in FENCES)
+
+
+def test_the_edges_of_a_merged_sketch_enclose_the_true_quantile(spark):
+    values = np.random.default_rng(1).lognormal(size=400) * (np.arange(400) % 5 > 0)
+    entry = F.struct(sketches.bucket_of(F.col("value")).alias("bucket"), F.lit(1.0).alias("weight"))
+    own, other = (F.collect_list(F.when(F.col("is_own") == side, entry)) for side in (True, False))
+    rows = spark.createDataFrame([(n < 300, v) for n, v in enumerate(values.tolist())], "is_own boolean, value double")
+    merged = rows.agg(sketches.merged(own, other, 200).alias("sketch"))
+    for share in (0.1, 0.5, 0.95):
+        low, high = merged.select(*(sketches.quantile(F.col("sketch"), share, edge) for edge in (False, True))).first()
+        assert low <= np.quantile([*values, *values[300:]], share, method="inverted_cdf") <= high <= 1.022 * low
+
+
 def test_counting_needs_no_python_and_no_shuffle(spark, small_dir, capsys):
     _count_signals(read_corpus_table(spark, small_dir)).explain()
     plan = capsys.readouterr().out
