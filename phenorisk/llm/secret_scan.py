@@ -1,7 +1,7 @@
 """Finding credentials in texts: by their known shapes, and by how badly they compress.
 
 A key has no shape that a pattern could know, but unlike an identifier it resembles nothing around it. So each
-string that follows a sensitive word is appended to the text that surrounds it and compressed by zstandard, primed
+string in the statement after a sensitive word is appended to the text around it and compressed by zstandard, primed
 with a dictionary of common identifiers. If that takes about as many extra bytes as a random string of its length
 and alphabet would, it is reported as ``novel``. So is the whole body of a PEM key, if that holds for one of its lines.
 """
@@ -34,24 +34,36 @@ _SENSITIVE = (
     "|session|signature|token)s?)"
 )
 # One of them as a word or as a part of an identifier, or the user name in a URL.
-_CUE = re.compile(rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])){_SENSITIVE}(?![a-z])|://[\w.-]{{1,64}}:", re.ASCII)
+_SENSITIVE_WORD = rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])){_SENSITIVE}(?![a-z])"
+_URL_USER = r"://[\w.-]++:"
+_CUE = re.compile(f"{_SENSITIVE_WORD}|{_URL_USER}", re.ASCII)
 # The same more loosely, in the syntax of Arrow's matcher.
 _POSSIBLE_CUE = rf"{_SENSITIVE}[^a-z]|://[\w.-]+:"
 _CANDIDATE = re.compile(r"[\w+/~!$%^*#-]+(?:\.[\w+/~!$%^*#-]+)*(?:=+(?![\w\"']))?", re.ASCII)
 # A digit next to a letter, or an inner capital that starts no word. Plain words and numbers have neither.
 _MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z](?![a-z]{2})")
-# What directly follows an assignment or "Bearer" is a value even if it looks plain, unless it is the rest of a URL.
-_ANNOUNCEMENT = re.compile(r"""(?:[:=]|(?i:bearer))[\s"'`(\[\\|>+-]*\Z""", re.ASCII)
-_REST_OF_URL = re.compile(r"(?<=:)(?://|[0-9]{1,5}/)")
-_SPACE = re.compile(r"\s*", re.ASCII)
+_MAIL_HOST = re.compile(r"(?<=@)[a-z0-9-]++\.[a-z]")
+# What may stand between an assignment and its value: white space, quotes, brackets and the marks of folded lines.
+_LEAD_IN = r"""(?:[\s"'`(\[\\|>]|[+-](?=\s))*+"""
+# A statement ends with its sentence or its line, unless that breaks off where a value is due.
+_STATEMENT = re.compile(rf"(?:(?:[:=]|(?i:bearer)){_LEAD_IN}|[(\[\\]\s*+|[^\n.!?]|[.!?](?!\s))*+[.!?]?", re.ASCII)
+# What is assigned to a sensitive name, or follows "Bearer" or a URL's user, is a value even if it looks plain.
+_ASSIGNED = r"""[\w.-]*+(?P<assigned>["'\]]*+[ \t]*+(?::[ \t]++\w++[ \t]++(?==))?[:=]++(?!//))?"""
+_ANNOUNCEMENT = re.compile(
+    rf"(?:(?P<named>(?i:bearer)\s|{_URL_USER}(?![0-9]{{1,5}}/))|{_SENSITIVE_WORD}{_ASSIGNED}){_LEAD_IN}", re.ASCII
+)
+# Before a string, these make it a name that the text itself defines.
+_DEFINERS = tuple(f"{word} " for word in "class const def fn func function import let var".split())
 
 # Between the lines of a PEM block, which may be indented, commented out or written as string literals.
 _PEM_GAP = r"""(?:\\+[nrt]|[\s"',#>*\\]|(?:\+|//)(?=[\s"']))"""
 _BASE64 = "[A-Za-z0-9+/=]"
 _PEM_LINE = re.compile(rf"{_PEM_GAP}*+({_BASE64}+)", re.ASCII)
 # The group is the body after any headers: full lines, a shorter one and a checksum. The END line may be missing.
+# Headers stop at the next BEGIN, so that no line is read for more than one key.
 _PEM_KEY = re.compile(
-    rf"BEGIN (?![\w ]{{0,40}}PUBLIC)[\w ]{{0,40}}(?i:key)(?: BLOCK| V1)? ?-*+(?:{_PEM_GAP}|[A-Za-z-]++: [^\n\\]*+)*+"
+    rf"BEGIN (?![\w ]{{0,40}}PUBLIC)[\w ]{{0,40}}(?i:key)(?: BLOCK| V1)? ?-*+"
+    rf"(?:{_PEM_GAP}|[A-Za-z-]++: (?:(?!BEGIN )[^\n\\])*+)*+"
     rf"((?:{_PEM_GAP}*+{_BASE64}{{16,}}+)++"
     rf"""(?:{_PEM_GAP}++{_BASE64}++(?=[ \t]*+(?:[\r\n\\"']|----|\Z)))?(?:{_PEM_GAP}++={_BASE64}{{4}})?)""",
     re.ASCII,
@@ -79,6 +91,8 @@ _PADDING = bytes(32)
 _CODE_TABLE_BYTES = 14
 # No key is written in a narrower alphabet than hexadecimal digits.
 _MIN_ALPHABET = 16
+# The kinds of character that a guesser would have to try, with their sizes. A first capital adds hardly anything.
+_CHARACTER_KINDS = {"[a-z]": 26, "(?<=.)[A-Z]": 26, "[0-9]": 10, r"[^\w./-]": 8}
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -89,10 +103,9 @@ Span = tuple[str, int, int]
 class Novelty:
     """When a string counts as an incompressible secret."""
 
-    min_length: int = 12
-    # It starts at most this many characters after a sensitive word, on the same line. If that line breaks off where
-    # a value is due, the count starts again with the next line that is not blank.
-    reach: int = 32
+    # Its new characters would take this many bits to guess: 12 small letters, or 10 letters and digits of either case.
+    # Anything short is new to a compressor, but few short words are keys.
+    min_bits: float = 56.0
     # Characters on each side that it is compressed against.
     context: int = 1024
     # Its marginal compressed size is at least this share of a random string's.
@@ -106,6 +119,23 @@ def _bytes_if_random(value: str) -> float:
     return min(len(value), _CODE_TABLE_BYTES + len(value) * bits_per_character / 8)
 
 
+def _bits_a_character(value: str) -> float:
+    return math.log2(max(1, sum(size for kind, size in _CHARACTER_KINDS.items() if re.search(kind, value))))
+
+
+def _candidates(text: str) -> Iterator[re.Match]:
+    """The strings that could be keys, in the statements that go on from a sensitive word."""
+    end = 0
+    while cue := _CUE.search(text, end):
+        end = _STATEMENT.match(text, cue.start()).end()
+        announced = {found.end() for found in _ANNOUNCEMENT.finditer(text, cue.start(), end) if found.lastgroup}
+        # The rest of the identifier that holds the sensitive word is a name, not a value.
+        name = _CANDIDATE.match(text, cue.start()) or cue
+        for value in _CANDIDATE.finditer(text, name.end(), end):
+            if value.start() in announced or (_MIXED.search(value[0]) and not _MAIL_HOST.match(text, value.start())):
+                yield value
+
+
 class _Scanner:
     """Scans the texts of one batch."""
 
@@ -135,57 +165,24 @@ class _Scanner:
                 if len(match[1]) >= min_length:
                     yield kind, *match.span(1)
 
-    def _limit(self, text: str, cue: re.Match) -> int:
-        """Where the reach of a sensitive word ends."""
-        first, position = cue.span()
-        while True:
-            line, line_break, _ = text[position : position + self.novelty.reach + 1].partition("\n")
-            end = position + len(line)
-            is_open = _ANNOUNCEMENT.search(text, first, end) or line.rstrip().endswith(("(", "[", "\\"))
-            # A sensitive word on a later line reaches on by itself.
-            if not (line_break and is_open) or (first > cue.start() and _CUE.search(line)):
-                return end
-            first = position = _SPACE.match(text, end).end()
-
-    def _candidates(self, text: str) -> dict[int, str]:
-        """The strings in a sensitive context, by their start."""
-        found, position = {}, 0
-        for cue in _CUE.finditer(text):
-            if cue.start() >= position:
-                # The rest of the identifier that holds the sensitive word is a name, not a value.
-                name = _CANDIDATE.match(text, cue.start())
-                position = name.end() if name else cue.end()
-            since, limit = cue.start(), self._limit(text, cue)
-            while beginning := _CANDIDATE.search(text, position, limit):
-                match = _CANDIDATE.match(text, beginning.start())
-                start, position = match.span()
-                if len(match[0]) >= self.novelty.min_length:
-                    announced = _ANNOUNCEMENT.search(text, since, start) and not _REST_OF_URL.match(text, start)
-                    since = start
-                    if announced or _MIXED.search(match[0]):
-                        found[start] = match[0]
-        return found
-
     def _novel(self, text: str, known: set[tuple[int, int]]) -> Iterator[Span]:
-        bodies = {
-            key.span(1): {line.start(1): line[1] for line in _PEM_LINE.finditer(text, *key.span(1))}
-            for key in _PEM_KEY.finditer(text)
-        }
-        values, covered_ends = self._candidates(text), set()
-        candidates = values | {start: line for lines in bodies.values() for start, line in lines.items()}
-        for body, lines in bodies.items():
-            long_lines = (start for start, line in lines.items() if len(line) >= self.novelty.min_length)
-            if any(self._is_novel(text, start, candidates) for start in long_lines):
-                covered_ends.update(start + len(line) for start, line in lines.items())
-                yield NOVEL, *body
-        for start, value in values.items():
-            end = start + len(value)
-            if (start, end) not in known and end not in covered_ends and self._is_novel(text, start, candidates):
-                yield NOVEL, start, end
-
-    def _is_novel(self, text: str, start: int, candidates: dict[int, str]) -> bool:
-        block = self._block_bytes(self._context(text, start, candidates).encode(), candidates[start].encode())
-        return block - self.overhead >= self.novelty.threshold * _bytes_if_random(candidates[start])
+        covered_ends = set()
+        for key in _PEM_KEY.finditer(text):
+            lines = [line.span(1) for line in _PEM_LINE.finditer(text, *key.span(1))]
+            if any(self._is_novel(text, *line) for line in lines):
+                covered_ends.update(end for _, end in lines)
+                yield NOVEL, *key.span(1)
+        for value in _candidates(text):
+            if value.span() not in known and value.end() not in covered_ends and self._is_novel(text, *value.span()):
+                yield NOVEL, *value.span()
+
+    def _is_novel(self, text: str, start: int, end: int) -> bool:
+        value = text[start:end]
+        bits, least = _bits_a_character(value), self.novelty.min_bits
+        if len(value) * bits < least:
+            return False
+        new_bytes = self._block_bytes(self._context(text, start, end).encode(), value.encode()) - self.overhead
+        return new_bytes * bits >= least and new_bytes >= self.novelty.threshold * _bytes_if_random(value)
 
     def _block_bytes(self, context: bytes, value: bytes) -> int:
         """In a block of its own, a value can refer to the context but cannot change what the context costs."""
@@ -194,15 +191,12 @@ class _Scanner:
             block = stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         return len(block)
 
-    def _context(self, text: str, start: int, candidates: dict[int, str]) -> str:
-        """The text around a candidate, without the equal candidates: a key that is set twice is still a key."""
-        value, first = candidates[start], max(0, start - self.novelty.context)
-        kept, position = [], first
-        for part in text[first : start + len(value) + self.novelty.context].split(value):
-            position += len(part)
-            kept += [part, "" if candidates.get(position) == value else value]
-            position += len(value)
-        return "".join(kept[:-1])
+    def _context(self, text: str, start: int, end: int) -> str:
+        """The text around a string. A key that is used again is still a key, so only its definitions are left in."""
+        value = text[start:end]
+        before, after = text[max(0, start - self.novelty.context) : start], text[end : end + self.novelty.context]
+        *parts, last = (before + after).split(value)
+        return "".join(part + value * part.endswith(_DEFINERS) for part in parts) + last
 
 
 def find_secrets(docs: DataFrame, novelty: Novelty = Novelty()) -> DataFrame:
