@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-# What the markup calls the part of the page that a block lies in, from least to most like the main text.
+# What the tags call the part of the page that a block lies in, from least to most like the main text.
 BOILERPLATE, UNMARKED, CONTENT, ARTICLE = range(4)
 
 # HTML elements by their role.
@@ -40,17 +40,32 @@ _BOILERPLATE_NAMES = frozenset(
     login menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply
     respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
-_HEADER_NAMES = frozenset("header masthead topbar".split())
+HEADER_NAMES = frozenset("header masthead topbar".split())
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 # A name such as "has-sidebar" describes the layout around an element, not the element.
 _NAME = re.compile(r"\b(?:has|no|with)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+(?![a-z]))")
 # On an article, a name such as "category-social" tells what it is about.
 _TOPIC = re.compile(r"\b(?:category|tag)[-_]\S+")
+# Within the content, an id such as "related-work" is mostly an anchor that repeats the wording of a heading.
+_ANCHOR_WEIGHT = 0.15
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has such a number, and Python refuses to convert very long ones.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 
 
+@dataclass(eq=False)
+class Hint:
+    """An element that may be boilerplate, going by its name. Only the whole page can tell how much that means."""
+
+    # The words that suggest it.
+    words: frozenset[str]
+    # Whether one of its names is nothing but such words, as "comments" is and "comments-open" is not.
+    is_plain: bool
+    weight: float
+    # The next such element around it.
+    outer: "Hint | None"
+
+
 @dataclass
 class Block:
     text: str
@@ -62,12 +77,15 @@ class Block:
     parent: int
     # The steps through the tree of block elements from the block before it.
     distance: int
+    # The innermost hint around most of its characters.
+    hint: Hint | None
 
 
 @dataclass
 class _Element:
     tag: str
     zone: int = UNMARKED
+    hint: Hint | None = None
     in_link: bool = False
     unseen: bool = False
     # Within a button, a fallback or the like, where no tag ends the text around it.
@@ -75,16 +93,15 @@ class _Element:
     is_block: bool = False
 
 
-def _names(outer: int, tag: str, attributes: dict[str, str | None]) -> set[str]:
-    """The words that tell an element's role. The id of a heading in the content only repeats its wording."""
+def _names(tag: str, described: str) -> list[set[str]]:
+    """The words of each name in an attribute."""
 
-    def words(text: str) -> set[str]:
-        return {name.lower() for name in _NAME.findall(text)}
+    def words(text: str) -> list[set[str]]:
+        return [{word.lower() for word in _NAME.findall(name)} for name in text.split()]
 
-    telling = ("class", "role") if tag in _HEADING_TAGS and outer >= CONTENT else ("class", "id", "role")
-    described = " ".join(attributes.get(name) or "" for name in telling)
     names = words(described)
-    return words(_TOPIC.sub("", described)) if tag == "article" or names & _CONTENT_NAMES else names
+    is_content = tag == "article" or any(name & _CONTENT_NAMES for name in names)
+    return words(_TOPIC.sub("", described)) if is_content else names
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -92,19 +109,33 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
-def _zone_within(outer: int, tag: str, attributes: dict[str, str | None]) -> int:
+def _role_within(outer: _Element, tag: str, attributes: dict[str, str | None]) -> tuple[int, Hint | None]:
+    """The zone of an element and the innermost hint that holds for it."""
     if tag in ("html", "body"):
-        return outer
+        return outer.zone, outer.hint
     if tag == "main" or attributes.get("role") == "main":
-        return max(outer, CONTENT)
-    names = _names(outer, tag, attributes) if attributes else set()
-    # Inside the article, a header holds its title.
-    page_header = outer == UNMARKED and (tag == "header" or names & _HEADER_NAMES)
-    if outer == BOILERPLATE or page_header or tag in _BOILERPLATE_TAGS or names & _BOILERPLATE_NAMES:
-        return BOILERPLATE
+        return max(outer.zone, CONTENT), None
+    classes = ids = []
+    if attributes:
+        classes = _names(tag, f"{attributes.get('class') or ''} {attributes.get('role') or ''}")
+        ids = _names(tag, attributes.get("id") or "")
+    words = set().union(*classes, *ids)
+    is_header = tag == "header" or words & HEADER_NAMES
+    if outer.zone == BOILERPLATE or tag in _BOILERPLATE_TAGS or (is_header and outer.zone == UNMARKED):
+        return BOILERPLATE, None
+
+    hint, suspect = outer.hint, _BOILERPLATE_NAMES & words
+    if suspect:
+        is_plain = any(name and name <= suspect for name in classes + ids)
+        only_by_id = outer.zone >= CONTENT and not any(name & suspect for name in classes)
+        is_anchor = only_by_id and (tag in _HEADING_TAGS or not is_plain)
+        hint = Hint(suspect, is_plain, _ANCHOR_WEIGHT if is_anchor else 1.0, hint)
+    elif is_header and outer.zone == CONTENT:
+        # Inside the article a header holds its title. Around that, it may as well be the site's.
+        hint = Hint(HEADER_NAMES, True, 1.0, hint)
     if tag == "article":
-        return ARTICLE
-    return max(outer, CONTENT) if names & _CONTENT_NAMES else outer
+        return ARTICLE, hint
+    return max(outer.zone, CONTENT if words & _CONTENT_NAMES else UNMARKED), hint
 
 
 class _BlockReader(HTMLParser):
@@ -123,6 +154,7 @@ class _BlockReader(HTMLParser):
         self._last_depth = self._least_depth = 0
         self._parts: list[str] = []
         self._link_characters = 0
+        self._hinted_characters = Counter()
 
     def read(self, html: str) -> "_BlockReader":
         self.feed(html)
@@ -138,19 +170,21 @@ class _BlockReader(HTMLParser):
             container, depth, text = self._container(), len(self._containers), " ".join(words)
             link_share = self._link_characters / (len(text) - len(words) + 1)
             parent, distance = self._containers[-2][1], self._last_depth + depth - 2 * self._least_depth
-            self.blocks.append(Block(text, link_share, container.tag, container.zone, parent, distance))
+            hint = max(self._hinted_characters, key=self._hinted_characters.get)
+            self.blocks.append(Block(text, link_share, container.tag, container.zone, parent, distance, hint))
+            self._hinted_characters.clear()
             self._last_depth = self._least_depth = depth
         self._parts, self._link_characters = [], 0
 
-    def _zone_of(self, tag: str, attributes: dict[str, str | None]) -> int:
-        outer = self._open[-1].zone
+    def _role_of(self, tag: str, attributes: dict[str, str | None]) -> tuple[int, Hint | None]:
+        outer = self._open[-1]
         self._forms_seen += tag == "form"
         if tag in _LANDMARK_TAGS and self._open_tags["form"]:
             self.wrapping_forms.add(self._forms_seen)
         wraps_page = tag == "form" and self._forms_seen in self.wrapping_forms
         # In a listing, a name such as "comment" only colours the code.
         colours_code = tag == "span" and (self._open_tags["pre"] or self._open_tags["code"])
-        return outer if wraps_page or colours_code else _zone_within(outer, tag, attributes)
+        return (outer.zone, outer.hint) if wraps_page or colours_code else _role_within(outer, tag, attributes)
 
     def handle_starttag(self, tag, attrs):
         is_block = tag in _BLOCK_TAGS and not self._open[-1].sealed
@@ -163,15 +197,13 @@ class _BlockReader(HTMLParser):
         if tag in _EMPTY_TAGS:
             return
         outer, attributes = self._open[-1], dict(attrs)
-        zone, sealed = self._zone_of(tag, attributes), outer.sealed or tag in _UNSEEN_TAGS
-        # An advert within a sentence is no block of its own, so it has to be left out here.
-        inline_boilerplate = not is_block and zone == BOILERPLATE != outer.zone
-        unseen = outer.unseen or sealed or inline_boilerplate or _is_hidden(attributes)
+        (zone, hint), sealed = self._role_of(tag, attributes), outer.sealed or tag in _UNSEEN_TAGS
+        unseen = outer.unseen or sealed or _is_hidden(attributes)
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
         if is_block:
             self._containers_seen += 1
             self._containers.append((len(self._open), self._containers_seen))
-        self._open.append(_Element(tag, zone, in_link, unseen, sealed, is_block))
+        self._open.append(_Element(tag, zone, hint, in_link, unseen, sealed, is_block))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -191,6 +223,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data):
         if not self._open[-1].unseen:
             self._parts.append(data)
+            self._hinted_characters[self._open[-1].hint] += len(data.strip())
             if self._open[-1].in_link:
                 self._link_characters += len("".join(data.split()))
 

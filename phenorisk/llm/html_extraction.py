@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from phenorisk.functions.draws import uniform
 from phenorisk.llm.html_blocks import ARTICLE, BOILERPLATE, CONTENT, UNMARKED, Block, text_blocks
+from phenorisk.llm.html_hints import suspicions, title_of
 from phenorisk.llm.min_cut import source_side
 
 # Logistic weights for: 1, log2 of the words, link share, final punctuation, wording of a notice. Fitting starts here.
@@ -39,48 +40,49 @@ _PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _SENTENCE_ENDS = tuple('.!?:"”。')
 # Wording that is typical of legal and consent notices.
 _NOTICE = re.compile("©|all rights reserved|cookies|privacy policy|terms of (?:use|service)|subscribe|sign (?:in|up)")
+# A block reads wholly like a notice if it has such wording once in this many words.
+_NOTICE_WORDS = 32
 
 
 def _shape(block: Block) -> tuple[float, ...]:
     """The classifier's features. Each takes few values, so that equal blocks can be counted instead of collected."""
     words = block.text.count(" ") + 1
-    is_notice = words < 64 and _NOTICE.search(block.text.lower()) is not None
+    notice = round(4 * min(1.0, len(_NOTICE.findall(block.text.lower())) * _NOTICE_WORDS / words)) / 4
     length = min(round(2 * math.log2(words)) / 2, 8.0)
-    return 1.0, length, round(block.link_share, 1), float(block.text.endswith(_SENTENCE_ENDS)), float(is_notice)
+    return 1.0, length, round(block.link_share, 1), float(block.text.endswith(_SENTENCE_ENDS)), notice
 
 
-def _main_zone(blocks: Sequence[Block]) -> int:
+def _judged(blocks: Sequence[Block], weights: Sequence[float]) -> tuple[np.ndarray, list[float]]:
+    """The log-odds of each block's shape, and from 0 to 1 how surely the markup calls it boilerplate."""
+    of_shape = np.array([_shape(block) for block in blocks]).reshape(-1, len(weights)) @ weights
+    by_name = suspicions(blocks, of_shape > 0)
+    return of_shape, [1.0 if block.zone == BOILERPLATE else suspicion for block, suspicion in zip(blocks, by_name)]
+
+
+def _main_zone(blocks: Sequence[Block], suspicion: Sequence[float], title: int | None) -> int:
     """The most specific zone that holds the page's title or a fifth of its prose; teasers alone do not make one."""
-    prose = {ARTICLE: 0.0, CONTENT: 0.0, UNMARKED: 0.0}
-    for block in blocks:
-        if block.zone != BOILERPLATE:
-            prose[block.zone] += len(block.text) * (1 - block.link_share)
-    titled = {block.zone for block in blocks if block.tag == "h1" and block.link_share < 1}
-    return next((zone for zone in prose if zone in titled or 5 * prose[zone] > sum(prose.values())), UNMARKED)
-
-
-def _log_odds(blocks: Sequence[Block], weights: np.ndarray) -> np.ndarray:
-    main_zone = _main_zone(blocks)
-    headlines = (block for block in blocks if block.tag == "h1" and block.zone == main_zone != UNMARKED)
-    title = min(headlines, key=lambda block: block.link_share, default=None)
-
-    def of_markup(block: Block) -> float:
-        if block.zone == BOILERPLATE:
-            return _MARKED_BOILERPLATE
-        if block.zone < main_zone:
-            return -_MAIN_ZONE
+    prose = {ARTICLE: 0.0, CONTENT: 0.0, UNMARKED: 0.0, BOILERPLATE: 0.0}
+    for block, against in zip(blocks, suspicion):
+        prose[block.zone] += len(block.text) * (1 - block.link_share) * (1 - against)
+    titled = None if title is None or blocks[title].link_share == 1 or suspicion[title] == 1 else blocks[title].zone
+    return next((zone for zone in prose if zone == titled or 5 * prose[zone] > sum(prose.values())), UNMARKED)
+
+
+def _markup_odds(blocks: Sequence[Block], suspicion: Sequence[float]) -> Iterator[float]:
+    title = title_of(blocks)
+    main_zone = _main_zone(blocks, suspicion, title)
+    for number, (block, against) in enumerate(zip(blocks, suspicion)):
         # A title often links to its own page.
-        own_share = 1.0 if block is title else 1 - block.link_share
+        own_share = 1.0 if number == title and main_zone != UNMARKED else 1 - block.link_share
         in_main = _MAIN_ZONE * own_share if main_zone != UNMARKED or block.tag == "h1" else 0.0
-        return in_main + _PROSE_TAG * (block.tag in _PROSE_TAGS)
+        of_zone = -_MAIN_ZONE if block.zone < main_zone else in_main + _PROSE_TAG * (block.tag in _PROSE_TAGS)
+        yield (1 - against) * of_zone + against * _MARKED_BOILERPLATE
 
-    of_shape = (np.array([_shape(block) for block in blocks]) * weights).sum(axis=1)
-    return of_shape.clip(-_SHAPE_LIMIT, _SHAPE_LIMIT) + [of_markup(block) for block in blocks]
 
-
-def _smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
+def _smoothness_edges(blocks: Sequence[Block], suspicion: Sequence[float]) -> Iterator[tuple[int, int, int]]:
     def edge(earlier: int, later: int, distance: int) -> tuple[int, int, int]:
-        strength = _SMOOTHNESS if blocks[earlier].zone == blocks[later].zone else _SMOOTHNESS * _ACROSS_ZONES
+        parted = abs(suspicion[earlier] - suspicion[later]) if blocks[earlier].zone == blocks[later].zone else 1.0
+        strength = _SMOOTHNESS * (1 - parted + parted * _ACROSS_ZONES)
         return earlier, later, round(_CAPACITY_UNITS * strength * (2 / max(2, distance)) ** 2)
 
     last_child = {}
@@ -97,16 +99,24 @@ def main_text(html: str | None, weights: Sequence[float] = PRIOR_WEIGHTS) -> str
     blocks = text_blocks(html)
     if not blocks:
         return ""
-    gains = np.rint(_log_odds(blocks, np.asarray(weights)) * _CAPACITY_UNITS).astype(int).tolist()
-    return "\n".join(block.text for block, kept in zip(blocks, source_side(gains, _smoothness_edges(blocks))) if kept)
+    of_shape, suspicion = _judged(blocks, weights)
+    log_odds = of_shape.clip(-_SHAPE_LIMIT, _SHAPE_LIMIT) + list(_markup_odds(blocks, suspicion))
+    chosen = source_side(np.rint(log_odds * _CAPACITY_UNITS).astype(int).tolist(), _smoothness_edges(blocks, suspicion))
+    return "\n".join(block.text for block, kept in zip(blocks, chosen) if kept)
+
+
+def _examples(html: str | None) -> Iterator[dict]:
+    """The blocks of a page that its markup leaves in no doubt."""
+    blocks = text_blocks(html)
+    for block, against in zip(blocks, _judged(blocks, PRIOR_WEIGHTS)[1]):
+        if against == 1 or (against == 0 and block.zone != UNMARKED):
+            yield {"shape": _shape(block), "content": against == 0}
 
 
 def _labelled_shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"shape": pa.list_(pa.float64()), "content": pa.bool_()})
     for batch in batches:
-        marked = [block for html in batch["html"] for block in text_blocks(html.as_py()) if block.zone != UNMARKED]
-        shapes = pa.array([_shape(block) for block in marked], pa.list_(pa.float64()))
-        labels = pa.array([block.zone != BOILERPLATE for block in marked], pa.bool_())
-        yield pa.record_batch({"shape": shapes, "content": labels})
+        yield pa.RecordBatch.from_pylist([row for html in batch["html"] for row in _examples(html.as_py())], schema)
 
 
 def fit_block_classifier(pages: DataFrame, sample_pages: int = 2000, seed: int = 42) -> tuple[float, ...]:
@@ -114,7 +124,7 @@ def fit_block_classifier(pages: DataFrame, sample_pages: int = 2000, seed: int =
 
     Blocks that the markup calls article, menu, footer and so on are the labelled examples; the weights then serve
     for blocks and pages without such markup. They are drawn towards ``PRIOR_WEIGHTS``, which is the result if there
-    are no examples. Only the counts of the under 1,500 possible shapes and labels are collected.
+    are no examples. Only the counts of the under 4,000 possible shapes and labels are collected.
     """
     sample = pages.where(uniform(seed, "block classifier", "page_id", "url") * pages.count() < sample_pages)
     shapes = sample.select("html").mapInArrow(_labelled_shapes, "shape array<double>, content boolean")

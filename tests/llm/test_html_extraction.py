@@ -65,6 +65,10 @@ def test_misleading_markup_does_not_hide_the_article(page):
     "part, between",
     [
         ("<h2 id='side-effects'>Side effects</h2>", "\nSide effects\n"),
+        (f"<section id='side-effects'><h2>Harms</h2><p>{FIRST}</section>", f"\nHarms\n{FIRST}\n"),
+        (f"<section id='related-work'><p>{FIRST}</section>", f"\n{FIRST}\n"),
+        (" See the <a class='related-link' href='/x'>earlier study</a> too. ", " See the earlier study too. "),
+        (f"<p><span class='sponsored'>{FIRST}</span></p>", "\n"),
         ("<h2 class='ad'>Buy now</h2>", "\n"),
         ("<pre>x = 1 <span class='comment'># one</span></pre>", "\nx = 1 # one\n"),
         ("<div>One</p>Two</div>", "\nOne\nTwo\n"),
@@ -78,6 +82,33 @@ def test_parts_amid_an_article(part, between):
     assert main_text(f"<article><p>{FIRST}{part}{SECOND}</article>") == FIRST + between + SECOND
 
 
+TITLE, PARAGRAPHS = "<h1>Pears</h1>", f"<p>{FIRST}</p><p>{SECOND}</p>"
+REMARK = "<p>I liked these pears very much, and so did my neighbour, who has grown them for over thirty years now.</p>"
+
+
+@pytest.mark.parametrize("after", ["", f"<div class='comment-list'>{REMARK * 40}</div><div id='sidebar'>{REMARK}"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='layout sidebar-left'><article>{TITLE}{PARAGRAPHS}</article></div>",
+        f"<div class='sidebar-left'><div class='sidebar'>{REMARK}</div>{TITLE}{PARAGRAPHS}</div>",
+        f"<article class='post comments-open'>{TITLE}{PARAGRAPHS}</article>",
+        f"<main><div class='widget Blog'><article>{TITLE}{PARAGRAPHS}</article></div><div class='widget'>{REMARK}</div>",
+        f"<article>{TITLE}{PARAGRAPHS.replace('<p>', '<div class=x-widget-container><p>').replace('</p>', '</div>')}",
+        f"<div id='main'><header><h1>Site</h1>{REMARK}</header>{TITLE}{PARAGRAPHS}</div>",
+        f"<div id='main'><header>{TITLE}</header>{PARAGRAPHS}</div>",
+    ],
+    ids=["layout", "layout and sidebar", "state", "widget", "page builder", "site header", "title header"],
+)
+def test_a_name_that_covers_the_article_is_no_evidence_against_it(page, after):
+    assert main_text(page + after).split("\n") == ["Pears", FIRST, SECOND]
+
+
+def test_names_count_by_what_they_cover_where_title_or_article_is_missing():
+    assert main_text(f"<div class='sidebar-left'>{PARAGRAPHS * 25}</div>").split("\n") == [FIRST, SECOND] * 25
+    assert main_text(f"<main>{TITLE}<section id='comments'>{REMARK * 3}</section></main>") == "Pears"
+
+
 def test_without_telling_markup_neighbours_decide_a_doubtful_line():
     doubtful = "<div>Then it rained for days.</div>"
     links = "<div><a href='/'>More</a></div>" * 2
