@@ -1,7 +1,7 @@
 """From raw documents to a tokenized training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``. Every stage reads texts whole, passes extra columns on, and makes no rows of none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +17,44 @@ from phenorisk.sources.scratch import new_run_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive, or outliers of their language and source."""
+    """Drop the documents that are too short, too repetitive, or outliers of their language and source.
+
+    Null and empty texts go. A null language or source is a group like any other, a signal exactly on its limit passes,
+    and repeated rows and those without an id are each judged by their own text.
+    """
     return keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Null and empty texts form one group. A repeated row stays once, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mask, and count the characters again."""
+    """Replace credentials by a mask, and count the characters again.
+
+    Every row stays, repeated or not. Overlapping secrets get one mask. A null text stays null, and so does its count.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their weights. A repeat keeps its id."""
+    """Leave out or repeat documents until the sources have their weights. A repeat keeps its id.
+
+    Null and empty texts weigh nothing and are drawn like any other. A null source comes last. Rows that share an id,
+    or have none, are taken equally often within their source.
+    """
     return mix_sources(docs, cycling_weights(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids and the text that those decode to."""
+    """Replace each text by its token ids and the text that those decode to.
+
+    Null and empty texts have no tokens. Every row stays, and an extra column with the name of an added one gives way.
+    """
     return bpe.encode(docs, default_tokenizer(), with_decoded=True)
 
 

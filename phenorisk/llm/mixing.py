@@ -104,7 +104,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     """For every row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and ``copies``.
 
     Sizes count words, and ``taken`` is ``copies`` times ``size``. Documents are taken whole, however long, so a
-    source misses its target by at most half of one document. The result depends only on the rows and the seed.
+    source misses its target by at most half the words of one draw. The result depends only on the rows and the seed.
 
     ``weights`` has ``source`` and ``weight``. Null is a source like any other. A source whose weight is missing, null
     or negative gets nothing; of several weights the largest counts. A null or empty text has size 0. Rows that share

@@ -135,8 +135,9 @@ def nearest_by_inner_product(
     Both tables have ``vec_id`` and ``embedding``, and a query is never matched with its own id. The score is the
     inner product of the original vectors in double precision, and ties go to the smaller id. With fewer than ``k``
     candidates all are returned. Rows without an id take no part, nor do vectors that are null, empty or zero or hold
-    null or non-finite values. Shorter vectors are filled up with zeros. Of rows that share an id, the one with the
-    greatest vector counts. Other columns are ignored, and if either table is empty there are no rows.
+    null or non-finite values. A vector of doubles counts as zero below a length of 1e-150 and as not finite above
+    1e150, where its products would leave their range. Shorter vectors are filled up with zeros. Of rows that share an
+    id, the one with the greatest vector counts. Other columns are ignored; if either table is empty there are no rows.
     """
     spark = queries.sparkSession
     asking = checkpoint(_usable(queries).withColumnRenamed("vec_id", "query_id"))

@@ -1,11 +1,12 @@
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
 from phenorisk.llm import shuffles
 from phenorisk.llm.mixing import Mix, cycling_weights, mix_sources, plan_mix, water_fill
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, words
 from tests.tables import tuples
 
 # In the order of their code points, so with the weights 1, 2, 3, 1 and 2. The sizes add up to 120,000 words.
@@ -52,6 +53,36 @@ def test_the_mix_follows_the_plan_in_any_row_order_and_without_a_broadcast(spark
     assert Counter(tuples(mixed, "doc_id", "copies")) == Counter({(row.doc_id, "extra"): row.copies for row in plan})
 
 
+def by_brute_force(rows):
+    """Clamp one source at a time, then take each source's draws in order while that brings it nearer its target."""
+    by_source = {}
+    for _, text, source, draw in rows:
+        by_source.setdefault(source, Counter())[draw] += len(words(text))
+    sizes = {source: drawn.total() for source, drawn in by_source.items()}
+    free = {source: rank % 3 + 1 for rank, source in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
+    targets = {}
+    while free:
+        level = Fraction(sum(sizes.values()) - sum(targets.values()), sum(free.values()))
+        full = [source for source in free if level * free[source] > 3 * sizes[source]]
+        targets |= {source: min(level * free.pop(source), 3 * sizes[source]) for source in full[:1] or list(free)}
+
+    copies = {}
+    for source, drawn in by_source.items():
+        epochs, wanted = divmod(targets[source], sizes[source])
+        for draw, size in sorted(drawn.items()):
+            copies[source, draw], wanted = epochs + (wanted > 0 and 2 * wanted >= size), wanted - size
+    return Counter((doc_id, source, copies[source, draw]) for doc_id, _, source, draw in rows)
+
+
+def test_the_plan_equals_brute_force_where_a_third_of_the_rows_share_one_draw(spark):
+    rng = random.Random(2)
+    sources = rng.choices([None, *"abcdef"], [3, 40, 1, 9, 20, 2, 12], k=900)
+    rows = [(n if n % 3 else 7, "w " * rng.randint(1, 30), None, source) for n, source in enumerate(sources)]
+    docs = documents(spark, rows)
+    expected = by_brute_force(docs.select("doc_id", "text", "source", Mix().draw()).collect())
+    assert Counter(tuples(plan_mix(docs, cycling_weights(docs)), "doc_id", "source", "copies")) == expected
+
+
 def test_a_mix_that_cannot_be_filled_stops_at_the_epoch_limit(spark):
     sources = spark.sql("SELECT * FROM VALUES (10, 1d), (30, 1d), (50, 0d) AS t(source_size, weight)")
     assert tuples(water_fill(sources, Mix(share=9, max_epochs=1.5)), "target") == [(0,), (15,), (45,)]

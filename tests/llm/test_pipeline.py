@@ -43,5 +43,26 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(run):
     assert tuples(tokenized, "doc_id", "token_ids", "decoded") == expected
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", [None, 1, 1]),
+        ("simhash_near_dedup", [None, 1, 2]),
+        ("secret_scan", [None, 1, 1, 2, 3, 4]),
+        ("source_mixing", [None, 1, 1, 2, 3, 4]),
+        ("bpe_encoding", [None, 1, 1, 2, 3, 4]),
+    ],
+)
+def test_each_stage_alone_on_rows_that_an_earlier_one_would_have_dropped(spark, name, kept):
+    texts = {None: prose(1, 60), 1: prose(2, 60), 2: None, 3: "", 4: " \n"}
+    docs = documents(spark, [*texts.items(), (1, texts[1])]).withColumn("n_chars", F.length("text").cast("long"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    assert tuples(result, "doc_id", "row") == [(doc_id, "extra") for doc_id in kept]
+    if name == "bpe_encoding":
+        assert tuples(result.where("doc_id IN (2, 3)"), "token_ids", "decoded") == [([], "")] * 2
+    else:
+        assert result.exceptAll(docs).isEmpty()
+
+
 def test_no_rows(run):
     assert [stage.count() for stage in run([])] == [0] * 6
