@@ -20,7 +20,7 @@ SALTS_BY_RANK = {8: 4096, 64: 512, 512: 64, 4096: 8}
 # For rows of a few numbers, this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# Where many rows meet many, a key with more than this on either side is cut into tiles.
+# Where many rows meet many, a key with this many on either side is cut into tiles.
 TILE_ROWS = 128
 
 
@@ -84,7 +84,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     """
     keys, most = list(keys), 4 * even_key_count(left)
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    down, across = (F.ceil(F.count_if(side) / tile_rows) for side in (F.col("is_left"), ~F.col("is_left")))
+    down, across = (F.floor(F.count_if(side) / tile_rows) + 1 for side in (F.col("is_left"), ~F.col("is_left")))
     excess = F.greatest(F.sqrt(down / most * across), F.lit(1.0))
     slices = (F.least(F.ceil(wanted / excess), F.lit(most)) for wanted in (down, across))
     grids = sides.dropna().groupBy(keys).agg(*slices).toDF(*keys, "_rows", "_columns")

@@ -53,14 +53,12 @@ def assigned_stations(
     """Municipalities with their own station, the distance recorded for that pair and their forecast service code."""
     digits = F.col("municipality_id").cast("string")
     code = F.concat(F.lit(province), F.lpad(digits, F.greatest(F.length(digits), F.lit(3)), "0"))
-    return (
-        municipalities.join(distances, ["municipality_id", "station_id"])
-        .join(stations.select("station_id", "place"), "station_id")
-        .select(
-            *("municipality_id", "municipality_name", "altitude_m"),
-            *("station_id", "place", "distance_km", "altitude_diff_m"),
-            code.alias("forecast_code"),
-        )
+    names = stations.select("station_id", "place")
+    served = spread_join(municipalities, names, "station_id", "municipality_id", "inner")
+    return served.join(distances, ["municipality_id", "station_id"]).select(
+        *("municipality_id", "municipality_name", "altitude_m"),
+        *("station_id", "place", "distance_km", "altitude_diff_m"),
+        code.alias("forecast_code"),
     )
 
 
