@@ -13,6 +13,8 @@ from phenorisk.operators.graph_kernels import Points, Tree, generator
 from phenorisk.operators.kernels import as_matrix
 from phenorisk.operators.neighbour_graph import GraphSearch, neighbour_graph
 from phenorisk.queries.features import synthetic_minority_rows, training_vectors
+from phenorisk.queries.model import label_neighbourhoods
+from tests.comparison import sql_result
 from tests.conftest import sample_dir
 
 # Two levels of cells are divided in tasks, and one round is far from enough.
@@ -100,3 +102,21 @@ def test_nearly_every_synthetic_row_leans_on_a_true_neighbour(spark, medium_dir)
     vectors = minority.to_numpy()
     distances = np.linalg.norm(vectors[bases] - vectors[neighbours], axis=1)
     assert np.mean(distances <= true_reach(vectors, bases, 5) + 1e-8) >= 0.95
+
+
+def test_labels_are_judged_as_their_true_neighbours_would(spark, small_dir):
+    key = ["municipality_id", "obs_date"]
+    rows = sql_result(small_dir, "training_vectors").to_pandas().set_index(key)
+    judged = label_neighbourhoods(spark, small_dir).toPandas().set_index(key)
+    assert sorted(judged.index) == sorted(rows.index)
+    vectors, labels, judged = rows.filter(like="z_").to_numpy(), rows.label.to_numpy(), judged.loc[rows.index]
+
+    def disagreeing(row, reach):
+        return (labels[np.linalg.norm(vectors - vectors[row], axis=1) <= reach] != labels[row]).sum()
+
+    # Rows that tie for fifth place may count or not.
+    reaches = true_reach(vectors, range(len(rows)), 5)
+    least, most = ([disagreeing(row, reach + tie) for row, reach in enumerate(reaches)] for tie in (-1e-5, 1e-5))
+    assert np.mean(judged.disagreeing.between(least, most) & np.isclose(judged.reach, reaches, atol=1e-5)) >= 0.95
+    standings = ["safe"] * 3 + ["borderline"] * 2 + ["contradicted"]
+    assert set(zip(judged.disagreeing, judged.standing)) == set(enumerate(standings))
