@@ -8,7 +8,6 @@ sentence amid menus goes.
 """
 
 import math
-import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -39,7 +38,10 @@ _CAPACITY_UNITS = 100
 _PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _SENTENCE_ENDS = tuple('.!?:"”。')
 # Wording that is typical of legal and consent notices.
-_NOTICE = re.compile("©|all rights reserved|cookies|privacy policy|terms of (?:use|service)|subscribe|sign (?:in|up)")
+_NOTICES = (
+    "©", "all rights reserved", "cookies", "privacy policy", "terms of use", "terms of service",
+    "subscribe", "sign in", "sign up",
+)
 # A block reads wholly like a notice if it has such wording once in this many words.
 _NOTICE_WORDS = 32
 
@@ -47,7 +49,7 @@ _NOTICE_WORDS = 32
 def _shape(block: Block) -> tuple[float, ...]:
     """The classifier's features. Each takes few values, so that equal blocks can be counted instead of collected."""
     words = block.text.count(" ") + 1
-    notice = round(4 * min(1.0, len(_NOTICE.findall(block.text.lower())) * _NOTICE_WORDS / words)) / 4
+    notice = round(4 * min(1.0, sum(map(block.text.lower().count, _NOTICES)) * _NOTICE_WORDS / words)) / 4
     length = min(round(2 * math.log2(words)) / 2, 8.0)
     return 1.0, length, round(block.link_share, 1), float(block.text.endswith(_SENTENCE_ENDS)), notice
 
