@@ -35,13 +35,14 @@ from phenorisk.llm.suffix_tree import (
     prune_repeats,
 )
 from phenorisk.llm.text import offsets_of, slices, words_of
-from phenorisk.operators.skew import even_key_count
+from phenorisk.operators.skew import even_key_count, shuffle_partitions
 
 # Bounds the table of prefixes on the driver, and the table of groups to 32 MB. Groups grow if more are needed.
 MAX_GROUPS = 2**22
 
 _SLICE_BYTES = 4 * 2**20
 _MIN_GROUP_LEAVES = 2**15
+_GROUPS_PER_TASK = 8
 _FIRST_PREFIX_LETTERS = 3
 # A pass lengthens the frequent prefixes by as many letters as this many new counters allow, and at least by one.
 _COUNTERS_PER_PASS = 2**20
@@ -164,10 +165,11 @@ def maximal_repeats(docs: DataFrame, min_words: int = 13, group_leaves: int = 2*
 
     router = _Router(docs.sparkSession.sparkContext.broadcast(groups), min_words, stride)
     pieces = texts.mapInArrow(router.send, _PIECES)
+    tasks = max(shuffle_partitions(texts), len(groups) // _GROUPS_PER_TASK)
     while router.stride > 1:
         router = replace(router, stride=router.stride // fan_out)
-        pieces = pieces.groupBy("group").applyInArrow(per_group(router.relay), _PIECES)
-    repeats = pieces.groupBy("group").applyInArrow(per_group(router.receive), _SPANS)
+        pieces = pieces.repartition(tasks, "group").groupBy("group").applyInArrow(per_group(router.relay), _PIECES)
+    repeats = pieces.repartition(tasks, "group").groupBy("group").applyInArrow(per_group(router.receive), _SPANS)
     in_order = repeats.repartition("doc_id").sortWithinPartitions("doc_id", "start")
     return checkpoint_and_release(in_order.mapInArrow(_chain, _SPANS))
 
