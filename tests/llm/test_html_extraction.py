@@ -93,7 +93,7 @@ REMARK = "<p>I liked these pears very much, and so did my neighbour, who has gro
         f"<div class='layout sidebar-left'><article>{TITLE}{PARAGRAPHS}</article></div>",
         f"<div class='sidebar-left'><div class='sidebar'>{REMARK}</div>{TITLE}{PARAGRAPHS}</div>",
         f"<article class='post comments-open'>{TITLE}{PARAGRAPHS}</article>",
-        f"<main><div class='widget Blog'><article>{TITLE}{PARAGRAPHS}</article></div><div class='widget'>{REMARK}</div>",
+        f"<main><div class='widget Blog'><article>{TITLE}{PARAGRAPHS}</article></div><div class='widget'>{REMARK}",
         f"<article>{TITLE}{PARAGRAPHS.replace('<p>', '<div class=x-widget-container><p>').replace('</p>', '</div>')}",
         f"<div id='main'><header><h1>Site</h1>{REMARK}</header>{TITLE}{PARAGRAPHS}</div>",
         f"<div id='main'><header>{TITLE}</header>{PARAGRAPHS}</div>",
