@@ -39,6 +39,14 @@ def _decide(store: Store, run_date: date, as_of: date | None) -> DataFrame:
     return failover.outcomes(cases.read(), loads, store.read("stations"), season, as_of)
 
 
+def moved_since(store: Store, step: int) -> DataFrame:
+    """The ``municipality_id`` values that the failovers after that step have given another station."""
+    history = store.table("failover_log")
+    if not history.exists:
+        return store.spark.createDataFrame([], "municipality_id bigint").limit(0)
+    return history.read().where((F.col("step") > step) & (F.col("outcome") == failover.MOVED)).select("municipality_id")
+
+
 def station_failover(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenorisk.jobs.captures import apply_edits, edit_journal
+from phenorisk.jobs.failover import moved_since
 from phenorisk.jobs.loads import loads_since
 from phenorisk.jobs.repairs import apply_repairs, handled_repairs
 from phenorisk.plans import features
@@ -28,6 +29,7 @@ def _basis(store: Store, run_date: date) -> dict:
         # The first version is the unchanged copy of the input.
         "weather_version": max(store.table("weather_daily").version, 1),
         "journal_step": store.table("captures").notes.get("journal_step", 0),
+        "failover_step": store.table("municipalities").notes.get("failover_step", 0),
     }
 
 
@@ -36,7 +38,7 @@ def _rebuild(store: Store, run_date: date) -> None:
 
 
 def touched_municipalities(store: Store, run_date: date) -> DataFrame:
-    """The places with a repair, load or trap edit since the table was written, or with days that the date lets in."""
+    """The places with a repair, load, move or trap edit since the table was written, or with newly admitted days."""
     basis, history = _feature_table(store).notes, store.history()
     earlier, later = sorted([date.fromisoformat(basis["run_date"]), run_date])
     unseen = F.col("weather_version") > basis["weather_version"]
@@ -47,11 +49,12 @@ def touched_municipalities(store: Store, run_date: date) -> DataFrame:
     stations = handled_repairs(store).where(unseen & (F.col("outcome") == APPLIED)).select("station_id")
     stations = stations.union(loads_since(store, basis["weather_version"]).select("station_id"))
     plots = edit_journal(store).read().where(F.col("step") > basis["journal_step"]).select("plot_id")
-    return features.affected_municipalities(
+    affected = features.affected_municipalities(
         history,
         stations=stations.union(newly_dated(history.weather, "obs_date", "station_id")),
         plots=plots.union(newly_dated(history.captures, "capture_date", "plot_id")),
     )
+    return affected.union(moved_since(store, basis["failover_step"])).distinct()
 
 
 def _refresh(store: Store, run_date: date) -> None:
@@ -80,7 +83,8 @@ def feature_table_refresh(
     """Apply pending weather repairs and trap edits, and recompute the training rows of just the places they touch.
 
     A correction shifts heat sums and labels on other days too, so a touched municipality is recomputed as a whole.
-    So is one with newly loaded days. If no table is stored, it is built first. Returns the whole refreshed table.
+    So is one with newly loaded days or another station. If no table is stored, it is built first. Returns the whole
+    refreshed table.
     """
     store = Store(spark, data_dir, store_dir)
     table = _feature_table(store)

@@ -5,11 +5,12 @@ from datetime import datetime
 import pytest
 
 from phenorisk.jobs.failover import station_failover
+from phenorisk.jobs.features import feature_table_refresh
 from phenorisk.queries.risk import risk_coverage
 from phenorisk.sources.store import LAYOUTS, Store
 from tests.comparison import assert_same_rows, sql_result
 from tests.stopping import run_with_stops
-from tests.tables import day, station_body, tuples, write_tables
+from tests.tables import day, land, station_body, tuples, write_tables
 
 
 def reply(station, *days):
@@ -57,3 +58,12 @@ def test_the_next_day_only_the_stranded_are_looked_at_again(spark, valley, store
     outcomes = station_failover(spark, valley, store_dir=store_dir, run_date=day(5))
     assert tuples(outcomes, "municipality_id", "outcome") == [(4, "stranded")]
     assert Store(spark, valley, store_dir).table("failover_log").read().count() == 4
+
+
+def test_a_moved_municipality_gets_training_rows_from_its_new_station(spark, valley, store_dir):
+    land(valley, "municipalities", [(5, "Soto", 0, None, 0.0, 0.1)])
+    land(valley, "plots", [(1, "north", 5)])
+    assert feature_table_refresh(spark, valley, store_dir=store_dir).isEmpty()
+    station_failover(spark, valley, store_dir=store_dir)
+    refreshed = feature_table_refresh(spark, valley, store_dir=store_dir)
+    assert tuples(refreshed, "municipality_id", "obs_date", "dd_cum") == [(5, day(3), 5.0)]
