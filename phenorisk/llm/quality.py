@@ -58,7 +58,7 @@ FENCES = {
     "capitals": Fence("n_capitals", "word_chars"),
     # Repeats are rare in good texts but come in lumps, so their quartiles say nothing of how far they usually go.
     "repeated_lines": Fence("n_dup_lines", "n_lines", tail=0.05),
-    "repeated_words": Fence("n_repeat_words", "n_words", tail=0.05),
+    "repeated_words": Fence("n_repeat_words", "n_words", tail=0.02),
 }
 
 # A group's language, and a language's corpus, weigh in as this many texts.
