@@ -6,8 +6,8 @@ averaged in a tree and applied. Every token is learnt from once, and the model d
 """
 
 import math
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phenorisk.llm.maxent import WIDTH, Maxent, events_of
+from phenorisk.llm.maxent import SUBCLASSES, WIDTH, Maxent
 from phenorisk.llm.shuffles import checkpoint_and_release, per_group
 from phenorisk.llm.text import slices
 from phenorisk.llm.vocabulary import (
@@ -29,13 +29,13 @@ from phenorisk.llm.vocabulary import (
 
 # The weight table is averaged in this many blocks, and one task averages a block over at most this many shards.
 _BLOCKS, _FAN_IN = 64, 64
-_CHANGES = "shard long, block long, visits binary, change binary"
-_SCORING_TOKENS = 2**19
+_CHANGES = "shard long, block long, change binary"
+_SCORING_TOKENS = 2**22
 
 
 @dataclass(frozen=True)
 class Training:
-    # The table has 2 ** table_bits rows of 128 bytes. It is what is broadcast and collected in each round.
+    # Each of the five features has 2 ** table_bits rows of 32 bytes. They are broadcast and collected in each round.
     table_bits: int = 17
     rounds: int = 3
     # The mean size of a shard, which one task holds in memory.
@@ -44,49 +44,43 @@ class Training:
     seed: int = 42
 
 
-def _change_rows(shard: int, blocks: Iterable[int], visits: np.ndarray, changes: np.ndarray) -> pa.Table:
-    return pa.table(
-        {
-            "shard": [shard] * len(visits),
-            "block": list(blocks),
-            "visits": [block.astype("<f4").tobytes() for block in visits],
-            "change": [block.astype("<f2").tobytes() for block in changes],
-        }
-    )
+def _change_rows(shard: int, blocks: Sequence[int], changes: Iterable[np.ndarray]) -> pa.Table:
+    packed = [change.clip(max=np.finfo(np.float16).max).astype("<f2").tobytes() for change in changes]
+    return pa.table({"shard": [shard] * len(blocks), "block": blocks, "change": packed})
 
 
-def _change_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    visits = np.frombuffer(b"".join(rows["visits"].to_pylist()), "<f4").reshape(len(rows), -1)
-    return visits, np.frombuffer(b"".join(rows["change"].to_pylist()), "<f2").reshape(*visits.shape, WIDTH)
+def _changes(rows: pa.Table) -> Iterator[np.ndarray]:
+    for packed in rows["change"]:
+        yield np.frombuffer(packed.as_buffer(), "<f2").astype(np.float32).reshape(-1, WIDTH)
 
 
-def _learn_shard(start: Broadcast, seed: int, output_type: np.dtype, texts: pa.Table) -> pa.Table:
-    model = Maxent(**{name: array.copy() for name, array in start.value.items()})
-    model.learn(events_of(*decode_outputs(texts["outputs"], output_type)), seed)
-    visits = (model.visits - start.value["visits"]).reshape(_BLOCKS, -1)
-    changes = (model.weights - start.value["weights"]).reshape(_BLOCKS, -1)
-    return _change_rows(texts["shard"][0].as_py(), range(_BLOCKS), visits, changes)
+def _learn_shard(start: Broadcast, output_type: np.dtype, texts: pa.Table) -> pa.Table:
+    model = Maxent(**start.value).copy()
+    model.learn(*decode_outputs(texts.sort_by("lot")["outputs"], output_type))
+    blocks = zip(np.split(start.value["weights"], _BLOCKS), np.split(model.weights, _BLOCKS))
+    return _change_rows(texts["shard"][0].as_py(), range(_BLOCKS), (after - before for before, after in blocks))
 
 
 def _average_block(rows: pa.Table) -> pa.Table:
-    """The shards' changes to one block, each row weighted by how often the shard visited it."""
-    visits, changes = _change_arrays(rows.sort_by("shard"))
-    total = visits.sum(axis=0)
-    mean = np.einsum("sr,srw->rw", visits / np.maximum(total, 1), changes.astype(np.float32))
-    return _change_rows(rows["parent"][0].as_py(), rows["block"][:1].to_pylist(), total[None], mean[None])
+    """The shards' changes to one block, each row weighted by the steps that the shard took in it."""
+    moved = steps = 0
+    for change in _changes(rows.sort_by("shard")):
+        moved, steps = moved + change[:, :SUBCLASSES] * change[:, SUBCLASSES:], steps + change[:, SUBCLASSES:]
+    mean = np.hstack([moved / np.where(steps > 0, steps, 1), steps / len(rows)])
+    return _change_rows(rows["parent"][0].as_py(), rows["block"][:1].to_pylist(), [mean])
 
 
 def train(encoded: DataFrame, vocabulary: Vocabulary, training: Training = Training()) -> Maxent:
     """Fit the model to the ``encoded`` texts from which ``vocabulary`` was counted."""
     model = Maxent.untrained(vocabulary.masses, training.table_bits, vocabulary.bounds, vocabulary.groups)
     shards = max(1, math.ceil(vocabulary.total / (training.rounds * training.shard_tokens)))
-    lot = F.pmod(F.xxhash64(F.lit(training.seed), "carried", "outputs"), training.rounds * shards)
+    texts = encoded.select(F.xxhash64(F.lit(training.seed), "carried", "outputs").alias("lot"), "outputs")
+    turn = F.pmod("lot", training.rounds * shards)
+    texts = texts.withColumn("shard", F.floor(turn / training.rounds).cast("int"))
     for number in range(training.rounds):
         start = encoded.sparkSession.sparkContext.broadcast(vars(model))
-        texts = encoded.where(lot % training.rounds == number)
-        texts = texts.select(F.floor(lot / training.rounds).cast("int").alias("shard"), "outputs")
-        learners = texts.repartitionById(shards, "shard").groupBy("shard")
-        learn = per_group(_learn_shard, start, training.seed, vocabulary.output_type)
+        learners = texts.where(turn % training.rounds == number).repartitionById(shards, "shard").groupBy("shard")
+        learn = per_group(_learn_shard, start, vocabulary.output_type)
         rows, left = learners.applyInArrow(learn, _CHANGES), shards
         while left > 1:
             left = math.ceil(left / _FAN_IN)
@@ -94,10 +88,8 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, training: Training = Train
             rows = rows.groupBy("parent", "block").applyInArrow(_average_block, _CHANGES)
         averaged = checkpoint_and_release(rows).toArrow().sort_by("block")
         start.unpersist()
-        if len(averaged):
-            visits, changes = _change_arrays(averaged)
-            weights = model.weights + changes.reshape(-1, WIDTH)
-            model = replace(model, weights=weights, visits=model.visits + visits.reshape(-1) / shards)
+        for block, change in zip(np.split(model.weights, _BLOCKS), _changes(averaged)):
+            block += change
     return model
 
 
@@ -108,10 +100,9 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, model: Maxent) -> DataFram
 
     @F.arrow_udf("double")
     def model_score(packed: pa.Array) -> pa.Array:
-        maxent, sums = Maxent(**shared.value), [np.empty(0)]
+        maxent, sums = Maxent(**shared.value).copy(), [np.empty(0)]
         for batch in slices([pa.record_batch({"outputs": packed})], "outputs", _SCORING_TOKENS * output_type.itemsize):
-            outputs, offsets = decode_outputs(batch["outputs"], output_type)
-            sums.append(np.add.reduceat(maxent.log10_probabilities(events_of(outputs, offsets)), offsets[:-1]))
+            sums.append(maxent.log10_probabilities(*decode_outputs(batch["outputs"], output_type)))
         return pa.array(np.concatenate(sums))
 
     log_total = math.log10(vocabulary.total + SMOOTHING * (vocabulary.distinct + 1))

@@ -1,60 +1,100 @@
 """The arithmetic of a hashed maximum-entropy language model, on batches of tokens.
 
-Every token is an output of its own, numbered next to the others of its group. The outputs are divided into two
+Every token is an output of its own, numbered next to the others of its group. The outputs are divided into seven
 classes of about equal mass, and each class again, until it holds one token. So the classes grow with the vocabulary,
-and a token is predicted by a chain of two-way choices, about as many as it has bits of information.
+and a token is predicted by a chain of softmax choices, about one for every three bits of its information.
 
 A feature is a pattern of earlier tokens. In every choice, down to the last, each feature is hashed together with the
-class to one weight of a table. An *event* is a token with the tokens before it.
+class to one row of its own table. The row holds a weight for each subclass and then the number of steps that it has
+taken, so that one read of 32 bytes fetches all that scoring and learning need.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from phenorisk.llm.text import offsets_of, places_within
+from phenorisk.llm.text import offsets_of
 
-# A row of the table holds the choices of so many successive levels, so that they are read together.
-_ROW_LEVELS = 5
-WIDTH = 2**_ROW_LEVELS
+SUBCLASSES = 7
+WIDTH = SUBCLASSES + 1
 
 # How many tokens back the parts of each feature lie: a bigram, a trigram and a skip-gram.
 FEATURES = ((1,), (1, 2), (2,))
 # Further features see the earlier tokens' groups, which tell something even of a token that is new.
 GROUP_FEATURES = ((1,), (2,))
 
+_REACH = max(map(max, FEATURES))
 _BEFORE_TEXT = -1
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-# A batch has so many events, unless that makes few batches.
-_BATCH_EVENTS, _MIN_BATCHES = 1024, 64
-# The choices of so many events are held in memory at a time.
-_PORTION_EVENTS = 2**19
+# A batch has so many tokens, whose rows stay in the cache until they are written, unless that makes few batches.
+_BATCH_TOKENS, _MIN_BATCHES = 512, 512
+_SCORING_TOKENS = 1024
 
-# A weight's step starts at the learning rate, and shrinks with the visits that it has had.
-_LEARNING_RATE = 0.25
-_VISITS_PER_DECAY = 32
+# A row's step starts at the learning rate and shrinks with the steps that it has taken, down to the last one listed.
+_LEARNING_RATE, _STEPS_PER_DECAY = 0.25, 4
+_STEPS = np.ones((4096, WIDTH), np.float32)
+_STEPS[:, :SUBCLASSES] /= 1 / _LEARNING_RATE + np.arange(len(_STEPS))[:, None] / _STEPS_PER_DECAY
+# The ideal prediction of each subclass. Its last column, like that of the steps, adds 1 to a row's count.
+_TARGETS = np.column_stack([np.eye(SUBCLASSES), np.ones(SUBCLASSES)]).astype(np.float32)
+# Within this limit nothing overflows and no probability becomes 0.
+_MAX_LOGIT = 25
 
 
-def events_of(outputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For the tokens of some texts, their outputs in row 0, and in row ``n`` the outputs ``n`` tokens back."""
-    places, outputs = places_within(offsets), outputs.astype(np.int64)
-    backs = range(max(map(max, FEATURES)) + 1)
-    return np.stack([np.where(places >= back, np.roll(outputs, back), _BEFORE_TEXT) for back in backs])
+def events_at(places: np.ndarray, tokens: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
+    """The ``tokens`` at some places in row 0, and in row ``n`` those ``n`` places back in the same text."""
+    sources = places - np.arange(_REACH + 1)[:, None]
+    events, crossed = tokens.take(sources, mode="clip"), opens_text.take(sources[:-1], mode="clip")
+    for back, is_crossed in enumerate(crossed, 1):
+        np.copyto(events[back:], _BEFORE_TEXT, where=is_crossed)
+    return events
 
 
 def _scrambled(keys: np.ndarray) -> np.ndarray:
-    keys = keys.view(np.uint64)
+    keys = keys.astype(np.int64).view(np.uint64)
     for _ in range(2):
-        keys = keys * _ODD_FACTOR
+        keys *= _ODD_FACTOR
         keys ^= keys >> 32
-    return keys.view(np.int64)
+    return keys.astype(np.int32)
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All numbers of some ranges, one range after another."""
-    return np.arange(lengths.sum()) + np.repeat(starts - offsets_of(lengths)[:-1], lengths)
+def _combined(hashes: np.ndarray, features: Iterable[tuple[int, ...]]) -> Iterator[np.ndarray]:
+    """The hash of each feature, given in row ``n`` of ``hashes`` that of what lies ``n`` places back."""
+    for parts in features:
+        yield reduce(lambda key, part: 3 * key + part, (hashes[back] for back in parts))
+
+
+def _put_rows(table: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
+    """``table[numbers] = rows``, which is several times faster when a row is a single value."""
+    whole = f"V{table.strides[0]}"
+    table.view(whole).put(numbers, rows.view(whole))
+
+
+class _Paths(NamedTuple):
+    """The choices that lead to some outputs. Those of output ``i`` run from ``offsets[i]`` up to ``offsets[i + 1]``."""
+
+    offsets: np.ndarray
+    # For each choice, the number of its class times ``WIDTH`` plus the chosen subclass, and the class's hash.
+    choices: np.ndarray
+    # For each class, the shares of its subclasses in its prior mass.
+    priors: np.ndarray
+
+
+class _Choices(NamedTuple):
+    """The choices that lead to the tokens of one batch."""
+
+    tokens: np.ndarray
+    chosen: np.ndarray
+    # The numbers of their table rows and the content of those, as features by choices.
+    rows: np.ndarray
+    weights: np.ndarray
+    # The unnormalised probabilities of the subclasses, and their sums.
+    odds: np.ndarray
+    totals: np.ndarray
 
 
 @dataclass
@@ -63,8 +103,8 @@ class Maxent:
     bounds: np.ndarray
     groups: np.ndarray
     masses: np.ndarray
+    # The tables of all features, one after another.
     weights: np.ndarray
-    visits: np.ndarray
 
     @classmethod
     def untrained(
@@ -73,99 +113,97 @@ class Maxent:
         """A model that predicts in proportion to ``masses``, in any context. By default each is one output's."""
         bounds = np.arange(len(masses) + 1) if bounds is None else bounds
         groups = np.arange(len(masses)) if groups is None else groups
-        return cls(bounds, groups, masses, np.zeros((2**table_bits, WIDTH), np.float32), np.zeros(2**table_bits))
-
-    def _hashed(self, keys: np.ndarray) -> np.ndarray:
-        return (_scrambled(keys) & self.weights.size - 1).astype(np.uint32)
-
-    def _paths(self, outputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The choices that lead to sorted, distinct outputs: offsets, class hashes, sides (1 or -1), prior log odds."""
+        return cls(bounds, groups, masses, np.zeros((len(FEATURES + GROUP_FEATURES) << table_bits, WIDTH), np.float32))
+
+    def copy(self) -> "Maxent":
+        """The same model with weights of its own, placed so that no row straddles two cache lines."""
+        space = np.empty(self.weights.size + WIDTH, np.float32)
+        skipped = -space.ctypes.data // space.itemsize % WIDTH
+        weights = space[skipped : skipped + self.weights.size].reshape(-1, WIDTH)
+        weights[:] = self.weights
+        return replace(self, weights=weights)
+
+    def _paths(self, outputs: np.ndarray) -> _Paths:
+        """Divide the classes that hold any of some sorted, distinct outputs, one level at a time."""
         bounds, below = self.bounds.astype(np.float64), np.append(0, np.cumsum(self.masses * np.diff(self.bounds)))
-        # The classes of one level run from ``low`` up to ``high``, and hold ``outputs[first:end]``.
-        low, high, first, end = bounds[:1], bounds[-1:], np.array([0]), np.array([len(outputs)])
-        names, depths, levels = np.zeros(1, np.int64), np.zeros(len(outputs), np.int64), []
-        while len(kept := np.flatnonzero((high - low > 1) & (end > first))):
-            low, high, first, end, names = (array.take(kept) for array in (low, high, first, end, names))
+        steps, depths, levels, priors = np.arange(WIDTH), np.zeros(len(outputs), np.int32), [], []
+        low, high, members = bounds[:1, None], bounds[-1:, None], np.arange(len(outputs), dtype=np.int32)
+        while len(members):
             bottom, top = np.interp(low, bounds, below), np.interp(high, bounds, below)
-            middle = np.interp((bottom + top) / 2, below, bounds).round().clip(low + 1, high - 1)
-            divide, split = np.interp(middle, bounds, below), np.searchsorted(outputs, middle.astype(np.int64))
-            # No two classes have the same middle. A class is named by that of its row's first class, and its column.
-            if len(levels) % _ROW_LEVELS == 0:
-                names = middle.astype(np.int64) * WIDTH + 1
-            columns = names & WIDTH - 1
-            hashes = self._hashed(names - columns) ^ columns.astype(np.uint32)
-            prior = np.log((top - divide) / (divide - bottom), dtype=np.float32)
-            levels.append((*np.array([first, split, end], np.int32), hashes, prior))
-            halves = (low, middle), (middle, high), (first, split), (split, end), (names + columns, names + columns + 1)
-            low, high, first, end, names = (np.stack(pair, axis=1).reshape(-1) for pair in halves)
-            depths[first[(high - low == 1) & (end > first)]] = len(levels)
+            cuts = np.interp(bottom + (top - bottom) * (steps / SUBCLASSES), below, bounds).round()
+            # Move the cuts apart, so that a subclass is empty only if the class has too few outputs.
+            cuts = np.minimum(np.maximum.accumulate(cuts - steps, axis=1), np.maximum(high - SUBCLASSES, low))
+            cuts = np.minimum(cuts + steps, high)
+            chosen = np.searchsorted(cuts.reshape(-1), outputs.take(members), "right") - 1
+            # No two classes have the same first cut.
+            hashes = _scrambled(cuts[:, 1]).take(chosen // WIDTH)
+            levels.append((members, np.column_stack([chosen.astype(np.int32) + WIDTH * sum(map(len, priors)), hashes])))
+            priors.append((np.diff(np.interp(cuts, bounds, below), append=top) / (top - bottom)).astype(np.float32))
+            depths[members] = len(levels)
+            divisible = cuts.take(chosen + 1) - cuts.take(chosen) > 1
+            members, chosen = members[divisible], chosen[divisible]
+            chosen = chosen[np.diff(chosen, prepend=-1) > 0, None]
+            low, high = cuts.take(chosen), cuts.take(chosen + 1)
 
         offsets = offsets_of(depths)
-        classes, sides, priors = (np.empty(offsets[-1], kind) for kind in (np.uint32, np.int8, np.float32))
-        for depth, (first, split, end, hashes, prior) in enumerate(levels):
-            sizes = end - first
-            members = _ranges(first, sizes)
-            places = offsets.take(members) + depth
-            classes[places], priors[places] = hashes.repeat(sizes), prior.repeat(sizes)
-            sides[places] = 2 * (members >= split.repeat(sizes)).view(np.int8) - 1
-        return offsets, classes, sides, priors
-
-    def _features(self, events: np.ndarray) -> np.ndarray:
-        """The hashes of the earlier tokens and of their groups, as features by events."""
-        groups = np.append(_BEFORE_TEXT, self.groups).take(np.searchsorted(self.bounds, events[1:], "right"))
-        patterns = [(events[1:], parts) for parts in FEATURES] + [(groups, parts) for parts in GROUP_FEATURES]
-        hashes = np.empty((len(patterns), events.shape[1]), np.uint32)
-        for number, (history, parts) in enumerate(patterns):
-            key = np.array([number + 1])
-            for back in parts:
-                key = _scrambled(key) + history[back - 1]
-            hashes[number] = self._hashed(key)
-        return hashes
-
-    def _forward(self, events: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """The choices in each batch of ``size`` events, under the weights as they are when the batch is reached.
-
-        Gives their number for each event, their table cells as features by choices, their sides and the odds against.
+        choices = np.empty((offsets[-1], 2), np.int32)
+        for depth, (members, made) in enumerate(levels):
+            _put_rows(choices, offsets.take(members) + depth, made)
+        return _Paths(offsets, choices, np.concatenate(priors))
+
+    def _forward(self, outputs: np.ndarray, offsets: np.ndarray, batches: Iterable[range]) -> Iterator[_Choices]:
+        """The choices for each batch of places in some texts, under the weights as they are when it is reached."""
+        encoded = pa.array(outputs).dictionary_encode()
+        codes, distinct = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+        order = np.argsort(distinct)
+        distinct, opens_text = distinct.take(order), np.zeros(len(outputs), bool)
+        opens_text[offsets[:-1]] = True
+        paths, groups = self._paths(distinct), self.groups.take(np.searchsorted(self.bounds, distinct, "right") - 1)
+        # What is known of each distinct token. The last row stands for the places before a text.
+        facts = np.full((len(distinct) + 1, 4), _BEFORE_TEXT, np.int32)
+        facts.T[:, order] = paths.offsets[:-1], np.diff(paths.offsets), _scrambled(distinct), _scrambled(groups)
+
+        tables = len(FEATURES + GROUP_FEATURES)
+        mask, ones = len(self.weights) // tables - 1, np.ones(WIDTH, np.float32)
+        paths.choices[:, 1] &= mask
+        for batch in batches:
+            events = events_at(np.arange(batch.start, batch.stop, batch.step), codes, opens_text)
+            (starts, *_), (depths, *_), of_tokens, of_groups = facts.take(events, axis=0).transpose(2, 0, 1)
+            tokens = np.arange(len(batch)).repeat(depths)
+            places = np.arange(len(tokens)) + (starts + depths - depths.cumsum()).take(tokens)
+            choices, hashes = paths.choices.take(places, axis=0).T.astype(np.intp, order="C")
+            features = np.array([*_combined(of_tokens, FEATURES), *_combined(of_groups, GROUP_FEATURES)], np.intp)
+            rows = (features & mask | np.arange(0, len(self.weights), mask + 1)[:, None]).take(tokens, axis=1)
+            rows ^= hashes
+            weights = self.weights.take(rows, axis=0)
+            # Products with ones are much faster than sums over so short an axis.
+            odds = (ones[:tables] @ weights.reshape(tables, -1)).reshape(-1, WIDTH)
+            np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
+            odds *= paths.priors.take(choices // WIDTH, axis=0)
+            yield _Choices(tokens, choices & WIDTH - 1, rows, weights, odds, odds @ ones)
+
+    def log10_probabilities(self, outputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """How likely each of some texts is. Text ``i`` is ``outputs[offsets[i]:offsets[i + 1]]``, and none is empty."""
+        places, sums = range(len(outputs)), np.zeros(len(offsets) - 1)
+        batches = [places[first : first + _SCORING_TOKENS] for first in places[::_SCORING_TOKENS]]
+        for batch, made in zip(batches, self._forward(outputs, offsets, batches)):
+            logs = np.log(made.odds.take(np.arange(0, made.odds.size, WIDTH) + made.chosen) / made.totals)
+            first, last = np.searchsorted(offsets, (batch[0], batch[-1]), "right") - 1
+            openings = np.searchsorted(made.tokens, offsets[first : last + 1] - batch.start)
+            sums[first : last + 1] += np.add.reduceat(logs.astype(np.float64), openings)
+        return sums / np.log(10)
+
+    def learn(self, outputs: np.ndarray, offsets: np.ndarray) -> None:
+        """One pass of minibatch gradient descent on the log-likelihood of some texts.
+
+        A batch takes evenly spaced tokens, and so mixes all the texts. Where several of them share a row, the last
+        one's step stands, as in lock-free descent (Recht et al., 2011); so a frequent row cannot overshoot.
         """
-        outputs, output_of = np.unique(events[0], return_inverse=True)
-        offsets, classes, all_sides, priors = self._paths(outputs)
-        starts, depths, features = offsets.take(output_of), np.diff(offsets).take(output_of), self._features(events)
-        for first in range(0, len(starts), size):
-            batch = slice(first, first + size)
-            choices = _ranges(starts[batch], depths[batch])
-            cells = features[:, batch].astype(np.intp).repeat(depths[batch], axis=1)
-            cells ^= classes.take(choices).astype(np.intp)
-            log_odds, sides = priors.take(choices) + self.weights.take(cells).sum(axis=0), all_sides.take(choices)
-            # Within these limits nothing overflows and no probability becomes 0.
-            yield depths[batch], cells, sides, np.exp(-sides * log_odds.clip(-50, 50))
-
-    def log10_probabilities(self, events: np.ndarray) -> np.ndarray:
-        """How likely each token is after its history."""
-        losses = [
-            np.add.reduceat(np.log1p(against), offsets_of(depths)[:-1], dtype=np.float64)
-            for depths, _, _, against in self._forward(events, _BATCH_EVENTS)
-        ]
-        return np.concatenate(losses) / -np.log(10)
-
-    def learn(self, events: np.ndarray, seed: int) -> None:
-        """One pass of minibatch gradient descent on the log-likelihood of ``events``, whatever their order."""
-        lots = np.zeros(events.shape[1], np.int64)
-        for outputs in events:
-            lots = _scrambled(lots + outputs)
-        order = np.random.default_rng(seed).permutation(np.argsort(lots))
-        portions = np.split(order, range(_PORTION_EVENTS, len(order), _PORTION_EVENTS))
-        size = min(_BATCH_EVENTS, len(lots) // _MIN_BATCHES + 1)
-        batches = (batch for portion in portions for batch in self._forward(events.take(portion, axis=1), size))
-        # An unpickled array has only a copy of its type, with which ``np.add.at`` is many times slower.
-        weights, visits = self.weights.view(np.float32).reshape(-1), self.visits.view(np.float64)
-        for depths, cells, sides, against in batches:
-            # The choices of one event that share a row are one visit to it.
-            entries = np.flatnonzero(places_within(offsets_of(depths)) % _ROW_LEVELS == 0)
-            rows = cells.take(entries, axis=1) >> _ROW_LEVELS
-            before = visits.take(rows)
-            np.add.at(visits, rows.reshape(-1), np.ones(rows.size))
-            # Dividing by the visits in this batch keeps a frequent row from overshooting.
-            inertia = 1 / _LEARNING_RATE + before / _VISITS_PER_DECAY + visits.take(rows) - before
-            steps = (1 / inertia.astype(np.float32)).repeat(np.diff(entries, append=len(sides)), axis=1)
-            steps *= sides * against / (1 + against)
-            np.add.at(weights, cells.reshape(-1), steps.reshape(-1))
+        places = range(len(outputs))
+        spacing = max(len(outputs) // _BATCH_TOKENS, _MIN_BATCHES)
+        for made in self._forward(outputs, offsets, (places[first::spacing] for first in places[:spacing])):
+            gradient = _TARGETS.take(made.chosen, axis=0) - made.odds / made.totals[:, None]
+            moved = _STEPS.take(made.weights[..., SUBCLASSES].astype(np.intp), axis=0, mode="clip")
+            moved *= gradient
+            moved += made.weights
+            _put_rows(self.weights, made.rows, moved)
