@@ -40,16 +40,20 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     return F.broadcast(summary) if summary.count() <= MAX_BROADCAST_ROWS else summary
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str) -> DataFrame:
-    """Inner join to a lookup table too large to broadcast, when the ``hot`` keys hold much of ``facts``.
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join to a lookup table too large to broadcast, when the ``hot`` keys hold much of ``facts``.
 
     The facts of a hot key are dealt out by the hash of ``spread_by``, and only that key's lookup row is repeated.
+    A left join also deals out the facts without a key, which match nothing.
     """
     tiers = (F.when(F.col(key).isin(list(hot[:rank])), count) for rank, count in SALTS_BY_RANK.items())
     salts = F.coalesce(*tiers, F.lit(1))
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    drawn = F.when(F.col(key).isNull(), even_key_count(facts)).otherwise(salts) if how == "left" else salts
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), drawn))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [key, "_salt"]).drop("_salt")
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

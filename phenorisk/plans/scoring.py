@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from phenorisk.functions.dates import date_array
 from phenorisk.operators.exact_sums import exact_summary
-from phenorisk.operators.skew import spread_join
+from phenorisk.operators.skew import hot_keys, salted_join
 from phenorisk.plans.features import PHENOLOGY, WEATHER_FEATURES
 from phenorisk.plans.labels import MOTH_LAGS, VISIT_VALID_DAYS
 from phenorisk.plans.phenology import SEASON, with_phenology
@@ -30,6 +30,9 @@ from phenorisk.sources.scratch import checkpoint
 # Trap counts older than this say nothing about the present flight.
 TRAP_MEMORY_DAYS = 30
 
+# The municipalities of a station that serves more than this many are dealt out to several tasks.
+HOT_STATION_TOWNS = 1024
+
 SCORING_COLUMNS = ("municipality_id", "altitude_m", "obs_date", *PHENOLOGY, *WEATHER_FEATURES, *MOTH_LAGS)
 
 
@@ -40,15 +43,18 @@ def current_features(history: History, forecasts: DataFrame, as_of: date | None
     """
     as_of = as_of or last_capture_date(history.captures)
     dates = [as_of] if as_of else []
-    rows = _town_features(history, _station_state(history.weather, dates), dates)
-    return rows.join(forecast_week(forecasts), "municipality_id", "left").select("as_of", "monitored", *SCORING_COLUMNS)
+    # The joins by municipality alone come first, so that they share one shuffle of these wide rows.
+    rows = _served_towns(history, _station_state(history.weather, dates))
+    rows = rows.join(forecast_week(forecasts), "municipality_id", "left")
+    return _with_moth_lags(rows, history, dates).select("as_of", "monitored", *SCORING_COLUMNS)
 
 
 def past_features(history: History, dates: Sequence[date]) -> DataFrame:
     """Like :func:`current_features` for many dates. Old forecasts aren't kept, so the observed week stands in."""
     coming_week = _observed_week(history.weather, dates)
     stations = _station_state(history.weather, dates).join(coming_week, ["station_id", "as_of"], "left")
-    return _town_features(history, stations, dates).select("as_of", "monitored", *SCORING_COLUMNS)
+    rows = _served_towns(history, stations)
+    return _with_moth_lags(rows, history, dates).select("as_of", "monitored", *SCORING_COLUMNS)
 
 
 def forecast_week(forecasts: DataFrame, by: Sequence[str] = ("municipality_id",)) -> DataFrame:
@@ -97,14 +103,15 @@ def _dates_between(dates: Sequence[date], first: Column, last: Column) -> Column
 def _towns(history: History, stations: DataFrame, how: str) -> DataFrame:
     """Municipalities with ``monitored`` and the rows of their station, which may serve any number of them."""
     towns = history.municipalities.select("municipality_id", "altitude_m", "station_id")
-    served = spread_join(towns, stations, "station_id", "municipality_id", how)
+    popular = hot_keys(towns.groupBy("station_id").count(), "station_id", HOT_STATION_TOWNS)
+    served = salted_join(towns, stations, "station_id", popular, "municipality_id", how)
     watched = trap_activity(history.captures, history.plots).select("municipality_id", F.lit(True).alias("monitored"))
     return served.join(watched, "municipality_id", "left").fillna(False, "monitored")
 
 
-def _town_features(history: History, stations: DataFrame, dates: Sequence[date]) -> DataFrame:
+def _served_towns(history: History, stations: DataFrame) -> DataFrame:
     # Spark's size estimate ignores the repetition by date, so it must not decide on a broadcast.
-    return _with_moth_lags(_towns(history, stations.hint("merge"), "inner"), history, dates)
+    return _towns(history, stations.hint("merge"), "inner")
 
 
 def _station_state(weather: DataFrame, dates: Sequence[date]) -> DataFrame:

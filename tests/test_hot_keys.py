@@ -53,6 +53,15 @@ def test_repairs_of_one_station_and_day(plain):
     assert tuples(turns.where("station_id = 0 AND (removed = 1 OR decides)"), "repair_id") == [(0,), (ROWS - 2,)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_hot_and_missing_keys(plain, how):
+    facts = plain.range(ROWS, numPartitions=2).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    lookup = plain.range(ROWS).selectExpr("nullif(id div 2, 1) AS key", "id AS value")
+    joined = skew.salted_join(facts, lookup, "key", [0], "id", how).checkpoint()
+    assert largest_share(joined) < 3 / TASKS
+    assert_same_rows(joined, facts.join(lookup, "key", how))
+
+
 def towns_sharing(plain, folder, station):
     """Half of the municipalities have this ``station``, and each of the others has its own."""
     tables = write_tables(

@@ -42,6 +42,11 @@ def test_all_station_windows_share_one_shuffle_after_merging_days(unbroadcast, s
     assert plan_of(lagged_band_means(unbroadcast, small_dir)).count("Exchange") == 2
 
 
+def test_scoring_rows_meet_their_station_in_one_join(unbroadcast, small_dir, plan_of):
+    plan = plan_of(scoring_features(unbroadcast, small_dir))
+    assert plan.count("Join [station_id") == 1 and plan.count("municipalities.parquet") == 1
+
+
 def test_scans_read_only_the_columns_in_use(unbroadcast, small_dir, plan_of):
     plan = plan_of(degree_days(unbroadcast, small_dir))
     assert "struct<station_id:bigint,obs_date:date,temp_max:double,temp_min:double>" in plan
