@@ -48,6 +48,8 @@ def salted_join(
     The facts of a hot key are dealt out by the hash of ``spread_by``, and only that key's lookup row is repeated.
     A left join also deals out the facts without a key, which match nothing.
     """
+    if not hot and how == "inner":
+        return facts.join(lookup, key)
     tiers = (F.when(F.col(key).isin(list(hot[:rank])), count) for rank, count in SALTS_BY_RANK.items())
     salts = F.coalesce(*tiers, F.lit(1))
     drawn = F.when(F.col(key).isNull(), even_key_count(facts)).otherwise(salts) if how == "left" else salts

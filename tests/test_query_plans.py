@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from phenorisk.plans.features import training_features
+from phenorisk.plans.traps import capture_listing
 from phenorisk.queries.features import lagged_band_means, scoring_features
 from phenorisk.queries.feeds import station_readings
 from phenorisk.queries.phenology import degree_days
@@ -47,6 +48,12 @@ def test_scoring_rows_meet_their_station_in_one_join(unbroadcast, small_dir, pla
     assert plan.count("Join [station_id") == 1 and plan.count("municipalities.parquet") == 1
 
 
+def test_without_hot_plots_the_join_and_the_numbering_of_captures_share_a_shuffle(unbroadcast, small_dir, plan_of):
+    history = read_history(unbroadcast, small_dir)
+    plan = plan_of(capture_listing(history.captures, history.plots))
+    assert "_salt" not in plan and plan.count("Exchange") == 2
+
+
 def test_scans_read_only_the_columns_in_use(unbroadcast, small_dir, plan_of):
     plan = plan_of(degree_days(unbroadcast, small_dir))
     assert "struct<station_id:bigint,obs_date:date,temp_max:double,temp_min:double>" in plan
