@@ -55,7 +55,7 @@ def _changes(rows: pa.Table) -> Iterator[np.ndarray]:
 
 
 def _learn_shard(start: Broadcast, output_type: np.dtype, texts: pa.Table) -> pa.Table:
-    model = Maxent(**start.value).copy()
+    model = Maxent(**start.value)
     model.learn(*decode_outputs(texts.sort_by("lot")["outputs"], output_type))
     blocks = zip(np.split(start.value["weights"], _BLOCKS), np.split(model.weights, _BLOCKS))
     return _change_rows(texts["shard"][0].as_py(), range(_BLOCKS), (after - before for before, after in blocks))
@@ -100,7 +100,7 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, model: Maxent) -> DataFram
 
     @F.arrow_udf("double")
     def model_score(packed: pa.Array) -> pa.Array:
-        maxent, sums = Maxent(**shared.value).copy(), [np.empty(0)]
+        maxent, sums = Maxent(**shared.value), [np.empty(0)]
         for batch in slices([pa.record_batch({"outputs": packed})], "outputs", _SCORING_TOKENS * output_type.itemsize):
             sums.append(maxent.log10_probabilities(*decode_outputs(batch["outputs"], output_type)))
         return pa.array(np.concatenate(sums))

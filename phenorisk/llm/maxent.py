@@ -6,12 +6,15 @@ and a token is predicted by a chain of softmax choices, about one for every thre
 
 A feature is a pattern of earlier tokens. In every choice, down to the last, each feature is hashed together with the
 class to one row of its own table. The row holds a weight for each subclass and then the number of steps that it has
-taken, so that one read of 32 bytes fetches all that scoring and learning need.
+taken, so that one read of 32 bytes fetches all that scoring and learning need. Both work on the exponentials of the
+weights, called factors, so a softmax is only a product of rows divided by its sum.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+import operator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +22,9 @@ import pyarrow as pa
 
 from phenorisk.llm.text import offsets_of
 
-SUBCLASSES = 7
-WIDTH = SUBCLASSES + 1
+_WIDTH_BITS = 3
+WIDTH = 2**_WIDTH_BITS
+SUBCLASSES = WIDTH - 1
 
 # How many tokens back the parts of each feature lie: a bigram, a trigram and a skip-gram.
 FEATURES = ((1,), (1, 2), (2,))
@@ -33,16 +37,26 @@ _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # A batch has so many tokens, whose rows stay in the cache until they are written, unless that makes few batches.
 _BATCH_TOKENS, _MIN_BATCHES = 512, 512
-_SCORING_TOKENS = 1024
-
-# A row's step starts at the learning rate and shrinks with the steps that it has taken, down to the last one listed.
-_LEARNING_RATE, _STEPS_PER_DECAY = 0.25, 4
-_STEPS = np.ones((4096, WIDTH), np.float32)
-_STEPS[:, :SUBCLASSES] /= 1 / _LEARNING_RATE + np.arange(len(_STEPS))[:, None] / _STEPS_PER_DECAY
-# The ideal prediction of each subclass. Its last column, like that of the steps, adds 1 to a row's count.
+_SCORING_TOKENS = 2048
+# What does not depend on the weights is prepared for so many batches at once.
+_BUNDLE_BATCHES = 16
+
+# A row's step starts at the learning rate, and shrinks with the steps that it has taken until it has settled.
+_LEARNING_RATE, _STEPS_PER_DECAY, _SETTLED = 0.25, 4, 4095
+# Among factors a count has a half added, so that it can grow by a share of itself and be cut to an integer safely.
+_HALF = 0.5
+# The ideal prediction of each subclass. Its last column makes a row's count grow.
 _TARGETS = np.column_stack([np.eye(SUBCLASSES), np.ones(SUBCLASSES)]).astype(np.float32)
-# Within this limit nothing overflows and no probability becomes 0.
-_MAX_LOGIT = 25
+# Within this limit no product of factors overflows, and no probability becomes 0.
+_MAX_WEIGHT = 10
+_ONES = np.ones(WIDTH, np.float32)
+
+
+def _steps_by_count() -> np.ndarray:
+    """For each count, the step of a row's factors and the share that adds 1 to the count, but not to the last."""
+    counts = np.arange(4 * _SETTLED)
+    steps = 1 / (1 / _LEARNING_RATE + counts.clip(max=_SETTLED) / _STEPS_PER_DECAY)
+    return np.column_stack([*[steps] * SUBCLASSES, (counts < counts[-1]) / (counts + _HALF)]).astype(np.float32)
 
 
 def events_at(places: np.ndarray, tokens: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
@@ -68,10 +82,15 @@ def _combined(hashes: np.ndarray, features: Iterable[tuple[int, ...]]) -> Iterat
         yield reduce(lambda key, part: 3 * key + part, (hashes[back] for back in parts))
 
 
+def _rows(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """``table[numbers]`` for numbers known to be valid. Clipping is cheaper than the check that raises."""
+    return table.take(numbers, axis=0, mode="clip")
+
+
 def _put_rows(table: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
     """``table[numbers] = rows``, which is several times faster when a row is a single value."""
     whole = f"V{table.strides[0]}"
-    table.view(whole).put(numbers, rows.view(whole))
+    table.view(whole).put(numbers, rows.view(whole), mode="clip")
 
 
 class _Paths(NamedTuple):
@@ -85,16 +104,19 @@ class _Paths(NamedTuple):
 
 
 class _Choices(NamedTuple):
-    """The choices that lead to the tokens of one batch."""
+    """The choices that lead to the tokens of one batch. Those of token ``i`` begin at ``starts[i]``."""
 
-    tokens: np.ndarray
+    starts: np.ndarray
     chosen: np.ndarray
-    # The numbers of their table rows and the content of those, as features by choices.
+    # The numbers of their table rows, as features by choices.
     rows: np.ndarray
-    weights: np.ndarray
-    # The unnormalised probabilities of the subclasses, and their sums.
-    odds: np.ndarray
-    totals: np.ndarray
+    priors: np.ndarray
+
+    def odds(self, factors: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The subclasses' unnormalised probabilities under each feature's rows, and their sums. Uses up the priors."""
+        odds = reduce(operator.imul, factors, self.priors)
+        # A product with ones is much faster than a sum over so short an axis.
+        return odds, odds @ _ONES
 
 
 @dataclass
@@ -115,19 +137,20 @@ class Maxent:
         groups = np.arange(len(masses)) if groups is None else groups
         return cls(bounds, groups, masses, np.zeros((len(FEATURES + GROUP_FEATURES) << table_bits, WIDTH), np.float32))
 
-    def copy(self) -> "Maxent":
-        """The same model with weights of its own, placed so that no row straddles two cache lines."""
+    def _factors(self) -> np.ndarray:
+        """The table with factors for weights, placed so that no row straddles two cache lines."""
         space = np.empty(self.weights.size + WIDTH, np.float32)
         skipped = -space.ctypes.data // space.itemsize % WIDTH
-        weights = space[skipped : skipped + self.weights.size].reshape(-1, WIDTH)
-        weights[:] = self.weights
-        return replace(self, weights=weights)
+        factors = space[skipped : skipped + self.weights.size].reshape(-1, WIDTH)
+        np.exp(self.weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT, out=factors), out=factors)
+        factors[:, SUBCLASSES] = self.weights[:, SUBCLASSES].clip(max=_SETTLED).astype(np.int32) + _HALF
+        return factors
 
     def _paths(self, outputs: np.ndarray) -> _Paths:
         """Divide the classes that hold any of some sorted, distinct outputs, one level at a time."""
         bounds, below = self.bounds.astype(np.float64), np.append(0, np.cumsum(self.masses * np.diff(self.bounds)))
         steps, depths, levels, priors = np.arange(WIDTH), np.zeros(len(outputs), np.int32), [], []
-        low, high, members = bounds[:1, None], bounds[-1:, None], np.arange(len(outputs), dtype=np.int32)
+        low, high, members = bounds[:1, None], bounds[-1:, None], np.arange(len(outputs))
         while len(members):
             bottom, top = np.interp(low, bounds, below), np.interp(high, bounds, below)
             cuts = np.interp(bottom + (top - bottom) * (steps / SUBCLASSES), below, bounds).round()
@@ -151,8 +174,8 @@ class Maxent:
             _put_rows(choices, offsets.take(members) + depth, made)
         return _Paths(offsets, choices, np.concatenate(priors))
 
-    def _forward(self, outputs: np.ndarray, offsets: np.ndarray, batches: Iterable[range]) -> Iterator[_Choices]:
-        """The choices for each batch of places in some texts, under the weights as they are when it is reached."""
+    def _choices(self, outputs: np.ndarray, offsets: np.ndarray, batches: Sequence[range]) -> Iterator[_Choices]:
+        """The choices for each batch of places in some texts."""
         encoded = pa.array(outputs).dictionary_encode()
         codes, distinct = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
         order = np.argsort(distinct)
@@ -163,47 +186,57 @@ class Maxent:
         facts = np.full((len(distinct) + 1, 4), _BEFORE_TEXT, np.int32)
         facts.T[:, order] = paths.offsets[:-1], np.diff(paths.offsets), _scrambled(distinct), _scrambled(groups)
 
-        tables = len(FEATURES + GROUP_FEATURES)
-        mask, ones = len(self.weights) // tables - 1, np.ones(WIDTH, np.float32)
+        mask = len(self.weights) // len(FEATURES + GROUP_FEATURES) - 1
+        first_rows = np.arange(0, len(self.weights), mask + 1)[:, None]
         paths.choices[:, 1] &= mask
-        for batch in batches:
-            events = events_at(np.arange(batch.start, batch.stop, batch.step), codes, opens_text)
+        for first in range(0, len(batches), _BUNDLE_BATCHES):
+            bundle = [np.arange(run.start, run.stop, run.step) for run in batches[first : first + _BUNDLE_BATCHES]]
+            events = events_at(np.concatenate(bundle), codes, opens_text)
             (starts, *_), (depths, *_), of_tokens, of_groups = facts.take(events, axis=0).transpose(2, 0, 1)
-            tokens = np.arange(len(batch)).repeat(depths)
-            places = np.arange(len(tokens)) + (starts + depths - depths.cumsum()).take(tokens)
-            choices, hashes = paths.choices.take(places, axis=0).T.astype(np.intp, order="C")
-            features = np.array([*_combined(of_tokens, FEATURES), *_combined(of_groups, GROUP_FEATURES)], np.intp)
-            rows = (features & mask | np.arange(0, len(self.weights), mask + 1)[:, None]).take(tokens, axis=1)
-            rows ^= hashes
-            weights = self.weights.take(rows, axis=0)
-            # Products with ones are much faster than sums over so short an axis.
-            odds = (ones[:tables] @ weights.reshape(tables, -1)).reshape(-1, WIDTH)
-            np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
-            odds *= paths.priors.take(choices // WIDTH, axis=0)
-            yield _Choices(tokens, choices & WIDTH - 1, rows, weights, odds, odds @ ones)
+            features = np.array([*_combined(of_tokens, FEATURES), *_combined(of_groups, GROUP_FEATURES)])
+            features, before = features & mask | first_rows, offsets_of(depths)
+            tokens = np.arange(len(depths)).repeat(depths)
+            made = _rows(paths.choices, _rows(starts - before[:-1], tokens) + np.arange(len(tokens)))
+            for start, end in pairwise(accumulate(map(len, bundle), initial=0)):
+                batch = slice(before[start], before[end])
+                choices, hashes = made[batch].T.astype(np.intp, order="C")
+                rows = features.take(tokens[batch], axis=1, mode="clip")
+                rows ^= hashes
+                priors = _rows(paths.priors, choices >> _WIDTH_BITS)
+                yield _Choices(before[start:end] - batch.start, choices & WIDTH - 1, rows, priors)
 
     def log10_probabilities(self, outputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """How likely each of some texts is. Text ``i`` is ``outputs[offsets[i]:offsets[i + 1]]``, and none is empty."""
-        places, sums = range(len(outputs)), np.zeros(len(offsets) - 1)
+        places, table, sums = range(len(outputs)), self._factors(), np.zeros(len(offsets) - 1)
         batches = [places[first : first + _SCORING_TOKENS] for first in places[::_SCORING_TOKENS]]
-        for batch, made in zip(batches, self._forward(outputs, offsets, batches)):
-            logs = np.log(made.odds.take(np.arange(0, made.odds.size, WIDTH) + made.chosen) / made.totals)
-            first, last = np.searchsorted(offsets, (batch[0], batch[-1]), "right") - 1
-            openings = np.searchsorted(made.tokens, offsets[first : last + 1] - batch.start)
+        for batch, made in zip(batches, self._choices(outputs, offsets, batches)):
+            odds, totals = made.odds(_rows(table, rows) for rows in made.rows)
+            logs = np.log(_rows(odds.reshape(-1), np.arange(0, odds.size, WIDTH) + made.chosen) / totals)
+            first, last = offsets.searchsorted((batch[0], batch[-1]), "right") - 1
+            openings = made.starts.take(offsets[first : last + 1] - batch.start, mode="clip")
             sums[first : last + 1] += np.add.reduceat(logs.astype(np.float64), openings)
         return sums / np.log(10)
 
     def learn(self, outputs: np.ndarray, offsets: np.ndarray) -> None:
-        """One pass of minibatch gradient descent on the log-likelihood of some texts.
+        """One pass of minibatch gradient descent on the log-likelihood of some texts, into a new array of weights.
 
         A batch takes evenly spaced tokens, and so mixes all the texts. Where several of them share a row, the last
-        one's step stands, as in lock-free descent (Recht et al., 2011); so a frequent row cannot overshoot.
+        one's step stands, as in lock-free descent (Recht et al., 2011); so a frequent row cannot overshoot. A step of
+        ``x`` multiplies a factor by ``1 + x``, which to first order adds ``x`` to its weight.
         """
-        places = range(len(outputs))
-        spacing = max(len(outputs) // _BATCH_TOKENS, _MIN_BATCHES)
-        for made in self._forward(outputs, offsets, (places[first::spacing] for first in places[:spacing])):
-            gradient = _TARGETS.take(made.chosen, axis=0) - made.odds / made.totals[:, None]
-            moved = _STEPS.take(made.weights[..., SUBCLASSES].astype(np.intp), axis=0, mode="clip")
-            moved *= gradient
-            moved += made.weights
-            _put_rows(self.weights, made.rows, moved)
+        places, table, steps = range(len(outputs)), self._factors(), _steps_by_count()
+        spacing, counts = max(len(outputs) // _BATCH_TOKENS, _MIN_BATCHES), table[:, SUBCLASSES].copy()
+        for made in self._choices(outputs, offsets, [places[first::spacing] for first in places[:spacing]]):
+            of_features = _rows(table, made.rows)
+            odds, totals = made.odds(of_features)
+            odds /= totals[:, None]
+            gradient = np.subtract(_rows(_TARGETS, made.chosen), odds, out=odds)
+            for rows, factors in zip(made.rows, of_features):
+                moved = _rows(steps, factors[:, SUBCLASSES].astype(np.intp))
+                moved *= gradient
+                moved *= factors
+                moved += factors
+                _put_rows(table, rows, moved)
+        counts = self.weights[:, SUBCLASSES] + (table[:, SUBCLASSES] - counts).round()
+        self.weights = np.log(table, out=table)
+        self.weights[:, SUBCLASSES] = counts
