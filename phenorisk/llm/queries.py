@@ -39,7 +39,7 @@ def default_tokenizer() -> str:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials: counts by kind, and the spans as ``kind:start:end``.
 
-    ``base_sha256`` digests the spans that the patterns find; ``spans`` adds those found by compression.
+    ``base_sha256`` digests the whole matches of the patterns; ``spans`` adds the strings found by compression.
     """
 
     def of_kind(*kinds: str) -> Column:
@@ -48,7 +48,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_secrets(read_corpus_table(spark, data_dir)).select(
+    return find_secrets(read_corpus_table(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),

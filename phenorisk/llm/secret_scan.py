@@ -139,8 +139,8 @@ def _candidates(text: str) -> Iterator[re.Match]:
 class _Scanner:
     """Scans the texts of one batch."""
 
-    def __init__(self, novelty: Novelty):
-        self.novelty = novelty
+    def __init__(self, novelty: Novelty, whole_matches: bool = False):
+        self.novelty, self.reported_group = novelty, 0 if whole_matches else 1
         styles = (("_", str.lower), ("_", str.upper), ("", str.capitalize))
         primer = " ".join(joint.join(map(style, novelty.identifiers)) for joint, style in styles)
         dictionary = zstandard.ZstdCompressionDict(primer.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -153,17 +153,18 @@ class _Scanner:
         suspect = pc.match_substring_regex(texts, screen).fill_null(False)
         for row in np.flatnonzero(suspect.to_numpy(zero_copy_only=False)):
             text = texts[row].as_py()
-            spans = list(self._shaped(text))
-            spans += self._novel(text, {span[1:] for span in spans})
+            shaped = list(self._shaped(text))
+            spans = [(kind, *match.span(self.reported_group)) for kind, match in shaped]
+            spans += self._novel(text, {match.span(1) for _, match in shaped})
             if spans:
                 yield row, text, sorted(spans, key=lambda span: span[1])
 
     @staticmethod
-    def _shaped(text: str) -> Iterator[Span]:
+    def _shaped(text: str) -> Iterator[tuple[str, re.Match]]:
         for kind, pattern, min_length in _SHAPES:
             for match in re.finditer(pattern, text, re.ASCII):
                 if len(match[1]) >= min_length:
-                    yield kind, *match.span(1)
+                    yield kind, match
 
     def _novel(self, text: str, known: set[tuple[int, int]]) -> Iterator[Span]:
         covered_ends = set()
@@ -199,17 +200,19 @@ class _Scanner:
         return "".join(part + value * part.endswith(_DEFINERS) for part in parts) + last
 
 
-def find_secrets(docs: DataFrame, novelty: Novelty = Novelty()) -> DataFrame:
+def find_secrets(docs: DataFrame, novelty: Novelty = Novelty(), whole_matches: bool = False) -> DataFrame:
     """``doc_id`` and ``spans`` for every row: the ``kind``, ``start`` and ``end`` of each secret in its whole text.
 
     Positions count code points from 0, and the end is exclusive. Spans are ordered by start, then as assign, access,
     hex, novel; those of different kinds may overlap. A null or empty text has no spans. Each row is scanned by
     itself, so null and repeated ids stay as they are. Other columns are ignored, and no rows give no rows.
+
+    An assign span is the assigned value; with ``whole_matches`` it starts at the sensitive word before that value.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))
     def spans_of(texts: pa.Array) -> pa.Array:
-        found = {row: spans for row, _, spans in _Scanner(novelty).scan(texts)}
+        found = {row: spans for row, _, spans in _Scanner(novelty, whole_matches).scan(texts)}
         return pa.array([found.get(row, []) for row in range(len(texts))], _SPANS)
 
     return docs.select("doc_id", spans_of("text").alias("spans"))
