@@ -3,8 +3,9 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
-from phenorisk.model import forest
+from phenorisk.model import forest, neighbourhoods
 from phenorisk.model.training_set import scaled, training_rows
+from phenorisk.operators.neighbour_graph import GraphSearch
 from phenorisk.settings import RUN_DATE
 from phenorisk.sources.store import read_history
 from tests.test_model import random_rows
@@ -32,3 +33,10 @@ def test_the_examples_of_a_forest_are_laid_out_in_single_precision(spark, monkey
     seen = vector_types(monkeypatch, forest, "fixed_layout")
     forest.Trainer.prepare(random_rows(spark, 20, 20), seed=1)
     assert seen == ["array<float>"]
+
+
+def test_rows_to_be_judged_are_numbered_in_single_precision(spark, monkeypatch):
+    seen = vector_types(monkeypatch, neighbourhoods, "number_rows")
+    judged = neighbourhoods.judged_by_neighbours(scaled(random_rows(spark, 4, 2))[0], 5, GraphSearch())
+    assert seen == ["array<float>"]
+    assert set(judged.select("label", "disagreeing").collect()) == {(0, 2), (1, 4)}
