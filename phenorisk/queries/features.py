@@ -10,23 +10,29 @@ from phenorisk.model.training_set import Balance
 from phenorisk.operators.scaling import z_columns
 from phenorisk.plans import features, scoring
 from phenorisk.plans.features import MODEL_FEATURES
+from phenorisk.plans.weather import station_days
 from phenorisk.plans.weather_means import LIFE_STAGE_BANDS, WEEK_MEASURES, band_columns, prefixed
-from phenorisk.queries.weather import station_days
 from phenorisk.settings import RUN_DATE, SEED
 from phenorisk.sources.schemas import MUNICIPALITY_DAY, STATION_DAY
 from phenorisk.sources.store import read_history, read_table
 
 
+def _station_features(spark: SparkSession, data_dir: str, **feature_options) -> DataFrame:
+    weather = read_table(spark, data_dir, "weather_daily")
+    count = weather.count()
+    return features.station_features(station_days(weather, count), count=count, **feature_options)
+
+
 def weekly_weather_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean weather of the past and of the coming week, for every station and day."""
     measures = (*WEEK_MEASURES, "radiation", "twilight")
-    means = features.station_features(station_days(spark, data_dir), measures)
+    means = _station_features(spark, data_dir, measures=measures)
     return means.select(*STATION_DAY, *prefixed("past", measures), *prefixed("next", measures))
 
 
 def lagged_band_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean conditions in the weeks when each day's moths were pupae (``near``) and larvae (``far``)."""
-    means = features.station_features(station_days(spark, data_dir))
+    means = _station_features(spark, data_dir)
     return means.select(*STATION_DAY, *band_columns(LIFE_STAGE_BANDS))
 
 
