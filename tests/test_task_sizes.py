@@ -35,3 +35,7 @@ def test_more_rows_get_more_tasks(spark):
 
 def test_training_features(spark, small_dir, check):
     check(training_features(read_history(spark, small_dir), RUN_DATE), "training_features", "station_id", "obs_date")
+
+
+def test_fortnight_features(spark, small_dir, check):
+    check(features.fortnight_features(spark, small_dir), "fortnight_features", "station_id")
