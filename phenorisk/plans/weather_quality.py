@@ -41,7 +41,7 @@ def faults(weather: DataFrame) -> DataFrame:
     # No measurement is NaN, so NaN can stand for null and make two nulls equal.
     filled = (f"coalesce({name}, double('NaN'))" for name in WEATHER_MEASURES)
     rows_differ = F.expr(" OR ".join(f"min({value}) != max({value})" for value in filled))
-    counts = weather.groupBy(*STATION_DAY).agg(
+    counts = by_key(weather, weather.count(), *STATION_DAY).groupBy(*STATION_DAY).agg(
         *(F.count_if(F.expr(condition)).alias(fault) for fault, condition in ROW_FAULTS.items()),
         F.when(rows_differ, F.count("*")).alias("conflict"),
     )

@@ -39,3 +39,7 @@ def test_training_features(spark, small_dir, check):
 
 def test_fortnight_features(spark, small_dir, check):
     check(features.fortnight_features(spark, small_dir), "fortnight_features", "station_id")
+
+
+def test_weather_faults(spark, small_dir, check):
+    check(weather.weather_faults(spark, small_dir), "weather_faults", "station_id", "obs_date")
