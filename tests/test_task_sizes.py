@@ -43,3 +43,7 @@ def test_fortnight_features(spark, small_dir, check):
 
 def test_weather_faults(spark, small_dir, check):
     check(weather.weather_faults(spark, small_dir), "weather_faults", "station_id", "obs_date")
+
+
+def test_repeated_trap_visits(spark, small_dir, check):
+    check(traps.repeated_trap_visits(spark, small_dir), "repeated_trap_visits", "plot_id", "capture_date")
