@@ -47,3 +47,7 @@ def test_weather_faults(spark, small_dir, check):
 
 def test_repeated_trap_visits(spark, small_dir, check):
     check(traps.repeated_trap_visits(spark, small_dir), "repeated_trap_visits", "plot_id", "capture_date")
+
+
+def test_daily_mean_captures(spark, small_dir, check):
+    check(traps.daily_mean_captures(spark, small_dir), "daily_mean_captures", "municipality_id", "capture_date")
