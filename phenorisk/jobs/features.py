@@ -13,7 +13,7 @@ from phenorisk.plans import features
 from phenorisk.plans.repairs import APPLIED
 from phenorisk.settings import RUN_DATE
 from phenorisk.sources.schemas import MUNICIPALITY_DAY
-from phenorisk.sources.scratch import checkpoint
+from phenorisk.sources.scratch import checkpoint, spool
 from phenorisk.sources.store import Store
 from phenorisk.sources.table import StoredTable
 
@@ -62,7 +62,7 @@ def _refresh(store: Store, run_date: date) -> None:
     table, touched = _feature_table(store), checkpoint(touched_municipalities(store, run_date))
     if touched.isEmpty():
         return
-    rows = checkpoint(features.training_features(store.history().of_municipalities(touched), run_date))
+    rows = spool(features.training_features(store.history().of_municipalities(touched), run_date))
     stored = table.read().join(touched, "municipality_id", "left_semi").select(rows.columns)
     gone = checkpoint(stored.select(*MUNICIPALITY_DAY).join(rows, list(MUNICIPALITY_DAY), "left_anti"))
     table.merge(rows.exceptAll(stored), remove=gone, **_basis(store, run_date))
