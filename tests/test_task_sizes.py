@@ -51,3 +51,7 @@ def test_repeated_trap_visits(spark, small_dir, check):
 
 def test_daily_mean_captures(spark, small_dir, check):
     check(traps.daily_mean_captures(spark, small_dir), "daily_mean_captures", "municipality_id", "capture_date")
+
+
+def test_capture_day_lags(spark, small_dir, check):
+    check(traps.capture_day_lags(spark, small_dir), "capture_day_lags", "municipality_id")
