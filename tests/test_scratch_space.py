@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 from phenorisk.model import forest, neighbourhoods
 from phenorisk.model.training_set import scaled, training_rows
 from phenorisk.operators.neighbour_graph import GraphSearch
+from phenorisk.operators.sampling import synthetic_rows
 from phenorisk.settings import RUN_DATE
 from phenorisk.sources.store import read_history
 from tests.test_model import random_rows
@@ -40,3 +41,10 @@ def test_rows_to_be_judged_are_numbered_in_single_precision(spark, monkeypatch):
     judged = neighbourhoods.judged_by_neighbours(scaled(random_rows(spark, 4, 2))[0], 5, GraphSearch())
     assert seen == ["array<float>"]
     assert set(judged.select("label", "disagreeing").collect()) == {(0, 2), (1, 4)}
+
+
+def test_the_rows_to_be_oversampled_are_kept_compressed(spark):
+    rows = spark.range(500).selectExpr("id AS key", "transform(sequence(1, 29), i -> id % i / 7) AS vector")
+    made = synthetic_rows(rows, ["key"], 100, 5, seed=1)
+    assert 0 < sum(Path(urlparse(file).path).stat().st_size for file in made.inputFiles()) < 4 * 29 * 500
+    assert made.count() == 100
