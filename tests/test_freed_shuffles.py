@@ -15,3 +15,10 @@ def test_spooling_frees_the_shuffles_and_leaves_the_session_as_it_was(spark):
     with pytest.raises(PySparkException):
         scratch.spool(rows.select("id", "id"))
     assert spark.conf.get(scratch._SHUFFLE_CLEANUP) == settings.get(scratch._SHUFFLE_CLEANUP, "false")
+
+
+def test_a_checkpoint_frees_the_shuffles_and_keeps_the_partitions(spark):
+    rows = spark.range(1000).repartition(3, "id").sortWithinPartitions("id")
+    with leaves_shuffled(spark, at_most=0):
+        kept = scratch.checkpoint(rows)
+    assert kept.rdd.glom().collect() == rows.rdd.glom().collect()
