@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from phenorisk.operators.binned_forest import BinnedRows
 from phenorisk.sources import scratch
 from tests.shuffle_files import leaves_shuffled
 
@@ -22,3 +23,9 @@ def test_a_checkpoint_frees_the_shuffles_and_keeps_the_partitions(spark):
     with leaves_shuffled(spark, at_most=0):
         kept = scratch.checkpoint(rows)
     assert kept.rdd.glom().collect() == rows.rdd.glom().collect()
+
+
+def test_binning_frees_the_shuffles_of_both_its_readings(spark):
+    rows = spark.range(1000).repartition(3, "id").selectExpr("id", "int(id % 2) AS label", "array(id / 7) AS vector")
+    with leaves_shuffled(spark, at_most=0):
+        BinnedRows.of(rows, ["id"], 1000, seed=1)
