@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from phenorisk.model import training_set
 from phenorisk.operators import partitions
 from phenorisk.plans.features import training_features
-from phenorisk.queries import features, traps, weather
+from phenorisk.queries import features, model, traps, weather
 from phenorisk.settings import RUN_DATE
 from phenorisk.sources.store import read_history
 from tests.comparison import assert_same_rows, sql_result
@@ -55,3 +56,24 @@ def test_daily_mean_captures(spark, small_dir, check):
 
 def test_capture_day_lags(spark, small_dir, check):
     check(traps.capture_day_lags(spark, small_dir), "capture_day_lags", "municipality_id")
+
+
+@pytest.fixture
+def window_shuffles(monkeypatch, capsys):
+    """A list that gains the kind of the shuffle below each window over visit days, when training rows are stored."""
+    monkeypatch.setattr(partitions, "TASK_ROWS", 1000)
+    kinds, original = [], training_set.spool
+
+    def noting(rows):
+        rows.explain()
+        below = r"Window \[lag\(moths.*?Exchange hashpartitioning\(.*?\), (\w+)"
+        kinds.extend(re.findall(below, capsys.readouterr().out, re.DOTALL))
+        return original(rows)
+
+    monkeypatch.setattr(training_set, "spool", noting)
+    return kinds
+
+
+def test_feature_drift(spark, small_dir, window_shuffles):
+    assert_same_rows(model.feature_drift(spark, small_dir), sql_result(small_dir, "feature_drift"))
+    assert set(window_shuffles) == {"REPARTITION_BY_NUM"}
