@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from phenorisk.jobs.training import feature_scaling
 from phenorisk.model import training_set
 from phenorisk.operators import partitions
 from phenorisk.plans.features import training_features
@@ -74,6 +75,11 @@ def window_shuffles(monkeypatch, capsys):
     return kinds
 
 
+def test_feature_scaling(spark, small_dir, window_shuffles):
+    assert_same_rows(feature_scaling(spark, small_dir), sql_result(small_dir, "feature_scaling"))
+    assert set(window_shuffles) == {"REPARTITION_BY_NUM"}
+
+
 def test_feature_drift(spark, small_dir, window_shuffles):
     assert_same_rows(model.feature_drift(spark, small_dir), sql_result(small_dir, "feature_drift"))
     assert set(window_shuffles) == {"REPARTITION_BY_NUM"}
